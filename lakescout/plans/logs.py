@@ -1,0 +1,17 @@
+"""Appending to a store's logs so that a repeated input is logged once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lakescout.scale.joins import without_known
+from lakescout.sources.store import Snapshot, Table
+
+
+def log_unseen(snapshot: Snapshot, log: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append the rows whose key the log does not have yet, and return those."""
+    if snapshot.paths(log):
+        rows = without_known(rows, snapshot.read(log), keys)
+    return snapshot.add(log, rows)
