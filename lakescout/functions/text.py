@@ -61,6 +61,12 @@ def name_tokens(name: Column | str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def text_shape(text: Column) -> Column:
+    """The text with ``9`` for each digit, ``A`` for runs of capitals, ``a`` for other letters."""
+    capitals = F.regexp_replace(text, r"\p{Lu}+", "A")
+    return F.regexp_replace(F.regexp_replace(capitals, r"[\p{L}&&[^A]]+", "a"), r"\p{N}", "9")
+
+
 def decode_utf8(data: Column) -> Column:
     """Decode bytes as UTF-8, dropping those that are not part of a well-formed sequence."""
     text = data.cast("string")

@@ -1,0 +1,58 @@
+"""A copy of the input tables in which single keys own a third of the rows."""
+
+from __future__ import annotations
+
+from lakescout.schemas import FILE_KEY, INPUT_TABLES, LOCATION
+from tests.comparison import connect
+
+
+def _taking(columns: list[str], donor: str, condition: str) -> list[str]:
+    return [f"if({condition}, (SELECT {name} FROM {donor}), {name}) AS {name}" for name in columns]
+
+
+_RECORD = """(SELECT * FROM catalog_records SEMI JOIN scan_results USING (full_path)
+    WHERE len(schema_columns) BETWEEN 5 AND 7 ORDER BY id LIMIT 1)"""
+_OBJECT = "(SELECT * FROM lake_objects WHERE octet_length(content) > 99 ORDER BY full_path LIMIT 1)"
+_CELL = "(SELECT * FROM cell_samples ORDER BY ALL LIMIT 1)"
+_IN_HOT_CONTAINER = f"hash({', '.join(LOCATION)}) % 3 = 0"
+_IN_HOT_COLUMN = "hash(record_id, column_name) % 3 = 0"
+
+_REPLACEMENTS = {
+    "lake_objects": [
+        *_taking(["account_name", "container", "storage_type"], _OBJECT, _IN_HOT_CONTAINER),
+        f"if({_IN_HOT_CONTAINER}, concat_ws('/', {', '.join(LOCATION)}), full_path) AS full_path",
+        *_taking(["content"], _OBJECT, "content IS NOT NULL AND hash(full_path) % 3 = 0"),
+    ],
+    "catalog_records": [
+        *_taking(FILE_KEY, _RECORD, "id % 3 = 0"),
+        *_taking(["schema_columns"], _RECORD, "id % 3 = 1"),
+        "if(id % 3 = 2, TIMESTAMP '2025-05-31 23:50:00', discovered_at) AS discovered_at",
+        "if(id % 3 = 2, NULL, notification_sent_at) AS notification_sent_at",
+    ],
+    "scan_results": _taking(FILE_KEY, _RECORD, "result_id % 3 = 0"),
+    "review_decisions": [
+        f"if(decision_id % 3 = 0, (SELECT id FROM {_RECORD}), record_id) AS record_id",
+        "if(decision_id % 3 = 1, 'bulk@gov.example', actor) AS actor",
+    ],
+    "catalog_dump": ["if(line_no % 3 = 0, 7, id) AS id"],
+    "location_requests": [
+        f"if(request_id % 3 = 0, (SELECT concat_ws('/', {', '.join(LOCATION)}) FROM {_OBJECT}),"
+        " uri) AS uri"
+    ],
+    "cell_samples": [
+        *_taking(["record_id", "column_name"], _CELL, _IN_HOT_COLUMN),
+        f"if({_IN_HOT_COLUMN}, 100000 + dense_rank() OVER (ORDER BY record_id, column_name,"
+        " row_no), row_no)::INT AS row_no",
+    ],
+}
+
+
+def write_skewed_tables(data_dir: str, folder: str) -> None:
+    with connect(data_dir) as connection:
+        for table in INPUT_TABLES:
+            changes = _REPLACEMENTS.get(table)
+            columns = f"* REPLACE ({', '.join(changes)})" if changes else "*"
+            connection.execute(
+                f"COPY (SELECT {columns} FROM {table}) TO '{folder}/{table}.parquet'"
+                " (ROW_GROUP_SIZE 16384)"
+            )
