@@ -1,4 +1,4 @@
-"""A copy of the input tables in which single keys own a third of the rows."""
+"""A copy of the input tables with hot keys, many nulls, repeated rows and no order."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _CELL = "(SELECT * FROM cell_samples ORDER BY ALL LIMIT 1)"
 _IN_HOT_CONTAINER = f"hash({', '.join(LOCATION)}) % 3 = 0"
 _IN_HOT_COLUMN = "hash(record_id, column_name) % 3 = 0"
 
-_REPLACEMENTS = {
+_HOT_KEYS = {
     "lake_objects": [
         *_taking(["account_name", "container", "storage_type"], _OBJECT, _IN_HOT_CONTAINER),
         f"if({_IN_HOT_CONTAINER}, concat_ws('/', {', '.join(LOCATION)}), full_path) AS full_path",
@@ -46,13 +46,49 @@ _REPLACEMENTS = {
     ],
 }
 
+# Per table: the columns that identify a row, and the further ones that are never null.
+_REQUIRED = {
+    "lake_objects": (LOCATION, ["storage_type", "is_directory", "size_bytes"]),
+    "catalog_records": (["id"], [*FILE_KEY, "file_name", "discovered_at", "status"]),
+    "scan_results": (
+        ["result_id"],
+        [*FILE_KEY, "run_id", "folder_path", "size_bytes", "observed_at", "received_at"],
+    ),
+    "review_decisions": (["decision_id"], ["record_id", "action", "decided_at", "received_at"]),
+    "catalog_dump": (["line_no"], []),
+    "location_requests": (["request_id"], []),
+    "cell_samples": (["record_id", "column_name", "row_no"], []),
+    "text_extracts": (["text_id"], ["record_id"]),
+}
+
+_MAY_REPEAT_ROWS = ("scan_results", "review_decisions", "cell_samples")
+
+
+def _replacing(rows: str, changes: list[str]) -> str:
+    return f"(SELECT * REPLACE ({', '.join(changes)}) FROM {rows})" if changes else rows
+
+
+def _awkward(table: str, columns: list[str]) -> str:
+    rows = _replacing(table, _HOT_KEYS.get(table, []))
+    if table not in _REQUIRED:
+        return f"SELECT * FROM {rows}"
+    key, filled = _REQUIRED[table]
+    identity = ", ".join(key)
+    blanked = [
+        f"if(hash({identity}, '{name}') % 16 = 0, NULL, {name}) AS {name}"
+        for name in columns
+        if name not in key + filled
+    ]
+    copies = f"1 + (hash({identity}) % 5 = 0)::INT" if table in _MAY_REPEAT_ROWS else "1"
+    return f"""
+        SELECT * EXCLUDE (copy_no)
+        FROM (SELECT *, unnest(range({copies})) AS copy_no FROM {_replacing(rows, blanked)})
+        ORDER BY hash({identity}, copy_no)"""
+
 
-def write_skewed_tables(data_dir: str, folder: str) -> None:
+def write_awkward_tables(data_dir: str, folder: str) -> None:
+    """Single keys get a third of the rows, and a sixteenth of each optional column is null."""
     with connect(data_dir) as connection:
         for table in INPUT_TABLES:
-            changes = _REPLACEMENTS.get(table)
-            columns = f"* REPLACE ({', '.join(changes)})" if changes else "*"
-            connection.execute(
-                f"COPY (SELECT {columns} FROM {table}) TO '{folder}/{table}.parquet'"
-                " (ROW_GROUP_SIZE 16384)"
-            )
+            columns = [name for name, *_ in connection.sql(f"DESCRIBE {table}").fetchall()]
+            connection.execute(f"COPY ({_awkward(table, columns)}) TO '{folder}/{table}.parquet'")
