@@ -56,8 +56,15 @@ def schema_hash(columns: Column | str = "schema_columns") -> Column:
 
 
 def schema_checksum(columns: Column | str = "schema_columns") -> Column:
-    """Eight bytes that stand in for a column list when two versions of one file are compared."""
-    return F.xxhash64(schema_text(columns))
+    """Eight bytes that stand in for a column list when two versions of one file are compared.
+
+    Spark's hash skips nulls, so a list that may have a null name or type is hashed as its text.
+    """
+    listed = or_empty(columns)
+    names_filled, types_filled = (~F.array_contains(listed[f], "") for f in ("name", "type"))
+    return F.when(names_filled & types_filled, F.xxhash64(listed)).otherwise(
+        F.xxhash64(schema_text(columns))
+    )
 
 
 def file_state() -> Column:

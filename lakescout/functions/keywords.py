@@ -39,9 +39,9 @@ def _types_in(lowered: Column) -> Column:
     return labels_where({kind: _mentions(lowered, [kind]) for kind in sorted(PII_KEYWORDS)})
 
 
-def _all_names(columns: Column) -> Column:
+def _joined(names: Column) -> Column:
     # No keyword holds a line break, so one search of the joined names covers every column.
-    return F.lower(F.concat_ws("\n", columns["name"]))
+    return F.lower(F.concat_ws("\n", names))
 
 
 def name_types(name: Column | str) -> Column:
@@ -51,23 +51,23 @@ def name_types(name: Column | str) -> Column:
 
 def is_pii_name(name: Column) -> Column:
     """Whether a column name suggests any personal data; false for null."""
-    lowered = F.lower(F.coalesce(name, F.lit("")))
-    return let(lowered, lambda text: _mentions(text, PII_KEYWORDS))
+    any_keyword = "|".join(keyword for keywords in PII_KEYWORDS.values() for keyword in keywords)
+    return F.lower(name).rlike(any_keyword).eqNullSafe(True)
 
 
-def schema_types(columns: Column) -> Column:
-    """The sorted kinds of personal data in a list of columns."""
-    return _types_in(_all_names(columns))
+def types_of_names(names: Column) -> Column:
+    """The sorted kinds of personal data that any of a list of names suggests."""
+    return let(_joined(names), _types_in)
 
 
-def types_per_column(columns: Column) -> Column:
-    """For each entry of a column list, the kinds that its name suggests."""
-    return F.transform(F.transform(columns["name"], lambda name: F.lower(name)), _types_in)
+def types_per_name(names: Column) -> Column:
+    """For each of a list of names, the kinds that it suggests."""
+    return F.transform(F.transform(names, lambda name: F.lower(name)), _types_in)
 
 
 def sensitivity(columns: Column) -> Column:
     """A column list's index into ``CLASSIFICATIONS``; the maximum of several is the strictest."""
-    names = _all_names(columns)
+    names = _joined(columns["name"])
     severe = [kind for kind in PII_KEYWORDS if kind not in MILD_TYPES]
     return F.greatest(
         _mentions(names, severe).cast("int") * 2, _mentions(names, MILD_TYPES).cast("int")
@@ -85,15 +85,13 @@ def classify(columns: Column) -> Column:
 
 
 def tag_and_redact(columns: Column) -> Column:
-    """Add ``pii_types`` to profiled columns and empty the samples of those that have any."""
+    """Profiled columns as ``TAGGED_COLUMN`` entries. Those with personal data lose their samples."""
     return F.zip_with(
         columns,
-        types_per_column(columns),
+        types_per_name(columns["name"]),
         lambda column, types: named(
             name=column["name"],
-            type=column["type"],
-            nullable=column["nullable"],
-            sample_values=F.when(F.size(types) == 0, column["sample_values"]).otherwise(F.array()),
             pii_types=types,
+            sample_values=F.when(F.size(types) == 0, column["sample_values"]).otherwise(F.array()),
         ),
     )

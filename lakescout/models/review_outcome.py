@@ -72,13 +72,13 @@ def score_records(records: DataFrame, model: PipelineModel) -> DataFrame:
 def area_under_roc(scored: DataFrame) -> DataFrame:
     """One row: how often a rejected record outranks an approved one, ties counting half."""
     approved, rejected = F.col("approved"), F.col("rejected")
-    levels = materialize(
-        scored.groupBy("reject_probability").agg(
-            F.count_if(F.col("label") == 0).alias("approved"),
-            F.count_if(F.col("label") == 1).alias("rejected"),
-        )
+    levels = scored.groupBy("reject_probability").agg(
+        F.count_if(F.col("label") == 0).alias("approved"),
+        F.count_if(F.col("label") == 1).alias("rejected"),
     )
-    window = SlicedWindow.fit(levels, [], ["reject_probability"])
+    # Probabilities have six decimals, so each hundredth holds at most ten thousand levels.
+    hundredth = F.floor(F.col("reject_probability") * 100) + 1
+    window = SlicedWindow([], ["reject_probability"], hundredth)
     wins = F.sum(rejected * (F.col("approved_so_far") - approved / 2))
     return window.apply(levels, approved_so_far=running_sum(approved)).agg(
         F.sum(approved + rejected).alias("test_records"),

@@ -53,6 +53,10 @@ _MAX_COUNTS = 100_000
 
 _TOKEN = r"(?U)\s*+(?:[\p{L}\p{N}]++|\S)"
 _PROSE, _EDGE = "prose", ""
+
+# Two lower-case words in a row. Most of any text is this, and no value is looked for there.
+_RUNNING_PROSE = [" a", " a"]
+
 _SPANS = "array<struct<first:int, end:int, category:string, subcategory:string, score:double>>"
 
 Kind = tuple[str, str | None]
@@ -171,6 +175,8 @@ def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tu
             for kind, chance in model.steps.get((previous, symbol), {}).items()
             if odds is None or kind in odds
         }
+        if not odds:
+            break
         endings = model.steps.get((symbol, _EDGE), {})
         ended = {kind: odds[kind] * endings[kind] for kind in odds.keys() & endings.keys()}
         best, previous = max(best, (sum(ended.values()), length, ended)), symbol
@@ -189,7 +195,8 @@ def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tu
 def _spans(symbols: list[str], read: Callable[[tuple], tuple | None]) -> Iterator[tuple]:
     first = 0
     while first < len(symbols):
-        reading = read(tuple(symbols[first : first + MAX_ENTITY_TOKENS]))
+        is_prose = symbols[first : first + 2] == _RUNNING_PROSE
+        reading = None if is_prose else read(tuple(symbols[first : first + MAX_ENTITY_TOKENS]))
         length, category, subcategory, score = reading or (1, NO_PII, None, 0)
         if category != NO_PII and score >= MIN_CONFIDENCE:
             yield first, first + length, category, subcategory, score

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakescout.functions.paths import is_file
 from lakescout.operators.targets import with_covering_targets
 from lakescout.scale.joins import lookup_join, salted_join
-from lakescout.scale.windows import SlicedWindow, group_size, over_group
+from lakescout.scale.workspace import materialize
 from lakescout.schemas import FILE_KEY
 
 
@@ -43,19 +43,14 @@ def scan_coverage(objects: DataFrame, targets: DataFrame, catalog: DataFrame) ->
 
 def duplicate_records(catalog: DataFrame) -> DataFrame:
     """The records of files that were cataloged more than once, and if their statuses differ."""
-    status = F.col("status")
-    grouped = SlicedWindow.fit(catalog, FILE_KEY, ["id"]).apply(
-        catalog.select(*FILE_KEY, "id", status),
-        kept_id=over_group(F.min, F.col("id")),
-        group_size=group_size(),
-        first_status=over_group(F.min, status),
-        last_status=over_group(F.max, status),
+    files = catalog.groupBy(*FILE_KEY).agg(
+        F.min("id").alias("kept_id"),
+        F.count("*").alias("group_size"),
+        (F.min("status") != F.max("status")).alias("status_conflict"),
     )
-    return grouped.where(F.col("group_size") > 1).select(
-        "id",
-        "kept_id",
-        (F.col("id") == F.col("kept_id")).alias("is_kept"),
-        "group_size",
-        status,
-        (F.col("first_status") != F.col("last_status")).alias("status_conflict"),
+    repeated = materialize(files.where(F.col("group_size") > 1))
+    return (
+        lookup_join(catalog, repeated, FILE_KEY, spread_by=["id"])
+        .withColumn("is_kept", F.col("id") == F.col("kept_id"))
+        .select("id", "kept_id", "is_kept", "group_size", "status", "status_conflict")
     )

@@ -20,15 +20,18 @@ def succeeded(results: DataFrame) -> DataFrame:
     return results.where(F.col("error").isNull())
 
 
-def latest(value: Column) -> Column:
-    """An aggregate: the value in a file's last result."""
-    return F.max_by(value, F.struct(*RESULT_ORDER))
-
-
 def latest_results(results: DataFrame, **fields: Column | str) -> DataFrame:
-    """One row per file with the given fields of its last error-free result."""
-    files = succeeded(results).groupBy(*FILE_KEY).agg(latest(named(**fields)).alias("latest"))
-    return files.select(*FILE_KEY, "latest.*")
+    """One row per file: the given fields of its last error-free result, and ``first_seen_at``."""
+    files = (
+        succeeded(results)
+        .select(*FILE_KEY, *RESULT_ORDER, named(**fields).alias("fields"))
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.max_by("fields", F.struct(*RESULT_ORDER)).alias("latest"),
+            F.min("observed_at").alias("first_seen_at"),
+        )
+    )
+    return files.select(*FILE_KEY, "latest.*", "first_seen_at")
 
 
 def first_records(catalog: DataFrame, **fields: Column | str) -> DataFrame:
@@ -36,8 +39,11 @@ def first_records(catalog: DataFrame, **fields: Column | str) -> DataFrame:
 
     Racing scans may have cataloged a file more than once. The lowest id is the file's record.
     """
-    record = F.min_by(named(record_id="id", **fields), "id")
-    files = catalog.groupBy(*FILE_KEY).agg(record.alias("first"), F.count("*").alias("match_count"))
+    files = (
+        catalog.select(*FILE_KEY, "id", named(record_id="id", **fields).alias("fields"))
+        .groupBy(*FILE_KEY)
+        .agg(F.min_by("fields", "id").alias("first"), F.count("*").alias("match_count"))
+    )
     return files.select(*FILE_KEY, "first.*", "match_count")
 
 
@@ -106,15 +112,23 @@ def approvals_to_recheck(results: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A schema change keeps a record's approval, so nothing else would bring these up for review.
     """
-    old, new, gained = F.col("old"), F.col("new"), F.col("gained_types")
-    culprits = F.filter(
-        new["name"], lambda name: F.arrays_overlap(keywords.name_types(name), gained)
+    names, gained = F.col("names"), F.col("gained_types")
+    column_names = F.col("schema_columns.name")
+    scanned = latest_results(results, observed_at="observed_at", names=column_names)
+    approved = first_records(catalog, status="status", old_names=column_names).where(
+        F.col("status").isin("approved", "published")
+    )
+    culprits = F.zip_with(
+        names,
+        keywords.types_per_name(names),
+        lambda name, types: F.when(F.arrays_overlap(types, gained), name),
     )
     return (
-        _changed_schemas(results, catalog)
-        .where(F.col("status").isin("approved", "published"))
-        .withColumn("old_types", keywords.schema_types(old))
-        .withColumn("gained_types", F.array_except(keywords.schema_types(new), "old_types"))
+        scanned.join(approved, FILE_KEY)
+        .where(~names.eqNullSafe(F.col("old_names")))
+        .withColumn("old_types", keywords.types_of_names(F.col("old_names")))
+        .withColumn("gained_types", F.array_except(keywords.types_of_names(names), "old_types"))
         .where(F.size(gained) > 0)
-        .select("record_id", "old_types", gained, culprits.alias("new_columns"), "observed_at")
+        .withColumn("new_columns", F.array_compact(culprits))
+        .select("record_id", "old_types", gained, "new_columns", "observed_at")
     )

@@ -13,8 +13,7 @@ from lakescout.functions import strict_json
 from lakescout.functions.arrays import labels_where, named
 from lakescout.functions.strict_json import integer_member, member
 from lakescout.functions.times import parse_iso
-from lakescout.scale.joins import broadcast_if_small
-from lakescout.scale.windows import SlicedWindow, row_number
+from lakescout.scale.joins import lookup_join
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import DUMP_LISTS, DUMP_OBJECTS, STATUSES
 
@@ -105,10 +104,10 @@ def catalog_keys(dump: DataFrame) -> DataFrame:
     return parse_documents(dump).withColumns(keys).select("line_no", *keys)
 
 
-def _repeated_lines(dump: DataFrame) -> DataFrame:
-    ids = dump.where(F.col("id").isNotNull()).select("id", "line_no")
-    numbered = SlicedWindow.fit(ids, ["id"], ["line_no"]).apply(ids, place=row_number())
-    return numbered.where(F.col("place") > 1).select("line_no", F.lit(True).alias("is_repeated"))
+def _repeated_ids(dump: DataFrame) -> DataFrame:
+    """Each ``id`` that several lines have, with the ``first_line`` of them."""
+    ids = dump.groupBy("id").agg(F.min("line_no").alias("first_line"), F.count("id").alias("lines"))
+    return ids.where(F.col("lines") > 1).drop("lines")
 
 
 def check_constraints(dump: DataFrame) -> DataFrame:
@@ -128,14 +127,14 @@ def check_constraints(dump: DataFrame) -> DataFrame:
             (name, "too_long", F.length(derived.get(name, name)) > limit)
             for name, limit in MAX_LENGTHS.items()
         ),
-        ("id", "repeated_id", F.col("is_repeated")),
+        ("id", "repeated_id", F.col("line_no") > F.col("first_line")),
     ]
     violations = [
         F.when(is_broken, named(column_name=F.lit(name), rule=F.lit(rule)))
         for name, rule, is_broken in checks
     ]
-    repeats = broadcast_if_small(materialize(_repeated_lines(dump)))
-    parsed = parse_documents(dump.join(repeats, "line_no", "left"))
+    repeats = materialize(_repeated_ids(dump))
+    parsed = parse_documents(lookup_join(dump, repeats, ["id"], spread_by=["line_no"], how="left"))
     return parsed.withColumn("violations", F.array_compact(F.array(*violations)))
 
 

@@ -36,10 +36,10 @@ def file_version_history(results: DataFrame) -> DataFrame:
         *RESULT_ORDER,
         file_state().alias("state"),
         length_of("schema_columns").alias("num_columns"),
-    ).distinct()
+    )
 
     starts = window.apply(
-        sightings,
+        window.distinct(sightings),
         before=windows.previous(state),
         place=windows.row_number(),
         total=windows.group_size(),
@@ -71,10 +71,11 @@ def scan_metrics(results: DataFrame, catalog: DataFrame) -> DataFrame:
     state = F.when(F.col("error").isNull(), file_state())
     sightings = results.select(
         *FILE_KEY, *RESULT_ORDER, "run_id", "folder_path", state.alias("state")
-    ).distinct()
+    )
     stored = first_records(catalog, state=file_state()).select(*FILE_KEY, "state")
-    compared = SlicedWindow.fit(results, FILE_KEY, RESULT_ORDER).apply(
-        sightings.unionByName(stored, allowMissingColumns=True),
+    window = SlicedWindow.fit(results, FILE_KEY, RESULT_ORDER)
+    compared = window.apply(
+        window.distinct(sightings.unionByName(stored, allowMissingColumns=True)),
         before=windows.previous(F.col("state")),
     )
 
@@ -123,12 +124,12 @@ def reviewed_versions(decisions: DataFrame, catalog: DataFrame, results: DataFra
         F.col("result_id").alias("event_id"),
         version(F.col("result_id")).alias("seen"),
     )
-    with_repeats = decided.unionByName(scanned, allowMissingColumns=True)
-    window = SlicedWindow.fit(with_repeats, FILE_KEY, ["at", "is_decision", "event_id"])
+    events = decided.unionByName(scanned, allowMissingColumns=True)
+    window = SlicedWindow.fit(events, FILE_KEY, ["at", "is_decision", "event_id"])
 
     seen = F.col("seen")
     timeline = window.apply(
-        decided.unionByName(scanned.distinct(), allowMissingColumns=True),
+        window.distinct(events),
         earlier=windows.previous(seen),
         newest=windows.over_group(F.max, F.when(seen.isNotNull(), F.struct("at", "seen"))),
     )

@@ -11,7 +11,8 @@ from lakescout.functions import paths, samples
 from lakescout.functions.arrays import named, or_empty
 from lakescout.functions.fingerprints import shake128, version_text
 from lakescout.functions.text import non_empty, unquote
-from lakescout.scale.windows import SlicedWindow, group_size, over_group
+from lakescout.scale.joins import lookup_join
+from lakescout.scale.windows import SlicedWindow, group_size
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import LOCATION, STORE_PROPERTIES
 
@@ -86,8 +87,8 @@ def cap_listing(objects: DataFrame, caps: Sequence[int] = (DEFAULT_LISTING_CAP,)
     """For each cap, every container's first entries by path, and whether more were left out."""
     root = ["account_name", "container"]
     entries = objects.select(*LOCATION)
-    first_entries = SlicedWindow.fit(entries, root, ["full_path"]).between(
-        entries, "entry_no", F.lit(1), F.lit(max(caps)), root_entries=group_size()
+    first_entries = SlicedWindow.fit(entries, root, ["full_path"]).head(
+        entries, max(caps), "entry_no", root_entries=group_size()
     )
     cap = F.col("cap")
     return (
@@ -119,11 +120,11 @@ def duplicate_files(objects: DataFrame) -> DataFrame:
     seniority = named(
         is_undated=F.col("created_at").isNull(), created_at="created_at", place=F.struct(*LOCATION)
     )
-    grouped = SlicedWindow.fit(digests, ["digest"], LOCATION).apply(
-        digests, group_size=group_size(), original=over_group(F.min, seniority)
+    groups = digests.groupBy("digest").agg(
+        F.count("*").alias("group_size"), F.min(seniority)["place"].alias("original")
     )
-    original = F.col("original.place")
-    return grouped.where(F.col("group_size") > 1).select(
+    copied, original = materialize(groups.where(F.col("group_size") > 1)), F.col("original")
+    return lookup_join(digests, copied, ["digest"], spread_by=LOCATION).select(
         *LOCATION,
         "group_size",
         "content_bytes",

@@ -52,10 +52,16 @@ def plan_merge(sightings: DataFrame, catalog: DataFrame, run: Run, first_new_id:
         F.col("record_id").alias("old_id"),
         is_outdated.alias("is_outdated"),
         F.when(is_outdated, UNCHANGED).otherwise(label).alias("change"),
-        classify(F.col("schema_columns")).alias("classification"),
-    ).withColumn("etag", non_empty(unquote("etag")))
-
-    numbered = number_rows(labeled, "id", F.col("old_id").isNull(), first_new_id)
+    )
+    # Most files of a scan are unchanged. Nothing of theirs is stored, so it is not carried on.
+    stored = {name: F.col(name) for name in ("schema_columns", *FILE_DETAILS)} | {
+        "classification": classify(F.col("schema_columns")),
+        "etag": non_empty(unquote("etag")),
+    }
+    has_changed = F.col("change") != UNCHANGED
+    slim = labeled.withColumns({name: F.when(has_changed, value) for name, value in stored.items()})
+
+    numbered = number_rows(slim, "id", F.col("old_id").isNull(), first_new_id)
     return stamp_lineage(numbered.withColumn("id", F.coalesce("old_id", "id")), run)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakescout.functions.text import WHITE_SPACE, escape_html
 from lakescout.functions.times import clock_text, moment, seconds_between
 from lakescout.operators.records import update_records
-from lakescout.scale.windows import SlicedWindow, group_size, row_number
+from lakescout.scale.numbering import rank_rows
 from lakescout.schemas import DIGEST_ENTRY, conform
 
 LOOK_BACK = timedelta(minutes=20)
@@ -57,8 +57,7 @@ def pending_notifications(
 
 def newest_first(discoveries: DataFrame, tie_break: str = "id") -> DataFrame:
     """Add each discovery's ``position`` from the newest on, and their ``total``."""
-    window = SlicedWindow.fit(discoveries, [], ["discovered_at", tie_break], descending=True)
-    return window.apply(discoveries, position=row_number(), total=group_size())
+    return rank_rows(discoveries, F.desc("discovered_at"), F.desc(tie_break))
 
 
 def missed_notifications(
@@ -68,9 +67,9 @@ def missed_notifications(
     discovered = F.col("discovered_at")
     missed = pending_notifications(catalog, now, None).where(discovered < moment(now - look_back))
     age_minutes = F.floor(seconds_between(discovered, moment(now)) / 60).cast("bigint")
-    return newest_first(missed).select(
-        "id", "position", age_minutes.alias("age_minutes"), "full_path", "status", "created_by"
-    )
+    details = ("full_path", "status", "created_by")
+    ranked = newest_first(missed.select("id", discovered, *details))
+    return ranked.select("id", "position", age_minutes.alias("age_minutes"), *details)
 
 
 def digest_lines(discoveries: DataFrame, link: Column, tie_break: str = "id") -> DataFrame:
@@ -80,7 +79,8 @@ def digest_lines(discoveries: DataFrame, link: Column, tie_break: str = "id") ->
         for name in ("file_name", "full_path", "environment", "data_source_type")
     ]
     row = F.format_string(_ROW, *cells, clock_text(F.col("discovered_at")), escape_html(link))
-    return newest_first(discoveries, tie_break).withColumns(
+    listed = conform(discoveries, DIGEST_ENTRY | {"file_name": "string"})
+    return newest_first(listed, tie_break).withColumns(
         {"subject": F.format_string(_SUBJECT, "total"), "link": link, "row_html": row}
     )
 

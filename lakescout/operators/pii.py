@@ -33,13 +33,13 @@ def tag_pii_columns(records: DataFrame) -> DataFrame:
 
 def schema_summary(columns: Column) -> Column:
     """How many of a list's columns hold personal data, which ones, and of what kinds."""
-    tagged = F.zip_with(
-        columns["name"],
-        keywords.types_per_column(columns),
-        lambda name, types: named(column_name=name, pii_types=types),
-    )
+
+    def with_types(names: Column) -> Column:
+        types = keywords.types_per_name(names)
+        return F.zip_with(names, types, lambda name, own: named(column_name=name, pii_types=own))
+
     return let(
-        F.filter(or_empty(tagged), lambda column: F.size(column["pii_types"]) > 0),
+        let(F.filter(or_empty(columns["name"]), keywords.is_pii_name), with_types),
         lambda hits: named(
             total_columns=length_of(columns["name"]),
             pii_columns_count=F.size(hits),
@@ -67,7 +67,7 @@ def classify_files(sampled: DataFrame) -> DataFrame:
     return profiled.select(
         *LOCATION,
         F.size(F.filter(columns["name"], keywords.is_pii_name)).alias("pii_columns_count"),
-        keywords.schema_types(columns).alias("pii_types"),
+        keywords.types_of_names(columns["name"]).alias("pii_types"),
         keywords.classify(columns).alias("classification"),
     )
 

@@ -24,8 +24,8 @@ def infer_env_type(catalog: DataFrame) -> DataFrame:
     return catalog.select("id", environment_verdict().alias("verdict")).select("id", "verdict.*")
 
 
-def catalog_report(catalog: DataFrame) -> DataFrame:
-    """One flat line per record, with fallbacks for what is missing and a readable size."""
+def catalog_report(catalog: DataFrame, *kept: str) -> DataFrame:
+    """One flat line per record, with fallbacks, a readable size and any ``kept`` columns."""
     labels = ("file_name", "status", "env_type", "data_source_type")
     times = {"discovered": "discovered_at", "last_checked": "last_checked_at"}
     has_tags = length_of(F.array_compact("tags")) > 0
@@ -40,6 +40,7 @@ def catalog_report(catalog: DataFrame) -> DataFrame:
         ),
         size_text(F.col("size_bytes")).alias("size_text"),
         keywords.classify(F.col("schema_columns")).alias("classification"),
+        *kept,
     )
 
 
@@ -89,7 +90,11 @@ def structured_metadata(catalog: DataFrame) -> DataFrame:
         ),
         status=F.struct("status", "approval_status", "is_visible", "is_active"),
         workflow=F.struct(
-            "notification_sent_at", "notification_recipients", "approval", "rejection"
+            "notification_sent_at",
+            "notification_recipients",
+            "approval",
+            "rejection",
+            "review_history",
         ),
     )
     business = named(
@@ -103,10 +108,13 @@ def structured_metadata(catalog: DataFrame) -> DataFrame:
         classification=keywords.classify(columns),
         location=F.struct("storage_type", "account_name", "container", "full_path"),
     )
+    schema = named(
+        columns=or_empty(columns), profile="profile", pii_summary=schema_summary(columns)
+    )
     return catalog.select(
         "id",
         technical.alias("technical_metadata"),
         operational.alias("operational_metadata"),
         business.alias("business_metadata"),
-        named(columns=or_empty(columns), pii_summary=schema_summary(columns)).alias("schema_pii"),
+        schema.alias("schema_pii"),
     )

@@ -70,13 +70,21 @@ def inherited_history() -> Column:
     return F.filter(or_empty("review_history"), lambda entry: entry["decision_id"].isNull())
 
 
+def _order_of(entry: Column) -> Column:
+    return named(**{name: entry[name] for name in DECISION_ORDER})
+
+
 def _in_decision_order(entries: Column) -> Column:
-    keyed = F.transform(
-        entries, lambda entry: named(at=entry["decided_at"], id=entry["decision_id"], entry=entry)
-    )
+    keyed = F.transform(entries, lambda entry: named(order=_order_of(entry), entry=entry))
     return F.sort_array(keyed)["entry"]
 
 
+def _later(stored: Column, arrived: Column) -> Column:
+    """The entry that stands. An inherited one gives way to any decision, whatever its time."""
+    still_stands = stored["decision_id"].isNotNull() & (_order_of(stored) > _order_of(arrived))
+    return F.when(still_stands, stored).otherwise(arrived)
+
+
 def apply_decisions(
     catalog: DataFrame,
     decisions: DataFrame,
@@ -89,23 +97,23 @@ def apply_decisions(
     without overriding a newer one. Any rejection hides the record, and no approval unhides it.
     """
     window = SlicedWindow.fit(decisions, ["record_id"], DECISION_ORDER, descending=True)
-    newest = window.between(
+    recent = window.head(
         decisions,
+        inline,
         "recency",
-        F.lit(1),
-        F.lit(inline),
         added=windows.group_size(),
         hides=windows.over_group(F.max, F.col("action") == REJECTED),
     )
-    updates = newest.groupBy(F.col("record_id").alias("id"), "added", "hides").agg(
-        F.collect_list(history_entry()).alias("entries")
+    updates = recent.groupBy(F.col("record_id").alias("id"), "added", "hides").agg(
+        F.collect_list(history_entry()).alias("entries"),
+        F.min_by(history_entry(), "recency").alias("newest"),
     )
 
     def assign(update: Column) -> dict[str, Column]:
         held = F.filter(or_empty("review_history"), lambda entry: entry["decision_id"].isNotNull())
         merged = _in_decision_order(F.concat(held, update["entries"]))
         kept = F.least(F.size(held) + F.size(update["entries"]), F.lit(inline))
-        last = F.element_at(merged, -1)
+        last = _later(F.try_element_at("review_history", F.lit(-1)), update["newest"])
         overflow = F.coalesce("history_overflow", F.lit(0))
         return {
             "status": last["action"],
@@ -169,7 +177,8 @@ def review_turnaround(decisions: DataFrame, catalog: DataFrame) -> DataFrame:
     The median is exact. It comes from ranking the waits, so nobody's are held in memory.
     """
     action = F.col("action")
-    valid = valid_decisions(decisions, catalog.select("id", "discovered_at"))
+    requests = decisions.select("record_id", *DECISION_ORDER, action, "actor")
+    valid = valid_decisions(requests, catalog.select("id", "discovered_at"))
     followed = SlicedWindow.fit(decisions, ["record_id"], DECISION_ORDER).apply(
         valid, next_action=windows.following(action)
     )

@@ -11,7 +11,6 @@ from lakescout.functions.fingerprints import schema_hash
 from lakescout.operators.columns import first_of_each_name, name_set
 from lakescout.scale.components import connected_components
 from lakescout.scale.joins import lookup_join, salted_join
-from lakescout.scale.windows import SlicedWindow, group_size, over_group
 from lakescout.scale.workspace import materialize
 
 # A schema with fewer names is too generic to say that another one grew out of it.
@@ -20,39 +19,43 @@ MIN_PARENT_NAMES = 4
 
 def schema_fingerprints(catalog: DataFrame) -> DataFrame:
     """Each record's schema hash, the lowest id with the same schema, and how many share it."""
-    hashed = catalog.select("id", schema_hash().alias("schema_hash"))
-    return SlicedWindow.fit(hashed, ["schema_hash"], ["id"]).apply(
-        hashed, first_id=over_group(F.min, F.col("id")), same_schema_count=group_size()
+    hashed = materialize(catalog.select("id", schema_hash().alias("schema_hash")))
+    schemas = hashed.groupBy("schema_hash").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("same_schema_count")
     )
+    shared = salted_join(hashed, schemas, ["schema_hash"], spread_by=["id"])
+    return shared.select("id", *schemas.columns)
 
 
 def folder_schemas(catalog: DataFrame) -> DataFrame:
     """The merged schema of the files of one format in each folder, one row per column.
 
-    It shows how many of the data set's records have the column, and the types they give it.
+    It shows how many of the data set's records have the column, and the types they give it. Most
+    files of a folder have the same schema, so schemas are counted before they are taken apart.
     """
     dataset = ["account_name", "container", "folder", "format"]
-    kind = F.col("type")
+    kind, count = F.col("type"), F.col("count")
     records = catalog.where(length_of("schema_columns") > 0).withColumns(
         {
             "folder": paths.parent_folder(F.col("full_path")),
             "format": paths.file_format(F.col("file_name")),
         }
     )
-    sizes = records.groupBy(*dataset).agg(F.count("*").alias("dataset_records"))
-    most_given = F.min_by(kind, F.when(kind.isNotNull(), F.struct(-F.col("count"), kind)))
+    schemas = materialize(records.groupBy(*dataset, "schema_columns").count())
+    sizes = schemas.groupBy(*dataset).agg(F.sum(count).alias("dataset_records"))
+    most_given = F.min_by(kind, F.when(kind.isNotNull(), F.struct(-count, kind)))
     columns = (
-        records.select(*dataset, F.inline(first_of_each_name(F.col("schema_columns"))))
+        schemas.select(*dataset, count, F.inline(first_of_each_name(F.col("schema_columns"))))
         .groupBy(*dataset, F.col("name").alias("column_name"), kind)
-        .count()
+        .agg(F.sum(count).alias("count"))
         .groupBy(*dataset, "column_name")
         .agg(
-            F.sum("count").alias("records_with_column"),
+            F.sum(count).alias("records_with_column"),
             F.sort_array(F.collect_list(kind)).alias("types"),
             most_given.alias("main_type"),
         )
     )
-    return salted_join(columns, sizes, dataset, spread_by=["column_name"], like=records).select(
+    return salted_join(columns, sizes, dataset, spread_by=["column_name"], like=schemas).select(
         *dataset,
         "column_name",
         "dataset_records",
@@ -95,7 +98,7 @@ def schema_families(catalog: DataFrame) -> DataFrame:
     A set finds its possible parents by leaving out each name in turn, which is one XOR on its
     digest and one equi-join. The links are at most as many as the names, never as the pairs.
     """
-    records = with_name_sets(catalog)
+    records = materialize(with_name_sets(catalog))
     sets = materialize(distinct_name_sets(records))
     without_one = (
         sets.where(F.size("names") > MIN_PARENT_NAMES)
@@ -111,11 +114,11 @@ def schema_families(catalog: DataFrame) -> DataFrame:
         .join(labels, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    totals = {
-        "family_id": over_group(F.min, F.col("set_id")),
-        "family_records": over_group(F.sum, F.col("records")),
-        "family_schemas": group_size(),
-    }
-    families = SlicedWindow.fit(members, ["component"], ["set_id"]).apply(members, **totals)
-    by_set = families.select("digest", *totals)
-    return lookup_join(records, by_set, ["digest"], spread_by=["id"]).select("id", *totals)
+    families = members.groupBy("component").agg(
+        F.min("set_id").alias("family_id"),
+        F.sum("records").alias("family_records"),
+        F.count("*").alias("family_schemas"),
+    )
+    totals = families.drop("component").columns
+    by_set = salted_join(members, families, ["component"], ["set_id"]).select("digest", *totals)
+    return salted_join(records, by_set, ["digest"], spread_by=["id"]).select("id", *totals)

@@ -6,13 +6,14 @@ backslash escapes the next.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescout.functions.text import fold, is_blank, trim
 from lakescout.functions.wildcards import fits_search, prepare_search
-from lakescout.scale.joins import lookup_join
-from lakescout.scale.windows import SlicedWindow
+from lakescout.scale.joins import key_filter, lookup_join
+from lakescout.scale.sizing import shuffle_partitions
+from lakescout.scale.slices import table_slices
 from lakescout.scale.workspace import materialize
 
 DEFAULT_PAGE_SIZE = 50
@@ -24,6 +25,8 @@ SEARCH_CHARS = 500
 
 _PAGE_ORDER = ["discovered_at", "id"]
 
+_SLICES_PER_PARTITION = 16
+
 # The join key of a filter that was not given. Given values have ``=`` in front instead.
 _ANY = "*"
 
@@ -64,14 +67,35 @@ def filter_catalog(
     return records
 
 
+def _size_in_range(size: int) -> int:
+    return min(size, MAX_PAGE_SIZE) if size >= 1 else DEFAULT_PAGE_SIZE
+
+
 def page_catalog(records: DataFrame, page: int = 0, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One page of records, newest first. Pages count from 0, and a wrong size is put right."""
+    """One page of records, newest first. Pages count from 0, and a wrong size is put right.
+
+    This is a top-k over all earlier pages too. For very deep pages, use ``serve_searches``.
+    """
     if page < 0:
         raise ValueError(f"Pages count from 0, so there is no page {page}.")
-    size = min(size, MAX_PAGE_SIZE) if size >= 1 else DEFAULT_PAGE_SIZE
+    size = _size_in_range(size)
     return records.orderBy(*map(F.desc, _PAGE_ORDER)).offset(page * size).limit(size)
 
 
+def _paging() -> list[Column]:
+    """What follows from a row's ``page``, ``page_size`` and ``total``, after those three."""
+    page, size, total = F.col("page"), F.col("page_size"), F.col("total")
+    pages = F.ceil(total / size)
+    flags = [(page < pages - 1).alias("has_next"), (page > 0).alias("has_prev")]
+    return [page, size, total, pages.alias("total_pages"), *flags]
+
+
+def page_summary(records: DataFrame, page: int = 0, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One row with the records' total, their page count and a page's next and previous flags."""
+    request = {"page": F.lit(page), "page_size": F.lit(_size_in_range(size))}
+    return records.agg(F.count("*").alias("total")).withColumns(request).select(*_paging())
+
+
 def lookup_by_id(catalog: DataFrame, ids: DataFrame) -> DataFrame:
     """For each distinct ``id``, whether it is ``found`` and its record, even if hidden."""
     records = catalog.withColumn("found", F.lit(True))
@@ -109,74 +133,74 @@ def refused_requests(searches: DataFrame) -> DataFrame:
     return checked.where(F.col("error").isNotNull()).select("search_id", "error")
 
 
-def _match(searches: DataFrame, records: DataFrame) -> DataFrame:
-    """Pair records with the requests that they match, keeping the requests' other columns.
+def _prepare(searches: DataFrame) -> DataFrame:
+    """Turn each request's filters into join keys, and its text into a prepared search."""
+
+    def key(name: str) -> Column:
+        given = F.concat(F.lit("="), _parameter(F.col(name), FILTER_CHARS[name]))
+        return F.coalesce(given, F.lit(_ANY))
+
+    prepared = {f"_{name}": key(name) for name in FILTER_CHARS}
+    prepared["_search"] = prepare_search(_parameter(F.col("search_text"), SEARCH_CHARS))
+    return materialize(searches.withColumns(prepared).drop(*FILTER_CHARS, "search_text"))
+
+
+def _match(requests: DataFrame, records: DataFrame, *also_on: str) -> DataFrame:
+    """Pair records with the prepared requests that they match.
 
     Each record is offered under its own value and under "any" for each filter, so the filters
     are an equi-join and the text search is tried only on the pairs that pass it.
     """
-    keys = {name: f"_{name}" for name in FILTER_CHARS}
-    asked = {
-        key: F.coalesce(F.concat(F.lit("="), _parameter(F.col(n), FILTER_CHARS[n])), F.lit(_ANY))
-        for n, key in keys.items()
-    }
-    asked["_search"] = prepare_search(_parameter(F.col("search_text"), SEARCH_CHARS))
-    requests = materialize(searches.withColumns(asked).drop(*FILTER_CHARS, "search_text"))
-
-    offers = records.withColumns(
-        {"_name": fold(F.col("file_name")), "_path": fold(F.col("full_path"))}
-        | {key: F.concat(F.lit("="), fold(F.col(name))) for name, key in keys.items()}
-    )
-    for key in keys.values():
+    keys = {f"_{name}": F.concat(F.lit("="), fold(F.col(name))) for name in FILTER_CHARS}
+    texts = {"_name": fold(F.col("file_name")), "_path": fold(F.col("full_path"))}
+    offers = records.withColumns(keys | texts)
+    for key in keys:
         offers = offers.withColumn(key, F.explode(F.array(F.lit(_ANY), key)))
-    pairs = lookup_join(offers, requests, list(keys.values()), spread_by=["id"])
+    pairs = lookup_join(offers, requests, [*keys, *also_on], spread_by=["id"])
     return pairs.where(_finds(F.col("_search"), F.col("_name"), F.col("_path")))
 
 
 def search_catalog(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every listed record that matches each request, without paging."""
-    matches = _match(searches.drop("page", "page_size"), catalog.where(is_listed()))
+    matches = _match(_prepare(searches.drop("page", "page_size")), catalog.where(is_listed()))
     return matches.select("search_id", *catalog.columns)
 
 
 def page_info(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each request's total, page count and next and previous flags, or its refusal."""
-    page, pages = F.col("page"), F.col("total_pages")
     counts = search_catalog(searches, catalog).groupBy("search_id").count()
     total = F.when(F.col("error").isNull(), F.coalesce("count", F.lit(0)))
-    return (
-        validate_requests(searches)
-        .join(counts, "search_id", "left")
-        .withColumn("total", total)
-        .withColumn("total_pages", F.ceil(F.col("total") / F.col("page_size")))
-        .select(
-            "search_id",
-            page,
-            "page_size",
-            "total",
-            pages,
-            (page < pages - 1).alias("has_next"),
-            (page > 0).alias("has_prev"),
-            "error",
-        )
-    )
+    counted = validate_requests(searches).join(counts, "search_id", "left")
+    return counted.withColumn("total", total).select("search_id", *_paging(), "error")
 
 
 def serve_searches(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """The page that each valid request asks for, newest first; see also ``refused_requests``.
 
-    Matches are first counted per slice of the catalog's order. Only the slices that a page falls
-    into are then sorted, so a deep page of a broad search costs no more than the first.
+    Matches are first only counted, per slice of the catalog's order. Just the slices that a page
+    falls into are then matched again and sorted, so a deep page costs no more than the first.
     """
-    skipped = F.col("skipped")
+    size, count, before = F.col("page_size"), F.col("count"), F.col("before")
+    requests = _prepare(validate_requests(searches).where(F.col("error").isNull()))
+    records = catalog.where(is_listed())
+    slices = shuffle_partitions(catalog.sparkSession) * _SLICES_PER_PARTITION
+    records = records.withColumn("slice", table_slices(records, _PAGE_ORDER, slices))
+
     # Any later page is just as empty, and multiplying by its number could overflow.
-    page = F.least("page", F.lit(2**62 // MAX_PAGE_SIZE))
-    valid = validate_requests(searches).where(F.col("error").isNull())
-    requests = valid.withColumn("skipped", page * F.col("page_size"))
+    skipped = F.least("page", F.lit(2**62 // MAX_PAGE_SIZE)) * size
+    newer = F.sum(count).over(Window.partitionBy("search_id").orderBy(F.desc("slice"))) - count
+    counts = _match(requests, records).groupBy("search_id", "slice").count()
+    # ``before`` is the place on the page after which a slice's matches begin.
+    wanted = materialize(
+        counts.join(requests, "search_id")
+        .withColumn("before", newer - skipped)
+        .where((before < size) & (before + count > 0))
+    )
 
-    records = catalog.where(is_listed())
-    window = SlicedWindow.fit(records, [], _PAGE_ORDER, descending=True).per("search_id")
-    matches = _match(requests, window.sliced(records))
-    pages = window.between(matches, "rank", skipped + 1, skipped + F.col("page_size"))
-    position = (F.col("rank") - skipped).cast("int")
-    return pages.select("search_id", position.alias("position"), *catalog.columns)
+    in_slice = Window.partitionBy("search_id", "slice").orderBy(*map(F.desc, _PAGE_ORDER))
+    return (
+        _match(wanted, records.transform(key_filter(wanted, ["slice"])), "slice")
+        .withColumn("position", before + F.row_number().over(in_slice))
+        .where(F.col("position").between(1, size))
+        .select("search_id", F.col("position").cast("int"), *catalog.columns)
+    )

@@ -9,7 +9,7 @@ from lakescout.functions import samples
 from lakescout.functions.arrays import named
 from lakescout.functions.fingerprints import bare_etag, shake128
 from lakescout.functions.keywords import tag_and_redact
-from lakescout.operators.changes import RESULT_ORDER, latest, match_catalog, succeeded
+from lakescout.operators.changes import RESULT_ORDER, latest_results, match_catalog
 from lakescout.operators.columns import without_samples
 from lakescout.operators.inventory import mime_type, store_properties
 from lakescout.operators.profiling import UNREADABLE, file_profile, is_truncated
@@ -55,14 +55,11 @@ def result_sightings(results: DataFrame, backdate: bool = False) -> DataFrame:
     With ``backdate``, a new file counts as discovered when it was first observed, rather than
     when it is merged.
     """
-    fields = F.struct(*FILE_VERSION, *RESULT_ORDER, *_SCAN_LABELS)
-    files = (
-        succeeded(results)
-        .groupBy(*FILE_KEY)
-        .agg(latest(fields).alias("latest"), F.min("observed_at").alias("discovered_at"))
-        .select(*FILE_KEY, "latest.*", "discovered_at")
-    )
-    return conform(files if backdate else files.drop("discovered_at"), SIGHTING)
+    fields = (*FILE_VERSION, *RESULT_ORDER, *_SCAN_LABELS)
+    files = latest_results(results, **{name: name for name in fields})
+    if backdate:
+        files = files.withColumnRenamed("first_seen_at", "discovered_at")
+    return conform(files, SIGHTING)
 
 
 def mark_known_versions(files: DataFrame, catalog: DataFrame) -> DataFrame:

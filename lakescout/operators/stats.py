@@ -66,9 +66,10 @@ def catalog_growth(catalog: DataFrame, poll_seconds: int = POLL_SECONDS) -> Data
         .groupBy(next_tick(F.col("at"), poll_seconds).alias("poll_at"))
         .agg(F.sum("step").alias("added_count"))
     )
-    window = SlicedWindow.fit(catalog.select(shown.alias("poll_at")), [], ["poll_at"])
+    # The calendar bounds both the polls in a month and the number of months.
+    by_month = SlicedWindow([], ["poll_at"], F.year("poll_at") * 12 + F.month("poll_at"))
     return (
-        window.apply(polls, visible_count=running_sum(added))
+        by_month.apply(polls, visible_count=running_sum(added))
         .withColumn("previous_count", F.col("visible_count") - added)
         .where((added > 0) & (F.col("previous_count") > 0))
         .select("poll_at", "previous_count", "visible_count", added)

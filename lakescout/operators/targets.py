@@ -67,10 +67,15 @@ def expand_scan_targets(
     ``containers`` lists for the account, and no folders means the root, written as ``''``.
     ``position`` is the folder's first place in its list, or 0 for a root taken by default.
     """
-    of_source = ["source_id", "account_name", *_SOURCE_LABELS, "file_extensions"]
-    requested = sources.withColumn(
-        "file_extensions", F.array_compact(or_empty("file_extensions"))
-    ).select(*of_source, F.inline(_requested_folders(domains)))
+    of_source = ["source_id", "account_name", "storage_type", *_SOURCE_LABELS, "file_extensions"]
+    is_lake = (F.col("storage_type") == "datalake") | (F.size(_entries("datalake_paths")) > 0)
+    requested = sources.withColumns(
+        {
+            "folders": _requested_folders(domains),
+            "storage_type": F.when(is_lake, "azure_datalake").otherwise("azure_blob"),
+            "file_extensions": F.array_compact(or_empty("file_extensions")),
+        }
+    ).select(*of_source, F.inline("folders"))
 
     is_named = F.col("container").isNotNull()
     in_all = requested.where(~is_named).drop("container").join(containers, "account_name")

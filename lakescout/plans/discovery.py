@@ -42,7 +42,7 @@ def discover(
     """Scan what ``sources`` configures, or else the whole lake, into the store's catalog.
 
     A file that cannot be read or parsed is cataloged without columns and never stops the run.
-    Returns the written record of each scanned file, with its ``old_id`` and ``change``.
+    Returns the ``id``, ``old_id`` and ``change`` of each scanned file.
     """
     if sources is None:
         targets = whole_containers(lake.containers())
@@ -56,7 +56,7 @@ def discover(
         if listing.failures is not None and not listing.failures.isEmpty():
             failures = listing.failures.withColumn("batch_id", F.lit(run.batch_id))
             snapshot.add(LISTING_ERRORS, failures)
-        return snapshot.read(CATALOG).join(outcome, "id")
+        return outcome
 
 
 def discover_and_notify(

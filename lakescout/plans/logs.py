@@ -13,5 +13,5 @@ from lakescout.sources.store import Snapshot, Table
 def log_unseen(snapshot: Snapshot, log: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key the log does not have yet, and return those."""
     if snapshot.paths(log):
-        rows = without_known(rows, snapshot.read(log), keys)
+        rows = without_known(rows, snapshot.read_keys(log, keys), keys)
     return snapshot.add(log, rows)

@@ -10,7 +10,6 @@ from lakescout.operators.lineage import Run
 from lakescout.operators.merge import new_records, next_free_id, plan_merge, refresh_records
 from lakescout.operators.sightings import result_sightings
 from lakescout.plans.logs import log_unseen
-from lakescout.scale.joins import narrow_to
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import FILE_KEY
 from lakescout.sources.store import Snapshot, Store
@@ -19,10 +18,14 @@ from lakescout.sources.store_tables import CATALOG, FAILED_RESULTS, SCAN_LOG
 OUTCOME = ["id", "old_id", "change"]
 
 
+def _next_id(snapshot: Snapshot) -> int:
+    return next_free_id(snapshot.read_keys(CATALOG, ["id"]))
+
+
 def merge_scan(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
     """Merge a full scan and write the catalog anew, if anything changed. Returns ``OUTCOME``."""
     catalog = snapshot.read(CATALOG)
-    planned = plan_merge(sightings, catalog, run, next_free_id(catalog))
+    planned = plan_merge(sightings, catalog, run, _next_id(snapshot))
     changes = planned.where(F.col("change") != UNCHANGED)
     if not changes.isEmpty():
         records = refresh_records(catalog, changes, run).unionByName(new_records(changes, run))
@@ -34,9 +37,8 @@ def merge_scan(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
 def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> None:
     """Merge a batch of sightings, writing only the records that it touches."""
     sightings = materialize(sightings)
-    catalog = snapshot.read(CATALOG)
-    touched = materialize(narrow_to(catalog, sightings, FILE_KEY))
-    planned = plan_merge(sightings, touched, run, next_free_id(catalog))
+    touched = snapshot.read_matching(CATALOG, sightings, FILE_KEY)
+    planned = plan_merge(sightings, touched, run, _next_id(snapshot))
     # An unchanged scan result is still noted, so that an older one cannot overwrite it later.
     updates = planned.where((F.col("change") != UNCHANGED) | F.col("result_id").isNotNull())
     refreshed = refresh_records(touched, updates, run, keep_others=False)

@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from lakescout.operators.review import apply_decisions, validate_decisions
 from lakescout.plans.logs import log_unseen
-from lakescout.scale.joins import narrow_to
 from lakescout.scale.workspace import materialize
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, DECISION_LOG, REFUSED_DECISIONS
 
 
-def record_decisions(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
+def _log_decisions(snapshot: Snapshot, decisions: DataFrame, records: DataFrame) -> DataFrame:
     """Quarantine the refused decisions, log the valid ones, and return those that are new."""
-    asked = decisions.select(F.col("record_id").alias("id"))
-    records = narrow_to(snapshot.read(CATALOG), asked, ["id"])
     checked = materialize(validate_decisions(decisions, records))
     log_unseen(snapshot, REFUSED_DECISIONS, checked.where(~F.col("accepted")), ["decision_id"])
     return log_unseen(snapshot, DECISION_LOG, checked.where("accepted"), ["decision_id"])
 
 
+def apply_few_decisions(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
+    """Apply a batch of decisions, writing and returning only the records that it touches."""
+    asked = decisions.select(F.col("record_id").cast("bigint").alias("id"))
+    records = snapshot.read_matching(CATALOG, asked, ["id"])
+    fresh = _log_decisions(snapshot, decisions, records)
+    return snapshot.add(CATALOG, apply_decisions(records, fresh, keep_others=False))
+
+
 def apply_review_decisions(decisions: DataFrame, store: Store) -> DataFrame:
     """Apply the valid decisions and return the catalog as written.
 
     The decision log is published with the catalog, so no rerun applies a decision twice.
     """
     with store.update() as snapshot:
-        fresh = record_decisions(snapshot, decisions)
-        return snapshot.replace(CATALOG, apply_decisions(snapshot.read(CATALOG), fresh))
+        catalog = snapshot.read(CATALOG)
+        fresh = _log_decisions(snapshot, decisions, catalog)
+        return snapshot.replace(CATALOG, apply_decisions(catalog, fresh))

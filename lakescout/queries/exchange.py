@@ -10,7 +10,8 @@ from lakescout.functions.strict_json import integer_member, member
 from lakescout.operators import dump, relational, scrub
 from lakescout.plans import exchange
 from lakescout.queries.inputs import empty_store, read_records, read_spread
-from lakescout.schemas import DUMP_LISTS
+from lakescout.queries.outputs import column_names
+from lakescout.schemas import DUMP_LISTS, FILE_KEY, FILE_VERSION
 from lakescout.sources.tables import read_table
 
 
@@ -45,7 +46,8 @@ def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound lines into a typed catalog, and return its records as read back."""
-    return exchange.import_catalog(_lines(spark, data_dir), empty_store(spark)).select(
+    lines = read_spread(spark, data_dir, "catalog_dump")
+    return exchange.import_catalog(lines, empty_store(spark)).select(
         "id",
         "imported.line_no",
         "storage_type",
@@ -53,7 +55,7 @@ def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("full_path").alias("storage_path"),
         "file_name",
         "status",
-        or_empty("schema_columns.name").alias("column_names"),
+        column_names(),
         or_empty("tags").alias("tags"),
         length_of("review_history").alias("history_length"),
     )
@@ -61,8 +63,8 @@ def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a scrubbed copy of the lines, and return the samples that it still holds."""
-    scrubbed = exchange.write_scrubbed_dump(_lines(spark, data_dir), empty_store(spark))
-    return scrub.remaining_samples(scrubbed)
+    lines = read_spread(spark, data_dir, "catalog_dump")
+    return scrub.remaining_samples(exchange.write_scrubbed_dump(lines, empty_store(spark)))
 
 
 def storage_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,12 @@ def storage_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir).select("id", location)
 
 
+def write_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the records as the catalog of a new store, and return them as read back."""
+    written = exchange.write_catalog(read_records(spark, data_dir), empty_store(spark))
+    return written.select("id", *FILE_KEY, *FILE_VERSION, "status", "classification")
+
+
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalog as JSON-text rows, and return them as read back."""
     records = read_spread(spark, data_dir, "catalog_records")

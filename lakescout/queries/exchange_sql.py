@@ -1,6 +1,6 @@
 """What the queries in ``exchange`` return, as DuckDB SQL."""
 
-from lakescout.queries.common_sql import name_types
+from lakescout.queries.common_sql import CLASSIFIED_RECORDS, FILE_KEY, name_types
 
 _KINDS = {
     "storage_location": "OBJECT",
@@ -136,3 +136,8 @@ SELECT id, {_LOCATION_JSON} AS storage_location,
        if(tags IS NULL, NULL, to_json(tags))::VARCHAR AS tags, status, discovered_at
 FROM catalog_records
 """
+
+WRITE_CATALOG = f"""
+SELECT id, {FILE_KEY}, size_bytes, etag, last_modified, schema_columns, status, classification
+FROM {CLASSIFIED_RECORDS}
+"""

@@ -81,7 +81,8 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unsent records within the look-back, numbered from the newest."""
     due = notifications.pending_notifications(read_records(spark, data_dir), CATALOG_TIME)
-    return notifications.newest_first(due).select("id", "position", "full_path", "discovered_at")
+    ranked = notifications.newest_first(due.select("id", "full_path", "discovered_at"))
+    return ranked.select("id", "position", "full_path", "discovered_at")
 
 
 def missed_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescout import schemas
-from lakescout.functions.arrays import length_of, or_empty
 from lakescout.functions.fingerprints import CONTENT_CHANGED, SCHEMA_CHANGED
-from lakescout.functions.keywords import classify
 from lakescout.operators import changes, history, lineage, merge
 from lakescout.operators.sightings import result_sightings
 from lakescout.plans import discovery
 from lakescout.plans import merge as merge_plan
 from lakescout.queries.inputs import catalog_store, read_records, read_spread
+from lakescout.queries.outputs import column_names, file_summary
 from lakescout.queries.settings import DOMAINS, MAILING, NOTIFY_TIME, SCAN_RUN
 from lakescout.schemas import FILE_KEY, LOCATION
 from lakescout.sources.lakes import TableLake
@@ -21,33 +20,28 @@ from lakescout.sources.store_tables import CATALOG
 from lakescout.sources.tables import read_table
 
 
-def column_names() -> Column:
-    """The names of a record's columns, in order."""
-    return or_empty("schema_columns.name").alias("column_names")
-
-
-def file_summary() -> list[Column]:
-    """A record's size, number of columns and classification, derived where none is stored."""
-    columns = F.col("schema_columns")
-    return [
-        F.col("size_bytes"),
-        length_of(columns).alias("num_columns"),
-        F.coalesce("classification", classify(columns)).alias("classification"),
-    ]
-
-
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scan_results")
 
 
-def discover_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled scan, and return each scanned file as the written catalog holds it."""
+def _scanned_records(spark: SparkSession, data_dir: str, sources: DataFrame | None) -> DataFrame:
     lake = TableLake(read_spread(spark, data_dir, "lake_objects"))
-    sources = read_table(spark, data_dir, "scan_sources")
-    scanned = discovery.discover(lake, catalog_store(spark, data_dir), SCAN_RUN, sources, DOMAINS)
-    return scanned.select(
-        *LOCATION, "id", "old_id", "change", "status", "env_type", "discovered_at", *file_summary()
+    store, state = catalog_store(spark, data_dir), ("status", "env_type", "discovered_at")
+    outcome = discovery.discover(lake, store, SCAN_RUN, sources, DOMAINS)
+    records = store.read(CATALOG).select(
+        *LOCATION, "id", F.struct(*state, *file_summary()).alias("record")
     )
+    return records.join(outcome, "id").select(*LOCATION, *merge_plan.OUTCOME, "record.*")
+
+
+def discover_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled scan, and return each scanned file as the written catalog holds it."""
+    return _scanned_records(spark, data_dir, read_table(spark, data_dir, "scan_sources"))
+
+
+def discover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan every container, configured or not, which catalogs the files that scans never reach."""
+    return _scanned_records(spark, data_dir, sources=None)
 
 
 def discover_and_notify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakescout.functions.arrays import constant
-from lakescout.scale.sizing import fits_broadcast, sample_load, task_rows
+from lakescout.scale.sizing import fits_broadcast
+from lakescout.scale.skew import find_hot_keys
 
 _SALT = "_salt"
 
 
-def _salts_by_key_hash(keys: DataFrame) -> dict[int, int]:
-    """For each key with more than a task's share of the rows, how many tasks it needs."""
-    sample = sample_load(keys, task_rows(keys.sparkSession))
-    if sample is None:
-        return {}
-    drawn = sample.rows.groupBy(F.xxhash64(*keys.columns)).count()
-    hot = drawn.where(F.col("count") > sample.draws).collect()
-    return {key_hash: math.ceil(count / sample.draws) for key_hash, count in hot}
-
-
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -39,18 +28,11 @@ def salted_join(
     ``left_semi`` or ``left_anti``. Hot keys are looked for in ``like`` if given: a table with
     similar keys that is cheaper to scan than ``rows``.
     """
-    probe = (rows if like is None else like).select(*keys)
-    hot = _salts_by_key_hash(probe)
-    if not hot:
+    hot = find_hot_keys(rows if like is None else like, keys)
+    if hot is None:
         return rows.join(other, list(keys), how)
-
-    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in probe.schema))
-    by_hash = F.map_from_arrays(
-        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<bigint>")
-    )
-    salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
-    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), hot.pieces))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -72,18 +54,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is not wanted, if that can be done without a shuffle.
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops rows whose key is not wanted, if that can be done without a shuffle.
 
-    This spares a small batch the shuffle of a whole table. The caller still joins on the keys.
+    This spares a small batch the shuffle of a whole table. Only hashes of the keys are broadcast,
+    so the keys must have the same types on both sides, and the caller still joins on them.
     """
-    wanted_keys = wanted.select(*keys)
-    if fits_broadcast(wanted_keys):
-        return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
-    return table
+    key_hash = F.xxhash64(*keys)
+    hashes = wanted.select(key_hash.alias("_wanted"))
+    if not fits_broadcast(hashes):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 
 
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``known``, which may be far larger and repeat keys."""
-    relevant = narrow_to(known.select(*keys), rows, keys).distinct()
+    """Of rows with distinct keys, those not in ``known``, which may be huge and repeat keys."""
+    relevant = known.select(*keys).transform(key_filter(rows, keys)).distinct()
     return rows.join(relevant, list(keys), "left_anti")

@@ -1,4 +1,4 @@
-"""Consecutive numbers for new rows, without a sort across tasks."""
+"""Consecutive numbers over a whole table, without gathering it in one task."""
 
 from __future__ import annotations
 
@@ -14,15 +14,13 @@ from lakescout.scale.workspace import materialize
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, where: Column, start: int) -> DataFrame:
-    """Give the rows that meet ``where`` the numbers from ``start`` on, and the others null.
+def _number_leading(rows: DataFrame, name: str, where: Column, start: int) -> tuple[DataFrame, int]:
+    """Number and count the rows that meet ``where``, which come first in every partition.
 
     Each partition counts its own rows and is offset by those before it. The rows are
     checkpointed with their counters, so a number never moves to another row on a retry.
     """
-    counted = materialize(
-        rows.sortWithinPartitions(where.desc()).withColumn(name, F.monotonically_increasing_id())
-    )
+    counted = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(counted.where(where).groupBy(partition).count().collect())
     starts = itertools.accumulate(
@@ -30,4 +28,16 @@ def number_rows(rows: DataFrame, name: str, where: Column, start: int) -> DataFr
     )
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
     number = F.get(constant(list(starts), "array<bigint>"), partition) + place
-    return counted.withColumn(name, F.when(where, number))
+    return counted.withColumn(name, F.when(where, number)), sum(sizes.values())
+
+
+def number_rows(rows: DataFrame, name: str, where: Column, start: int) -> DataFrame:
+    """Give the rows that meet ``where`` the numbers from ``start`` on, and the others null."""
+    numbered, _ = _number_leading(rows.sortWithinPartitions(where.desc()), name, where, start)
+    return numbered
+
+
+def rank_rows(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add each row's ``position`` from 1 in an order without ties, and the ``total`` of rows."""
+    ranked, total = _number_leading(rows.orderBy(*order), "position", F.lit(True), start=1)
+    return ranked.withColumn("total", F.lit(total).cast("bigint"))

@@ -2,68 +2,48 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The session settings that change the limits.
 TASK_ROWS = "spark.lakescout.taskRows"
+HOT_KEY_ROWS = "spark.lakescout.hotKeyRows"
 BROADCAST_BYTES = "spark.lakescout.broadcastBytes"
 
-_DRAWS_PER_SHARE = 32
-_SHARES_PER_PARTITION = 2
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 24
+_FIELD_BYTES = 8
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The number of rows that is not worth dividing among tasks."""
+    """The number of narrow rows that one task may hold in memory."""
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never divided, however small its table."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "2000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _value_bytes(field: T.StructField) -> Column:
-    value = F.col(f"`{field.name}`")
+def _variable_bytes(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        value = F.to_json(value)
-    elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.lit(8)
-    return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+        return f"zeroifnull(octet_length(to_json(`{field.name}`)))"
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return f"zeroifnull(octet_length(`{field.name}`))"
+    return "0"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and say whether every executor can be sent a copy."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
-    row_bytes = sum(map(_value_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-@dataclass(frozen=True)
-class LoadSample:
-    """A sample in which ``draws`` rows stand for one task's fair share of the table."""
-
-    rows: DataFrame
-    draws: int
-
-
-def sample_load(rows: DataFrame, smallest_share: int) -> LoadSample | None:
-    """Sample a table to find its hot keys; ``None`` if all of it is within one share.
-
-    The sample's size follows the number of shuffle partitions, not the table. It only guides
-    how work is divided, so no result depends on it.
-    """
-    total = rows.count()
-    if total <= smallest_share:
-        return None
-    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    share = max(smallest_share, math.ceil(total / shares))
-    draws = min(_DRAWS_PER_SHARE, share)
-    return LoadSample(rows.sample(draws / share, seed=0), draws)
+    fixed_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)
+    row_bytes = " + ".join([f"{fixed_bytes}L", *map(_variable_bytes, rows.schema)])
+    return (rows.agg(F.sum(F.expr(row_bytes))).first()[0] or 0) <= limit
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -8,24 +8,17 @@ values across the cuts. Where no group is hot it is a plain window.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from lakescout.functions.arrays import constant, let
-from lakescout.scale.joins import broadcast_if_small
-from lakescout.scale.sizing import sample_load, task_rows
+from lakescout.scale.slices import hot_group_slices
 from lakescout.scale.workspace import materialize
 
-# Slices of hot groups count from 1. Every other group is one slice, numbered 0.
 _SLICE = "_slice"
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 _EndValue = Callable[[Column], Column]
 
 
@@ -112,126 +105,71 @@ def group_size() -> Measure:
     return over_group(F.sum, F.lit(1))
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list]:
-    """The sort keys at which to cut each hot group, by its hash: about two per partition in all."""
-    # An order over a whole table is one group with all the rows, so it is cut at any size.
-    smallest_slice = task_rows(rows.sparkSession) if keys else 1
-    sample = sample_load(rows.select(*keys, *order), smallest_slice)
-    if sample is None:
-        return {}
-    drawn, step = F.col("drawn"), F.lit(sample.draws)
-    cuts = F.transform(F.sequence(step, F.size(drawn) - 1, step), lambda place: drawn[place])
-    hot = (
-        sample.rows.groupBy(_group_hash(keys).alias("group"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("drawn"))
-        .where(F.size(drawn) > step)
-        .select("group", F.to_json(cuts, _EXACT_TIMES))
-    )
-    return {group: json.loads(points) for group, points in hot.collect()}
-
-
-def _slice_of(sort_key: Column, cuts: Column, most_cuts: int) -> Column:
-    """One more than the number of cuts at or below the sort key, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(most_cuts.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(1),
-        lambda found, stride: F.when(
-            F.get(cuts, found + stride - 2) <= sort_key, found + stride
-        ).otherwise(found),
-    )
-
-
 @dataclass(frozen=True)
 class SlicedWindow:
-    """A window by ``keys`` in ``order``, which should be unique in a group. Made by ``fit``."""
+    """A window by ``keys`` in ``order``, which should be unique in a group.
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    descending: bool
+    ``slice_no`` rises with the order from 1 in the groups that are cut, and is 0 in the others.
+    The slices' summaries are broadcast, so their number must not grow with the table.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
     slice_no: Column | None
-    has_few_slices: bool = True
+    descending: bool = False
 
     @classmethod
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
     ) -> SlicedWindow:
-        """Choose cuts from a sample of ``rows``.
+        """Cut the hot groups of ``rows``, into a few slices per shuffle partition in all.
 
         Any cuts give the same results, so a window may be fitted on a cheap scan and applied
         to rows derived from it.
         """
-        cuts = _cut_points(rows, keys, order)
-        if keys and not cuts:
-            return cls(tuple(keys), tuple(order), descending, None)
-
-        cut_lists = constant(list(cuts.values()), ArrayType(ArrayType(rows.select(*order).schema)))
-        place = F.array_position(constant(list(cuts), "array<bigint>"), _group_hash(keys))
-        most_cuts = max(map(len, cuts.values()), default=1)
-        found = let(
-            F.get(cut_lists, place.cast("int") - 1),
-            lambda own_cuts: _slice_of(F.struct(*order), own_cuts, most_cuts),
-        )
-        slice_no = F.when(place > 0, found).otherwise(0) if keys else found
-        return cls(tuple(keys), tuple(order), descending, slice_no)
-
-    def per(self, *keys: str) -> SlicedWindow:
-        """The same cuts, applied to each of the subgroups that further keys define."""
-        return replace(self, keys=self.keys + keys, has_few_slices=False)
+        return cls(keys, order, hot_group_slices(rows, keys, order), descending)
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Assign slices early: before a join multiplies the rows, or once for several steps."""
-        if self.slice_no is None or _SLICE in rows.columns:
-            return rows
-        return rows.withColumn(_SLICE, self.slice_no)
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows. Where no group is hot, this shares its shuffle with the window."""
+        return (rows.repartition(*self.keys) if self.slice_no is None else rows).distinct()
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        return self._measure(rows, measures, slice_filter=None)
+        return self._measure(rows, measures, is_needed=F.lit(True))
 
-    def between(
-        self, rows: DataFrame, position: str, first: Column, last: Column, **measures: Measure
-    ) -> DataFrame:
-        """Keep places ``first`` to ``last`` of each group, numbered in the column ``position``.
+    def head(self, rows: DataFrame, count: int, position: str, **measures: Measure) -> DataFrame:
+        """Keep the first rows of each group, numbered in the column ``position``.
 
-        Slices outside the range are dropped before the shuffle. Further measures must be of the
+        Later slices are dropped before the shuffle. Further measures must be of the
         ``over_group`` kind, and still describe the whole group.
         """
         skipped = F.coalesce(F.col("_inherited")[position], F.lit(0))
-        overlaps = (skipped < last) & (skipped + F.col("_slice_rows") >= first)
-        numbered = self._measure(
-            rows, {position: row_number(), **measures}, (F.col(_SLICE) == 0) | overlaps
-        )
-        return numbered.where(F.col(position).between(first, last))
+        numbered = self._measure(rows, {position: row_number(), **measures}, skipped < count)
+        return numbered.where(F.col(position) <= count)
 
     def _sorted(self, window: WindowSpec, names: Sequence[str]) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.descending else F.asc, names))
 
     def _measure(
-        self, rows: DataFrame, measures: dict[str, Measure], slice_filter: Column | None
+        self, rows: DataFrame, measures: dict[str, Measure], is_needed: Column
     ) -> DataFrame:
         if self.slice_no is None:
             window = self._sorted(Window.partitionBy(*self.keys), self.order)
             return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
-        sliced = self.sliced(rows)
-        summaries = self._summaries(sliced, measures)
+        sliced = materialize(rows.withColumn(_SLICE, self.slice_no))
+        summaries = F.broadcast(self._summaries(sliced, measures))
         joined = sliced.join(summaries, F.struct(*self.keys, _SLICE) == F.col("_owner"), "left")
-        if slice_filter is not None:
-            joined = joined.where(slice_filter)
         window = self._sorted(Window.partitionBy(*self.keys, _SLICE), self.order)
         measured = [
             measure.combine(measure.within(window), F.col("_inherited")[name]).alias(name)
             for name, measure in measures.items()
         ]
-        return joined.select(*(name for name in rows.columns if name not in measures), *measured)
+        kept = [name for name in rows.columns if name not in measures]
+        return joined.where(is_needed).select(*kept, *measured)
 
     def _summaries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of a hot group, with what it inherits from the group's other slices."""
+        """One row per slice of a cut group, with what it inherits from the group's other slices."""
 
         def end(choose: Callable[[Column, Column], Column]) -> _EndValue:
             return lambda value: choose(value, F.when(value.isNotNull(), F.struct(*self.order)))
@@ -240,21 +178,12 @@ class SlicedWindow:
         totals = (
             sliced.where(F.col(_SLICE) > 0)
             .groupBy(*self.keys, _SLICE)
-            .agg(
-                F.count("*").alias("_slice_rows"),
-                *(measure.summary(*ends).alias(name) for name, measure in measures.items()),
-            )
+            .agg(*(measure.summary(*ends).alias(name) for name, measure in measures.items()))
         )
         # This window holds one row per slice. The sign is always 1; it gives a window without
         # keys something to partition by, which Spark would otherwise warn about.
         slices = self._sorted(Window.partitionBy(*self.keys, F.sign(_SLICE)), [_SLICE])
         inherited = [m.across(F.col(name), slices).alias(name) for name, m in measures.items()]
-        summaries = totals.select(
-            F.struct(*self.keys, _SLICE).alias("_owner"),
-            F.struct(*inherited).alias("_inherited"),
-            "_slice_rows",
+        return totals.select(
+            F.struct(*self.keys, _SLICE).alias("_owner"), F.struct(*inherited).alias("_inherited")
         )
-        if self.has_few_slices:
-            # There are at most two slices per cut, and the cuts were few enough to collect.
-            return F.broadcast(summaries)
-        return broadcast_if_small(materialize(summaries))

@@ -91,7 +91,7 @@ PROFILE_FACTS = {
 SAMPLED_COLUMN = SCHEMA_COLUMN | {"sample_values": "array<string>"}
 PROFILE = {"columns": array_of(SAMPLED_COLUMN)} | PROFILE_FACTS
 
-TAGGED_COLUMN = SAMPLED_COLUMN | {"pii_types": "array<string>"}
+TAGGED_COLUMN = {"name": "string", "pii_types": "array<string>", "sample_values": "array<string>"}
 TAGGED_PROFILE = {"columns": array_of(TAGGED_COLUMN), "truncated": "boolean"} | PROFILE_FACTS
 
 STORE_PROPERTIES = dict.fromkeys(

@@ -6,20 +6,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+# Settings that Spark reads only when it starts.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams checkpoint in every batch; let Spark drop its checkpoints once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each batch of a stream generates the same code, and more of it than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streams remember every file for good, which no executor's heap could.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("lakescout").config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("lakescout").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

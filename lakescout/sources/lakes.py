@@ -1,4 +1,4 @@
-"""The two things a scan can look at: real storage, or a table that holds objects and bytes."""
+"""What a scan can look at: real storage, an inventory of it, or a table that holds the bytes."""
 
 from __future__ import annotations
 
@@ -58,36 +58,74 @@ class TableLake:
 
 
 @dataclass(frozen=True)
-class FolderLake:
-    """A lake of real files under ``<root>/<account>/<container>``."""
+class StorageLake:
+    """A lake of real files under a root, which the executors list; see ``sources.storage``.
+
+    Without ``accounts``, those in the root are taken. ``storage_type`` labels the files of
+    targets that do not name one.
+    """
 
     spark: SparkSession
     root: str
+    accounts: DataFrame | None = None
     storage_type: str = "filesystem"
     reads_per_file: ClassVar[bool] = True
 
     def containers(self) -> DataFrame:
-        return materialize(listing.list_containers(self.spark, self.root))
+        accounts = self.accounts
+        if accounts is None:
+            accounts = listing.list_accounts(self.spark, self.root)
+        return materialize(listing.list_containers(accounts, self.root))
 
     def list(self, targets: DataFrame) -> Listing:
-        folders = targets.select("account_name", "container", "folder").distinct()
+        kind = F.coalesce(F.min("storage_type"), F.lit(self.storage_type)).alias("storage_type")
+        folders = targets.groupBy("account_name", "container", "folder").agg(kind)
         entries = listing.list_entries(folders, self.root)
+        # Overlapping folders list a file more than once, possibly while it is being rewritten.
+        newest = F.max(F.struct("last_modified", "size_bytes", "storage_type"))
         files = (
             listing.only_files(entries)
-            .dropDuplicates(LOCATION)
-            .withColumns({"storage_type": F.lit(self.storage_type), "is_directory": F.lit(False)})
+            .groupBy(*LOCATION)
+            .agg(newest.alias("newest"))
+            .select(*LOCATION, "newest.*", F.lit(False).alias("is_directory"))
         )
         return Listing(conform(files, LAKE_OBJECTS), entries.where(F.col("kind") == listing.FAILED))
 
     def sample(self, files: DataFrame) -> DataFrame:
-        sampled = sample_files(files.drop("content"), self.root, whole_footers=True)
-        return sampled.withColumns(
-            {
-                "format": path_format(),
-                "content_bytes": F.col("size_bytes"),
-                "sample": F.when(F.col("read_error").isNull(), F.col("sample")),
-            }
-        )
+        return read_samples(files, self.root)
+
+
+@dataclass(frozen=True)
+class InventoryLake:
+    """A lake of real files that a table lists, such as a store's daily inventory report.
+
+    This needs no listing calls, and brings version tags, tiers and user metadata with it.
+    """
+
+    inventory: DataFrame
+    root: str
+    reads_per_file: ClassVar[bool] = True
+
+    def containers(self) -> DataFrame:
+        return self.inventory.select("account_name", "container").distinct()
+
+    def list(self, targets: DataFrame) -> Listing:
+        return Listing(conform(self.inventory.drop("content"), LAKE_OBJECTS))
+
+    def sample(self, files: DataFrame) -> DataFrame:
+        return read_samples(files, self.root)
+
+
+def read_samples(files: DataFrame, root: str) -> DataFrame:
+    """Fetch what profiling needs of each file from storage, by byte range."""
+    sampled = sample_files(files.drop("content"), root, whole_footers=True)
+    return sampled.withColumns(
+        {
+            "format": path_format(),
+            "content_bytes": F.col("size_bytes"),
+            "sample": F.when(F.col("read_error").isNull(), F.col("sample")),
+        }
+    )
 
 
 def cut_samples(files: DataFrame) -> DataFrame:

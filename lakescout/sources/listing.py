@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,12 +13,12 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.paths import base_name, is_safe_path
 from lakescout.scale.workspace import materialize
-from lakescout.sources.hadoop import qualify
-from lakescout.sources.storage import STORAGE_ERRORS, open_root, spread_requests, with_fields
+from lakescout.sources import storage
+from lakescout.sources.storage import spread_requests
 
-# How many directories a task lists below one starting point before it hands the rest back to be
-# dealt out again. This is what divides one huge container among the executors.
-DIRECTORIES_PER_PASS = 1000
+# How many entries a task lists below one starting point before it hands the remaining directories
+# back to be dealt out again. This is what divides one huge container among the executors.
+ENTRIES_PER_PASS = 2000
 
 FILE, DIRECTORY, FAILED, _UNVISITED = "file", "directory", "failed", "unvisited"
 
@@ -38,77 +37,90 @@ _ENTRY = pa.schema(
 _ENTRIES_PER_BATCH = 10_000
 
 
+def _children(connection: storage.Connection, base: str, folder: str) -> list[tuple]:
+    """``_ENTRY`` tuples for what lies directly in ``base/folder``, relative to ``base``."""
+    try:
+        files, path = connection.locate(f"{base}/{folder}".strip("/"))
+        children = files.get_file_info(fs.FileSelector(path))
+    except (FileNotFoundError, NotADirectoryError):
+        return []
+    except storage.STORAGE_ERRORS as error:
+        return [(folder, FAILED, None, None, str(error))]
+    prefix = f"{folder}/" if folder else ""
+    return [
+        (prefix + child.base_name, FILE, child.size, child.mtime_ns // 1000, None)
+        if child.is_file
+        else (prefix + child.base_name, DIRECTORY, None, None, None)
+        for child in children
+        if child.type in (fs.FileType.File, fs.FileType.Directory)
+    ]
+
+
 def _entries_below(
-    files: fs.FileSystem, base: str, start: str, recursive: bool, budget: int
+    connection: storage.Connection, base: str, start: str, recursive: bool, budget: int
 ) -> Iterator[tuple]:
-    """``_ENTRY`` tuples for what lies below ``base/start``, with paths relative to ``base``."""
-    waiting = deque([start])
-    for _ in range(budget):
-        if not waiting:
-            break
-        folder = waiting.popleft()
-        prefix = f"{folder}/" if folder else ""
-        try:
-            children = files.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-        except (FileNotFoundError, NotADirectoryError):
-            continue
-        except STORAGE_ERRORS as error:
-            yield folder, FAILED, None, None, str(error)
-            continue
-        for child in children:
-            path = prefix + child.base_name
-            if child.type == fs.FileType.File:
-                yield path, FILE, child.size, child.mtime_ns // 1000, None
-            elif child.type == fs.FileType.Directory and recursive:
-                waiting.append(path)
-            elif child.type == fs.FileType.Directory:
-                yield path, DIRECTORY, None, None, None
+    """The entries below a folder, breadth first, then the directories that were not reached."""
+    waiting = [start]
+    while waiting and budget > 0:
+        folders, waiting = waiting[: storage.CALLS_IN_FLIGHT], waiting[storage.CALLS_IN_FLIGHT :]
+        for children in connection.each(functools.partial(_children, connection, base), folders):
+            budget -= len(children)
+            for path, kind, *properties in children:
+                if kind == DIRECTORY and recursive:
+                    waiting.append(path)
+                else:
+                    yield path, kind, *properties
     for folder in waiting:
         yield folder, _UNVISITED, None, None, None
 
 
 def _list_once(starts: DataFrame, root: str, budget: int) -> DataFrame:
-    """Replace the ``full_path`` of each row by the entries below ``root/_base/full_path``."""
-    root = qualify(starts.sparkSession, root)
+    """Replace the ``full_path`` of each row by the entries below ``_base/full_path``."""
     carried = starts.drop("full_path").schema
 
-    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, top = open_root(root)
-        for batch in batches:
-            requests = batch.select(["_base", "full_path", "is_recursive"]).to_pydict().values()
-            found = (
-                (index, *entry)
-                for index, (base, start, recursive) in enumerate(zip(*requests))
-                for entry in _entries_below(files, top + base, start, recursive, budget)
-            )
-            while chunk := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
-                indices, *columns = zip(*chunk)
-                rows = batch.drop_columns("full_path").take(list(indices))
-                for field, values in zip(_ENTRY, columns):
-                    rows = rows.append_column(field, pa.array(values, field.type))
-                yield rows
-
-    return starts.mapInArrow(list_batches, with_fields(carried, _ENTRY_DDL))
-
-
-def list_containers(spark: SparkSession, root: str) -> DataFrame:
-    """The ``account_name`` and ``container`` of every container, without looking inside them."""
-
-    def subfolders(folders: DataFrame) -> DataFrame:
-        starts = folders.withColumns({"_base": F.lit(""), "is_recursive": F.lit(False)})
-        # Skipping an account that cannot be listed would make it look empty.
-        kind = F.when(F.col("kind") == FAILED, F.raise_error(F.col("error")))
-        is_folder = kind.otherwise(F.col("kind")) == DIRECTORY
-        return _list_once(starts, root, budget=1).where(is_folder).select("full_path")
-
-    accounts = subfolders(spark.range(1, numPartitions=1).select(F.lit("").alias("full_path")))
-    return subfolders(spread_requests(accounts, "full_path")).select(
+    def list_batch(connection: storage.Connection, batch: pa.RecordBatch) -> Iterator:
+        requests = batch.select(["_base", "full_path", "is_recursive"]).to_pydict().values()
+        found = (
+            (index, *entry)
+            for index, request in enumerate(zip(*requests))
+            for entry in _entries_below(connection, *request, budget)
+        )
+        while chunk := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
+            indices, *columns = zip(*chunk)
+            rows = batch.drop_columns("full_path").take(list(indices))
+            for field, values in zip(_ENTRY, columns):
+                rows = rows.append_column(field, pa.array(values, field.type))
+            yield rows
+
+    return storage.map_batches(starts, root, list_batch, storage.with_fields(carried, _ENTRY_DDL))
+
+
+def _subfolders(folders: DataFrame, root: str) -> DataFrame:
+    starts = folders.withColumns({"_base": F.lit(""), "is_recursive": F.lit(False)})
+    # Skipping an account that cannot be listed would make it look empty.
+    kind = F.when(F.col("kind") == FAILED, F.raise_error(F.col("error"))).otherwise(F.col("kind"))
+    return _list_once(starts, root, budget=1).where(kind == DIRECTORY).select("full_path")
+
+
+def list_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The ``account_name`` of every folder directly in the root."""
+    if storage.ACCOUNT in root:
+        raise ValueError(f"The accounts of {root} cannot be listed, so they must be configured.")
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("full_path"))
+    return _subfolders(top, root).toDF("account_name")
+
+
+def list_containers(accounts: DataFrame, root: str) -> DataFrame:
+    """Every ``container`` of each ``account_name``, without looking inside them."""
+    name = F.col("account_name")
+    folders = accounts.where(is_safe_path(name)).select(name.alias("full_path")).distinct()
+    return _subfolders(spread_requests(folders, "full_path"), root).select(
         F.substring_index("full_path", "/", 1).alias("account_name"),
         base_name("full_path").alias("container"),
     )
 
 
-def list_entries(folders: DataFrame, root: str, budget: int = DIRECTORIES_PER_PASS) -> DataFrame:
+def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS) -> DataFrame:
     """List a table of ``account_name``, ``container``, ``folder`` and ``is_recursive``.
 
     ``folder`` defaults to the container's root and ``is_recursive`` to true. Each input row is
@@ -122,9 +134,7 @@ def list_entries(folders: DataFrame, root: str, budget: int = DIRECTORIES_PER_PA
     container = F.concat_ws("/", "account_name", "container")
     start = F.rtrim("folder", F.lit("/"))
     inside_root = is_safe_path(container) & ((start == "") | is_safe_path(start))
-    waiting = folders.where(inside_root).withColumns(
-        {"_base": F.concat(F.lit("/"), container), "full_path": start}
-    )
+    waiting = folders.where(inside_root).withColumns({"_base": container, "full_path": start})
 
     passes = []
     while not passes or not waiting.isEmpty():

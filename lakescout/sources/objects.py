@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,59 +13,67 @@ from lakescout.functions.paths import is_safe_path, path_format
 from lakescout.functions.samples import HEAD_BYTES, PARQUET_MARK, PARQUET_TRAILER_BYTES, TAIL_BYTES
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import LOCATION
-from lakescout.sources.hadoop import qualify
-from lakescout.sources.storage import STORAGE_ERRORS, open_root, spread_requests, with_fields
+from lakescout.sources import storage
+from lakescout.sources.storage import STORAGE_ERRORS, Connection, with_fields
 
-# A task hands its rows on once it holds this many bytes, so large files do not pile up in it.
+# A task asks for about this many bytes at a time, so large files do not pile up in it.
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 
+# A row of Spark must stay below 2 GiB.
+_MAX_CONTENT_BYTES = 2_000_000_000
+
 
 def _relative_path() -> Column:
     return F.concat_ws("/", *LOCATION)
 
 
+def _runs_within_budget(lengths: Sequence[int]) -> Iterator[slice]:
+    start, held = 0, 0
+    for end, length in enumerate(lengths, start=1):
+        held += length
+        if held >= _BYTES_PER_BATCH or end == len(lengths):
+            yield slice(start, end)
+            start, held = end, 0
+
+
 def _read_each(
-    files: DataFrame, root: str, name: str, read: Callable[..., bytes], arguments: Sequence[Column]
+    files: DataFrame, root: str, name: str, read: Callable[..., bytes], length: Column, *more: Column
 ) -> DataFrame:
-    """Add the column ``name`` from ``read(open file, *arguments)``, and any ``read_error``."""
-    root = qualify(files.sparkSession, root)
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, top = open_root(root)
-
-        def attempt(path: str | None, *options: object) -> tuple[bytes, str | None]:
-            if path is None:
-                return b"", "The path is not safe to open."
-            try:
-                with storage.open_input_file(f"{top}/{path}") as file:
-                    return read(file, *options), None
-            except STORAGE_ERRORS as error:
-                return b"", str(error)
-
-        for batch in batches:
-            requests, rows = batch["_request"].to_pylist(), batch.drop_columns("_request")
-            outcomes, held = [], 0
-            for count, request in enumerate(requests, start=1):
-                outcomes.append(attempt(*request.values()))
-                held += len(outcomes[-1][0])
-                if held >= _BYTES_PER_BATCH or count == len(requests):
-                    values, errors = zip(*outcomes)
-                    done = rows.slice(count - len(outcomes), len(outcomes))
-                    done = done.append_column(name, pa.array(values, pa.binary()))
-                    yield done.append_column("read_error", pa.array(errors, pa.string()))
-                    outcomes, held = [], 0
-
-    request = F.struct(F.when(is_safe_path(_relative_path()), _relative_path()), *arguments)
-    requests = spread_requests(files, *LOCATION).withColumn("_request", request)
+    """Add the column ``name`` from ``read(open file, length, *more)``, and any ``read_error``."""
+
+    def attempt(connection: Connection, path: str | None, *options: object) -> tuple:
+        if path is None:
+            return b"", "The path is not safe to open."
+        try:
+            file_system, full_path = connection.locate(path)
+            with file_system.open_input_file(full_path) as file:
+                return read(file, *options), None
+        except STORAGE_ERRORS as error:
+            return b"", str(error)
+
+    def read_batch(connection: Connection, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        paths, lengths, *others = (part.to_pylist() for part in batch["_request"].flatten())
+        for run in _runs_within_budget(lengths):
+            requests = (part[run] for part in (paths, lengths, *others))
+            outcomes = connection.each(functools.partial(attempt, connection), *requests)
+            values, errors = zip(*outcomes)
+            rows = batch.drop_columns("_request")[run]
+            rows = rows.append_column(name, pa.array(values, pa.binary()))
+            yield rows.append_column("read_error", pa.array(errors, pa.string()))
+
+    request = F.struct(F.when(is_safe_path(_relative_path()), _relative_path()), length, *more)
+    requests = storage.spread_requests(files, *LOCATION).withColumn("_request", request)
     schema = with_fields(files.schema, f"{name} binary, read_error string")
-    return requests.mapInArrow(read_batches, schema)
+    return storage.map_batches(requests, root, read_batch, schema)
 
 
-def _read_all(file: pa.NativeFile) -> bytes:
+def _read_all(file: pa.NativeFile, listed_bytes: int) -> bytes:
+    if listed_bytes > _MAX_CONTENT_BYTES:
+        raise OSError(f"{listed_bytes} bytes are more than one row can hold.")
     return file.read()
 
 
-def _read_range(file: pa.NativeFile, offset: int, length: int, whole_footer: bool) -> bytes:
+def _read_range(file: pa.NativeFile, length: int, offset: int, whole_footer: bool) -> bytes:
     data = file.read_at(length, offset)
     if whole_footer and data.endswith(PARQUET_MARK):
         stated = int.from_bytes(data[-PARQUET_TRAILER_BYTES : -len(PARQUET_MARK)], "little")
@@ -80,15 +88,16 @@ def _read_ends(
 ) -> DataFrame:
     offset = F.when(from_end, F.greatest(F.col("size_bytes") - length, F.lit(0))).otherwise(0)
     side = F.when(from_end, "tail").otherwise("head")
-    arguments = [offset, length, from_end & whole_footers]
-    sampled = _read_each(files, root, "sample", _read_range, arguments)
+    sampled = _read_each(
+        files, root, "sample", _read_range, length, offset, from_end & whole_footers
+    )
     start = F.when(from_end, F.col("size_bytes") - F.length("sample")).otherwise(0)
     return sampled.withColumns({"side": side, "start_offset": start})
 
 
 def read_content(files: DataFrame, root: str) -> DataFrame:
     """Add each listed file's whole ``content``; empty, with a ``read_error``, if unreadable."""
-    return _read_each(files, root, "content", _read_all, [])
+    return _read_each(files, root, "content", _read_all, F.coalesce("size_bytes", F.lit(0)))
 
 
 def read_head(files: DataFrame, root: str, length: int = HEAD_BYTES) -> DataFrame:
@@ -118,17 +127,27 @@ def sample_files(
     return _read_ends(files, root, is_parquet, length, whole_footers)
 
 
-def _write_one(storage: fs.FileSystem, path: str, content: bytes) -> str:
+def _write_one(connection: Connection, refusal: str | None, path: str, content: pa.Scalar) -> str:
+    if refusal:
+        return refusal
     try:
-        storage.create_dir(path.rpartition("/")[0])
+        file_system, full_path = connection.locate(path)
+        file_system.create_dir(full_path.rpartition("/")[0])
         # Without compression=None, Arrow would compress whatever is written under a .gz name.
-        with storage.open_output_stream(path, compression=None) as file:
-            file.write(content)
+        with file_system.open_output_stream(full_path, compression=None) as file:
+            file.write(content.as_buffer())
     except STORAGE_ERRORS:
         return "failed"
     return "written"
 
 
+def _write_batch(connection: Connection, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    requests = batch["refusal"].to_pylist(), batch["path"].to_pylist(), batch["content"]
+    outcomes = list(connection.each(functools.partial(_write_one, connection), *requests))
+    manifest = batch.select([*LOCATION, "length"])
+    yield manifest.append_column("outcome", pa.array(outcomes, pa.string()))
+
+
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to its location under ``root``, and return a manifest.
 
@@ -136,18 +155,6 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     overwritten, so a retried task or a second run leaves the same files. The writing is done by
     the time this returns.
     """
-    root = qualify(objects.sparkSession, root)
-
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, top = open_root(root)
-        for batch in batches:
-            outcomes = [
-                refusal.as_py() or _write_one(storage, f"{top}/{path.as_py()}", content.as_py())
-                for refusal, path, content in zip(batch["refusal"], batch["path"], batch["content"])
-            ]
-            manifest = batch.select([*LOCATION, "length"])
-            yield manifest.append_column("outcome", pa.array(outcomes, pa.string()))
-
     refusal = F.when(F.col("content").isNull(), "no_content").when(
         ~is_safe_path(_relative_path()), "unsafe_path"
     )
@@ -160,5 +167,5 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     )
     schema = with_fields(requests.select(*LOCATION, "length").schema, "outcome string")
     written = F.when(F.col("outcome") == "written", F.col("length")).otherwise(0)
-    manifest = requests.mapInArrow(write_batches, schema)
+    manifest = storage.map_batches(requests, root, _write_batch, schema)
     return materialize(manifest.select(*LOCATION, "outcome", written.alias("bytes_written")))

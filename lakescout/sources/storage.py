@@ -1,4 +1,7 @@
-"""Access from tasks to storage laid out as ``<root>/<account>/<container>/<path>``.
+"""Access from tasks to storage that holds accounts, their containers and their files.
+
+A *root* says where the accounts are. Either it is a folder with one subfolder per account, or it
+is a URI with ``{account}`` in it, such as ``abfs://{account}.blob.core.windows.net``.
 
 Spark's own file sources skip empty files and names that start with ``_`` or a dot, and read
 whole files only. A catalog must see every file and read little of each, so tasks go through
@@ -7,7 +10,11 @@ Arrow's file systems instead. Credentials come from the executors' environment.
 
 from __future__ import annotations
 
+import functools
 import re
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,21 +22,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakescout.scale.sizing import shuffle_partitions
+from lakescout.sources.hadoop import qualify
+
+ACCOUNT = "{account}"
 
 # What a file system raises when it cannot serve one path.
 STORAGE_ERRORS = (OSError, pa.ArrowException)
 
+# A call to an object store mostly waits, so each task keeps this many under way.
+CALLS_IN_FLIGHT = 16
+
 # The Hadoop schemes that Arrow knows as ``s3``.
 _S3_ALIAS = re.compile("^s3[an]:")
 
 _LOCAL_SCHEME = re.compile("^file:/*")
 
 
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a root with a scheme, and the root's path within it."""
-    if _LOCAL_SCHEME.match(root):
-        return fs.LocalFileSystem(), _LOCAL_SCHEME.sub("/", root)
-    return fs.FileSystem.from_uri(_S3_ALIAS.sub("s3:", root))
+def _open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    if _LOCAL_SCHEME.match(uri):
+        return fs.LocalFileSystem(), _LOCAL_SCHEME.sub("/", uri)
+    return fs.FileSystem.from_uri(_S3_ALIAS.sub("s3:", uri))
+
+
+@dataclass(frozen=True)
+class Connection:
+    """One task's access to a root. ``each`` is ``map`` with its calls made side by side."""
+
+    root: str
+    open_uri: Callable[[str], tuple[fs.FileSystem, str]]
+    each: Callable[..., Iterable]
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        """The file system that holds ``account/container/...``, and the path's name there."""
+        uri = self.root
+        if ACCOUNT in uri:
+            account, _, path = path.partition("/")
+            uri = uri.replace(ACCOUNT, account)
+        files, top = self.open_uri(uri)
+        return files, "/".join(filter(None, [top, path]))
+
+
+def map_batches(
+    rows: DataFrame,
+    root: str,
+    work: Callable[[Connection, pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType,
+) -> DataFrame:
+    """Run ``work`` on each batch of rows, with one connection to the root per task.
+
+    A root without a scheme lies on the cluster's default file system.
+    """
+    root = (root if "://" in root else qualify(rows.sparkSession, root)).rstrip("/")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(CALLS_IN_FLIGHT) as pool:
+            connection = Connection(root, functools.cache(_open_uri), pool.map)
+            for batch in batches:
+                yield from work(connection, batch)
+
+    return rows.mapInArrow(run, schema)
 
 
 def spread_requests(rows: DataFrame, *by: str) -> DataFrame:

@@ -8,11 +8,10 @@ be run again after a stop. Nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
-import functools
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -20,6 +19,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakescout.scale.joins import key_filter
 from lakescout.schemas import Schema, conform, ddl, no_rows
 from lakescout.sources.hadoop import file_system, hadoop_path, qualify
 
@@ -73,22 +73,17 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table, empty if it was never written."""
-        paths = self.paths(table)
-        if not paths:
-            return no_rows(self.store.spark, table.schema)
-        if not table.key or len(paths) == 1:
-            return self._load(table, paths)
+        return self._current(table, lambda rows: rows)
 
-        base, *later = (self._load(table, [path]) for path in paths)
-        added = functools.reduce(
-            DataFrame.union, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(later))
-        )
-        untouched = base.join(added.select(*table.key), list(table.key), "left_anti")
-        if len(later) > 1:
-            # A key has at most one row per folder, so these groups are tiny.
-            place = F.row_number().over(Window.partitionBy(*table.key).orderBy("_age"))
-            added = added.withColumn("_age", place).where(F.col("_age") == 1)
-        return added.drop("_age").unionByName(untouched)
+    def read_matching(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows that agree with a wanted one in ``keys``, which no update changes."""
+        if not self.paths(table):
+            return self.read(table)
+        return self._current(table, key_filter(wanted, keys))
+
+    def read_keys(self, table: Table, keys: Sequence[str]) -> DataFrame:
+        """Columns that no update changes, with repeats for updated rows. This needs no join."""
+        return self._load(table, self.paths(table)).select(*keys)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -104,15 +99,33 @@ class Snapshot:
         self.set(table.name, [*self.get(table.name, []), folder])
         return self._load(table, [self.store.path(folder)])
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing files, which are read where they are and never changed."""
-        self.set(table.name, [qualify(self.store.spark, path)])
+        self.set(table.name, [qualify(self.store.spark, path) for path in paths])
 
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.store.spark, table.schema)
         return self.store.spark.read.load(paths, table.format, ddl(table.schema), **table.options)
 
+    def _current(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        paths = self.paths(table)
+        if not table.key or len(paths) < 2:
+            return narrow(self._load(table, paths))
+
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        added = narrow(self._load(table, paths[1:]).withColumn("_folder", folder))
+        base = narrow(self._load(table, paths[:1]))
+        untouched = base.join(added.select(*table.key), list(table.key), "left_anti")
+        if len(paths) > 2:
+            # A key has at most one row per folder, and the folders' names sort by age.
+            place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_folder")))
+            added = added.withColumn("_place", place).where(F.col("_place") == 1)
+        return added.drop("_folder", "_place").unionByName(untouched)
+
     def _save(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        age = f"{self.version + 1:010d}-{len(self.paths(table)):04d}"
+        folder = f"{table.name}/{age}-{uuid.uuid4().hex[:12]}"
         writer = conform(rows, table.schema).write.options(**table.options)
         writer.save(self.store.path(folder), table.format)
         return folder

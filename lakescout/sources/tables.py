@@ -1,17 +1,25 @@
-"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""Input tables, read under their declared schemas, which spares Spark a job to infer them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakescout.schemas import INPUT_TABLES, ddl
+from lakescout.schemas import INPUT_TABLES, Schema, ddl
+
+
+def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A table from Parquet, from a ``.json`` file with a list of objects, or from ``.jsonl``."""
+    reader = spark.read.schema(ddl(schema))
+    if path.endswith((".json", ".jsonl")):
+        return reader.json(path, multiLine=path.endswith(".json"), mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table lies."""
+    """Where a table lies in a folder of input tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table under its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    """One of ``INPUT_TABLES`` from a folder of them."""
+    return read_input(spark, table_path(data_dir, name), INPUT_TABLES[name])

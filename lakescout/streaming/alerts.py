@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakescout.functions.arrays import or_empty
-from lakescout.functions.keywords import schema_types
+from lakescout.functions.keywords import types_of_names
 from lakescout.functions.paths import base_name
 from lakescout.operators.changes import match_catalog, succeeded
 from lakescout.operators.notifications import search_link
-from lakescout.plans.logs import log_unseen
 from lakescout.plans.notify import Mailing, post_digest
-from lakescout.scale.joins import narrow_to, without_known
+from lakescout.scale.joins import without_known
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import FILE_IDENTITY, FILE_KEY, SCAN_RESULTS, pick
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, log_table
-from lakescout.streaming.runner import ARRIVAL_ORDER, start_stream
+from lakescout.streaming.arrivals import first_arrivals
+from lakescout.streaming.runner import start_stream
 
 REPORTED_FILES = log_table("reported_files", FILE_IDENTITY)
 
@@ -35,12 +34,6 @@ PII_ALERTS = log_table(
 )
 
 
-def _first_arrivals(results: DataFrame, keys: list[str], *fields: Column | str) -> DataFrame:
-    """One row per key, with the given fields of the first result to arrive."""
-    first = F.min_by(F.struct(*fields), F.struct(*ARRIVAL_ORDER))
-    return materialize(results.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*"))
-
-
 def stream_notifications(
     results: DataFrame,
     store: Store,
@@ -50,24 +43,27 @@ def stream_notifications(
 ) -> StreamingQuery:
     """Report each file that the catalog lacks once, in one digest per batch.
 
-    A result that took longer than the mailing's look-back to arrive is no news any more.
+    A result that took longer than the mailing's look-back to arrive is no news any more. The
+    stream's state holds every file once, so only first arrivals are looked up in the catalog.
     """
+    if not mailing.recipients:
+        raise ValueError("Without recipients, files would be remembered but never reported.")
+    timely = succeeded(results)
+    if mailing.look_back is not None:
+        timely = timely.where(F.col("received_at") - F.col("observed_at") <= mailing.look_back)
+    files = first_arrivals(
+        timely,
+        FILE_KEY,
+        "result_id",
+        "environment",
+        "data_source_type",
+        F.col("observed_at").alias("discovered_at"),
+        F.col("received_at").alias("notification_sent_at"),
+    )
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        timely = succeeded(batch)
-        if mailing.look_back is not None:
-            timely = timely.where(F.col("received_at") - F.col("observed_at") <= mailing.look_back)
-        files = _first_arrivals(
-            timely,
-            FILE_KEY,
-            "result_id",
-            "environment",
-            "data_source_type",
-            F.col("observed_at").alias("discovered_at"),
-            F.col("received_at").alias("notification_sent_at"),
-        )
-        known = snapshot.read(CATALOG).select(*FILE_KEY).union(snapshot.read(REPORTED_FILES))
-        fresh = materialize(without_known(files, known, FILE_KEY))
+        cataloged = snapshot.read_keys(CATALOG, FILE_KEY)
+        fresh = materialize(without_known(materialize(batch), cataloged, FILE_KEY))
         sent = post_digest(
             snapshot,
             fresh.withColumn("file_name", base_name("full_path")),
@@ -78,22 +74,22 @@ def stream_notifications(
         if sent is not None:
             snapshot.add(REPORTED_FILES, sent)
 
-    return start_stream(results, store, name, handle, every)
+    return start_stream(files, store, name, handle, every, "update")
 
 
 def stream_pii_alerts(
     results: DataFrame, store: Store, every: timedelta | None = None, name: str = "pii_alerts"
 ) -> StreamingQuery:
     """Raise one alert when a file first shows a kind of personal data that its record lacks."""
-    alert_key = [*FILE_KEY, "pii_type"]
+    names = F.col("schema_columns.name")
+    shown = succeeded(results).withColumn("pii_type", F.explode(types_of_names(names)))
+    kinds = first_arrivals(shown, [*FILE_KEY, "pii_type"], "result_id", "observed_at")
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        kinds = schema_types(F.col("schema_columns"))
-        shown = succeeded(batch).withColumn("pii_type", F.explode(kinds))
-        firsts = _first_arrivals(shown, alert_key, "result_id", "observed_at")
-        records = narrow_to(snapshot.read(CATALOG), firsts, FILE_KEY)
-        is_expected = F.array_contains(or_empty("stored_kinds"), F.col("pii_type"))
-        alerts = match_catalog(firsts, records, stored_kinds=kinds).where(~is_expected)
-        log_unseen(snapshot, PII_ALERTS, materialize(alerts), alert_key)
+        firsts = materialize(batch)
+        records = snapshot.read_matching(CATALOG, firsts, FILE_KEY)
+        matched = match_catalog(firsts, records, stored_names=names)
+        is_expected = F.array_contains(types_of_names(F.col("stored_names")), F.col("pii_type"))
+        snapshot.add(PII_ALERTS, matched.where(~is_expected))
 
-    return start_stream(results, store, name, handle, every)
+    return start_stream(kinds, store, name, handle, every, "update")

@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lakescout.functions.paths import is_file
 from lakescout.functions.times import utc_now
 from lakescout.operators.lineage import Run
-from lakescout.operators.review import apply_decisions
 from lakescout.operators.sightings import file_sightings, newest_versions, result_sightings
 from lakescout.plans.merge import merge_arrivals, set_failures_aside
-from lakescout.plans.review import record_decisions
-from lakescout.sources.lakes import cut_samples
+from lakescout.plans.review import apply_few_decisions
+from lakescout.sources.lakes import cut_samples, read_samples
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG
 from lakescout.streaming.runner import Clock, start_stream
@@ -27,15 +26,18 @@ def stream_discovery(
     every: timedelta | None = None,
     clock: Clock = utc_now,
     name: str = "discovery",
+    root: str | None = None,
 ) -> StreamingQuery:
     """Catalog objects as they arrive: sample, profile, classify and merge each batch.
 
-    Of several versions of a file in one batch, the one modified last is taken.
+    The objects bring their ``content``, or with a ``root`` they are events about files that are
+    sampled from there. Of several versions of a file in one batch, the last modified is taken.
     """
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
         files = batch.where(is_file()).withColumn("folder_path", F.lit(""))
-        sightings = newest_versions(file_sightings(cut_samples(files)))
+        sampled = cut_samples(files) if root is None else read_samples(files, root)
+        sightings = newest_versions(file_sightings(sampled))
         merge_arrivals(snapshot, sightings, Run.streamed(name, number, clock()))
 
     return start_stream(objects, store, name, handle, every)
@@ -70,7 +72,6 @@ def stream_review_decisions(
     """Apply approvals and rejections as they arrive. None is too late to join the history."""
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        fresh = record_decisions(snapshot, batch)
-        snapshot.add(CATALOG, apply_decisions(snapshot.read(CATALOG), fresh, keep_others=False))
+        apply_few_decisions(snapshot, batch)
 
     return start_stream(decisions, store, name, handle, every)

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakescout.functions.fingerprints import FILE_STATE, change_label, file_state
 from lakescout.operators.changes import succeeded
-from lakescout.scale.joins import narrow_to
 from lakescout.scale.windows import SlicedWindow, earlier_max
 from lakescout.schemas import FILE_IDENTITY, FILE_KEY, SCAN_RESULTS, pick, struct_of
 from lakescout.sources.store import Snapshot, Store, Table
 from lakescout.sources.store_tables import log_table
-from lakescout.streaming.runner import ARRIVAL_ORDER, start_stream
+from lakescout.streaming.arrivals import ARRIVAL_ORDER
+from lakescout.streaming.runner import start_stream
 
 # The fields are ordered so that a file's last accepted sighting is also its greatest.
 _SIGHTING = pick(SCAN_RESULTS, "observed_at", *ARRIVAL_ORDER) | {"state": struct_of(FILE_STATE)}
@@ -49,12 +49,12 @@ def label_arrivals(results: DataFrame, states: DataFrame) -> DataFrame:
     results = succeeded(results)
     sighting, before = F.col("sighting"), F.col("before")
     packed = F.struct("observed_at", *ARRIVAL_ORDER, file_state().alias("state"))
-    arrived = results.select(*FILE_KEY, *ARRIVAL_ORDER, packed.alias("sighting")).distinct()
-    remembered = narrow_to(states, results, FILE_KEY)
+    arrived = results.select(*FILE_KEY, *ARRIVAL_ORDER, packed.alias("sighting"))
 
-    compared = SlicedWindow.fit(results, FILE_KEY, ARRIVAL_ORDER).apply(
-        arrived.unionByName(remembered, allowMissingColumns=True), before=earlier_max(sighting)
-    )
+    # A remembered state has no time of arrival, so it sorts before all of its file's results.
+    window = SlicedWindow.fit(results, FILE_KEY, ARRIVAL_ORDER)
+    timeline = window.distinct(arrived.unionByName(states, allowMissingColumns=True))
+    compared = window.apply(timeline, before=earlier_max(sighting))
     is_accepted = F.col("result_id").isNotNull() & (before.isNull() | (sighting > before))
     return compared.where(is_accepted).withColumns(
         {
@@ -70,8 +70,8 @@ def stream_changes(
     """Append a label to the change log for each accepted result, and remember the file's state."""
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        logged = snapshot.add(CHANGE_LOG, label_arrivals(batch, snapshot.read(FILE_STATES)))
-        states = logged.groupBy(*FILE_KEY).agg(F.max("sighting").alias("sighting"))
-        snapshot.add(FILE_STATES, states)
+        states = snapshot.read_matching(FILE_STATES, batch, FILE_KEY)
+        logged = snapshot.add(CHANGE_LOG, label_arrivals(batch, states))
+        snapshot.add(FILE_STATES, logged.groupBy(*FILE_KEY).agg(F.max("sighting").alias("sighting")))
 
     return start_stream(results, store, name, handle, every)

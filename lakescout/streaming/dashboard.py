@@ -6,6 +6,7 @@ difference that it makes to the records it touches.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,12 @@ from lakescout.operators.changes import succeeded
 from lakescout.operators.review import DECISION_ORDER, REJECTED, own_fault
 from lakescout.operators.search import is_listed
 from lakescout.operators.stats import dashboard_flags
-from lakescout.scale.joins import narrow_to, without_known
+from lakescout.scale.joins import key_filter, without_known
 from lakescout.scale.workspace import materialize
-from lakescout.schemas import FILE_IDENTITY, FILE_KEY, REVIEW_DECISIONS, pick, struct_of
+from lakescout.schemas import FILE_KEY, REVIEW_DECISIONS, pick, struct_of
 from lakescout.sources.store import Snapshot, Store, Table
-from lakescout.sources.store_tables import log_table
+from lakescout.sources.store_tables import CATALOG
+from lakescout.streaming.arrivals import first_arrivals
 from lakescout.streaming.runner import start_stream
 
 DASHBOARD_COUNTS = Table(
@@ -30,8 +32,9 @@ DASHBOARD_COUNTS = Table(
     ),
 )
 
-# The files that the stream has added to the counts.
-_ADDED_FILES = log_table("dashboard_files", FILE_IDENTITY)
+# The catalog's folders when the stream first started. Other jobs may merge the same results and
+# decisions into the live catalog meanwhile, and counting against that would count them twice.
+_OPENING_CATALOG = replace(CATALOG, name="dashboard_catalog")
 
 # For each listed record with a decision: the last one, and whether any has hidden it.
 _DECIDED_RECORDS = Table(
@@ -49,27 +52,17 @@ def _weighted(rows: DataFrame, status: Column, weight: int) -> DataFrame:
     return rows.select(status.alias("status"), F.lit(weight).alias("weight"))
 
 
-def _file_steps(snapshot: Snapshot, results: DataFrame, catalog: DataFrame) -> DataFrame:
-    files = succeeded(results).select(*FILE_KEY).distinct()
-    known = catalog.select(*FILE_KEY).union(snapshot.read(_ADDED_FILES))
-    added = snapshot.add(_ADDED_FILES, without_known(files, known, FILE_KEY))
-    return _weighted(added, F.lit("pending"), 1)
-
-
 def _decision_steps(snapshot: Snapshot, decisions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each touched record leaves the counts as it was, and enters them as it is now."""
-    arrived = (
-        decisions.where(own_fault().isNull())
-        .groupBy(F.col("record_id").alias("id"))
-        .agg(
-            F.max(F.struct(*DECISION_ORDER, "action")).alias("newest"),
-            F.max(F.col("action") == REJECTED).alias("hides"),
-        )
+    arrived = decisions.groupBy("id").agg(
+        F.max(F.struct(*DECISION_ORDER, "action")).alias("newest"),
+        F.max(F.col("action") == REJECTED).alias("hides"),
     )
-    listed = narrow_to(catalog.where(is_listed()).select("id", "status"), arrived, ["id"])
+    listed = catalog.where(is_listed()).select("id", "status")
+    touched = key_filter(decisions, ["id"])
     before = materialize(
-        arrived.join(listed, "id")
-        .join(snapshot.read(_DECIDED_RECORDS), "id", "left")
+        arrived.join(touched(listed), "id")
+        .join(touched(snapshot.read(_DECIDED_RECORDS)), "id", "left")
         .where(~F.col("is_hidden").eqNullSafe(True))
     )
     after = before.withColumns({"last": F.greatest("last", "newest"), "is_hidden": F.col("hides")})
@@ -90,29 +83,32 @@ def _move_counts(snapshot: Snapshot, steps: DataFrame) -> None:
 def stream_stats(
     results: DataFrame,
     decisions: DataFrame,
-    catalog: DataFrame,
     store: Store,
     every: timedelta | None = None,
     name: str = "dashboard",
 ) -> StreamingQuery:
-    """Publish the counts after every batch, starting from a ``catalog`` that stays as it is.
+    """Publish the counts after every batch, starting from the store's catalog as it is now.
 
     A file that the catalog lacks counts as one pending record. A record's last valid decision
     sets its status, and any rejection takes it out of the counts for good.
     """
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        is_decision = F.col("decision_id").isNotNull()
-        steps = _file_steps(snapshot, batch.where(~is_decision), catalog).union(
-            _decision_steps(snapshot, batch.where(is_decision), catalog)
-        )
-        _move_counts(snapshot, steps)
+        events, is_decision = materialize(batch), F.col("decision_id").isNotNull()
+        catalog = snapshot.read(_OPENING_CATALOG)
+        added = without_known(events.where(~is_decision), catalog, FILE_KEY)
+        decided = _decision_steps(snapshot, events.where(is_decision), catalog)
+        _move_counts(snapshot, _weighted(added, F.lit("pending"), 1).union(decided))
 
     with store.update() as opening:
         if not opening.paths(DASHBOARD_COUNTS):
-            _move_counts(opening, _weighted(catalog.where(is_listed()), F.col("status"), 1))
+            opening.adopt(_OPENING_CATALOG, *opening.paths(CATALOG))
+            listed = opening.read(CATALOG).where(is_listed())
+            _move_counts(opening, _weighted(listed, F.col("status"), 1))
 
-    events = results.select(*FILE_KEY, "error").unionByName(
-        decisions.select(*DECISION_ORDER, "record_id", "action", "actor"), allowMissingColumns=True
+    files = first_arrivals(succeeded(results), FILE_KEY, "result_id")
+    well_formed = decisions.where(own_fault().isNull()).select(
+        F.col("record_id").alias("id"), *DECISION_ORDER, "action"
     )
-    return start_stream(events, store, name, handle, every)
+    arrivals = files.unionByName(well_formed, allowMissingColumns=True)
+    return start_stream(arrivals, store, name, handle, every, "update")

@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakescout.scale.sizing import BROADCAST_BYTES, TASK_ROWS
+from lakescout.scale.sizing import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS
 from lakescout.schemas import Schema, ddl
 
-SMALL_LIMITS = {TASK_ROWS: "64", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_LIMITS = {
+    TASK_ROWS: "64",
+    HOT_KEY_ROWS: "8",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 START = datetime(2025, 6, 1)
 

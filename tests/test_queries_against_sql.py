@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
 from collections.abc import Iterator
 
 import pytest
 
-from lakescout import queries
+from lakescout.queries.registry import all_queries
 from tests.comparison import assert_same_rows, run_sql
 
 
 def _stated_queries() -> Iterator:
-    modules = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        code = importlib.import_module(f"{queries.__name__}.{name}")
-        statements = importlib.import_module(f"{queries.__name__}.{name}_sql")
-        for query_name, query in inspect.getmembers(code, inspect.isfunction):
-            is_query = query.__module__ == code.__name__ and not query_name.startswith("_")
-            if is_query and hasattr(statements, query_name.upper()):
-                yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        statements = importlib.util.find_spec(module) and importlib.import_module(module)
+        if sql := getattr(statements, name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
