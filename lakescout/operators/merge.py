@@ -38,14 +38,14 @@ def next_free_id(catalog: DataFrame) -> int:
 def plan_merge(sightings: DataFrame, catalog: DataFrame, run: Run, first_new_id: int) -> DataFrame:
     """Decide, once and for good, the ``change`` and the ``id`` of each sighting.
 
-    ``old_id`` is the matched record, null for a new file. A scan result that is no newer than
-    the one its record already holds ``is_outdated``, and changes nothing.
+    ``old_id`` is the matched record, null for a new file. A reported sighting that is older than
+    the one its record holds, or repeats it, ``is_outdated`` and changes nothing.
     """
-    matched = match_catalog(
-        sightings, catalog, stored_state=file_state(), stored_result=F.struct(*RESULT_ORDER)
-    )
-    is_no_newer = F.struct(*RESULT_ORDER) <= F.col("stored_result")
-    is_outdated = F.col("result_id").isNotNull() & is_no_newer.eqNullSafe(True)
+    order, stored_order = F.struct(*RESULT_ORDER), F.col("stored_order")
+    matched = match_catalog(sightings, catalog, stored_state=file_state(), stored_order=order)
+    is_older = F.col("observed_at").isNotNull() & (order < stored_order)
+    is_repeated = F.col("result_id").isNotNull() & (order == stored_order)
+    is_outdated = (is_older | is_repeated).eqNullSafe(True)
     label = change_label(F.col("stored_state"), file_state())
     labeled = matched.select(
         *sightings.columns,
@@ -91,7 +91,7 @@ def refresh_records(
     """Apply the planned sightings of known files to their records.
 
     Any change stores the new version, and a schema change stores the lineage too. An unchanged
-    sighting only notes that its result has been seen.
+    sighting only notes when it was made.
     """
     now = moment(run.started_at)
 
@@ -105,7 +105,7 @@ def refresh_records(
         return {
             **taking(seen["change"] != UNCHANGED, *version, last_checked_at=now, updated_at=now),
             **taking(seen["change"] == SCHEMA_CHANGED, "batch_id", "lineage"),
-            **taking(~seen["is_outdated"] & seen["result_id"].isNotNull(), *RESULT_ORDER),
+            **taking(~seen["is_outdated"] & seen["observed_at"].isNotNull(), *RESULT_ORDER),
             # A late result can show that a file which this same job cataloged was there earlier.
             **taking(F.col("created_by") == run.created_by, discovered_at=first_seen),
         }

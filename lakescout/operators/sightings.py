@@ -44,9 +44,10 @@ def file_sightings(sampled: DataFrame) -> DataFrame:
 
 
 def newest_versions(sightings: DataFrame) -> DataFrame:
-    """Of each file's sightings, the one that was modified last."""
+    """Of each file's sightings, the one that was modified last, counted as observed then."""
     newest = F.max_by(F.struct("*"), F.struct("last_modified", "etag", "content_hash"))
-    return sightings.groupBy(*FILE_KEY).agg(newest.alias("newest")).select("newest.*")
+    files = sightings.groupBy(*FILE_KEY).agg(newest.alias("newest")).select("newest.*")
+    return files.withColumn("observed_at", F.col("last_modified"))
 
 
 def result_sightings(results: DataFrame, backdate: bool = False) -> DataFrame:

@@ -39,9 +39,8 @@ def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> None:
     sightings = materialize(sightings)
     touched = snapshot.read_matching(CATALOG, sightings, FILE_KEY)
     planned = plan_merge(sightings, touched, run, _next_id(snapshot))
-    # An unchanged scan result is still noted, so that an older one cannot overwrite it later.
-    updates = planned.where((F.col("change") != UNCHANGED) | F.col("result_id").isNotNull())
-    refreshed = refresh_records(touched, updates, run, keep_others=False)
+    # An unchanged sighting is noted too, so that an older one cannot overwrite it later.
+    refreshed = refresh_records(touched, planned, run, keep_others=False)
     snapshot.add(CATALOG, refreshed.unionByName(new_records(planned, run)))
     snapshot.add(SCAN_LOG, planned)
 

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from lakescout.functions.arrays import constant
 from lakescout.scale.sizing import hot_key_rows, shuffle_partitions
 
-_BUCKETS_PER_PARTITION = 32
+_BUCKETS_PER_PARTITION = 64
 
 # Pieces much smaller than a task's share even out when they are hashed to tasks.
-_PIECES_PER_SHARE = 4
+_PIECES_PER_SHARE = 8
 
 
 def _bucket(keys: StructType, buckets: int) -> Column:

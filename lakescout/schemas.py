@@ -206,7 +206,7 @@ CATALOG = {
     **FILE_DETAILS,
     "classification": "string",
     "lineage": struct_of(LINEAGE),
-    # The newest scan result merged into the record.
+    # The newest scan result or file event that was merged into the record.
     "result_id": "bigint",
     "observed_at": "timestamp_ntz",
     "approval": struct_of(HISTORY_ENTRY),

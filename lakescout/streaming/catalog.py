@@ -31,7 +31,7 @@ def stream_discovery(
     """Catalog objects as they arrive: sample, profile, classify and merge each batch.
 
     The objects bring their ``content``, or with a ``root`` they are events about files that are
-    sampled from there. Of several versions of a file in one batch, the last modified is taken.
+    sampled from there. Of a file's versions the last modified stands, whenever it arrives.
     """
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:

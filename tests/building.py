@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakescout.plans.exchange import write_catalog
 from lakescout.scale.sizing import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS
-from lakescout.schemas import Schema, ddl
+from lakescout.schemas import CATALOG_RECORDS, Schema, ddl
+from lakescout.sources.store import Store
 
 SMALL_LIMITS = {
     TASK_ROWS: "64",
@@ -95,3 +98,15 @@ def parquet_bytes(content: pa.Table, **options: object) -> bytes:
     sink = pa.BufferOutputStream()
     pq.write_table(content, sink, **options)
     return sink.getvalue().to_pybytes()
+
+
+def fill_catalog(store: Store, records: Iterable[dict]) -> None:
+    write_catalog(table(store.spark, CATALOG_RECORDS, records).coalesce(1), store)
+
+
+def write_files(root: Path, files: Mapping[str, bytes]) -> None:
+    """Write files into the account and container that the rows above refer to."""
+    for name, content in files.items():
+        path = root / "acct" / "raw" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)

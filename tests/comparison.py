@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,9 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
             f"{extra.total()} unexpected rows, such as {min(extra, key=repr, default=None)};\n"
             f"{missing.total()} missing rows, such as {min(missing, key=repr, default=None)}"
         )
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
