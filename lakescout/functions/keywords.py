@@ -85,7 +85,7 @@ def classify(columns: Column) -> Column:
 
 
 def tag_and_redact(columns: Column) -> Column:
-    """Profiled columns as ``TAGGED_COLUMN`` entries. Those with personal data lose their samples."""
+    """Profiled columns as ``TAGGED_COLUMN`` entries, without samples where they are tagged."""
     return F.zip_with(
         columns,
         types_per_name(columns["name"]),

@@ -2,14 +2,17 @@
 
 The model is learned from the lake itself. Cells of labeled columns show how each kind of value is
 written, cells of harmless columns how other values are, and the texts how prose is. A span is an
-entity if one kind explains it better than all the alternatives together. Words are reduced to
-their shapes, except those that recur across many files, such as ``Road`` or ``Unit``.
+entity if one kind explains it better than all the alternatives together.
+
+Words are reduced to their shapes, except capitalised ones that recur across files. Those that
+open values, such as common first names, stand for their kind; those within values, such as
+``Road``, for themselves; and those not typical of personal data, such as ``Monday``, for prose.
 """
 
 from __future__ import annotations
 
 import functools
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lakescout.functions.arrays import named, running_totals
+from lakescout.functions.arrays import let, named, running_totals
+from lakescout.functions.entities import without_entities
 from lakescout.functions.text import is_blank, name_tokens, text_shape, trim
 from lakescout.models.column_pii import NO_PII
 from lakescout.operators.pii import COLUMN_KEY, latest_labels
@@ -42,7 +46,8 @@ _SUBCATEGORIES = {
 MAX_ENTITY_TOKENS = 16
 MIN_CONFIDENCE = 0.5
 
-# The chance that a value of any kind, personal or not, starts at a given word of prose.
+# The chance that a harmless value starts at a given word of prose. The kinds of personal value
+# share the same chance equally, as how many cells each fills says nothing about texts.
 _VALUE_RATE = 0.01
 
 # A word or a pair of symbols enters the model only if this many files use it. The commonest are
@@ -52,6 +57,7 @@ _MAX_WORDS = 2000
 _MAX_COUNTS = 100_000
 
 _TOKEN = r"(?U)\s*+(?:[\p{L}\p{N}]++|\S)"
+_CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
 _PROSE, _EDGE = "prose", ""
 
 # Two lower-case words in a row. Most of any text is this, and no value is looked for there.
@@ -61,12 +67,15 @@ _SPANS = "array<struct<first:int, end:int, category:string, subcategory:string,
 
 Kind = tuple[str, str | None]
 
+# The known words by their class, which is ``None`` for those that stand for themselves.
+Vocabulary = dict[str | None, list[str]]
+
 
 @dataclass(frozen=True)
 class TextModel:
     """``steps[symbol, next]`` is each kind's chance of that step; ``prose`` a symbol's in prose."""
 
-    words: list[str]
+    words: Vocabulary
     steps: dict[tuple[str, str], dict[Kind, float]]
     prose: dict[str, float]
 
@@ -76,16 +85,18 @@ def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _symbols(tokens: Column | str, words: list[str]) -> Column:
-    """Each token as a known word or a shape, after one space if any came before it."""
-    return F.zip_with(
-        tokens,
-        F.transform(tokens, trim),
-        lambda token, word: F.concat(
-            F.when(token == word, "").otherwise(" "),
-            F.when(word.isin(words), word).otherwise(text_shape(word)),
-        ),
-    )
+def _symbols(tokens: Column, words: Vocabulary) -> Column:
+    """Each token as a word, a class of words or a shape, after one space if any came before it."""
+
+    def symbol(token: Column, word: Column) -> Column:
+        known = (
+            F.when(word.isin(members), word if name is None else f"<{name}>")
+            for name, members in words.items()
+        )
+        space = F.when(token == word, "").otherwise(" ")
+        return F.concat(space, F.coalesce(*known, text_shape(word)))
+
+    return let(tokens, lambda listed: F.zip_with(listed, F.transform(listed, trim), symbol))
 
 
 def labeled_values(cells: DataFrame, labels: DataFrame) -> DataFrame:
@@ -109,30 +120,45 @@ def labeled_values(cells: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
+def _commonest(rows: DataFrame, keys: list[str], most: int, *more: Column) -> DataFrame:
     files = F.count_distinct("record_id").alias("files")
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("count"), files)
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("count"), files, *more)
     return counted.where(F.col("files") >= _MIN_FILES).orderBy(F.desc("count"), *keys).limit(most)
 
 
+def _vocabulary(values: DataFrame, texts: DataFrame) -> DataFrame:
+    """The recurring capitalised words, each with its ``word_class``."""
+
+    def words(text: str) -> Column:
+        return F.explode(F.regexp_extract_all(text, F.lit(_CAPITALISED), 0)).alias("word")
+
+    is_personal = F.col("category") != NO_PII
+    opens = is_personal & F.col("cell").startswith(F.col("word"))
+    uses = values.select("*", words("cell")).unionByName(
+        texts.select("record_id", words("body")), allowMissingColumns=True
+    )
+    is_mostly_personal = F.count_if(is_personal) > F.count_if(~is_personal)
+    opened_kind = F.mode(F.when(opens, F.coalesce("subcategory", "category")), deterministic=True)
+    word_class = F.when(is_mostly_personal, opened_kind).otherwise(_PROSE)
+    return _commonest(uses, ["word"], _MAX_WORDS, word_class.alias("word_class"))
+
+
 def train_text_model(values: DataFrame, texts: DataFrame, folder: str) -> None:
     """Count symbols in ``labeled_values`` and in prose, and save the counts in a new folder."""
-    tokens = materialize(values.where(~is_blank("cell")).withColumn("cell", _tokens(trim("cell"))))
-    # The first word of a value is the name or number itself; the later ones give its kind away.
-    later_words = tokens.where(F.col("category") != NO_PII).select(
-        "record_id", F.explode(F.slice("cell", 2, MAX_ENTITY_TOKENS)).alias("word")
-    )
-    spelled = later_words.where(F.col("word").rlike(r"\A \p{L}{3,}\z"))
-    vocabulary = _commonest(spelled.withColumn("word", trim("word")), ["word"], _MAX_WORDS)
-    vocabulary.write.parquet(f"{folder}/words")
+    values = materialize(values.where(~is_blank("cell")).withColumn("cell", trim("cell")))
+    _vocabulary(values, texts).write.parquet(f"{folder}/words")
     words = _load_words(values.sparkSession, folder)
 
     symbols, edge = F.col("symbols"), F.lit([_EDGE])
     pairs = F.zip_with(
         F.concat(edge, symbols), F.concat(symbols, edge), lambda a, b: named(symbol=a, next=b)
     )
-    steps = tokens.withColumn("symbols", _symbols("cell", words)).select("*", F.inline(pairs))
-    prose = texts.select("record_id", F.explode(_symbols(_tokens("body"), words)).alias("next"))
+    spelled = values.withColumn("symbols", _symbols(_tokens("cell"), words))
+    steps = spelled.select("*", F.inline(pairs))
+    # The texts hold the very names and numbers that are to be found, which are not prose.
+    prose_tokens = _tokens(without_entities(F.col("body")))
+    prose_symbols = _symbols(prose_tokens, {_PROSE: words.get(_PROSE, [])})
+    prose = texts.select("record_id", F.explode(prose_symbols).alias("next"))
     keys = ["category", "subcategory", "symbol", "next"]
     counts = _commonest(steps, keys, _MAX_COUNTS).unionByName(
         _commonest(prose, ["next"], _MAX_COUNTS), allowMissingColumns=True
@@ -140,28 +166,31 @@ def train_text_model(values: DataFrame, texts: DataFrame, folder: str) -> None:
     counts.fillna({"category": _PROSE}).write.parquet(f"{folder}/counts")
 
 
-def _load_words(spark: SparkSession, folder: str) -> list[str]:
-    return [row.word for row in spark.read.parquet(f"{folder}/words").collect()]
+def _load_words(spark: SparkSession, folder: str) -> Vocabulary:
+    words = defaultdict(list)
+    for row in spark.read.parquet(f"{folder}/words").collect():
+        words[row.word_class].append(row.word)
+    return dict(words)
 
 
 def load_text_model(spark: SparkSession, folder: str) -> TextModel:
-    """Turn saved counts into probabilities. A first step also carries the share of its kind."""
+    """Turn saved counts into probabilities. A first step also carries the chance of its kind."""
     counts = spark.read.parquet(f"{folder}/counts").collect()
-
-    def context(row: object) -> tuple:
-        return (_EDGE,) if row.symbol == _EDGE else (row.category, row.subcategory, row.symbol)
-
     totals = Counter()
     for row in counts:
-        totals[context(row)] += row["count"]
-    steps, prose = {}, {}
+        totals[row.category, row.subcategory, row.symbol] += row["count"]
+    personal_kinds = sum(category != NO_PII and symbol == _EDGE for category, _, symbol in totals)
+
+    steps, prose = defaultdict(dict), {}
     for row in counts:
-        chance = row["count"] / totals[context(row)]
+        chance = row["count"] / totals[row.category, row.subcategory, row.symbol]
+        if row.symbol == _EDGE:
+            chance *= _VALUE_RATE if row.category == NO_PII else _VALUE_RATE / personal_kinds
         if row.category == _PROSE:
             prose[row.next] = chance
         else:
-            steps.setdefault((row.symbol, row.next), {})[row.category, row.subcategory] = chance
-    return TextModel(_load_words(spark, folder), steps, prose)
+            steps[row.symbol, row.next][row.category, row.subcategory] = chance
+    return TextModel(_load_words(spark, folder), dict(steps), prose)
 
 
 def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tuple | None:
@@ -171,7 +200,7 @@ def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tu
         spellings = (symbol, f" {symbol}") if length == 1 else (symbol,)
         in_prose = sum(model.prose.get(spelling, rarest) for spelling in spellings)
         odds = {
-            kind: (_VALUE_RATE if odds is None else odds[kind]) * chance / in_prose
+            kind: (1 if odds is None else odds[kind]) * chance / in_prose
             for kind, chance in model.steps.get((previous, symbol), {}).items()
             if odds is None or kind in odds
         }
@@ -227,7 +256,7 @@ def recognize_entities(texts: DataFrame, model: TextModel) -> DataFrame:
             confidence_score=span["score"],
         )
 
-    spans = F.arrow_udf(find_spans, returns)(_symbols("tokens", model.words))
+    spans = F.arrow_udf(find_spans, returns)(_symbols(F.col("tokens"), model.words))
     ends = running_totals(F.transform("tokens", lambda token: F.length(token)))
     return (
         texts.select("text_id", _tokens("body").alias("tokens"))

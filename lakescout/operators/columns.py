@@ -13,8 +13,10 @@ def explode_columns(
     files: DataFrame, *kept: str, columns: Column | str = "schema_columns"
 ) -> DataFrame:
     """One row per entry of a column list: ``kept``, its ``position`` from 1, and its fields."""
-    entries = files.select(*kept, F.posexplode(columns).alias("index", "entry"))
-    return entries.select(*kept, (F.col("index") + 1).alias("position"), "entry.*")
+    # The outer form keeps Spark from adding a filter that would compute every list once more.
+    entries = files.select(*kept, F.posexplode_outer(columns).alias("index", "entry"))
+    index = F.col("index")
+    return entries.where(index.isNotNull()).select(*kept, (index + 1).alias("position"), "entry.*")
 
 
 def explode_names(records: DataFrame) -> DataFrame:

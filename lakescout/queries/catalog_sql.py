@@ -177,12 +177,3 @@ SELECT account_name, container, folder, (len(string_split(folder, '/')) - 1)::IN
        coalesce(min(nullif(classification, 'Internal')), 'Internal') AS classification
 FROM placed GROUP BY account_name, container, folder
 """
-
-# The exact values that ``approx_catalog_cardinality`` estimates.
-EXACT_CARDINALITY = f"""
-SELECT account_name, count(*) AS record_count, count(DISTINCT ({FILE_KEY})) AS distinct_files,
-       count(DISTINCT schema_columns) FILTER (len(schema_columns) > 0) AS distinct_schemas,
-       coalesce(list_unique(flatten(list([c.name FOR c IN schema_columns]))), 0)::BIGINT
-           AS distinct_column_names
-FROM catalog_records GROUP BY ROLLUP (account_name)
-"""

@@ -34,29 +34,6 @@ SELECT *, TIMESTAMP '2025-06-08 00:05:00' AS notification_sent_at,
 FROM due
 """
 
-# The result of ``merge_scan_results`` without ``id``, which is arbitrary for a new record.
-MERGED_RECORDS = f"""
-WITH pairs AS (
-    SELECT s AS stored, r AS seen, if(r.result_id IS NULL, 'not_scanned', {_CHANGE}) AS change
-    FROM {LAST_RESULTS} r LEFT JOIN {FIRST_RECORDS} c USING ({FILE_KEY})
-    FULL JOIN catalog_records s ON s.id = c.id)
-SELECT stored.storage_type, stored.account_name, stored.container, stored.full_path,
-       stored.id AS old_id, change, stored.size_bytes, stored.last_modified,
-       {column_names("stored.schema_columns")} AS column_names, stored.status, stored.is_visible,
-       stored.environment, stored.discovered_at, stored.last_checked_at
-FROM pairs WHERE change IN ('not_scanned', 'unchanged')
-UNION ALL
-SELECT seen.storage_type, seen.account_name, seen.container, seen.full_path, stored.id, change,
-       seen.size_bytes, seen.last_modified, {column_names("seen.schema_columns")}, stored.status,
-       stored.is_visible, stored.environment, stored.discovered_at, {_NOW}
-FROM pairs WHERE change IN ('schema_changed', 'content_changed')
-UNION ALL
-SELECT seen.storage_type, seen.account_name, seen.container, seen.full_path, NULL, change,
-       seen.size_bytes, seen.last_modified, {column_names("seen.schema_columns")}, 'pending',
-       true, seen.environment, {_NOW}, NULL
-FROM pairs WHERE change = 'new'
-"""
-
 MATCH_CATALOG = f"""
 SELECT {FILE_KEY}, id AS record_id, etag AS stored_etag, size_bytes AS stored_bytes,
        coalesce(match_count, 0) AS match_count

@@ -2,12 +2,6 @@
 
 from lakescout.queries.common_sql import CATALOG_COLUMNS, file_format
 
-# The result of ``schema_fingerprint`` without the hash itself.
-EQUAL_SCHEMAS = """
-SELECT id, min(id) OVER same AS first_id, count(*) OVER same AS same_schema_count
-FROM catalog_records WINDOW same AS (PARTITION BY coalesce(schema_columns, []))
-"""
-
 FOLDER_SCHEMAS = f"""
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY dataset) AS dataset_records

@@ -37,7 +37,12 @@ def _runs_within_budget(lengths: Sequence[int]) -> Iterator[slice]:
 
 
 def _read_each(
-    files: DataFrame, root: str, name: str, read: Callable[..., bytes], length: Column, *more: Column
+    files: DataFrame,
+    root: str,
+    name: str,
+    read: Callable[..., bytes],
+    length: Column,
+    *more: Column,
 ) -> DataFrame:
     """Add the column ``name`` from ``read(open file, length, *more)``, and any ``read_error``."""
 

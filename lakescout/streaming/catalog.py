@@ -16,7 +16,6 @@ from lakescout.plans.merge import merge_arrivals, set_failures_aside
 from lakescout.plans.review import apply_few_decisions
 from lakescout.sources.lakes import cut_samples, read_samples
 from lakescout.sources.store import Snapshot, Store
-from lakescout.sources.store_tables import CATALOG
 from lakescout.streaming.runner import Clock, start_stream
 
 

@@ -72,6 +72,7 @@ def stream_changes(
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
         states = snapshot.read_matching(FILE_STATES, batch, FILE_KEY)
         logged = snapshot.add(CHANGE_LOG, label_arrivals(batch, states))
-        snapshot.add(FILE_STATES, logged.groupBy(*FILE_KEY).agg(F.max("sighting").alias("sighting")))
+        newest = logged.groupBy(*FILE_KEY).agg(F.max("sighting").alias("sighting"))
+        snapshot.add(FILE_STATES, newest)
 
     return start_stream(results, store, name, handle, every)

@@ -56,7 +56,9 @@ def table(spark: SparkSession, schema: Schema, rows: Iterable[dict]) -> DataFram
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(ddl(schema)))
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, kind: str = "string"
+) -> list:
     """The expression's result for each of the values, which it finds in the column ``value``."""
     rows = table(spark, {"value": kind}, ({"value": value} for value in values))
     results = rows.select(expression.alias("result")).collect()

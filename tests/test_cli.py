@@ -53,7 +53,8 @@ def test_from_an_import_to_an_export(run, spark, small_tables, tmp_path):
     (tmp_path / "inbox").mkdir()
     results, decisions = tmp_path / "inbox/results.parquet", tmp_path / "decisions.parquet"
     pq.write_table(arrow_table(schemas.SCAN_RESULTS, [result(1, "a.csv", 0)]), results)
-    pq.write_table(arrow_table(schemas.REVIEW_DECISIONS, [decision(1, 1, "approved", 0)]), decisions)
+    approval = decision(1, 1, "approved", 0)
+    pq.write_table(arrow_table(schemas.REVIEW_DECISIONS, [approval]), decisions)
     run("stream", "catalog-merge", tmp_path / "inbox")
     assert run("merge", results) == [{"change": "unchanged", "files": 1}]
     assert run("review", decisions)[0]["pending"] > 0

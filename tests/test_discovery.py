@@ -131,7 +131,8 @@ def test_a_stop_between_scan_and_notification_repeats_nothing(spark, store, monk
     mailing = Mailing(["lead@gov.example"], "https://catalog.example")
 
     def run() -> int:
-        return discover_and_notify(lake, store, Run.scheduled(minute(0)), mailing, minute(5)).count()
+        sent = discover_and_notify(lake, store, Run.scheduled(minute(0)), mailing, minute(5))
+        return sent.count()
 
     def stop(*_) -> None:
         raise InterruptedError

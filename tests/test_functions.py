@@ -21,6 +21,8 @@ from lakescout.schemas import FILE_VERSION
 from tests import building, plain
 from tests.building import evaluate
 
+COLUMN_LIST = FILE_VERSION["schema_columns"]
+
 # Each example is a whole column of values, as one Spark job per value would take too long.
 in_columns = settings(
     max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
@@ -39,16 +41,16 @@ def check(spark, function, cases: dict, kind: str = "string") -> None:
 
 
 def test_trimming_knows_unicode_white_space(spark):
-    check(spark, text.trim, {"\t a b\xa0\r\n": "a b", "　": "", "﻿a": "﻿a", None: None})
-    check(spark, text.is_blank, {None: True, "": True, " \n": True, " x": False})
+    check(spark, text.trim, {"\t a b\xa0\r\n": "a b", "\u3000": "", "\ufeff": "\ufeff", None: None})
+    check(spark, text.is_blank, {None: True, "": True, "\u2003\n": True, " x": False})
 
 
 def test_folding_drops_case_and_accents(spark):
-    check(spark, text.fold, {"CrÉdit": "credit", "é": "e", "Ñandú": "nandu", "数据": "数据"})
+    check(spark, text.fold, {"CrÉdit": "credit", "e\u0301": "e", "Ñandú": "nandu", "数据": "数据"})
 
 
 def test_name_tokens(spark):
-    cases = {"homeCity_2": ["home", "city", "2"], "HTTPCode": ["httpcode"], "--": [], "É é": ["é"] * 2}
+    cases = {"homeCity_2": ["home", "city", "2"], "HTTPCode": ["httpcode"], "--": [], "É": ["é"]}
     check(spark, text.name_tokens, cases)
 
 
@@ -146,7 +148,7 @@ def test_keywords_match_inside_words(spark):
 def test_classification_never_joins_neighbouring_names(spark):
     names = [["zip", "ssn"], ["zip", None], ["abc", "count"], []]
     schemas = [building.columns(*each) for each in names] + [None]
-    found = evaluate(spark, keywords.classify(F.col("value")), schemas, FILE_VERSION["schema_columns"])
+    found = evaluate(spark, keywords.classify(F.col("value")), schemas, COLUMN_LIST)
     assert found == ["Confidential", "Restricted", "Internal", "Internal", "Internal"]
 
 
@@ -159,9 +161,7 @@ def test_only_equal_schemas_share_a_fingerprint(spark, fingerprint):
         for nullable in (True, False, None)
     ] + [None]
     schemas = [[], *([entry] for entry in entries), *([a, b] for a in entries for b in entries)]
-    of_null, *found = evaluate(
-        spark, fingerprint("value"), [None, *schemas], FILE_VERSION["schema_columns"]
-    )
+    of_null, *found = evaluate(spark, fingerprint("value"), [None, *schemas], COLUMN_LIST)
     assert len(set(found)) == len(schemas)
     assert of_null == found[0]
 

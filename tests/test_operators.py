@@ -44,12 +44,13 @@ def test_locations_in_every_dialect(spark):
         "hdfs://cluster/k": ("hadoop", "hdfs", None, "cluster", "k"),
     }
     expected = {uri: (*parts, None) for uri, parts in cases.items()}
-    expected |= dict.fromkeys(["bare", "abfs://x/y", "https://example.com/a", "S3://b"], unrecognized)
+    expected |= dict.fromkeys(["bare", "abfs://x/y", "https://a.example/a", "S3://b"], unrecognized)
     expected |= dict.fromkeys([None, " "], (None, None, None, None, None, "empty"))
 
     requests = table(spark, {"typed": "string"}, ({"typed": uri} for uri in expected))
     hadoop = Dialect("hadoop", "(hdfs)://([^/]+)/(.*)", ("protocol", "container", "path"))
-    resolved = resolve_locations(requests.withColumn("uri", F.col("typed")), extra_dialects=[hadoop])
+    requests = requests.withColumn("uri", F.col("typed"))
+    resolved = resolve_locations(requests, extra_dialects=[hadoop])
     assert {row[0]: row[1:] for row in resolved.collect()} == expected
 
 
@@ -71,7 +72,11 @@ def test_profiles_of_odd_files(spark):
         "quoted.CSV": (b'"x,y",z\r\n\r\n"a""b",2\r\n', "x,y:string z:int64", None),
         "latin.csv": (b"caf\xe9\nyes\n", "caf:bool", None),
         "blank.csv": (b" \n\n", "", None),
-        "order.json": (b'{"z":1,"a":null,"t":[[1]],"z":1.0}', "z:double a:null t:array<array<int64>>", None),
+        "order.json": (
+            b'{"z":1,"a":null,"t":[[1]],"z":1.0}',
+            "z:double a:null t:array<array<int64>>",
+            None,
+        ),
         "items.json": (b'[{"a":NaN},{"b":2}]', "a:double", None),
         "values.json": (b"[[],2]", "value:array", None),
         "lines.json": (b"{}\n{}", "", "Invalid JSON"),
@@ -153,13 +158,14 @@ def test_token_rules_match_whole_words(spark):
     names = ("homeCity", "capacity", "BIRTH__DATE", "date_birth", "CAFÉ", "city é", "-", None)
     records = _catalog(spark, [record(1, schema_columns=columns(*names))])
     tagged = tag_with_rules(records, table(spark, schemas.PII_RULES, rows))
-    assert sorted(tagged.select("position", "rule_id").collect()) == [(1, 0), (3, 1), (5, 2), (6, 0)]
+    found = tagged.select("position", "rule_id").collect()
+    assert sorted(found) == [(1, 0), (3, 1), (5, 2), (6, 0)]
 
 
 def test_pages_tile_the_result(spark, store):
     records = [record(n, f"Été/{n}", discovered_at=minute(n % 3)) for n in range(230)]
     fill_catalog(store, [*records, record(999, "Été/hidden", is_visible=False), record(998, "x")])
-    newest_first = [r["id"] for r in sorted(records, key=lambda r: (r["discovered_at"], r["id"]))][::-1]
+    newest_first = sorted(range(230), key=lambda n: (n % 3, n), reverse=True)
     requests = (
         {"search_id": n, "page": str(page), "page_size": "37", "search_text": " e_E/"}
         for n, page in enumerate([*range(8), 2**63 - 1, -1, 2**63])
@@ -206,4 +212,5 @@ def test_similar_schemas_are_all_found(spark, threshold):
 def test_families_follow_chains_of_single_changes(spark):
     names = ["abcd", "abcde", "bcde", "bcdef", "ABCD", "abc", "abcdxy", ""]
     families = schema_families(_with_names(spark, list(map(frozenset, names))))
-    assert sorted(families.collect()) == [*((n, 0, 5, 4) for n in range(5)), (5, 5, 1, 1), (6, 6, 1, 1)]
+    linked = [(n, 0, 5, 4) for n in range(5)]
+    assert sorted(families.collect()) == [*linked, (5, 5, 1, 1), (6, 6, 1, 1)]

@@ -28,7 +28,8 @@ def _columns_of(data_dir: str, kind: str) -> Iterator[tuple[dict, dict, dict]]:
 
 def test_profile_csv(spark, data_dir):
     expected = [
-        row | {"sample_values": column["samples"]} for row, column, _ in _columns_of(data_dir, "csv")
+        row | {"sample_values": column["samples"]}
+        for row, column, _ in _columns_of(data_dir, "csv")
     ]
     assert_same_rows(profiles.profile_csv(spark, data_dir), expected)
 
@@ -104,8 +105,8 @@ def test_content_fingerprint(spark, data_dir):
         content = file["content"] or b""
         is_parquet = file["full_path"].lower().endswith(".parquet")
         sample = content[-8192:] if is_parquet else content[:2048]
-        digest = hashlib.shake_128(sample).hexdigest(16)
-        expected.append(plain.location(file) | {"sample_bytes": len(sample), "content_hash": digest})
+        digest = {"content_hash": hashlib.shake_128(sample).hexdigest(16)}
+        expected.append(plain.location(file) | {"sample_bytes": len(sample)} | digest)
     assert_same_rows(lake.content_fingerprint(spark, data_dir), expected)
 
 

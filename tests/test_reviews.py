@@ -122,4 +122,5 @@ def test_a_long_digest_is_sent_whole_in_parts(spark):
     messages = notifications.digest_messages(lines, ["a"], digest_id=1, lines_per_message=10)
     parts = [[entry.id for entry in row.entries] for row in messages.orderBy("part").collect()]
     assert parts == [list(range(24, 14, -1)), list(range(14, 4, -1)), list(range(4, -1, -1))]
-    assert_same_rows(notifications.sent_lines(messages).select("row_html"), lines.select("row_html"))
+    sent = notifications.sent_lines(messages)
+    assert_same_rows(sent.select("row_html"), lines.select("row_html"))

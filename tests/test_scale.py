@@ -79,7 +79,8 @@ def test_table_slices_rise_with_the_order(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_ones(spark, skewed, how):
     other = spark.range(600).select((F.col("id") % 300).cast("int").alias("key"), -F.col("id"))
-    assert_same_rows(salted_join(skewed, other, ["key"], ["id"], how), skewed.join(other, "key", how))
+    salted = salted_join(skewed, other, ["key"], ["id"], how)
+    assert_same_rows(salted, skewed.join(other, "key", how))
 
 
 def test_salting_spreads_a_hot_key(spark, skewed):

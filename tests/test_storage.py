@@ -20,7 +20,7 @@ ODD_FILES = {
     ".hidden/a.csv": b"x",
     "in/50% off #1 [é]&<b>?.csv": b"odd",
     "in/%20.csv": b"encoded",
-    "in/é.csv": b"decomposed",
+    "in/e\u0301.csv": b"decomposed",
     "in/data.csv.gz": gzip.compress(b"packed"),
     "in_old/A.csv": b"upper",
     "in_old/a.csv": b"lower",

@@ -124,7 +124,8 @@ def _rows(rows: DataFrame, *names: str) -> list[tuple]:
 
 
 def test_changes(store, results, run):
-    run(lambda: changes.stream_changes(results.rows, store), {results: [FIRST_RESULTS, LATER_RESULTS]})
+    lots = {results: [FIRST_RESULTS, LATER_RESULTS]}
+    run(lambda: changes.stream_changes(results.rows, store), lots)
     assert _rows(store.read(changes.CHANGE_LOG), "result_id", "previous_result_id", "change") == [
         (1, None, "new"),
         (2, None, "new"),
