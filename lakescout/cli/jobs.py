@@ -61,7 +61,8 @@ def scan(spark: SparkSession, options: Options) -> None:
     sources = read_input(spark, options.sources, schemas.SCAN_SOURCES) if options.sources else None
     run = Run.manual(options.at) if options.manual else Run.scheduled(options.at, options.run_id)
     lake, store = _lake(spark, options, sources), Store(spark, options.store)
-    _print_changes(discover(lake, store, run, sources, Domains(azure=options.azure_domain)))
+    domains = Domains(azure=options.azure_domain)
+    _print_changes(discover(lake, store, run, sources, domains, options.changes_only))
     if options.recipients:
         notify(spark, options)
 
@@ -159,6 +160,7 @@ def _add_scan_commands(commands: Commands) -> None:
     parser.add_argument("--objects", help="a table of the objects; with content unless --root")
     parser.add_argument("--sources", help="a table of what to scan (default: everything)")
     parser.add_argument("--azure-domain", default=Domains.azure, help="the domain in lake paths")
+    parser.add_argument("--changes-only", action="store_true", help="write just changed records")
     parser.add_argument("--manual", action="store_true", help="record the run as asked for by hand")
     parser.add_argument("--run-id", help="the scheduler's own id of the run")
     add_time(parser)

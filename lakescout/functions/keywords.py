@@ -30,13 +30,18 @@ MILD_TYPES = ("Address",)
 CLASSIFICATIONS = ("Internal", "Restricted", "Confidential")
 
 
-def _mentions(lowered: Column, kinds: Iterable[str]) -> Column:
-    hits = (lowered.contains(keyword) for kind in kinds for keyword in PII_KEYWORDS[kind])
-    return functools.reduce(operator.or_, hits)
+def _any_keyword(kinds: Iterable[str]) -> str:
+    """A pattern for the kinds' keywords. Its look-ahead rules out most places by two letters."""
+    words = [keyword for kind in kinds for keyword in PII_KEYWORDS[kind]]
+    first, second = ("".join(sorted({word[place] for word in words})) for place in (0, 1))
+    return f"(?=[{first}][{second}])(?:{'|'.join(words)})"
 
 
 def _types_in(lowered: Column) -> Column:
-    return labels_where({kind: _mentions(lowered, [kind]) for kind in sorted(PII_KEYWORDS)})
+    def mentions(kind: str) -> Column:
+        return functools.reduce(operator.or_, map(lowered.contains, PII_KEYWORDS[kind]))
+
+    return labels_where({kind: mentions(kind) for kind in sorted(PII_KEYWORDS)})
 
 
 def _joined(names: Column) -> Column:
@@ -51,8 +56,7 @@ def name_types(name: Column | str) -> Column:
 
 def is_pii_name(name: Column) -> Column:
     """Whether a column name suggests any personal data; false for null."""
-    any_keyword = "|".join(keyword for keywords in PII_KEYWORDS.values() for keyword in keywords)
-    return F.lower(name).rlike(any_keyword).eqNullSafe(True)
+    return F.lower(name).rlike(_any_keyword(PII_KEYWORDS)).eqNullSafe(True)
 
 
 def types_of_names(names: Column) -> Column:
@@ -69,9 +73,8 @@ def sensitivity(columns: Column) -> Column:
     """A column list's index into ``CLASSIFICATIONS``; the maximum of several is the strictest."""
     names = _joined(columns["name"])
     severe = [kind for kind in PII_KEYWORDS if kind not in MILD_TYPES]
-    return F.greatest(
-        _mentions(names, severe).cast("int") * 2, _mentions(names, MILD_TYPES).cast("int")
-    )
+    is_severe, is_mild = (names.rlike(_any_keyword(kinds)) for kinds in (severe, MILD_TYPES))
+    return F.when(is_severe, 2).when(is_mild, 1).otherwise(0)
 
 
 def classification_name(level: Column) -> Column:

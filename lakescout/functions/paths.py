@@ -21,6 +21,11 @@ def parent_folder(path: Column) -> Column:
     return F.left(path, F.length(path) - F.length(base_name(path)))
 
 
+def is_within(path: Column, folder: Column) -> Column:
+    """Whether a path lies below a folder, matched as whole segments. The root is ``''``."""
+    return (folder == "") | path.startswith(F.concat(folder, F.lit("/")))
+
+
 def extension(name: Column) -> Column:
     """The name from its last dot on, case kept; empty without a dot."""
     suffix = F.concat(F.lit("."), F.substring_index(name, ".", -1))

@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
+
+MICROS_PER_SECOND = 1_000_000
 
 # ISO 8601 date and time. Groups: local time, offset sign, offset hours, offset minutes.
 _ISO_TIME = (
@@ -40,26 +43,25 @@ def moment(time: datetime) -> Column:
     return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact seconds from ``start`` to ``end``, as a decimal."""
-    return (end - start).cast("decimal(18,6)")
+def units_between(start: Column, end: Column, unit: timedelta = _MICROSECOND) -> Column:
+    """The whole units of time from ``start`` to ``end``; by default the exact microseconds."""
+    return F.call_function("div", end - start, F.lit(unit))
 
 
 def to_instant(time: Column) -> Column:
     """The same moment as a ``timestamp``, the only type that a watermark accepts."""
-    return F.timestamp_seconds(seconds_between(moment(_EPOCH), time))
+    return F.timestamp_micros(units_between(moment(_EPOCH), time))
 
 
 def from_instant(instant: Column) -> Column:
     """A ``timestamp`` as UTC without a zone."""
-    return moment(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return moment(_EPOCH) + F.lit(_MICROSECOND) * F.unix_micros(instant)
 
 
 def next_tick(time: Column, seconds: int) -> Column:
     """The first multiple of ``seconds`` since 1970 that is at or after ``time``."""
-    epoch = moment(_EPOCH)
-    ticks = F.ceil(seconds_between(epoch, time) / seconds).cast("bigint")
-    return epoch + F.lit(timedelta(seconds=seconds)) * ticks
+    missing = F.pmod(units_between(time, moment(_EPOCH)), F.lit(seconds * MICROS_PER_SECOND))
+    return time + F.lit(_MICROSECOND) * missing
 
 
 def clock_text(time: Column) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.text import name_tokens, non_empty, text_shape, trim
 from lakescout.models import training
-from lakescout.operators.pii import COLUMN_KEY, latest_labels, precision_and_recall
+from lakescout.operators.cells import COLUMN_KEY
+from lakescout.operators.pii import latest_labels, precision_and_recall
 from lakescout.scale.workspace import materialize
 
 NO_PII = "None"

@@ -26,7 +26,8 @@ from lakescout.functions.arrays import let, named, running_totals
 from lakescout.functions.entities import without_entities
 from lakescout.functions.text import is_blank, name_tokens, text_shape, trim
 from lakescout.models.column_pii import NO_PII
-from lakescout.operators.pii import COLUMN_KEY, latest_labels
+from lakescout.operators.cells import COLUMN_KEY
+from lakescout.operators.pii import latest_labels
 from lakescout.scale.joins import salted_join
 from lakescout.scale.workspace import materialize
 

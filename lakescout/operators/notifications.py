@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.functions.text import WHITE_SPACE, escape_html
-from lakescout.functions.times import clock_text, moment, seconds_between
+from lakescout.functions.times import clock_text, moment, units_between
 from lakescout.operators.records import update_records
 from lakescout.scale.numbering import rank_rows
 from lakescout.schemas import DIGEST_ENTRY, conform
@@ -66,7 +66,7 @@ def missed_notifications(
     """The unsent records that are too old for the look-back, so that no run will report them."""
     discovered = F.col("discovered_at")
     missed = pending_notifications(catalog, now, None).where(discovered < moment(now - look_back))
-    age_minutes = F.floor(seconds_between(discovered, moment(now)) / 60).cast("bigint")
+    age_minutes = units_between(discovered, moment(now), timedelta(minutes=1))
     details = ("full_path", "status", "created_by")
     ranked = newest_first(missed.select("id", discovered, *details))
     return ranked.select("id", "position", age_minutes.alias("age_minutes"), *details)

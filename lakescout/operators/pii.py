@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakescout.functions import entities, keywords
 from lakescout.functions.arrays import length_of, let, named, or_empty
 from lakescout.functions.text import is_blank
+from lakescout.operators.cells import COLUMN_KEY, count_cells
 from lakescout.operators.columns import explode_names
 from lakescout.operators.profiling import file_profile
 from lakescout.scale.joins import lookup_join
@@ -21,8 +22,6 @@ from lakescout.schemas import LOCATION
 # Maps a column of texts to the list of categories found in each, or to null where it failed.
 Detector = Callable[[Column], Column]
 
-COLUMN_KEY = ["record_id", "column_name"]
-
 
 def tag_pii_columns(records: DataFrame) -> DataFrame:
     """One row per cataloged column with the kinds of personal data that its name suggests."""
@@ -152,19 +151,14 @@ def pii_cascade(records: DataFrame, detector: Detector | None = None) -> DataFra
 
 def pii_in_values(cells: DataFrame, max_chars: int | None = None) -> DataFrame:
     """Per sampled column and kind of entity, the cells that hold one and if the name hides it."""
-    categories = F.array_distinct(entities.entity_categories(_within("cell", max_chars)))
-    hits = [
-        named(category=F.lit(category), hit_count=F.count_if(F.array_contains("found", category)))
-        for category in entities.ENTITY_RULES
-    ]
+    searched = cells.where(~is_blank("cell")).withColumn(
+        "found", entities.entity_categories(_within("cell", max_chars))
+    )
+    holds = {category: F.array_contains("found", category) for category in entities.ENTITY_RULES}
     is_suggested = F.array_contains(keywords.name_types("column_name"), F.col("category"))
     return (
-        cells.where(~is_blank("cell"))
-        .select(*COLUMN_KEY, "row_no", categories.alias("found"))
-        .distinct()
-        .groupBy(*COLUMN_KEY)
-        .agg(F.count("*").alias("value_count"), F.array(*hits).alias("hits"))
-        .select(*COLUMN_KEY, "value_count", F.inline("hits"))
+        count_cells(searched, {"value_count": F.lit(True), **holds})
+        .unpivot([*COLUMN_KEY, "value_count"], list(holds), "category", "hit_count")
         .where(F.col("hit_count") > 0)
         .withColumn("missed_by_name", ~is_suggested)
         .select(*COLUMN_KEY, "category", "value_count", "hit_count", "missed_by_name")

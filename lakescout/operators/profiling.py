@@ -10,6 +10,7 @@ from lakescout.functions.csv_profile import csv_profile
 from lakescout.functions.decoded_profile import decoded_profile
 from lakescout.functions.text import trim
 from lakescout.functions.value_types import elect_type, fits_type
+from lakescout.operators.cells import count_cells
 from lakescout.operators.columns import explode_columns
 from lakescout.schemas import LOCATION, PROFILE
 
@@ -130,20 +131,10 @@ def format_details(sampled: DataFrame) -> DataFrame:
 
 
 def infer_column_types(cells: DataFrame) -> DataFrame:
-    """Type each sampled column by a vote among all its non-blank cells, each row counted once.
-
-    Cells become flags before the first shuffle and counts before the second, so a column of any
-    length costs one task a handful of numbers.
-    """
-    column, value = ["record_id", "column_name"], F.col("cell")
-    flags = {"value_count": value != ""}
-    flags |= {name: fits_type(value, kind) for kind, name in _VOTE_COLUMNS.items()}
-    tallies = (
-        cells.withColumn("cell", trim(value))
-        .select(*column, "row_no", *(flag.alias(name) for name, flag in flags.items()))
-        .distinct()
-        .groupBy(*column)
-        .agg(*(F.count_if(name).alias(name) for name in flags))
-    )
+    """Type each sampled column by a vote among all its non-blank cells, each row counted once."""
+    value = F.col("cell")
+    conditions = {"value_count": value != ""}
+    conditions |= {name: fits_type(value, kind) for kind, name in _VOTE_COLUMNS.items()}
+    tallies = count_cells(cells.withColumn("cell", trim(value)), conditions)
     votes = {kind: F.col(name) for kind, name in _VOTE_COLUMNS.items()}
     return tallies.withColumn("type", elect_type(votes, F.col("value_count")))

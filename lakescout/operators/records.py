@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from lakescout.scale.joins import broadcast_if_small
 def update_records(
     catalog: DataFrame,
     updates: DataFrame,
-    assign: Callable[[Column], Mapping[str, Column]],
+    assign: Callable[[Column], dict[str, Column]],
     keep_others: bool = True,
 ) -> DataFrame:
     """Set columns of the records that have a row in ``updates``, which has one row per ``id``.
@@ -23,9 +23,9 @@ def update_records(
     """
     update = F.col("_update")
     packed = broadcast_if_small(updates).select("id", F.struct("*").alias("_update"))
+    values = assign(update)
+    if keep_others:
+        is_updated = update.isNotNull()
+        values = {n: F.when(is_updated, value).otherwise(F.col(n)) for n, value in values.items()}
     joined = catalog.join(packed, "id", "left" if keep_others else "inner")
-    values = {
-        name: F.when(update.isNull(), F.col(name)).otherwise(value)
-        for name, value in assign(update).items()
-    }
     return joined.withColumns(values).drop("_update")

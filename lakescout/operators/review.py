@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakescout.functions.arrays import length_of, named, or_empty
 from lakescout.functions.keywords import classify
 from lakescout.functions.text import is_blank, or_default, trim
-from lakescout.functions.times import moment, seconds_between
+from lakescout.functions.times import MICROS_PER_SECOND, moment, units_between
 from lakescout.operators.records import update_records
 from lakescout.scale import windows
 from lakescout.scale.joins import salted_join
@@ -185,7 +185,7 @@ def review_turnaround(decisions: DataFrame, catalog: DataFrame) -> DataFrame:
     waits = materialize(
         followed.select(
             F.lower(trim("actor")).alias("reviewer"),
-            seconds_between(F.col("discovered_at"), F.col("decided_at")).alias("wait"),
+            units_between(F.col("discovered_at"), F.col("decided_at")).alias("wait"),
             "decision_id",
             "record_id",
             action,
@@ -201,7 +201,7 @@ def review_turnaround(decisions: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(action == REJECTED).alias("rejected_count"),
         F.count_distinct("record_id").alias("record_count"),
         F.count_if("is_overturned").alias("overturned_count"),
-        F.avg(F.when(is_middle, F.col("wait"))).cast("double").alias("median_wait_seconds"),
+        (F.avg(F.when(is_middle, F.col("wait"))) / MICROS_PER_SECOND).alias("median_wait_seconds"),
     )
 
 

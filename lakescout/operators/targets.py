@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import let, named, or_empty
-from lakescout.functions.paths import is_allowed, is_file
+from lakescout.functions.paths import is_allowed, is_file, is_within
 from lakescout.functions.text import trim
 from lakescout.functions.uris import PUBLIC_CLOUDS, Domains, lake_dialect
 from lakescout.scale.joins import lookup_join
 from lakescout.scale.workspace import materialize
-from lakescout.schemas import SCAN_SOURCES, conform
 
 # What a source says about the files that are found through it.
 _SOURCE_LABELS = ("environment", "env_type", "data_source_type")
@@ -88,11 +87,8 @@ def expand_scan_targets(
 
 
 def whole_containers(containers: DataFrame) -> DataFrame:
-    """Targets that take every file of every container and label none."""
-    unlabeled = conform(containers, SCAN_SOURCES | {"container": "string"})
-    return unlabeled.withColumns(
-        {"folder": F.lit(""), "position": F.lit(0), "file_extensions": or_empty("file_extensions")}
-    )
+    """The root of every container as a target, of no particular storage type."""
+    return containers.withColumns({"folder": F.lit(""), "storage_type": F.lit(None).cast("string")})
 
 
 def with_covering_targets(objects: DataFrame, targets: DataFrame) -> DataFrame:
@@ -106,9 +102,7 @@ def with_covering_targets(objects: DataFrame, targets: DataFrame) -> DataFrame:
     lists = targets.groupBy(*keys).agg(F.sort_array(F.collect_list(packed)).alias("targets"))
 
     def covers(target: Column) -> Column:
-        folder = target["folder"]
-        is_inside = (folder == "") | path.startswith(F.concat(folder, F.lit("/")))
-        return is_inside & is_allowed(path, target["file_extensions"])
+        return is_within(path, target["folder"]) & is_allowed(path, target["file_extensions"])
 
     files = objects.where(is_file())
     joined = lookup_join(files, materialize(lists), keys, spread_by=["full_path"], how="left")

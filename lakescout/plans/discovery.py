@@ -8,28 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.functions.fingerprints import UNCHANGED
+from lakescout.functions.paths import is_file
 from lakescout.functions.uris import PUBLIC_CLOUDS, Domains
 from lakescout.operators.lineage import Run
 from lakescout.operators.sightings import file_sightings, mark_known_versions
 from lakescout.operators.targets import expand_scan_targets, union_scans, whole_containers
-from lakescout.plans.merge import merge_scan
+from lakescout.plans.merge import OUTCOME, merge_arrivals, merge_scan
 from lakescout.plans.notify import Mailing, notify_reviewers
 from lakescout.scale.workspace import materialize
-from lakescout.sources.lakes import Lake
-from lakescout.sources.store import Snapshot, Store
+from lakescout.schemas import no_rows
+from lakescout.sources.lakes import Lake, Listing
+from lakescout.sources.store import Store
 from lakescout.sources.store_tables import CATALOG, LISTING_ERRORS
 
 
-def _merge_files(snapshot: Snapshot, lake: Lake, files: DataFrame, run: Run) -> DataFrame:
-    """Sample and merge the files, leaving unread those whose version has been read before."""
-    if not (lake.reads_per_file and snapshot.paths(CATALOG)):
-        return merge_scan(snapshot, file_sightings(lake.sample(files)), run)
+def _list_files(lake: Lake, sources: DataFrame | None, domains: Domains) -> Listing:
+    """The files to scan, each with the folder and the labels of the target that takes it."""
+    if sources is None:
+        listing = lake.list(whole_containers(lake.containers()))
+        files = listing.objects.where(is_file()).withColumn("folder", F.lit(""))
+    else:
+        targets = expand_scan_targets(sources, lake.containers(), domains)
+        listing = lake.list(targets)
+        files = union_scans(listing.objects, targets)
+    return Listing(files.withColumnRenamed("folder", "folder_path"), listing.failures)
+
 
+def _split_off_known(files: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that must be read, and the outcome of those whose version has been read before."""
     known_id = F.col("known_id")
-    marked = materialize(mark_known_versions(files, snapshot.read(CATALOG)))
+    marked = materialize(mark_known_versions(files, catalog))
     skipped = marked.where(known_id.isNotNull()).select(known_id, known_id, F.lit(UNCHANGED))
-    sampled = lake.sample(marked.where(known_id.isNull()))
-    return merge_scan(snapshot, file_sightings(sampled), run).union(skipped)
+    return marked.where(known_id.isNull()), skipped.toDF(*OUTCOME)
 
 
 def discover(
@@ -38,25 +48,26 @@ def discover(
     run: Run,
     sources: DataFrame | None = None,
     domains: Domains = PUBLIC_CLOUDS,
+    changes_only: bool = False,
 ) -> DataFrame:
     """Scan what ``sources`` configures, or else the whole lake, into the store's catalog.
 
     A file that cannot be read or parsed is cataloged without columns and never stops the run.
-    Returns the ``id``, ``old_id`` and ``change`` of each scanned file.
+    The whole catalog is written anew, or with ``changes_only`` just the changed records, which
+    suits frequent scans. Returns the ``id``, ``old_id`` and ``change`` of each scanned file.
     """
-    if sources is None:
-        targets = whole_containers(lake.containers())
-    else:
-        targets = expand_scan_targets(sources, lake.containers(), domains)
-    listing = lake.list(targets)
-    files = union_scans(listing.objects, targets).withColumnRenamed("folder", "folder_path")
+    listing = _list_files(lake, sources, domains)
+    merge = merge_arrivals if changes_only else merge_scan
 
     with store.update() as snapshot:
-        outcome = _merge_files(snapshot, lake, files, run)
+        files, skipped = listing.objects, no_rows(store.spark, OUTCOME)
+        if lake.reads_per_file and snapshot.paths(CATALOG):
+            files, skipped = _split_off_known(files, snapshot.read(CATALOG))
+        merged = merge(snapshot, file_sightings(lake.sample(files)), run)
         if listing.failures is not None and not listing.failures.isEmpty():
             failures = listing.failures.withColumn("batch_id", F.lit(run.batch_id))
             snapshot.add(LISTING_ERRORS, failures)
-        return outcome
+    return merged.unionByName(skipped)
 
 
 def discover_and_notify(

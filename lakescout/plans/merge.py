@@ -11,11 +11,11 @@ from lakescout.operators.merge import new_records, next_free_id, plan_merge, ref
 from lakescout.operators.sightings import result_sightings
 from lakescout.plans.logs import log_unseen
 from lakescout.scale.workspace import materialize
-from lakescout.schemas import FILE_KEY
+from lakescout.schemas import FILE_KEY, pick
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, FAILED_RESULTS, SCAN_LOG
 
-OUTCOME = ["id", "old_id", "change"]
+OUTCOME = pick(SCAN_LOG.schema, "id", "old_id", "change")
 
 
 def _next_id(snapshot: Snapshot) -> int:
@@ -28,21 +28,25 @@ def merge_scan(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
     planned = plan_merge(sightings, catalog, run, _next_id(snapshot))
     changes = planned.where(F.col("change") != UNCHANGED)
     if not changes.isEmpty():
-        records = refresh_records(catalog, changes, run).unionByName(new_records(changes, run))
+        records = new_records(changes, run)
+        if snapshot.paths(CATALOG):
+            records = refresh_records(catalog, changes, run).unionByName(records)
         snapshot.replace(CATALOG, records)
         snapshot.add(SCAN_LOG, changes)
     return planned.select(*OUTCOME)
 
 
-def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> None:
-    """Merge a batch of sightings, writing only the records that it touches."""
+def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
+    """Merge sightings, writing only the records that they touch. Returns ``OUTCOME``."""
     sightings = materialize(sightings)
     touched = snapshot.read_matching(CATALOG, sightings, FILE_KEY)
     planned = plan_merge(sightings, touched, run, _next_id(snapshot))
-    # An unchanged sighting is noted too, so that an older one cannot overwrite it later.
-    refreshed = refresh_records(touched, planned, run, keep_others=False)
-    snapshot.add(CATALOG, refreshed.unionByName(new_records(planned, run)))
-    snapshot.add(SCAN_LOG, planned)
+    # A reported sighting is noted even if unchanged, so that no older one overwrites it later.
+    updates = planned.where((F.col("change") != UNCHANGED) | F.col("observed_at").isNotNull())
+    if not updates.isEmpty():
+        refreshed = refresh_records(touched, updates, run, keep_others=False)
+        snapshot.add(CATALOG, refreshed.unionByName(new_records(updates, run)))
+    return snapshot.add(SCAN_LOG, planned).select(*OUTCOME)
 
 
 def set_failures_aside(snapshot: Snapshot, results: DataFrame) -> None:

@@ -86,10 +86,9 @@ def column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def structured_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's technical, operational, business and schema sections, as JSON."""
-    records = schemas.conform(read_spread(spark, data_dir, "catalog_records"), schemas.CATALOG)
-    sections = reports.structured_metadata(records)
-    return sections.withColumns({name: F.to_json(name) for name in sections.drop("id").columns})
+    """Each record's technical, operational, business and schema sections."""
+    records = read_spread(spark, data_dir, "catalog_records")
+    return reports.structured_metadata(schemas.conform(records, schemas.CATALOG))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def _scanned_records(spark: SparkSession, data_dir: str, sources: DataFrame | No
     records = store.read(CATALOG).select(
         *LOCATION, "id", F.struct(*state, *file_summary()).alias("record")
     )
-    return records.join(outcome, "id").select(*LOCATION, *merge_plan.OUTCOME, "record.*")
+    scanned = records.join(outcome.hint("shuffle_hash"), "id")
+    return scanned.select(*LOCATION, *merge_plan.OUTCOME, "record.*")
 
 
 def discover_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks keep every core busy, counting those that a cluster adds on demand."""
+    cores = spark.sparkContext.defaultParallelism
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, shuffle_partitions(spark)) if can_grow else cores
+
+
 def _variable_bytes(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
         return f"zeroifnull(octet_length(to_json(`{field.name}`)))"

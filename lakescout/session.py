@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from lakescout.scale.workspace import is_local
+
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 # Settings that Spark reads only when it starts.
@@ -23,6 +25,8 @@ _AT_START = {
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Paths and schemas compress so well that file sizes would get large tables broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Streams remember every file for good, which no executor's heap could.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -35,7 +39,8 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lakescout").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _DEFAULTS.items():
+    one_machine = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    for name, value in (_DEFAULTS | (one_machine if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

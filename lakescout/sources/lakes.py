@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakescout.functions.paths import path_format
 from lakescout.functions.samples import profiling_sample
 from lakescout.scale.workspace import materialize
-from lakescout.schemas import LAKE_OBJECTS, LOCATION, conform
+from lakescout.schemas import LAKE_OBJECTS, conform
 from lakescout.sources import listing
 from lakescout.sources.objects import sample_files
 
@@ -79,16 +79,8 @@ class StorageLake:
 
     def list(self, targets: DataFrame) -> Listing:
         kind = F.coalesce(F.min("storage_type"), F.lit(self.storage_type)).alias("storage_type")
-        folders = targets.groupBy("account_name", "container", "folder").agg(kind)
-        entries = listing.list_entries(folders, self.root)
-        # Overlapping folders list a file more than once, possibly while it is being rewritten.
-        newest = F.max(F.struct("last_modified", "size_bytes", "storage_type"))
-        files = (
-            listing.only_files(entries)
-            .groupBy(*LOCATION)
-            .agg(newest.alias("newest"))
-            .select(*LOCATION, "newest.*", F.lit(False).alias("is_directory"))
-        )
+        entries = listing.list_entries(listing.outermost_folders(targets, kind), self.root)
+        files = listing.only_files(entries).withColumn("is_directory", F.lit(False))
         return Listing(conform(files, LAKE_OBJECTS), entries.where(F.col("kind") == listing.FAILED))
 
     def sample(self, files: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakescout.functions.paths import base_name, is_safe_path
-from lakescout.scale.workspace import materialize
+from lakescout.functions.paths import base_name, is_safe_path, is_within
+from lakescout.scale.workspace import materialize, materialize_as_table
 from lakescout.sources import storage
 from lakescout.sources.storage import spread_requests
 
@@ -139,12 +139,31 @@ def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS)
     passes = []
     while not passes or not waiting.isEmpty():
         dealt = spread_requests(waiting, "_base", "full_path")
-        entries = materialize(_list_once(dealt, root, budget))
+        entries = materialize_as_table(_list_once(dealt, root, budget))
         passes.append(entries.where(F.col("kind") != _UNVISITED))
         waiting = entries.where(F.col("kind") == _UNVISITED).select(*waiting.columns)
     return functools.reduce(DataFrame.union, passes).drop("_base")
 
 
+def outermost_folders(folders: DataFrame, *aggregates: Column) -> DataFrame:
+    """Drop each folder that lies within another of its container, so nothing is listed twice.
+
+    A container's folders are gathered in one list, whose length is set by the configuration.
+    """
+    folder = F.col("folder")
+
+    def holds_it(other: Column) -> Column:
+        return (other != folder) & is_within(folder, other)
+
+    return (
+        folders.groupBy("account_name", "container")
+        .agg(F.collect_set(folder).alias("folders"), *aggregates)
+        .withColumn("folder", F.explode("folders"))
+        .where(~F.exists("folders", holds_it))
+        .drop("folders")
+    )
+
+
 def only_files(entries: DataFrame) -> DataFrame:
     """The files among listed entries, each with its ``name``."""
     files = entries.where(F.col("kind") == FILE).drop("kind", "error")

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lakescout.scale.sizing import shuffle_partitions
+from lakescout.scale.sizing import task_slots
 from lakescout.sources.hadoop import qualify
 
 ACCOUNT = "{account}"
@@ -85,9 +85,7 @@ def map_batches(
 
 def spread_requests(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows out to all cores. Each row is small but stands for a slow call to storage."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(task_slots(rows.sparkSession), *by)
 
 
 def with_fields(schema: StructType, added: str) -> StructType:

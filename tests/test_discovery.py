@@ -45,7 +45,8 @@ def _changes(store, outcome) -> dict[str, str]:
     return dict(store.read(CATALOG).join(outcome, "id").select("full_path", "change").collect())
 
 
-def test_a_lake_is_cataloged_and_kept_current(spark, store, tmp_path):
+@pytest.mark.parametrize("changes_only", [False, True])
+def test_a_lake_is_cataloged_and_kept_current(spark, store, tmp_path, changes_only):
     root = tmp_path / "lake"
     write_files(root, FILES)
     lake = StorageLake(spark, str(root))
@@ -74,7 +75,9 @@ def test_a_lake_is_cataloged_and_kept_current(spark, store, tmp_path):
 
     more_rows = parquet_bytes(pa.table({"amount": [1.5, 2.5]}))
     write_files(root, {"people.csv": b"id\n1\n", "sales.parquet": more_rows, "new.txt": b"x"})
-    assert _changes(store, discover(lake, store, Run.scheduled(minute(10), "third"))) == (
+    third = discover(lake, store, Run.scheduled(minute(10), "third"), changes_only=changes_only)
+    assert len(store.snapshot().paths(CATALOG)) == (2 if changes_only else 1)
+    assert _changes(store, third) == (
         dict.fromkeys(FILES, "unchanged")
         | {"people.csv": "schema_changed", "sales.parquet": "content_changed", "new.txt": "new"}
     )
@@ -95,9 +98,10 @@ def test_sources_choose_and_label_the_files(spark, store, tmp_path):
         spark,
         schemas.SCAN_SOURCES,
         [
-            source | {"source_id": 1, "folders": [" test/", "x" * 300], "environment": "first"},
+            source | {"source_id": 1, "folders": [" test/"], "environment": "first"},
             source | {"source_id": 2, "file_extensions": [".JSON", ".csv"], "env_type": "staging"},
             source | {"source_id": 3, "account_name": "missing"},
+            source | {"source_id": 4, "containers": ["x" * 300]},
         ],
     )
     lake = StorageLake(spark, f"file://{tmp_path}/lake/{{account}}", accounts=sources)
@@ -110,7 +114,7 @@ def test_sources_choose_and_label_the_files(spark, store, tmp_path):
         "test/towns.json": ("azure_blob", "test", "first", "development"),
         "people.csv": ("azure_blob", "", None, "staging"),
     }
-    assert [row.full_path for row in store.read(LISTING_ERRORS).collect()] == ["x" * 300]
+    assert [row.container for row in store.read(LISTING_ERRORS).collect()] == ["x" * 300]
 
 
 def test_a_file_that_was_unreadable_is_tried_again(spark, store, tmp_path):

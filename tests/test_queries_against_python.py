@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import bisect
 import hashlib
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import timezone
@@ -298,7 +297,7 @@ def test_structured_metadata(spark, data_dir):
     assert sorted(row["id"] for row in found) == sorted(records)
     for row in found:
         stored = records[row.pop("id")]
-        technical, operational, business, schema = map(json.loads, row.values())
+        technical, operational, business, schema = row.values()
         names = [name for name, _, _ in _schema(stored)]
         assert technical["file_system"]["format"] == plain.file_format(stored["file_name"])
         assert operational["status"]["status"] == stored["status"]
