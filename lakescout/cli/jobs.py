@@ -95,8 +95,7 @@ def decide(spark: SparkSession, options: Options) -> None:
     decision = spark.range(1, numPartitions=1).select(
         *(F.lit(given[n]).cast(kind).alias(n) for n, kind in schemas.REVIEW_DECISIONS.items())
     )
-    with store.update() as snapshot:
-        decided = apply_few_decisions(snapshot, decision)
+    decided = store.apply(lambda snapshot: apply_few_decisions(snapshot, decision))
     if decided.isEmpty():
         refused = store.read(REFUSED_DECISIONS).where(F.col("decision_id") == decision_id)
         raise Refusal(f"The decision was refused: {refused.first().refusal}.")

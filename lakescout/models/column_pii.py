@@ -70,14 +70,19 @@ def fit_column_model(labeled: DataFrame) -> PipelineModel:
     target = F.array_position(F.lit(labels), F.col("label")) - 1
     examples = labeled.select("terms", target.cast("double").alias("target"))
     regression = LogisticRegression(
-        labelCol="target", family="multinomial", regParam=0.0003, standardization=False, maxIter=30
+        labelCol="target",
+        weightCol="weight",
+        family="multinomial",
+        regParam=0.0003,
+        standardization=False,
+        maxIter=30,
     )
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
         regression,
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(training.sized_for_training(examples, sum(counts.values())))
+    return Pipeline(stages=stages).fit(training.weighted_examples(examples, sum(counts.values())))
 
 
 def tag_columns(columns: DataFrame, model: PipelineModel) -> DataFrame:

@@ -55,9 +55,11 @@ def fit_outcome_model(reviewed: DataFrame) -> PipelineModel:
         return fit_outcome_model(one_of_each.withColumn("terms", F.array().cast("array<string>")))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(family="binomial", regParam=0.001, standardization=False, maxIter=20),
+        LogisticRegression(
+            weightCol="weight", family="binomial", regParam=0.001, standardization=False, maxIter=20
+        ),
     ]
-    examples = training.sized_for_training(reviewed.select("terms", "label"), count)
+    examples = training.weighted_examples(reviewed.select("terms", "label"), count)
     return Pipeline(stages=stages).fit(examples)
 
 

@@ -30,9 +30,18 @@ def split_by_time(label: Column, time: Column, held_out_from: datetime, otherwis
     return F.when(label.isNull(), otherwise).otherwise(by_time)
 
 
-def sized_for_training(examples: DataFrame, count: int) -> DataFrame:
-    """No more partitions than the examples fill, as each costs a task in every iteration."""
-    return examples.coalesce(math.ceil(count * 4 / task_rows(examples.sparkSession)))
+def weighted_examples(examples: DataFrame, count: int) -> DataFrame:
+    """Each of ``count`` examples once with its ``weight``, in an order that no shuffle affects.
+
+    There are no more partitions than the examples fill, as each costs a task in every iteration.
+    """
+    partitions = math.ceil(count / task_rows(examples.sparkSession))
+    return (
+        examples.groupBy(*examples.columns)
+        .agg(F.count("*").alias("weight"))
+        .repartition(partitions, *examples.columns)
+        .sortWithinPartitions(*examples.columns)
+    )
 
 
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.functions import samples
-from lakescout.functions.arrays import named
+from lakescout.functions.arrays import length_of, named
 from lakescout.functions.fingerprints import bare_etag, shake128
 from lakescout.functions.keywords import tag_and_redact
+from lakescout.functions.paths import path_format
 from lakescout.operators.changes import RESULT_ORDER, latest_results, match_catalog
 from lakescout.operators.columns import without_samples
 from lakescout.operators.inventory import mime_type, store_properties
-from lakescout.operators.profiling import UNREADABLE, file_profile, is_truncated
+from lakescout.operators.profiling import PROFILED_FORMATS, UNREADABLE, file_profile, is_truncated
 from lakescout.schemas import FILE_KEY, FILE_VERSION, PROFILE_FACTS, SIGHTING, conform
 
 _SCAN_LABELS = ("run_id", "folder_path", "environment", "data_source_type")
@@ -64,9 +65,13 @@ def result_sightings(results: DataFrame, backdate: bool = False) -> DataFrame:
 
 
 def mark_known_versions(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``known_id``: the file's record if a scan has already read this very version."""
+    """Add ``known_id``: the file's record if it holds this very version and its schema.
+
+    A record that was imported or reported holds the schema if it has columns or can have none.
+    """
     version = F.struct(bare_etag().alias("etag"), "size_bytes", "last_modified")
     was_read = F.col("content_hash").isNotNull() & ~F.col("profile.error").eqNullSafe(UNREADABLE)
-    matched = match_catalog(files, catalog, read_version=F.when(was_read, version))
+    was_told = (length_of("schema_columns.name") > 0) | ~path_format().isin(*PROFILED_FORMATS)
+    matched = match_catalog(files, catalog, read_version=F.when(was_read | was_told, version))
     known_id = F.when(F.col("read_version") == version, F.col("record_id"))
     return matched.select(*files.columns, known_id.alias("known_id"))

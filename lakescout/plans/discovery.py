@@ -18,7 +18,7 @@ from lakescout.plans.notify import Mailing, notify_reviewers
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import no_rows
 from lakescout.sources.lakes import Lake, Listing
-from lakescout.sources.store import Store
+from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, LISTING_ERRORS
 
 
@@ -59,7 +59,7 @@ def discover(
     listing = _list_files(lake, sources, domains)
     merge = merge_arrivals if changes_only else merge_scan
 
-    with store.update() as snapshot:
+    def scan(snapshot: Snapshot) -> DataFrame:
         files, skipped = listing.objects, no_rows(store.spark, OUTCOME)
         if lake.reads_per_file and snapshot.paths(CATALOG):
             files, skipped = _split_off_known(files, snapshot.read(CATALOG))
@@ -67,7 +67,9 @@ def discover(
         if listing.failures is not None and not listing.failures.isEmpty():
             failures = listing.failures.withColumn("batch_id", F.lit(run.batch_id))
             snapshot.add(LISTING_ERRORS, failures)
-    return merged.unionByName(skipped)
+        return merged.unionByName(skipped)
+
+    return store.apply(scan)
 
 
 def discover_and_notify(

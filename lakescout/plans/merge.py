@@ -60,6 +60,9 @@ def merge_scan_results(results: DataFrame, store: Store, run: Run) -> DataFrame:
 
     Returns the ``id``, ``old_id`` and ``change`` of each scanned file.
     """
-    with store.update() as snapshot:
+
+    def merge(snapshot: Snapshot) -> DataFrame:
         set_failures_aside(snapshot, results)
         return merge_scan(snapshot, result_sightings(results), run)
+
+    return store.apply(merge)

@@ -48,7 +48,8 @@ def notify_reviewers(store: Store, mailing: Mailing, now: datetime, mark: bool =
     The marks are made from the digest as written and published together with it, so a stop at
     any point neither loses a record nor reports it twice. Without ``mark`` the records stay due.
     """
-    with store.update() as snapshot:
+
+    def notify(snapshot: Snapshot) -> DataFrame:
         catalog = snapshot.read(CATALOG)
         due = notifications.pending_notifications(catalog, now, mailing.look_back)
         sent = post_digest(
@@ -62,3 +63,5 @@ def notify_reviewers(store: Store, mailing: Mailing, now: datetime, mark: bool =
         if mark:
             snapshot.add(CATALOG, notifications.mark_notified(catalog, sent, keep_others=False))
         return sent
+
+    return store.apply(notify)

@@ -32,7 +32,10 @@ def apply_review_decisions(decisions: DataFrame, store: Store) -> DataFrame:
 
     The decision log is published with the catalog, so no rerun applies a decision twice.
     """
-    with store.update() as snapshot:
+
+    def review(snapshot: Snapshot) -> DataFrame:
         catalog = snapshot.read(CATALOG)
         fresh = _log_decisions(snapshot, decisions, catalog)
         return snapshot.replace(CATALOG, apply_decisions(catalog, fresh))
+
+    return store.apply(review)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescout import schemas
-from lakescout.functions.times import moment
 from lakescout.operators import history, notifications, review
 from lakescout.plans import notify
 from lakescout.plans import review as review_plan
@@ -91,12 +92,10 @@ def missed_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_notified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's notification state after a catch-up that marks all unsent ones as sent."""
-    records = read_records(spark, data_dir)
-    sent = notifications.pending_notifications(records, CATALOG_TIME, look_back=None).withColumns(
-        {"notification_sent_at": moment(CATALOG_TIME), "recipients": F.lit(MAILING.recipients)}
-    )
-    return notifications.mark_notified(records, sent).select("id", *_NOTIFICATION_STATE)
+    """Catch up by reporting all unsent records, and return every record's notification state."""
+    store = catalog_store(spark, data_dir)
+    notify.notify_reviewers(store, replace(MAILING, look_back=None), CATALOG_TIME)
+    return store.read(CATALOG).select("id", *_NOTIFICATION_STATE)
 
 
 def notification_digest(spark: SparkSession, data_dir: str) -> DataFrame:

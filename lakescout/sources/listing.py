@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.paths import base_name, is_safe_path, is_within
 from lakescout.scale.workspace import materialize, materialize_as_table
-from lakescout.sources import storage
-from lakescout.sources.storage import spread_requests
+from lakescout.sources.storage import (
+    ACCOUNT,
+    CALLS_IN_FLIGHT,
+    STORAGE_ERRORS,
+    Connection,
+    map_batches,
+    spread_requests,
+    with_fields,
+)
 
 # How many entries a task lists below one starting point before it hands the remaining directories
 # back to be dealt out again. This is what divides one huge container among the executors.
@@ -37,14 +44,14 @@ _ENTRY = pa.schema(
 _ENTRIES_PER_BATCH = 10_000
 
 
-def _children(connection: storage.Connection, base: str, folder: str) -> list[tuple]:
+def _children(connection: Connection, base: str, folder: str) -> list[tuple]:
     """``_ENTRY`` tuples for what lies directly in ``base/folder``, relative to ``base``."""
     try:
         files, path = connection.locate(f"{base}/{folder}".strip("/"))
         children = files.get_file_info(fs.FileSelector(path))
     except (FileNotFoundError, NotADirectoryError):
         return []
-    except storage.STORAGE_ERRORS as error:
+    except STORAGE_ERRORS as error:
         return [(folder, FAILED, None, None, str(error))]
     prefix = f"{folder}/" if folder else ""
     return [
@@ -57,12 +64,12 @@ def _children(connection: storage.Connection, base: str, folder: str) -> list[tu
 
 
 def _entries_below(
-    connection: storage.Connection, base: str, start: str, recursive: bool, budget: int
+    connection: Connection, base: str, start: str, recursive: bool, budget: int
 ) -> Iterator[tuple]:
     """The entries below a folder, breadth first, then the directories that were not reached."""
     waiting = [start]
     while waiting and budget > 0:
-        folders, waiting = waiting[: storage.CALLS_IN_FLIGHT], waiting[storage.CALLS_IN_FLIGHT :]
+        folders, waiting = waiting[: CALLS_IN_FLIGHT], waiting[CALLS_IN_FLIGHT :]
         for children in connection.each(functools.partial(_children, connection, base), folders):
             budget -= len(children)
             for path, kind, *properties in children:
@@ -78,7 +85,7 @@ def _list_once(starts: DataFrame, root: str, budget: int) -> DataFrame:
     """Replace the ``full_path`` of each row by the entries below ``_base/full_path``."""
     carried = starts.drop("full_path").schema
 
-    def list_batch(connection: storage.Connection, batch: pa.RecordBatch) -> Iterator:
+    def list_batch(connection: Connection, batch: pa.RecordBatch) -> Iterator:
         requests = batch.select(["_base", "full_path", "is_recursive"]).to_pydict().values()
         found = (
             (index, *entry)
@@ -92,7 +99,7 @@ def _list_once(starts: DataFrame, root: str, budget: int) -> DataFrame:
                 rows = rows.append_column(field, pa.array(values, field.type))
             yield rows
 
-    return storage.map_batches(starts, root, list_batch, storage.with_fields(carried, _ENTRY_DDL))
+    return map_batches(starts, root, list_batch, with_fields(carried, _ENTRY_DDL))
 
 
 def _subfolders(folders: DataFrame, root: str) -> DataFrame:
@@ -104,7 +111,7 @@ def _subfolders(folders: DataFrame, root: str) -> DataFrame:
 
 def list_accounts(spark: SparkSession, root: str) -> DataFrame:
     """The ``account_name`` of every folder directly in the root."""
-    if storage.ACCOUNT in root:
+    if ACCOUNT in root:
         raise ValueError(f"The accounts of {root} cannot be listed, so they must be configured.")
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("full_path"))
     return _subfolders(top, root).toDF("account_name")

@@ -13,8 +13,13 @@ from lakescout.functions.paths import is_safe_path, path_format
 from lakescout.functions.samples import HEAD_BYTES, PARQUET_MARK, PARQUET_TRAILER_BYTES, TAIL_BYTES
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import LOCATION
-from lakescout.sources import storage
-from lakescout.sources.storage import STORAGE_ERRORS, Connection, with_fields
+from lakescout.sources.storage import (
+    STORAGE_ERRORS,
+    Connection,
+    map_batches,
+    spread_requests,
+    with_fields,
+)
 
 # A task asks for about this many bytes at a time, so large files do not pile up in it.
 _BYTES_PER_BATCH = 32 * 1024 * 1024
@@ -67,9 +72,9 @@ def _read_each(
             yield rows.append_column("read_error", pa.array(errors, pa.string()))
 
     request = F.struct(F.when(is_safe_path(_relative_path()), _relative_path()), length, *more)
-    requests = storage.spread_requests(files, *LOCATION).withColumn("_request", request)
+    requests = spread_requests(files, *LOCATION).withColumn("_request", request)
     schema = with_fields(files.schema, f"{name} binary, read_error string")
-    return storage.map_batches(requests, root, read_batch, schema)
+    return map_batches(requests, root, read_batch, schema)
 
 
 def _read_all(file: pa.NativeFile, listed_bytes: int) -> bytes:
@@ -172,5 +177,5 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     )
     schema = with_fields(requests.select(*LOCATION, "length").schema, "outcome string")
     written = F.when(F.col("outcome") == "written", F.col("length")).otherwise(0)
-    manifest = storage.map_batches(requests, root, _write_batch, schema)
+    manifest = map_batches(requests, root, _write_batch, schema)
     return materialize(manifest.select(*LOCATION, "outcome", written.alias("bytes_written")))

@@ -12,8 +12,9 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,10 @@ from lakescout.sources.hadoop import file_system, hadoop_path, qualify
 # Some file systems let a rename replace a file, so the threads of one process take turns.
 _PUBLISHING = threading.Lock()
 
+_ATTEMPTS = 5
+
+Result = TypeVar("Result")
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job changed what this one relied on. Nothing was published, so run it again."""
@@ -167,6 +172,18 @@ class Store:
             with _PUBLISHING:
                 self._publish(snapshot)
 
+    def apply(self, job: Callable[[Snapshot], Result]) -> Result:
+        """Run a job as an ``update``. If it loses a race, run it again on top of the winner."""
+
+        def attempt() -> Result:
+            with self.update() as snapshot:
+                return job(snapshot)
+
+        for _ in range(_ATTEMPTS - 1):
+            with suppress(ConcurrentUpdateError):
+                return attempt()
+        return attempt()
+
     def _manifest(self, version: int, suffix: str = "json") -> JavaObject:
         return hadoop_path(self.spark, self.path(f"_versions/{version:010d}.{suffix}"))
 

@@ -8,40 +8,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakescout.sources.store import ConcurrentUpdateError, Snapshot, Store
+from lakescout.sources.store import Snapshot, Store
 
 # How often a scheduled stream takes a batch. Spark never lets two batches of a stream overlap.
 SCAN_INTERVAL = timedelta(minutes=5)
 
-_ATTEMPTS = 5
-
 Clock = Callable[[], datetime]
 BatchHandler = Callable[[Snapshot, DataFrame, int], None]
 
 
-def apply_once(
-    store: Store, name: str, handle: BatchHandler, batch: DataFrame, number: int
-) -> bool:
-    """Apply a batch unless the store has it already, and say whether it was applied.
-
-    The batch's number is published with its writes, so a batch that Spark replays after a stop
-    is recognised. A batch that loses a race for a table is applied again on top of the winner.
-    """
-    progress = f"last_batch/{name}"
-    for attempts_left in reversed(range(_ATTEMPTS)):
-        try:
-            with store.update() as snapshot:
-                if snapshot.get(progress, -1) >= number:
-                    return False
-                handle(snapshot, batch, number)
-                snapshot.set(progress, number)
-            break
-        except ConcurrentUpdateError:
-            if not attempts_left:
-                raise
-    return True
-
-
 def start_stream(
     rows: DataFrame,
     store: Store,
@@ -52,12 +27,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a named stream: on an interval, or for ``None`` until it has caught up.
 
-    Its checkpoint lives in the store, so the two cannot part company. Starting a stream of the
-    same name on the same store resumes it.
+    Its checkpoint lives in the store, so starting a stream of the same name on the same store
+    resumes it. Each batch's number is published with its writes, so a batch that Spark replays
+    after a stop is recognised and skipped.
     """
+    progress = f"last_batch/{name}"
+
+    def apply_if_new(snapshot: Snapshot, batch: DataFrame, number: int) -> bool:
+        is_new = number > snapshot.get(progress, -1)
+        if is_new:
+            handle(snapshot, batch, number)
+            snapshot.set(progress, number)
+        return is_new
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if not apply_once(store, name, handle, batch, number):
+        if not store.apply(lambda snapshot: apply_if_new(snapshot, batch, number)):
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,3 +67,12 @@ def test_from_an_import_to_an_export(run, spark, small_tables, tmp_path):
 def test_a_query_writes_its_whole_result(spark, small_tables, tmp_path):
     assert main(["query", "summary_stats", small_tables, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    write_files(tmp_path / "lake", {"a.json": b'{"ssn": 1}'})
+    only_here = f"import sys; sys.path.append({str(Path(schemas.__file__).parents[1])!r})"
+    program = f"{only_here}; from lakescout.cli import main; sys.exit(main())"
+    command = [sys.executable, "-c", program, "scan", "--root", "lake", "--store", "store"]
+    printed = subprocess.check_output(command, cwd=tmp_path, timeout=300)
+    assert json.loads(printed) == {"change": "new", "files": 1}

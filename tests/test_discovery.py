@@ -130,6 +130,15 @@ def test_a_file_that_was_unreadable_is_tried_again(spark, store, tmp_path):
     assert found.storage_metadata.access_tier == "Cool"
 
 
+def test_an_imported_schema_spares_reading_its_version(spark, store, tmp_path):
+    fill_catalog(store, [record(1, "told.csv", schema_columns=columns("a")), record(2, "bare.csv")])
+    write_files(tmp_path / "lake", {"told.csv": b"b", "bare.csv": b"b"})
+    listed = [lake_object(path, None, size_bytes=1) for path in ("told.csv", "bare.csv")]
+    lake = InventoryLake(table(spark, schemas.LAKE_OBJECTS, listed), str(tmp_path / "lake"))
+    outcome = discover(lake, store, Run.scheduled(minute(0)))
+    assert _changes(store, outcome) == {"told.csv": "unchanged", "bare.csv": "schema_changed"}
+
+
 def test_a_stop_between_scan_and_notification_repeats_nothing(spark, store, monkeypatch):
     lake = TableLake(table(spark, schemas.LAKE_OBJECTS, (lake_object(*f) for f in FILES.items())))
     mailing = Mailing(["lead@gov.example"], "https://catalog.example")

@@ -76,3 +76,13 @@ def test_jobs_on_different_tables_both_publish(store):
         snapshot.add(LOG, _rows(store, {1: "slow"}))
         _add(store, KEYED, {1: "meanwhile"})
     assert (store.read(LOG).count(), store.read(KEYED).count()) == (1, 1)
+
+
+def test_a_job_that_loses_a_race_is_run_again(store):
+    def copy(snapshot):
+        snapshot.add(LOG, snapshot.read(KEYED))
+        if snapshot.version == 0:
+            _add(store, KEYED, {1: "meanwhile"})
+
+    store.apply(copy)
+    assert store.read(LOG).collect() == [(1, "meanwhile")]
