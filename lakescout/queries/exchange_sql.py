@@ -34,7 +34,8 @@ SELECT line_no, list_sort(list_distinct([{_BAD_COLUMNS}])) AS bad_columns,
        {_list("tags")}, {_list("validation_errors")}, {_list("notification_recipients")},
        storage_location_doc ->> '$.path' AS storage_path,
        file_metadata_doc ->> '$.basic.format' AS format,
-       (schema_json_doc ->> '$.num_columns')::INT AS num_columns,
+       if(json_type(schema_json_doc, '$.num_columns') LIKE '%BIGINT',
+          TRY_CAST(schema_json_doc ->> '$.num_columns' AS INT), NULL) AS num_columns,
        discovery_info_doc ->> '$.batch.id' AS batch_id,
        approval_workflow_doc ->> '$.approval.by' AS approved_by,
        storage_metadata_doc ->> '$.azure.etag' AS etag

@@ -46,7 +46,7 @@ def _open_uri(uri: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class Connection:
-    """One task's access to a root. ``each`` is ``map`` with its calls made side by side."""
+    """One task's access to a root. ``each`` is ``map``, with remote calls made side by side."""
 
     root: str
     open_uri: Callable[[str], tuple[fs.FileSystem, str]]
@@ -76,7 +76,8 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(CALLS_IN_FLIGHT) as pool:
-            connection = Connection(root, functools.cache(_open_uri), pool.map)
+            each = map if _LOCAL_SCHEME.match(root) else pool.map
+            connection = Connection(root, functools.cache(_open_uri), each)
             for batch in batches:
                 yield from work(connection, batch)
 

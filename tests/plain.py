@@ -30,11 +30,15 @@ def location(row: dict) -> dict:
     return {name: row[name] for name in LOCATION}
 
 
-def file_format(path: str) -> str:
-    _, dot, suffix = path.split("/")[-1].rpartition(".")
+def name_format(name: str) -> str:
+    _, dot, suffix = name.rpartition(".")
     return suffix.lower() if dot else "unknown"
 
 
+def file_format(path: str) -> str:
+    return name_format(path.split("/")[-1])
+
+
 def name_types(name: str | None) -> list[str]:
     return sorted(k for k, words in KEYWORDS.items() if re.search(words, (name or "").lower()))
 

@@ -182,7 +182,8 @@ def _key(row: dict, names: list[str] = FILE_KEY) -> tuple:
 
 
 def _schema(row: dict) -> tuple:
-    return tuple((c["name"], c["type"], c["nullable"]) for c in row["schema_columns"] or [])
+    entries = (entry or {"type": "no entry"} for entry in row["schema_columns"] or [])
+    return tuple((entry.get("name"), entry.get("type"), entry.get("nullable")) for entry in entries)
 
 
 def _version(row: dict) -> tuple:
@@ -299,7 +300,7 @@ def test_structured_metadata(spark, data_dir):
         stored = records[row.pop("id")]
         technical, operational, business, schema = row.values()
         names = [name for name, _, _ in _schema(stored)]
-        assert technical["file_system"]["format"] == plain.file_format(stored["file_name"])
+        assert technical["file_system"]["format"] == plain.name_format(stored["file_name"])
         assert operational["status"]["status"] == stored["status"]
         assert business["classification"] == plain.classification(names)
         assert schema["pii_summary"]["total_columns"] == len(names)
@@ -326,7 +327,7 @@ def test_approx_size_quantiles(spark, data_dir):
     by_format = defaultdict(list)
     for row in table_rows(data_dir, "catalog_records"):
         if row["size_bytes"] is not None:
-            bisect.insort(by_format[plain.file_format(row["file_name"])], row["size_bytes"])
+            bisect.insort(by_format[plain.name_format(row["file_name"])], row["size_bytes"])
 
     found = as_dicts(catalog.approx_size_quantiles(spark, data_dir))
     assert sorted(row["format"] for row in found) == sorted(by_format)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakescout.schemas import LAKE_OBJECTS
-from lakescout.sources import listing, objects
+from lakescout.sources import listing, objects, storage
 from tests.building import lake_object, parquet_bytes, table, write_files
 
 FOLDERS = dict.fromkeys(["account_name", "container", "folder"], "string")
@@ -38,7 +39,10 @@ def _paths(files) -> list[str]:
 
 
 @pytest.mark.parametrize("layout", ["{}/my lake", "file://{}/{{account}}.example/blobs"])
-def test_what_is_written_is_listed_and_read_back(spark, tmp_path, layout):
+def test_what_is_written_is_listed_and_read_back(spark, tmp_path, monkeypatch, layout):
+    if "account" in layout:
+        # Treat the root as a remote one: opened by its URI, and called from several threads.
+        monkeypatch.setattr(storage, "_LOCAL_SCHEME", re.compile("none:"))
     root = layout.format(tmp_path)
     rows = table(spark, LAKE_OBJECTS, (lake_object(*file) for file in ODD_FILES.items()))
     objects.write_objects(rows.withColumn("content", F.lit(b"to be overwritten")), root)
@@ -71,6 +75,11 @@ def test_a_folder_is_matched_as_a_whole_segment(spark, tmp_path):
     assert found == sorted(path for path in ODD_FILES if path.startswith("in/"))
 
 
+def test_nested_folders_are_listed_once(spark):
+    kept = listing.outermost_folders(_folders(spark, "in", "in/a", "in", "in_old/a", "in_old/a/b"))
+    assert sorted(row.folder for row in kept.collect()) == ["in", "in_old/a"]
+
+
 def test_a_large_container_is_dealt_out_over_several_passes(spark, tmp_path):
     files = {f"{a}/{b}/{c}.csv": b"" for a in range(20) for b in range(3) for c in range(2)}
     write_files(tmp_path, files)
