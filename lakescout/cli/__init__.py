@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
-from lakescout.cli import browse, jobs, streams
+from lakescout.cli import browse, jobs, learn, streams
 from lakescout.cli.options import Refusal
 from lakescout.session import build_session
 
@@ -15,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="lakescout", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (jobs, streams, browse):
+    for module in (jobs, streams, browse, learn):
         module.add_commands(commands)
     return parser
 
@@ -23,6 +24,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lakescout").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
     except Refusal as refusal:

@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakescout.cli.options import Commands, Options, Refusal, add_command, print_rows
-from lakescout.operators.reports import catalog_report, structured_metadata
+from lakescout.cli.options import (
+    Commands,
+    Options,
+    Refusal,
+    add_command,
+    print_rows,
+    stored_catalog,
+)
+from lakescout.functions.times import utc_now
+from lakescout.operators.audits import duplicate_records
+from lakescout.operators.notifications import missed_notifications
+from lakescout.operators.pii import pii_summary
+from lakescout.operators.reports import catalog_report, column_report, structured_metadata
+from lakescout.operators.review import review_backlog
+from lakescout.operators.schema_groups import folder_schemas, schema_families
+from lakescout.operators.schema_similarity import similar_schemas
 from lakescout.operators.search import (
     DEFAULT_PAGE_SIZE,
     FILTER_CHARS,
@@ -14,17 +28,23 @@ from lakescout.operators.search import (
     page_catalog,
     page_summary,
 )
-from lakescout.operators.stats import summary_stats
+from lakescout.operators.stats import folder_rollup, pii_exposure_rollup, summary_stats
 from lakescout.queries.registry import all_queries
-from lakescout.sources.store import Store
-from lakescout.sources.store_tables import CATALOG
-
 
-def _catalog(spark: SparkSession, options: Options) -> DataFrame:
-    snapshot = Store(spark, options.store).snapshot()
-    if not snapshot.paths(CATALOG):
-        raise Refusal(f"There is no catalog in {options.store}.")
-    return snapshot.read(CATALOG)
+# The reports that need nothing but a catalog.
+_REPORTS = {
+    "records": catalog_report,
+    "columns": column_report,
+    "personal-data": pii_summary,
+    "exposure": pii_exposure_rollup,
+    "folders": folder_rollup,
+    "folder-schemas": folder_schemas,
+    "schema-families": schema_families,
+    "similar-schemas": similar_schemas,
+    "duplicates": duplicate_records,
+    "backlog": lambda catalog: review_backlog(catalog, utc_now()),
+    "missed-notifications": lambda catalog: missed_notifications(catalog, utc_now()),
+}
 
 
 def search(spark: SparkSession, options: Options) -> None:
@@ -32,14 +52,14 @@ def search(spark: SparkSession, options: Options) -> None:
     if options.page < 0:
         raise Refusal("Pages count from 0.")
     filters = {name: getattr(options, name) for name in (*FILTER_CHARS, "include_hidden")}
-    records = filter_catalog(_catalog(spark, options), search_text=options.text, **filters)
+    records = filter_catalog(stored_catalog(spark, options), search_text=options.text, **filters)
     print_rows(catalog_report(page_catalog(records, options.page, options.size), "full_path"))
     print_rows(page_summary(records, options.page, options.size))
 
 
 def show(spark: SparkSession, options: Options) -> None:
     """Print everything about one record, even a hidden one."""
-    record = _catalog(spark, options).where(F.col("id") == options.record_id)
+    record = stored_catalog(spark, options).where(F.col("id") == options.record_id)
     if record.isEmpty():
         raise Refusal(f"There is no record {options.record_id}.")
     print_rows(structured_metadata(record))
@@ -47,18 +67,26 @@ def show(spark: SparkSession, options: Options) -> None:
 
 def stats(spark: SparkSession, options: Options) -> None:
     """Print how many records are pending, approved and rejected."""
-    print_rows(summary_stats(_catalog(spark, options)))
+    print_rows(summary_stats(stored_catalog(spark, options)))
 
 
-def query(spark: SparkSession, options: Options) -> None:
-    """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[options.name](spark, options.tables)
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def report(spark: SparkSession, options: Options) -> None:
+    """Compute a report over the whole catalog."""
+    _deliver(_REPORTS[options.name](stored_catalog(spark, options)), options)
+
+
+def query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    _deliver(all_queries()[options.name](spark, options.tables), options)
+
+
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, search)
@@ -72,7 +100,10 @@ def add_commands(commands: Commands) -> None:
     add_command(commands, show).add_argument("record_id", type=int)
     add_command(commands, stats)
 
-    parser = add_command(commands, query, needs_store=False)
-    parser.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    parser.add_argument("tables", help="the folder of the input tables")
-    parser.add_argument("--output", help="a new folder for the whole result (default: a preview)")
+    for_report = add_command(commands, report)
+    for_report.add_argument("name", choices=_REPORTS)
+    for_query = add_command(commands, query, needs_store=False)
+    for_query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    for_query.add_argument("tables", help="the folder of the input tables")
+    for parser in (for_report, for_query):
+        parser.add_argument("--output", help="a new folder for the result (default: a preview)")

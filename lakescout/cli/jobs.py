@@ -20,6 +20,7 @@ from lakescout.cli.options import (
     mailing,
     print_count,
     print_rows,
+    stored_catalog,
 )
 from lakescout.functions.times import moment
 from lakescout.functions.uris import Domains
@@ -131,7 +132,7 @@ def scrub_dump(spark: SparkSession, options: Options) -> None:
 def export(spark: SparkSession, options: Options) -> None:
     """Write the catalog as JSON Lines for a relational store, and print where to."""
     store = Store(spark, options.store)
-    exchange.export_catalog(store.read(CATALOG), store)
+    exchange.export_catalog(stored_catalog(spark, options), store)
     print(*store.snapshot().paths(CATALOG_EXPORT))
 
 
@@ -149,7 +150,7 @@ def pull(spark: SparkSession, options: Options) -> None:
 
 def push(spark: SparkSession, options: Options) -> None:
     """Upsert the new and the changed records into a table in a database."""
-    actions = exchange.push_catalog(Store(spark, options.store).read(CATALOG), _database(options))
+    actions = exchange.push_catalog(stored_catalog(spark, options), _database(options))
     print_rows(actions.groupBy("action").agg(F.count("*").alias("records")).orderBy("action"))
 
 

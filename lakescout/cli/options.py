@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lakescout.functions.times import utc_now
 from lakescout.operators.notifications import LOOK_BACK, parse_recipients
 from lakescout.plans.notify import Mailing
+from lakescout.sources.store import Store
+from lakescout.sources.store_tables import CATALOG
 
 Commands = argparse._SubParsersAction
 Options = argparse.Namespace
@@ -55,6 +57,14 @@ def mailing(options: Options) -> Mailing:
     return Mailing(options.recipients, options.catalog_url, None if options.catch_up else LOOK_BACK)
 
 
+def stored_catalog(spark: SparkSession, options: Options) -> DataFrame:
+    """The store's catalog. A mistyped store is refused rather than read as an empty one."""
+    snapshot = Store(spark, options.store).snapshot()
+    if not snapshot.paths(CATALOG):
+        raise Refusal(f"There is no catalog in {options.store}.")
+    return snapshot.read(CATALOG)
+
+
 def print_rows(few_rows: DataFrame) -> None:
     """Print a page or a summary, one JSON object per line."""
     for (line,) in few_rows.select(F.to_json(F.struct("*"))).collect():

@@ -40,19 +40,14 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 
 def named(**fields: Column | str) -> Column:
     """A struct of the given fields. A string names a column."""
-    return F.struct(
-        *(
-            (F.col(value) if isinstance(value, str) else value).alias(name)
-            for name, value in fields.items()
-        )
-    )
+    return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))
 
 
 def shaped(schema: Schema, **fields: Column | str) -> Column:
     """A struct with all the schema's fields, null where none is given."""
     return named(
         **{
-            name: fields[name] if name in fields else F.lit(None).cast(kind)
+            name: fields[name] if name in fields else F.expr(f"CAST(NULL AS {kind})")
             for name, kind in schema.items()
         }
     )

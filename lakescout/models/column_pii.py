@@ -111,4 +111,4 @@ def learn_column_pii(
     scores = tag_columns(columns, training.save_and_reload(model, folder))
     tested = scores.where(F.col("split") == training.TEST)
     quality = precision_and_recall(tested.withColumn("tagged", F.array("predicted_type")))
-    return training.Learned(scores, training.save_table(quality, f"{folder}/quality"))
+    return training.Learned(scores, training.report_quality(quality, folder))

@@ -107,4 +107,4 @@ def predict_review_outcome(
     model = fit_outcome_model(records.where(F.col("split") == training.TRAIN))
     scores = score_records(records, training.save_and_reload(model, folder))
     quality = area_under_roc(scores.where(F.col("split") == training.TEST))
-    return training.Learned(scores, training.save_table(quality, f"{folder}/quality"))
+    return training.Learned(scores, training.report_quality(quality, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import datetime
@@ -50,7 +51,9 @@ def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/model")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new path and return them as written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def report_quality(quality: DataFrame, folder: str) -> DataFrame:
+    """Write a model's quality on the held-out rows beside it, and return it as written."""
+    path = f"{folder}/quality"
+    quality.write.parquet(path)
+    logging.getLogger(__name__).info("The model's quality on held-out rows is in %s", path)
+    return quality.sparkSession.read.schema(quality.schema).parquet(path)

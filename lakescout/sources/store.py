@@ -9,6 +9,7 @@ be run again after a stop. Nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -29,6 +30,8 @@ _PUBLISHING = threading.Lock()
 
 _ATTEMPTS = 5
 
+_log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 
@@ -213,3 +216,4 @@ class Store:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentUpdateError(f"Version {version} of {self.location} already exists.")
+        _log.info("Published %s as version %d of %s", [*snapshot.changes], version, self.location)

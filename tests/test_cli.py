@@ -62,6 +62,11 @@ def test_from_an_import_to_an_export(run, spark, small_tables, tmp_path):
     assert run("merge", results) == [{"change": "unchanged", "files": 1}]
     assert run("review", decisions)[0]["pending"] > 0
     assert spark.read.text(run("export")).count() == loaded["loaded"] + 1
+    assert "age_band" in run("report", "backlog")[1]
+
+    (quality,) = run("learn-reviews", "--held-out-from", "2025-03-01", "--output", tmp_path / "m")
+    assert quality["test_records"] > 0
+    assert {path.name for path in (tmp_path / "m").iterdir()} == {"model", "quality", "scores"}
 
 
 def test_a_query_writes_its_whole_result(spark, small_tables, tmp_path):
