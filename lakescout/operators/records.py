@@ -7,25 +7,36 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakescout.scale.joins import broadcast_if_small
+from lakescout.scale.sizing import fits_broadcast
 
+# Given a record's update as a struct, the new values. Plain column names mean the old values.
+Assignment = Callable[[Column], dict[str, Column]]
 
-def update_records(
-    catalog: DataFrame,
-    updates: DataFrame,
-    assign: Callable[[Column], dict[str, Column]],
-    keep_others: bool = True,
-) -> DataFrame:
-    """Set columns of the records that have a row in ``updates``, which has one row per ``id``.
 
-    ``assign`` is given that row as a struct and returns the new values; plain column names in
-    them mean the record's old values. Without ``keep_others`` only updated records are returned.
-    """
+def _assigned(records: DataFrame, updates: DataFrame, assign: Assignment, how: str) -> DataFrame:
     update = F.col("_update")
-    packed = broadcast_if_small(updates).select("id", F.struct("*").alias("_update"))
     values = assign(update)
-    if keep_others:
+    if how == "left":
         is_updated = update.isNotNull()
         values = {n: F.when(is_updated, value).otherwise(F.col(n)) for n, value in values.items()}
-    joined = catalog.join(packed, "id", "left" if keep_others else "inner")
-    return joined.withColumns(values).drop("_update")
+    packed = updates.select("id", F.struct("*").alias("_update"))
+    return records.join(packed, "id", how).withColumns(values).drop("_update")
+
+
+def update_records(
+    catalog: DataFrame, updates: DataFrame, assign: Assignment, keep_others: bool = True
+) -> DataFrame:
+    """Set columns of the records that have a row in ``updates``, which has one row per ``id``.
+
+    Without ``keep_others`` only the updated records are returned. Small updates are broadcast. If
+    just their ids are small, only the touched records are shuffled, and otherwise all are.
+    """
+    how, ids = "left" if keep_others else "inner", updates.select("id")
+    if fits_broadcast(updates):
+        return _assigned(catalog, F.broadcast(updates), assign, how)
+    if not fits_broadcast(ids):
+        return _assigned(catalog, updates, assign, how)
+
+    touched, others = (catalog.join(F.broadcast(ids), "id", kind) for kind in ("semi", "anti"))
+    updated = _assigned(touched, updates, assign, "inner")
+    return updated.unionByName(others) if keep_others else updated

@@ -9,7 +9,6 @@ from lakescout.functions.fingerprints import UNCHANGED
 from lakescout.operators.lineage import Run
 from lakescout.operators.merge import new_records, next_free_id, plan_merge, refresh_records
 from lakescout.operators.sightings import result_sightings
-from lakescout.plans.logs import log_unseen
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import FILE_KEY, pick
 from lakescout.sources.store import Snapshot, Store
@@ -52,7 +51,7 @@ def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFr
 def set_failures_aside(snapshot: Snapshot, results: DataFrame) -> None:
     """Log the scan results that have an error, each once."""
     failed = results.where(F.col("error").isNotNull()).dropDuplicates(["result_id"])
-    log_unseen(snapshot, FAILED_RESULTS, failed, ["result_id"])
+    snapshot.add(FAILED_RESULTS, failed)
 
 
 def merge_scan_results(results: DataFrame, store: Store, run: Run) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.operators.review import apply_decisions, validate_decisions
-from lakescout.plans.logs import log_unseen
+from lakescout.scale.joins import without_known
 from lakescout.scale.workspace import materialize
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, DECISION_LOG, REFUSED_DECISIONS
@@ -15,8 +15,11 @@ from lakescout.sources.store_tables import CATALOG, DECISION_LOG, REFUSED_DECISI
 def _log_decisions(snapshot: Snapshot, decisions: DataFrame, records: DataFrame) -> DataFrame:
     """Quarantine the refused decisions, log the valid ones, and return those that are new."""
     checked = materialize(validate_decisions(decisions, records))
-    log_unseen(snapshot, REFUSED_DECISIONS, checked.where(~F.col("accepted")), ["decision_id"])
-    return log_unseen(snapshot, DECISION_LOG, checked.where("accepted"), ["decision_id"])
+    snapshot.add(REFUSED_DECISIONS, checked.where(~F.col("accepted")))
+    accepted, key = checked.where("accepted"), ["decision_id"]
+    if snapshot.paths(DECISION_LOG):
+        accepted = without_known(accepted, snapshot.read(DECISION_LOG), key)
+    return snapshot.add(DECISION_LOG, accepted)
 
 
 def apply_few_decisions(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:

@@ -27,13 +27,13 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested URI as storage type, account, container and path, or why it is none."""
-    requests = read_table(spark, data_dir, "location_requests")
+    requests = read_spread(spark, data_dir, "location_requests")
     return locations.resolve_locations(requests, settings.DOMAINS)
 
 
 def file_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, version tag, times, tier and lease of the object that each request names."""
-    requests = read_table(spark, data_dir, "location_requests")
+    requests = read_spread(spark, data_dir, "location_requests")
     return locations.file_properties(requests, _objects(spark, data_dir), settings.DOMAINS)
 
 

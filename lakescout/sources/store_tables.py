@@ -6,13 +6,13 @@ from lakescout import schemas
 from lakescout.schemas import array_of
 from lakescout.sources.store import Table
 
-# Logs only grow, so rewriting them is put off for much longer than for keyed tables.
+# Logs only grow, so rewriting them is put off for much longer than for the catalog.
 _LOG_FOLDERS = 1024
 
 
-def log_table(name: str, schema: schemas.Schema) -> Table:
-    """A table that is only ever appended to."""
-    return Table(name, schema, max_folders=_LOG_FOLDERS)
+def log_table(name: str, schema: schemas.Schema, *key: str) -> Table:
+    """A table that is only ever appended to. With a ``key``, a repeated row is read once."""
+    return Table(name, schema, key, max_folders=_LOG_FOLDERS)
 
 
 CATALOG = Table("catalog", schemas.CATALOG, key=("id",))
@@ -27,11 +27,13 @@ LISTING_ERRORS = log_table(
     "listing_errors", dict.fromkeys(["batch_id", *schemas.LOCATION, "error"], "string")
 )
 
-FAILED_RESULTS = log_table("failed_results", schemas.SCAN_RESULTS)
+FAILED_RESULTS = log_table("failed_results", schemas.SCAN_RESULTS, "result_id")
 
 # Every decision that was applied to the catalog, and every one that was not.
 DECISION_LOG = log_table("decision_log", schemas.REVIEW_DECISIONS)
-REFUSED_DECISIONS = log_table("refused_decisions", schemas.REVIEW_DECISIONS | {"refusal": "string"})
+REFUSED_DECISIONS = log_table(
+    "refused_decisions", schemas.REVIEW_DECISIONS | {"refusal": "string"}, "decision_id"
+)
 
 # The requests of the last table of searches that could not be served.
 REFUSED_SEARCHES = Table("refused_searches", {"search_id": "bigint", "error": "string"})

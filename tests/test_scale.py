@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.operators.records import update_records
 from lakescout.scale import windows
 from lakescout.scale.components import connected_components
 from lakescout.scale.joins import key_filter, lookup_join, salted_join, without_known
@@ -106,6 +107,20 @@ def test_narrowing_keeps_every_wanted_row(spark, limit, kept):
         assert_same_rows(unknown, spark.range(100, 105))
 
 
+@pytest.mark.parametrize(("limit", "broadcast_joins"), [(100_000, 1), (1000, 2), (0, 0)])
+def test_updates_shuffle_no_more_records_than_they_must(spark, skewed, limit, broadcast_joins):
+    def add_length(update):
+        return {"value": F.col("value") + F.length(update["text"])}
+
+    updates = spark.range(-2, 8).withColumn("text", F.lit("x" * 500))
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        whole, touched = (update_records(skewed, updates, add_length, k) for k in (True, False))
+    assert plan_of(whole).count("BroadcastHashJoin") == broadcast_joins
+    expected = skewed.withColumn("value", F.expr("value + if(id < 8, 500, 0)"))
+    assert_same_rows(whole, expected)
+    assert_same_rows(touched, expected.where("id < 8"))
+
+
 def test_ranks_count_through_all_partitions(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         ranked = rank_rows(skewed, F.desc("key"), F.asc("id"))
