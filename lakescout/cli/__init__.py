@@ -7,6 +7,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
+
 from lakescout.cli import browse, jobs, learn, streams
 from lakescout.cli.options import Refusal
 from lakescout.session import build_session
@@ -28,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lakescout").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except Refusal as refusal:
+    except (Refusal, AnalysisException, SparkRuntimeException) as refusal:
         print(f"lakescout: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -65,6 +66,7 @@ def discover(
             files, skipped = _split_off_known(files, snapshot.read(CATALOG))
         merged = merge(snapshot, file_sightings(lake.sample(files)), run)
         if listing.failures is not None and not listing.failures.isEmpty():
+            logging.getLogger(__name__).warning("Some folders could not be listed.")
             failures = listing.failures.withColumn("batch_id", F.lit(run.batch_id))
             snapshot.add(LISTING_ERRORS, failures)
         return merged.unionByName(skipped)

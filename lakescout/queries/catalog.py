@@ -22,7 +22,10 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_catalog(
     spark: SparkSession, data_dir: str, status: str = "pending", environment: str = "prod"
 ) -> DataFrame:
-    """The visible, active records with a status and environment, whatever the case or accents."""
+    """The visible, active records with a status and environment, whatever the case or accents.
+
+    It is a steward's work list.
+    """
     records = search.filter_catalog(read_records(spark, data_dir), status, environment)
     return records.select(*_LISTED_COLUMNS)
 
@@ -30,30 +33,45 @@ def filter_catalog(
 def page_catalog(
     spark: SparkSession, data_dir: str, page: int = 0, size: int = search.DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """One page of the whole visible catalog, newest first, as the dashboard opens with."""
+    """One page of the whole visible catalog, newest first, as the dashboard opens with.
+
+    Ties in time are broken by id, so pages never overlap.
+    """
     records = search.filter_catalog(read_records(spark, data_dir))
     return search.page_catalog(records, page, size).select(*_LISTED_COLUMNS)
 
 
 def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that matches each saved search."""
+    """Every record that matches each saved search.
+
+    It serves exports and bulk reviews, which want all matches and no pages.
+    """
     matches = search.search_catalog(_searches(spark, data_dir), read_records(spark, data_dir))
     return matches.select("search_id", "id", "full_path")
 
 
 def page_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved search's total, page count and next and previous flags, or its refusal."""
+    """Each saved search's total, page count and next and previous flags, or its refusal.
+
+    It is what a client needs to draw its paging controls.
+    """
     return search.page_info(_searches(spark, data_dir), read_records(spark, data_dir))
 
 
 def serve_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page of records that each saved search asks for."""
+    """The page of records that each saved search asks for.
+
+    All requests are answered together, and the refused ones are stored with their reason.
+    """
     pages = answer_searches(_searches(spark, data_dir), catalog_store(spark, data_dir))
     return pages.select("search_id", "position", *_LISTED_COLUMNS)
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored record of every id that a review decision refers to."""
+    """The stored record of every id that a review decision refers to.
+
+    Links and audit trails must lead to hidden and inactive records too.
+    """
     ids = read_table(spark, data_dir, "review_decisions").select(F.col("record_id").alias("id"))
     return search.lookup_by_id(read_records(spark, data_dir), ids).select(
         "id", "found", *LOCATION, "status", "is_visible", "is_active", "discovered_at", "tags"
@@ -61,56 +79,89 @@ def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's counts, without and with hidden records."""
+    """The dashboard's counts, without and with hidden records.
+
+    A rejection hides its record, so only the second row shows how many there were.
+    """
     return stats.summary_stats(read_records(spark, data_dir))
 
 
 def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rise in the visible count between two dashboard polls, over the whole history."""
+    """Each rise in the visible count between two dashboard polls, over the whole history.
+
+    These are the moments at which a dashboard would have announced new files.
+    """
     return stats.catalog_growth(read_records(spark, data_dir))
 
 
 def infer_env_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Production or development for each record, and what decided it."""
+    """Production or development for each record, and what decided it.
+
+    Few sources state their environment, but the names around a file usually give it away.
+    """
     return reports.infer_env_type(read_records(spark, data_dir))
 
 
 def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flat, readable line for every record."""
+    """A flat, readable line for every record.
+
+    It is meant for spreadsheets and for people who do not use the catalog.
+    """
     return reports.catalog_report(read_records(spark, data_dir))
 
 
 def column_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data dictionary with one line per cataloged column."""
+    """A data dictionary with one line per cataloged column.
+
+    It lets anyone look up where a column occurs and whether it is personal.
+    """
     return reports.column_report(read_records(spark, data_dir))
 
 
 def structured_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's technical, operational, business and schema sections."""
+    """Each record's technical, operational, business and schema sections.
+
+    It is the detail view of a record, computed from live columns so that it is never stale.
+    """
     records = read_spread(spark, data_dir, "catalog_records")
     return reports.structured_metadata(schemas.conform(records, schemas.CATALOG))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that racing scans cataloged more than once."""
+    """The files that racing scans cataloged more than once.
+
+    Scans update only one of the records, and the others' reviews may contradict it.
+    """
     return audits.duplicate_records(read_records(spark, data_dir))
 
 
 def pii_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensitive and unreviewed data per container, per account and overall."""
+    """Sensitive and unreviewed data per container, per account and overall.
+
+    It shows whose data carries the most risk.
+    """
     return stats.pii_exposure_rollup(read_records(spark, data_dir))
 
 
 def folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, size and strictest classification of the records below every folder."""
+    """The count, size and strictest classification of the records below every folder.
+
+    Access is granted by folder, so a folder is as sensitive as the worst file in it.
+    """
     return stats.folder_rollup(read_records(spark, data_dir))
 
 
 def approx_catalog_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct files, schemas and column names, per account and overall."""
+    """Estimates of the distinct files, schemas and column names, per account and overall.
+
+    Sketches size up the catalog in one pass, without shuffling it.
+    """
     return stats.approx_catalog_cardinality(read_records(spark, data_dir))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and upper percentiles of file size, per format."""
+    """Estimates of the median and upper percentiles of file size, per format.
+
+    Low percentiles point to masses of small files, and high ones to files worth splitting.
+    """
     return stats.approx_size_quantiles(read_records(spark, data_dir))

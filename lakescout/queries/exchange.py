@@ -20,7 +20,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's decoded lists, a member of each decoded object, and its broken columns."""
+    """Each line's decoded lists, a member of each decoded object, and its broken columns.
+
+    Hand-edited JSON is often broken, and one bad column should not cost the whole line.
+    """
     return dump.decode_json_columns(_lines(spark, data_dir)).select(
         "line_no",
         "bad_columns",
@@ -35,17 +38,26 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's seven lookup columns, derived from its JSON."""
+    """Each line's seven lookup columns, derived from its JSON.
+
+    They let an export be filtered and joined without parsing it again.
+    """
     return dump.catalog_keys(_lines(spark, data_dir))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every break of the required-value, length, status and key constraints."""
+    """Every break of the required-value, length, status and key constraints.
+
+    It tells the owner of an export what to repair before an import.
+    """
     return dump.validate_catalog(_lines(spark, data_dir))
 
 
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound lines into a typed catalog, and return its records as read back."""
+    """Load the sound lines into a typed catalog, and return its records as read back.
+
+    The other lines are quarantined with their reasons, and no secret is carried over.
+    """
     lines = read_spread(spark, data_dir, "catalog_dump")
     return exchange.import_catalog(lines, empty_store(spark)).select(
         "id",
@@ -62,25 +74,37 @@ def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a scrubbed copy of the lines, and return the samples that it still holds."""
+    """Write a scrubbed copy of the lines, and return the samples that it still holds.
+
+    Exports hold connection strings and personal sample values, and get passed around.
+    """
     lines = read_spread(spark, data_dir, "catalog_dump")
     return scrub.remaining_samples(exchange.write_scrubbed_dump(lines, empty_store(spark)))
 
 
 def storage_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's location as JSON, in the form of its kind of store, without credentials."""
+    """Each record's location as JSON, in the form of its kind of store, without credentials.
+
+    It is the form in which relational catalogs expect a location.
+    """
     location = relational.storage_location().alias("storage_location")
     return read_records(spark, data_dir).select("id", location)
 
 
 def write_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the records as the catalog of a new store, and return them as read back."""
+    """Publish the records as the catalog of a new store, and return them as read back.
+
+    This is how existing typed records become a store that the jobs can keep current.
+    """
     written = exchange.write_catalog(read_records(spark, data_dir), empty_store(spark))
     return written.select("id", *FILE_KEY, *FILE_VERSION, "status", "classification")
 
 
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the catalog as JSON-text rows, and return them as read back."""
+    """Export the catalog as JSON-text rows, and return them as read back.
+
+    A relational store can load the rows, and ``import_catalog`` reads them back.
+    """
     records = read_spread(spark, data_dir, "catalog_records")
     return exchange.export_catalog(records, empty_store(spark)).select(
         "id", "storage_location", "schema_json", "tags", "status", "discovered_at"

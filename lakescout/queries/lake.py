@@ -26,26 +26,38 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested URI as storage type, account, container and path, or why it is none."""
+    """Each requested URI as storage type, account, container and path, or why it is none.
+
+    People paste locations in each cloud's own spelling, and jobs need one form.
+    """
     requests = read_spread(spark, data_dir, "location_requests")
     return locations.resolve_locations(requests, settings.DOMAINS)
 
 
 def file_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, version tag, times, tier and lease of the object that each request names."""
+    """Size, version tag, times, tier and lease of the object that each request names.
+
+    It answers a whole table of requests from the listing, without a call to storage for each.
+    """
     requests = read_spread(spark, data_dir, "location_requests")
     return locations.file_properties(requests, _objects(spark, data_dir), settings.DOMAINS)
 
 
 def expand_scan_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scan configuration as one target per source, container and folder."""
+    """The scan configuration as one target per source, container and folder.
+
+    It shows what a configuration will really scan, once defaults and repeats are resolved.
+    """
     return _targets(spark, data_dir).select(
         "source_id", "container", "folder", "account_name", "position"
     )
 
 
 def union_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file that the configuration selects, once, with the target that takes it."""
+    """Each file that the configuration selects, once, with the target that takes it.
+
+    Overlapping folders and sources would otherwise catalog a file twice.
+    """
     files = targets.union_scans(_objects(spark, data_dir), _targets(spark, data_dir))
     return files.select(
         *LOCATION, "source_id", "folder", "environment", "data_source_type", "target_count"
@@ -53,55 +65,85 @@ def union_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per container, how much of it the configuration reaches and the catalog knows."""
+    """Per container, how much of it the configuration reaches and the catalog knows.
+
+    Files that are neither scanned nor cataloged are a blind spot that no review will reach.
+    """
     return audits.scan_coverage(
         _objects(spark, data_dir), _targets(spark, data_dir), read_records(spark, data_dir)
     )
 
 
 def vanished_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records whose file is no longer in storage."""
+    """The records whose file is no longer in storage.
+
+    Scans visit only files that exist, so they never notice a deletion.
+    """
     gone = audits.vanished_files(read_records(spark, data_dir), _objects(spark, data_dir))
     return gone.select("id", *LOCATION, "status", "size_bytes", "discovered_at")
 
 
 def filter_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose paths end in an allowed suffix."""
+    """The files whose paths end in an allowed suffix.
+
+    An allow-list keeps logs and temporary files from being sampled at all.
+    """
     kept = inventory.filter_files(_objects(spark, data_dir), settings.ALLOWED_SUFFIXES)
     return kept.select(*LOCATION, "matched_suffix", "size_bytes")
 
 
 def cap_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a listing with each cap would take from every container, and where it stops short."""
+    """What a listing with each cap would take from every container, and where it stops short.
+
+    Scans here have no cap. This shows what a scanner that has one would miss.
+    """
     return inventory.cap_listing(_objects(spark, data_dir), settings.LISTING_CAPS)
 
 
 def describe_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's name, extension, format, MIME type, size and times."""
+    """Each file's name, extension, format, MIME type, size and times.
+
+    These are the facts that a record shows even if the file cannot be read.
+    """
     return inventory.describe_files(_objects(spark, data_dir))
 
 
 def storage_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's store properties and user metadata."""
+    """Each file's store properties and user metadata.
+
+    Stores quote version tags and order metadata as they please, so both are normalized.
+    """
     return inventory.storage_metadata(_objects(spark, data_dir))
 
 
 def version_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fingerprint of each file's version, from its listing properties alone."""
+    """A fingerprint of each file's version, from its listing properties alone.
+
+    Comparing it between scans tells that a file has changed without reading it.
+    """
     return inventory.version_fingerprints(_objects(spark, data_dir))
 
 
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fingerprint of each file's sampled bytes."""
+    """A fingerprint of each file's sampled bytes.
+
+    It stays the same when a file is copied or touched, as a version tag does not.
+    """
     return inventory.content_fingerprints(_objects(spark, data_dir))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files with identical content, and the original of each group."""
+    """The files with identical content, and the original of each group.
+
+    Copies cost storage, and carry personal data to places where nobody approved it.
+    """
     return inventory.duplicate_files(_objects(spark, data_dir))
 
 
 def write_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every file of the lake into a new shared folder, and return the manifest."""
+    """Write every file of the lake into a new shared folder, and return the manifest.
+
+    It turns a table of paths and bytes into real files, such as a lake to try scans on.
+    """
     files = read_spread(spark, data_dir, "lake_objects").where(is_file())
     return objects.write_objects(files, new_folder(spark, "objects"))

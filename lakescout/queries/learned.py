@@ -16,14 +16,20 @@ def _cells_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def learn_column_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sampled column, tagged by a detector learned from the stewards' earlier labels."""
+    """Every sampled column, tagged by a detector learned from the stewards' earlier labels.
+
+    It looks at the shapes of cells too, so it finds what no name gives away.
+    """
     cells, labels = _cells_and_labels(spark, data_dir)
     folder = new_folder(spark, "column-model")
     return column_pii.learn_column_pii(cells, labels, settings.LABELS_HELD_OUT_FROM, folder).scores
 
 
 def predict_review_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each reviewed or waiting record is to be rejected."""
+    """How likely each reviewed or waiting record is to be rejected.
+
+    Stewards can take the doubtful records first.
+    """
     return review_outcome.predict_review_outcome(
         read_records(spark, data_dir),
         settings.REVIEWS_HELD_OUT_FROM,
@@ -32,7 +38,10 @@ def predict_review_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recognize_free_text_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names, addresses and identifiers in each text, by a language model of the labeled cells."""
+    """Names, addresses and identifiers in each text, by a language model of the labeled cells.
+
+    Names and postal addresses follow no pattern that a rule could state.
+    """
     texts, folder = read_spread(spark, data_dir, "text_extracts"), new_folder(spark, "text-model")
     values = text_pii.labeled_values(*_cells_and_labels(spark, data_dir))
     text_pii.train_text_model(values, texts, folder)

@@ -11,46 +11,73 @@ from lakescout.sources.tables import read_table
 
 
 def tag_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cataloged column with the kinds of personal data that its name suggests."""
+    """Every cataloged column with the kinds of personal data that its name suggests.
+
+    Names can be judged without looking at a single value.
+    """
     return pii.tag_pii_columns(read_records(spark, data_dir))
 
 
 def pii_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each record's schema, and the record's classification."""
+    """The personal data in each record's schema, and the record's classification.
+
+    It is what a steward needs to know to approve or reject a file.
+    """
     return pii.pii_summary(read_spread(spark, data_dir, "catalog_records"))
 
 
 def pii_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column names tagged by the entity detector first and by keywords second."""
+    """Column names tagged by the entity detector first and by keywords second.
+
+    In a file without a header the names are really data, which keywords would overlook.
+    """
     return pii.pii_cascade(read_spread(spark, data_dir, "catalog_records"))
 
 
 def tag_pii_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cataloged columns tagged from the organisation's own rules."""
+    """Cataloged columns tagged from the organisation's own rules.
+
+    Whole-word rules avoid the false hits of the built-in keywords, such as ``capacity``.
+    """
     rules = read_table(spark, data_dir, "pii_rules")
     return custom_rules.tag_with_rules(read_records(spark, data_dir), rules)
 
 
 def pii_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the built-in keywords against the stewards' labels."""
+    """Precision and recall of the built-in keywords against the stewards' labels.
+
+    It shows which keywords waste stewards' time and which kinds of data slip through.
+    """
     return pii.pii_rule_quality(read_table(spark, data_dir, "column_labels"))
 
 
 def detect_pii_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities in each text that a detector with a limit on its input would find."""
+    """The entities in each text that a detector with a limit on its input would find.
+
+    Its spans can be compared with a hosted detector's. See also ``whole_text_entities``.
+    """
     return pii.detect_pii_entities(read_table(spark, data_dir, "text_extracts"), DETECTOR_CHARS)
 
 
 def whole_text_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities in each text, however long it is."""
+    """The entities in each text, however long it is.
+
+    The spans say exactly what to mask before a text is shared.
+    """
     return pii.detect_pii_entities(read_table(spark, data_dir, "text_extracts"))
 
 
 def text_pii_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's kinds of personal data within the detector's limit, in order of appearance."""
+    """Each text's kinds of personal data within the detector's limit, in order of appearance.
+
+    It sorts out the texts that need a closer look, without repeating any of their values.
+    """
     return pii.text_pii_types(read_table(spark, data_dir, "text_extracts"), DETECTOR_CHARS)
 
 
 def pii_in_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns whose sampled values hold personal data, and whether their names say so."""
+    """The columns whose sampled values hold personal data, and whether their names say so.
+
+    It catches addresses and numbers under names such as ``notes`` or ``contact``.
+    """
     return pii.pii_in_values(read_table(spark, data_dir, "cell_samples"), DETECTOR_CHARS)

@@ -16,35 +16,56 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of every CSV file, with types and sample values, from its first 2 KB."""
+    """The columns of every CSV file, with types and sample values, from its first 2 KB.
+
+    A header and two rows tell a steward what a file is about at almost no cost.
+    """
     return profiling.profile_csv(_samples(spark, data_dir))
 
 
 def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of every JSON file, with types and sample values, from its first 2 KB."""
+    """The keys of every JSON file, with types and sample values, from its first 2 KB.
+
+    Only a sample that is one whole document counts, so no schema rests on a guess.
+    """
     return profiling.profile_json(_samples(spark, data_dir))
 
 
 def profile_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level columns and the row count of every Parquet file, from its footer."""
+    """The top-level columns and the row count of every Parquet file, from its footer.
+
+    The footer is exact, so no data page needs to be read.
+    """
     return profiling.profile_parquet(_samples(spark, data_dir))
 
 
 def profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per file of any format, with the reason where it has none."""
+    """One profile per file of any format, with the reason where it has none.
+
+    A file that cannot be profiled must still be seen, so it keeps its row.
+    """
     return profiling.profile_files(_samples(spark, data_dir))
 
 
 def format_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row groups and compression of Parquet files, and the assumed dialect of CSV files."""
+    """Row groups and compression of Parquet files, and the assumed dialect of CSV files.
+
+    They tell a consumer how to open a file and how far reading it can be divided.
+    """
     return profiling.format_details(_samples(spark, data_dir))
 
 
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files of the lake hold personal data and how each is classified, from their bytes."""
+    """Which files of the lake hold personal data and how each is classified, from their bytes.
+
+    This is the first question about an unknown lake, and needs no catalog.
+    """
     return pii.classify_files(_samples(spark, data_dir))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each sampled column, by a vote among its cells."""
+    """The type of each sampled column, by a vote among its cells.
+
+    Four votes in five suffice, so a stray ``N/A`` does not turn numbers into text.
+    """
     return profiling.infer_column_types(read_table(spark, data_dir, "cell_samples"))

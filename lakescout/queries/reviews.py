@@ -25,13 +25,19 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review request accepted, or refused with its reason."""
+    """Each review request accepted, or refused with its reason.
+
+    It checks a table of requests before anything is applied.
+    """
     checked = review.validate_decisions(_decisions(spark, data_dir), read_records(spark, data_dir))
     return checked.select("decision_id", "record_id", "accepted", "refusal")
 
 
 def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the valid decisions, and return where each record of the written catalog stands."""
+    """Apply the valid decisions, and return where each record of the written catalog stands.
+
+    Refused decisions are quarantined, and a rerun applies none twice.
+    """
     store = catalog_store(spark, data_dir)
     written = review_plan.apply_review_decisions(_decisions(spark, data_dir), store)
     return review.review_state(written).drop("last_decision_id")
@@ -46,22 +52,34 @@ def _decided(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:
 
 
 def approve_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the decisions leave approved, each with its standing approval."""
+    """The records that the decisions leave approved, each with its standing approval.
+
+    One that was rejected before stays hidden, which this makes visible.
+    """
     return _decided(spark, data_dir, "approval").drop("reason")
 
 
 def reject_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the decisions leave rejected and hidden, each with its rejection."""
+    """The records that the decisions leave rejected and hidden, each with its rejection.
+
+    Hidden records appear in no search, so this is where to find them.
+    """
     return _decided(spark, data_dir, "rejection")
 
 
 def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's audit trail: its stored history, then the new decisions in order."""
+    """Each record's audit trail: its stored history, then the new decisions in order.
+
+    It answers who decided what about a file, when and why.
+    """
     return review.decision_history(_decisions(spark, data_dir), read_records(spark, data_dir))
 
 
 def reviewed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scanned version that each decision was made on, and if its schema has changed since."""
+    """The scanned version that each decision was made on, and if its schema has changed since.
+
+    An approval vouches only for what the steward saw.
+    """
     return history.reviewed_versions(
         _decisions(spark, data_dir),
         read_records(spark, data_dir),
@@ -70,43 +88,64 @@ def reviewed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per person: decisions made, decisions overturned, and how long files waited."""
+    """Per person: decisions made, decisions overturned, and how long files waited.
+
+    It shows where reviews are slow, or do not hold.
+    """
     return review.review_turnaround(_decisions(spark, data_dir), read_records(spark, data_dir))
 
 
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queue of records waiting for review, by account, classification and age."""
+    """The queue of records waiting for review, by account, classification and age.
+
+    Old and confidential records are the ones to review first.
+    """
     return review.review_backlog(read_records(spark, data_dir), CATALOG_TIME)
 
 
 def pending_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsent records within the look-back, numbered from the newest."""
+    """The unsent records within the look-back, numbered from the newest.
+
+    These are what the next digest will hold.
+    """
     due = notifications.pending_notifications(read_records(spark, data_dir), CATALOG_TIME)
     ranked = notifications.newest_first(due.select("id", "full_path", "discovered_at"))
     return ranked.select("id", "position", "full_path", "discovered_at")
 
 
 def missed_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discoveries that were never reported because they fell out of the look-back."""
+    """The discoveries that were never reported because they fell out of the look-back.
+
+    After an outage or a slow scan, nobody has been told about them.
+    """
     return notifications.missed_notifications(read_records(spark, data_dir), CATALOG_TIME)
 
 
 def mark_notified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up by reporting all unsent records, and return every record's notification state."""
+    """Catch up by reporting all unsent records, and return every record's notification state.
+
+    It is the cure for what ``missed_notifications`` finds.
+    """
     store = catalog_store(spark, data_dir)
     notify.notify_reviewers(store, replace(MAILING, look_back=None), CATALOG_TIME)
     return store.read(CATALOG).select("id", *_NOTIFICATION_STATE)
 
 
 def notification_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the digest of new discoveries to the outbox, and return its lines."""
+    """Write the digest of new discoveries to the outbox, and return its lines.
+
+    No record is marked as sent, so it also serves to try out a mailing.
+    """
     store = catalog_store(spark, data_dir)
     sent = notify.notify_reviewers(store, MAILING, CATALOG_TIME, mark=False)
     return sent.select("id", "position", "subject", "link", "row_html")
 
 
 def notify_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the notification task, and return each written record with its place in the digest."""
+    """Run the notification task, and return each written record with its place in the digest.
+
+    Digest and marks are published together, so no discovery is reported twice.
+    """
     store = catalog_store(spark, data_dir)
     sent = notify.notify_reviewers(store, MAILING, CATALOG_TIME)
     places = sent.select("id", F.col("position").alias("digest_position"))

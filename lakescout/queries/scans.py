@@ -36,17 +36,26 @@ def _scanned_records(spark: SparkSession, data_dir: str, sources: DataFrame | No
 
 
 def discover_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled scan, and return each scanned file as the written catalog holds it."""
+    """Run the scheduled scan, and return each scanned file as the written catalog holds it.
+
+    It lists the configured storage, then samples, profiles, tags, classifies and merges.
+    """
     return _scanned_records(spark, data_dir, read_table(spark, data_dir, "scan_sources"))
 
 
 def discover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan every container, configured or not, which catalogs the files that scans never reach."""
+    """Scan every container, configured or not, which catalogs the files that scans never reach.
+
+    It is the first scan of a new lake, or the cure for what ``scan_coverage`` finds.
+    """
     return _scanned_records(spark, data_dir, sources=None)
 
 
 def discover_and_notify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scan and then the notification, and return the records that were reported."""
+    """Run the scan and then the notification, and return the records that were reported.
+
+    This is the whole scheduled workflow, which can be run again after a stop at any point.
+    """
     lake = TableLake(read_spread(spark, data_dir, "lake_objects"))
     sources, store = read_table(spark, data_dir, "scan_sources"), catalog_store(spark, data_dir)
     sent = discovery.discover_and_notify(
@@ -65,7 +74,10 @@ def discover_and_notify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the scan results, and return the written catalog with each record's change."""
+    """Upsert the scan results, and return the written catalog with each record's change.
+
+    It brings in what scanners elsewhere have seen, and keeps every review decision.
+    """
     store = catalog_store(spark, data_dir)
     outcome = merge_plan.merge_scan_results(_results(spark, data_dir), store, SCAN_RUN)
     records = store.read(CATALOG).join(outcome, "id", "left")
@@ -86,7 +98,10 @@ def merge_scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scanned file's record, if it has one, with the version stored there."""
+    """Each scanned file's record, if it has one, with the version stored there.
+
+    A count above one shows that racing scans have cataloged the file twice.
+    """
     return changes.match_catalog(
         _results(spark, data_dir).select(*FILE_KEY).distinct(),
         read_records(spark, data_dir),
@@ -96,12 +111,18 @@ def match_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scanned file labelled new, schema-changed, content-changed or unchanged."""
+    """Each scanned file labelled new, schema-changed, content-changed or unchanged.
+
+    It shows what a merge would do, and writes nothing.
+    """
     return changes.detect_changes(_results(spark, data_dir), read_records(spark, data_dir))
 
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch, trigger, run and scanned folder that a merge would record for each file."""
+    """The batch, trigger, run and scanned folder that a merge would record for each file.
+
+    Lineage leads from a puzzling record back to the scan that produced it.
+    """
     stamped = lineage.stamp_lineage(result_sightings(_results(spark, data_dir)), SCAN_RUN)
     return stamped.select("storage_type", "account_name", "full_path", "lineage.*")
 
@@ -129,7 +150,10 @@ def _refreshed(spark: SparkSession, data_dir: str, change: str) -> DataFrame:
 
 
 def insert_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the pending records that a merge would add."""
+    """A preview of the pending records that a merge would add.
+
+    It tells how much new work, and how sensitive, is about to reach the stewards.
+    """
     _, planned = _planned_merge(spark, data_dir)
     return merge.new_records(planned, SCAN_RUN).select(
         *FILE_KEY, "file_name", "status", "approval_status", "env_type", *file_summary()
@@ -137,30 +161,48 @@ def insert_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the records whose schema a merge would replace, keeping their reviews."""
+    """A preview of the records whose schema a merge would replace, keeping their reviews.
+
+    These also get the new version and lineage, as if they had been found afresh.
+    """
     return _refreshed(spark, data_dir, SCHEMA_CHANGED)
 
 
 def touch_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the records whose version a merge would refresh, their schema being the same."""
+    """A preview of the records whose version a merge would refresh, their schema being the same.
+
+    Storing the new version is what lets the next scan find them unchanged.
+    """
     return _refreshed(spark, data_dir, CONTENT_CHANGED)
 
 
 def scan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processed, new, skipped and failed files per scan run and folder, and per run."""
+    """Processed, new, skipped and failed files per scan run and folder, and per run.
+
+    A folder that suddenly fails or churns stands out against its other runs.
+    """
     return history.scan_metrics(_results(spark, data_dir), read_records(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that were added, removed, retyped or made nullable since cataloging."""
+    """The columns that were added, removed, retyped or made nullable since cataloging.
+
+    It tells the consumers of a file exactly what will break.
+    """
     return changes.schema_drift(_results(spark, data_dir), read_records(spark, data_dir))
 
 
 def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scanned file's versions, with the interval in which each was valid."""
+    """Each scanned file's versions, with the interval in which each was valid.
+
+    The catalog holds only the newest version, while audits ask about earlier days.
+    """
     return history.file_version_history(_results(spark, data_dir))
 
 
 def approvals_to_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approved files that have since gained a kind of personal data."""
+    """The approved files that have since gained a kind of personal data.
+
+    A schema change keeps its approval, so nothing else would bring them up for review.
+    """
     return changes.approvals_to_recheck(_results(spark, data_dir), read_records(spark, data_dir))

@@ -9,25 +9,40 @@ from lakescout.queries.inputs import read_records
 
 
 def schema_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hash of each record's schema, with the records that share it."""
+    """A hash of each record's schema, with the records that share it.
+
+    Records with the same schema can be reviewed as one.
+    """
     return schema_groups.schema_fingerprints(read_records(spark, data_dir))
 
 
 def folder_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged schema of each folder's files, with missing columns and type conflicts."""
+    """The merged schema of each folder's files, with missing columns and type conflicts.
+
+    Readers take a folder as one data set, and fail where its files disagree.
+    """
     return schema_groups.folder_schemas(read_records(spark, data_dir))
 
 
 def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families of records whose schemas evolved from one another."""
+    """The families of records whose schemas evolved from one another.
+
+    A family is one data set over time, so it can be reviewed together.
+    """
     return schema_groups.schema_families(read_records(spark, data_dir))
 
 
 def similar_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of nearly equal schemas, which point to copies and forks of a data set."""
+    """The pairs of nearly equal schemas, which point to copies and forks of a data set.
+
+    Every pair that shares four fifths of its names is found, without comparing all pairs.
+    """
     return schema_similarity.similar_schemas(read_records(spark, data_dir))
 
 
 def frequent_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest column names, which are the ones most worth a tagging rule."""
+    """The commonest column names, which are the ones most worth a tagging rule.
+
+    A name counts once per record, and is reported from one percent of the records on.
+    """
     return stats.frequent_column_names(read_records(spark, data_dir))

@@ -49,11 +49,6 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if the rows measure small enough, else leave the join to shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A step that drops rows whose key is not wanted, if that can be done without a shuffle.
 

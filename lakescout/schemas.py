@@ -226,7 +226,7 @@ SIGHTING = {
     "run_id": "string",
 }
 
-# One file in a message to reviewers. It has an ``id`` if it is cataloged, else a ``result_id``.
+# One file in a digest. It has an ``id`` if it is cataloged, else a ``result_id``.
 DIGEST_ENTRY = {
     "position": "bigint",
     **pick(CATALOG, "id", "result_id", *FILE_KEY, "environment", "data_source_type"),

@@ -49,10 +49,10 @@ def _children(connection: Connection, base: str, folder: str) -> list[tuple]:
     try:
         files, path = connection.locate(f"{base}/{folder}".strip("/"))
         children = files.get_file_info(fs.FileSelector(path))
-    except (FileNotFoundError, NotADirectoryError):
-        return []
     except STORAGE_ERRORS as error:
-        return [(folder, FAILED, None, None, str(error))]
+        # A configured folder may be missing, but a missing root is a mistake.
+        is_absent = isinstance(error, (FileNotFoundError, NotADirectoryError)) and (base or folder)
+        return [] if is_absent else [(folder, FAILED, None, None, str(error))]
     prefix = f"{folder}/" if folder else ""
     return [
         (prefix + child.base_name, FILE, child.size, child.mtime_ns // 1000, None)
@@ -104,7 +104,7 @@ def _list_once(starts: DataFrame, root: str, budget: int) -> DataFrame:
 
 def _subfolders(folders: DataFrame, root: str) -> DataFrame:
     starts = folders.withColumns({"_base": F.lit(""), "is_recursive": F.lit(False)})
-    # Skipping an account that cannot be listed would make it look empty.
+    # Skipping a root or an account that cannot be listed would make it look empty.
     kind = F.when(F.col("kind") == FAILED, F.raise_error(F.col("error"))).otherwise(F.col("kind"))
     return _list_once(starts, root, budget=1).where(kind == DIRECTORY).select("full_path")
 

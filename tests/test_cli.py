@@ -27,8 +27,13 @@ def run(store, capsys):
     return command
 
 
+def test_mistyped_paths_are_refused(run, tmp_path):
+    assert "no catalog" in run("stats", status=1)[-1]
+    assert "nowhere" in run("scan", "--root", tmp_path / "nowhere", status=1)[-1]
+    assert "nowhere" in run("merge", tmp_path / "nowhere", status=1)[-1]
+
+
 def test_from_a_scan_to_a_review(run, store, tmp_path):
-    assert "no catalog" in run("stats", status=1)[0]
     write_files(tmp_path / "lake", {"in/people.csv": b"ssn\n", "in/a.txt": b"", "out/b.csv": b""})
     sources = tmp_path / "sources.json"
     source = {"source_id": 1, "account_name": "acct", "storage_type": "blob", "folders": ["in"]}
