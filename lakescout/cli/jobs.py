@@ -33,6 +33,7 @@ from lakescout.plans.notify import notify_reviewers
 from lakescout.plans.review import apply_few_decisions, apply_review_decisions
 from lakescout.sources.database import DatabaseTable
 from lakescout.sources.lakes import InventoryLake, Lake, StorageLake, TableLake
+from lakescout.sources.storage import ACCOUNT
 from lakescout.sources.store import Store
 from lakescout.sources.store_tables import (
     CATALOG,
@@ -54,6 +55,8 @@ def _lake(spark: SparkSession, options: Options, sources: DataFrame | None) -> L
         return InventoryLake(objects, options.root) if options.root else TableLake(objects)
     if not options.root:
         raise Refusal("Give --root, --objects or both.")
+    if ACCOUNT in options.root and sources is None:
+        raise Refusal(f"A root with {ACCOUNT} in it needs --sources to name the accounts.")
     return StorageLake(spark, options.root, accounts=sources)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def is_file() -> Column:
     """True for listing rows that are neither directories nor folder placeholders."""
-    return ~F.col("is_directory") & ~F.col("full_path").endswith("/")
+    return ~F.col("is_directory").eqNullSafe(True) & ~F.col("full_path").endswith("/")
 
 
 def base_name(path: Column | str) -> Column:

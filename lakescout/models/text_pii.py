@@ -67,6 +67,7 @@ _RUNNING_PROSE = [" a", " a"]
 _SPANS = "array<struct<first:int, end:int, category:string, subcategory:string, score:double>>"
 
 Kind = tuple[str, str | None]
+Odds = dict[Kind, float]
 
 # The known words by their class, which is ``None`` for those that stand for themselves.
 Vocabulary = dict[str | None, list[str]]
@@ -194,32 +195,39 @@ def load_text_model(spark: SparkSession, folder: str) -> TextModel:
     return TextModel(_load_words(spark, folder), dict(steps), prose)
 
 
-def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tuple | None:
-    """The likeliest value that starts here: its length, category, subcategory and confidence."""
-    odds, previous, best = None, _EDGE, (1.0, 0, {})
-    for length, symbol in enumerate((ahead[0].lstrip(), *ahead[1:]), start=1):
-        spellings = (symbol, f" {symbol}") if length == 1 else (symbol,)
+def _odds_by_length(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> Iterator[Odds]:
+    """For the first symbol, the first two and so on: each kind's odds against prose."""
+    running, previous = None, _EDGE
+    for symbol in (ahead[0].lstrip(), *ahead[1:]):
+        spellings = (symbol, f" {symbol}") if running is None else (symbol,)
         in_prose = sum(model.prose.get(spelling, rarest) for spelling in spellings)
-        odds = {
-            kind: (1 if odds is None else odds[kind]) * chance / in_prose
+        running = {
+            kind: (1 if running is None else running[kind]) * chance / in_prose
             for kind, chance in model.steps.get((previous, symbol), {}).items()
-            if odds is None or kind in odds
+            if running is None or kind in running
         }
-        if not odds:
-            break
+        if not running:
+            return
         endings = model.steps.get((symbol, _EDGE), {})
-        ended = {kind: odds[kind] * endings[kind] for kind in odds.keys() & endings.keys()}
-        best, previous = max(best, (sum(ended.values()), length, ended)), symbol
+        yield {kind: odds * endings[kind] for kind, odds in running.items() if kind in endings}
+        previous = symbol
+
 
-    total, length, ended = best
-    if not ended:
+def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tuple | None:
+    """The likeliest value that starts here: its length, category, subcategory and confidence."""
+    readings = enumerate(_odds_by_length(model, rarest, ahead), start=1)
+    length, by_kind = max(readings, key=lambda reading: sum(reading[1].values()), default=(0, {}))
+    total = sum(by_kind.values())
+    if total < 1:
         return None
+
     by_category = Counter()
-    for (category, _), share in ended.items():
-        by_category[category] += share
-    share, category = max((share, category) for category, share in by_category.items())
-    finer = [(odds, name) for (of, name), odds in ended.items() if of == category and name]
-    return length, category, max(finer, default=(0, None))[1], round(share / (1 + total), 6)
+    for (category, _), odds in by_kind.items():
+        by_category[category] += odds
+    category = max(sorted(by_category), key=by_category.get)
+    finer = {name: odds for (of, name), odds in by_kind.items() if of == category and name}
+    subcategory = max(sorted(finer), key=finer.get, default=None)
+    return length, category, subcategory, round(by_category[category] / (1 + total), 6)
 
 
 def _spans(symbols: list[str], read: Callable[[tuple], tuple | None]) -> Iterator[tuple]:

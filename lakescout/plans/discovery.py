@@ -25,14 +25,22 @@ from lakescout.sources.store_tables import CATALOG, LISTING_ERRORS
 
 def _list_files(lake: Lake, sources: DataFrame | None, domains: Domains) -> Listing:
     """The files to scan, each with the folder and the labels of the target that takes it."""
+    containers = lake.containers()
     if sources is None:
-        listing = lake.list(whole_containers(lake.containers()))
-        files = listing.objects.where(is_file()).withColumn("folder", F.lit(""))
+        objects = lake.list(whole_containers(containers.found))
+        files = objects.found.where(is_file()).withColumn("folder_path", F.lit(""))
     else:
-        targets = expand_scan_targets(sources, lake.containers(), domains)
-        listing = lake.list(targets)
-        files = union_scans(listing.objects, targets)
-    return Listing(files.withColumnRenamed("folder", "folder_path"), listing.failures)
+        targets = expand_scan_targets(sources, containers.found, domains)
+        objects = lake.list(targets)
+        files = union_scans(objects.found, targets).withColumnRenamed("folder", "folder_path")
+    return Listing(files, containers.failures + objects.failures)
+
+
+def _log_failures(snapshot: Snapshot, listing: Listing, run: Run) -> None:
+    for failures in listing.failures:
+        if not failures.isEmpty():
+            logging.getLogger(__name__).warning("Not all was listed; see %s.", LISTING_ERRORS.name)
+            snapshot.add(LISTING_ERRORS, failures.withColumn("batch_id", F.lit(run.batch_id)))
 
 
 def _split_off_known(files: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +61,9 @@ def discover(
 ) -> DataFrame:
     """Scan what ``sources`` configures, or else the whole lake, into the store's catalog.
 
-    A file that cannot be read or parsed is cataloged without columns and never stops the run.
+    A file that cannot be read or parsed is cataloged without columns, and an account or folder
+    that cannot be listed is logged. Neither stops the run.
+
     The whole catalog is written anew, or with ``changes_only`` just the changed records, which
     suits frequent scans. Returns the ``id``, ``old_id`` and ``change`` of each scanned file.
     """
@@ -61,14 +71,11 @@ def discover(
     merge = merge_arrivals if changes_only else merge_scan
 
     def scan(snapshot: Snapshot) -> DataFrame:
-        files, skipped = listing.objects, no_rows(store.spark, OUTCOME)
+        files, skipped = listing.found, no_rows(store.spark, OUTCOME)
         if lake.reads_per_file and snapshot.paths(CATALOG):
             files, skipped = _split_off_known(files, snapshot.read(CATALOG))
         merged = merge(snapshot, file_sightings(lake.sample(files)), run)
-        if listing.failures is not None and not listing.failures.isEmpty():
-            logging.getLogger(__name__).warning("Some folders could not be listed.")
-            failures = listing.failures.withColumn("batch_id", F.lit(run.batch_id))
-            snapshot.add(LISTING_ERRORS, failures)
+        _log_failures(snapshot, listing, run)
         return merged.unionByName(skipped)
 
     return store.apply(scan)

@@ -15,13 +15,16 @@ from lakescout.schemas import LAKE_OBJECTS, conform
 from lakescout.sources import listing
 from lakescout.sources.objects import sample_files
 
+# The storage type of files for which no source or inventory names one.
+PLAIN_STORAGE = "filesystem"
+
 
 @dataclass(frozen=True)
 class Listing:
-    """Objects in the shape of ``LAKE_OBJECTS``, and the folders that could not be listed."""
+    """What was found, and the entries of the accounts or folders that could not be listed."""
 
-    objects: DataFrame
-    failures: DataFrame | None = None
+    found: DataFrame
+    failures: tuple[DataFrame, ...] = ()
 
 
 class Lake(Protocol):
@@ -30,11 +33,11 @@ class Lake(Protocol):
     # Whether sampling a file costs a call to storage, so that known versions are worth skipping.
     reads_per_file: ClassVar[bool]
 
-    def containers(self) -> DataFrame:
+    def containers(self) -> Listing:
         """Each ``account_name`` and ``container`` once."""
 
     def list(self, targets: DataFrame) -> Listing:
-        """At least the objects under the targets' folders, each once."""
+        """At least the objects under the targets' folders, each once, as ``LAKE_OBJECTS``."""
 
     def sample(self, files: DataFrame) -> DataFrame:
         """Add ``format``, ``content_bytes`` and the ``sample`` to profile, null if unreadable."""
@@ -47,8 +50,8 @@ class TableLake:
     objects: DataFrame
     reads_per_file: ClassVar[bool] = False
 
-    def containers(self) -> DataFrame:
-        return self.objects.select("account_name", "container").distinct()
+    def containers(self) -> Listing:
+        return Listing(self.objects.select("account_name", "container").distinct())
 
     def list(self, targets: DataFrame) -> Listing:
         return Listing(self.objects)
@@ -68,20 +71,23 @@ class StorageLake:
     spark: SparkSession
     root: str
     accounts: DataFrame | None = None
-    storage_type: str = "filesystem"
+    storage_type: str = PLAIN_STORAGE
     reads_per_file: ClassVar[bool] = True
 
-    def containers(self) -> DataFrame:
+    def containers(self) -> Listing:
         accounts = self.accounts
         if accounts is None:
             accounts = listing.list_accounts(self.spark, self.root)
-        return materialize(listing.list_containers(accounts, self.root))
+        entries = materialize(listing.account_entries(accounts, self.root))
+        failed = F.col("kind") == listing.FAILED
+        return Listing(listing.only_containers(entries.where(~failed)), (entries.where(failed),))
 
     def list(self, targets: DataFrame) -> Listing:
         kind = F.coalesce(F.min("storage_type"), F.lit(self.storage_type)).alias("storage_type")
         entries = listing.list_entries(listing.outermost_folders(targets, kind), self.root)
         files = listing.only_files(entries).withColumn("is_directory", F.lit(False))
-        return Listing(conform(files, LAKE_OBJECTS), entries.where(F.col("kind") == listing.FAILED))
+        failures = entries.where(F.col("kind") == listing.FAILED)
+        return Listing(conform(files, LAKE_OBJECTS), (failures,))
 
     def sample(self, files: DataFrame) -> DataFrame:
         return read_samples(files, self.root)
@@ -91,18 +97,20 @@ class StorageLake:
 class InventoryLake:
     """A lake of real files that a table lists, such as a store's daily inventory report.
 
-    This needs no listing calls, and brings version tags, tiers and user metadata with it.
+    This needs no listing calls, and brings version tags, tiers and user metadata with it. The
+    table has one row per object, with at least its location and size.
     """
 
     inventory: DataFrame
     root: str
     reads_per_file: ClassVar[bool] = True
 
-    def containers(self) -> DataFrame:
-        return self.inventory.select("account_name", "container").distinct()
+    def containers(self) -> Listing:
+        return Listing(self.inventory.select("account_name", "container").distinct())
 
     def list(self, targets: DataFrame) -> Listing:
-        return Listing(conform(self.inventory.drop("content"), LAKE_OBJECTS))
+        objects = conform(self.inventory.drop("content"), LAKE_OBJECTS)
+        return Listing(objects.fillna({"storage_type": PLAIN_STORAGE}))
 
     def sample(self, files: DataFrame) -> DataFrame:
         return read_samples(files, self.root)

@@ -69,7 +69,7 @@ def _entries_below(
     """The entries below a folder, breadth first, then the directories that were not reached."""
     waiting = [start]
     while waiting and budget > 0:
-        folders, waiting = waiting[: CALLS_IN_FLIGHT], waiting[CALLS_IN_FLIGHT :]
+        folders, waiting = waiting[:CALLS_IN_FLIGHT], waiting[CALLS_IN_FLIGHT:]
         for children in connection.each(functools.partial(_children, connection, base), folders):
             budget -= len(children)
             for path, kind, *properties in children:
@@ -102,29 +102,40 @@ def _list_once(starts: DataFrame, root: str, budget: int) -> DataFrame:
     return map_batches(starts, root, list_batch, with_fields(carried, _ENTRY_DDL))
 
 
-def _subfolders(folders: DataFrame, root: str) -> DataFrame:
-    starts = folders.withColumns({"_base": F.lit(""), "is_recursive": F.lit(False)})
-    # Skipping a root or an account that cannot be listed would make it look empty.
+def _one_level(folders: DataFrame, root: str) -> DataFrame:
+    starts = folders.withColumns({"full_path": F.lit(""), "is_recursive": F.lit(False)})
+    return _list_once(starts, root, budget=1).drop("_base", "is_recursive")
+
+
+def _directories(entries: DataFrame) -> DataFrame:
+    """The directories among entries. A failure raises, as skipping it would pass for emptiness."""
     kind = F.when(F.col("kind") == FAILED, F.raise_error(F.col("error"))).otherwise(F.col("kind"))
-    return _list_once(starts, root, budget=1).where(kind == DIRECTORY).select("full_path")
+    return entries.where(kind == DIRECTORY)
 
 
 def list_accounts(spark: SparkSession, root: str) -> DataFrame:
     """The ``account_name`` of every folder directly in the root."""
     if ACCOUNT in root:
         raise ValueError(f"The accounts of {root} cannot be listed, so they must be configured.")
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("full_path"))
-    return _subfolders(top, root).toDF("account_name")
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("_base"))
+    return _directories(_one_level(top, root)).select(F.col("full_path").alias("account_name"))
+
+
+def account_entries(accounts: DataFrame, root: str) -> DataFrame:
+    """What lies directly in each ``account_name``, in the form of ``list_entries``."""
+    name = F.col("account_name")
+    folders = accounts.where(is_safe_path(name)).select(name, name.alias("_base")).distinct()
+    return _one_level(spread_requests(folders, "_base"), root)
+
+
+def only_containers(entries: DataFrame) -> DataFrame:
+    """The ``account_name`` and ``container`` of the directories among ``account_entries``."""
+    return _directories(entries).select("account_name", F.col("full_path").alias("container"))
 
 
 def list_containers(accounts: DataFrame, root: str) -> DataFrame:
     """Every ``container`` of each ``account_name``, without looking inside them."""
-    name = F.col("account_name")
-    folders = accounts.where(is_safe_path(name)).select(name.alias("full_path")).distinct()
-    return _subfolders(spread_requests(folders, "full_path"), root).select(
-        F.substring_index("full_path", "/", 1).alias("account_name"),
-        base_name("full_path").alias("container"),
-    )
+    return only_containers(account_entries(accounts, root))
 
 
 def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS) -> DataFrame:

@@ -22,7 +22,7 @@ SCAN_LOG = log_table(
     "scan_log", {"batch_id": "string", "id": "bigint", "old_id": "bigint", "change": "string"}
 )
 
-# Folders that a scan could not list.
+# Accounts and folders that a scan could not list.
 LISTING_ERRORS = log_table(
     "listing_errors", dict.fromkeys(["batch_id", *schemas.LOCATION, "error"], "string")
 )

@@ -102,6 +102,7 @@ def test_sources_choose_and_label_the_files(spark, store, tmp_path):
             source | {"source_id": 2, "file_extensions": [".JSON", ".csv"], "env_type": "staging"},
             source | {"source_id": 3, "account_name": "missing"},
             source | {"source_id": 4, "containers": ["x" * 300]},
+            source | {"source_id": 5, "account_name": "x" * 300},
         ],
     )
     lake = StorageLake(spark, f"file://{tmp_path}/lake/{{account}}", accounts=sources)
@@ -114,7 +115,8 @@ def test_sources_choose_and_label_the_files(spark, store, tmp_path):
         "test/towns.json": ("azure_blob", "test", "first", "development"),
         "people.csv": ("azure_blob", "", None, "staging"),
     }
-    assert [row.container for row in store.read(LISTING_ERRORS).collect()] == ["x" * 300]
+    unlisted = store.read(LISTING_ERRORS).select("account_name", "container").collect()
+    assert set(unlisted) == {("acct", "x" * 300), ("x" * 300, None)}
 
 
 def test_a_file_that_was_unreadable_is_tried_again(spark, store, tmp_path):
@@ -130,6 +132,14 @@ def test_a_file_that_was_unreadable_is_tried_again(spark, store, tmp_path):
     assert found.storage_metadata.access_tier == "Cool"
 
 
+def test_an_inventory_needs_only_locations_and_sizes(spark, store, tmp_path):
+    write_files(tmp_path / "lake", {"a.csv": b"zip"})
+    listed = table(spark, schemas.LAKE_OBJECTS, [lake_object("a.csv", b"zip")])
+    lake = InventoryLake(listed.select(*schemas.LOCATION, "size_bytes"), str(tmp_path / "lake"))
+    changes = [discover(lake, store, Run.scheduled(minute(n))).first().change for n in (0, 5)]
+    assert changes == ["new", "unchanged"]
+
+
 def test_an_imported_schema_spares_reading_its_version(spark, store, tmp_path):
     fill_catalog(store, [record(1, "told.csv", schema_columns=columns("a")), record(2, "bare.csv")])
     write_files(tmp_path / "lake", {"told.csv": b"b", "bare.csv": b"b"})
