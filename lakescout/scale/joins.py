@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.scale.sizing import fits_broadcast
-from lakescout.scale.skew import find_hot_keys
+from lakescout.scale.skew import find_hot_keys, key_hash
 
 _SALT = "_salt"
 
@@ -53,13 +53,13 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     """A step that drops rows whose key is not wanted, if that can be done without a shuffle.
 
     This spares a small batch the shuffle of a whole table. Only hashes of the keys are broadcast,
-    so the keys must have the same types on both sides, and the caller still joins on them.
+    so the caller still joins on the keys themselves.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = wanted.select(key_hash.alias("_wanted"))
+    hashed = key_hash(wanted, keys)
+    hashes = wanted.select(hashed.alias("_wanted"))
     if not fits_broadcast(hashes):
         return lambda table: table
-    return lambda table: table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+    return lambda table: table.join(F.broadcast(hashes), hashed == F.col("_wanted"), "left_semi")
 
 
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakescout.functions.arrays import constant
 from lakescout.scale.sizing import hot_key_rows, shuffle_partitions
@@ -19,10 +18,10 @@ _BUCKETS_PER_PARTITION = 64
 _PIECES_PER_SHARE = 8
 
 
-def _bucket(keys: StructType, buckets: int) -> Column:
-    # Equal values of different types hash differently, and a join's sides may differ in type.
-    typed = (F.col(key.name).try_cast(key.dataType) for key in keys)
-    return F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same in any table, even one that gives them other types."""
+    types = rows.select(*keys).schema
+    return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in types))
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     partitions = shuffle_partitions(rows.sparkSession)
     buckets = partitions * _BUCKETS_PER_PARTITION
-    bucket = _bucket(rows.select(*keys).schema, buckets)
+    bucket = F.pmod(key_hash(rows, keys), F.lit(buckets)).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
 
     share = max(hot_key_rows(rows.sparkSession), math.ceil(sum(counts.values()) / partitions))

@@ -134,39 +134,45 @@ class SlicedWindow:
         return (rows.repartition(*self.keys) if self.slice_no is None else rows).distinct()
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
-        return self._measure(rows, measures, is_needed=F.lit(True))
+        """Add one column per measure. Sliced rows are checkpointed, as they are read twice."""
+        if self.slice_no is None:
+            return self._unsliced(rows, measures)
+        sliced = materialize(rows.withColumn(_SLICE, self.slice_no))
+        return self._by_slice(sliced, measures, is_needed=F.lit(True))
 
-    def head(self, rows: DataFrame, count: int, position: str, **measures: Measure) -> DataFrame:
-        """Keep the first rows of each group, numbered in the column ``position``.
+    def head(self, scan: DataFrame, count: int, position: str, **measures: Measure) -> DataFrame:
+        """Keep the first rows of each group of a table, numbered in the column ``position``.
 
-        Later slices are dropped before the shuffle. Further measures must be of the
-        ``over_group`` kind, and still describe the whole group.
+        The table is scanned twice, and later slices are dropped before the shuffle. Further
+        measures must be of the ``over_group`` kind, and still describe the whole group.
         """
-        skipped = F.coalesce(F.col("_inherited")[position], F.lit(0))
-        numbered = self._measure(rows, {position: row_number(), **measures}, skipped < count)
+        measures[position] = row_number()
+        if self.slice_no is None:
+            numbered = self._unsliced(scan, measures)
+        else:
+            skipped = F.coalesce(F.col("_inherited")[position], F.lit(0))
+            sliced = scan.withColumn(_SLICE, self.slice_no)
+            numbered = self._by_slice(sliced, measures, is_needed=skipped < count)
         return numbered.where(F.col(position) <= count)
 
     def _sorted(self, window: WindowSpec, names: Sequence[str]) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.descending else F.asc, names))
 
-    def _measure(
-        self, rows: DataFrame, measures: dict[str, Measure], is_needed: Column
-    ) -> DataFrame:
-        if self.slice_no is None:
-            window = self._sorted(Window.partitionBy(*self.keys), self.order)
-            return rows.withColumns({name: m.within(window) for name, m in measures.items()})
+    def _unsliced(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        window = self._sorted(Window.partitionBy(*self.keys), self.order)
+        return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
-        sliced = materialize(rows.withColumn(_SLICE, self.slice_no))
+    def _by_slice(
+        self, sliced: DataFrame, measures: dict[str, Measure], is_needed: Column
+    ) -> DataFrame:
         summaries = F.broadcast(self._summaries(sliced, measures))
         joined = sliced.join(summaries, F.struct(*self.keys, _SLICE) == F.col("_owner"), "left")
         window = self._sorted(Window.partitionBy(*self.keys, _SLICE), self.order)
-        measured = [
-            measure.combine(measure.within(window), F.col("_inherited")[name]).alias(name)
+        measured = {
+            name: measure.combine(measure.within(window), F.col("_inherited")[name])
             for name, measure in measures.items()
-        ]
-        kept = [name for name in rows.columns if name not in measures]
-        return joined.where(is_needed).select(*kept, *measured)
+        }
+        return joined.where(is_needed).withColumns(measured).drop(_SLICE, "_owner", "_inherited")
 
     def _summaries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a cut group, with what it inherits from the group's other slices."""

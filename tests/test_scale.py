@@ -102,9 +102,9 @@ def test_only_measured_tables_are_broadcast(spark, skewed):
 @pytest.mark.parametrize(("limit", "kept"), [("0", 100), ("9999", 5)])
 def test_narrowing_keeps_every_wanted_row(spark, limit, kept):
     with settings(spark, {BROADCAST_BYTES: limit}):
-        assert spark.range(100).transform(key_filter(spark.range(95, 105), ["id"])).count() == kept
-        unknown = without_known(spark.range(95, 105), spark.range(100), ["id"])
-        assert_same_rows(unknown, spark.range(100, 105))
+        wanted = spark.range(95, 105).select(F.col("id").cast("int"))
+        assert spark.range(100).transform(key_filter(wanted, ["id"])).count() == kept
+        assert_same_rows(without_known(wanted, spark.range(100), ["id"]), spark.range(100, 105))
 
 
 @pytest.mark.parametrize(("limit", "broadcast_joins"), [(100_000, 1), (1000, 2), (0, 0)])
