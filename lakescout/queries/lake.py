@@ -21,7 +21,7 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = read_table(spark, data_dir, "scan_sources")
-    containers = TableLake(_objects(spark, data_dir)).containers()
+    containers = TableLake(_objects(spark, data_dir)).containers().found
     return targets.expand_scan_targets(sources, containers, settings.DOMAINS)
 
 

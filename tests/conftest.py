@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         # A failed task is tried a second time, as it would be on a cluster.
-        "local[*,2]",
+        "local[8,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

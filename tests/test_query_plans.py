@@ -45,10 +45,10 @@ ROWS_WITHOUT_INPUT = {"summary_stats": 2, "pii_rule_quality": 8, "approx_catalog
 
 
 @pytest.fixture
-def plan(spark, small_tables):
+def plan(spark, medium_tables):
     """A query's plan when its tables have many splits, as large ones do."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
-        yield lambda name, mode="simple": plan_of(QUERIES[name](spark, small_tables), mode)
+        yield lambda name, mode="simple": plan_of(QUERIES[name](spark, medium_tables), mode)
 
 
 @pytest.fixture(scope="module")
