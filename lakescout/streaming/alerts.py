@@ -1,4 +1,7 @@
-"""Streams that tell people something once: a file is new, or shows new personal data."""
+"""Streams that tell people something once: a file is new, or shows new personal data.
+
+They look the catalog up outside their own update, so jobs that change it never hold them back.
+"""
 
 from __future__ import annotations
 
@@ -62,7 +65,7 @@ def stream_notifications(
     )
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        cataloged = snapshot.read_keys(CATALOG, FILE_KEY)
+        cataloged = store.snapshot().read_keys(CATALOG, FILE_KEY)
         fresh = materialize(without_known(materialize(batch), cataloged, FILE_KEY))
         sent = post_digest(
             snapshot,
@@ -87,7 +90,7 @@ def stream_pii_alerts(
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
         firsts = materialize(batch)
-        records = snapshot.read_matching(CATALOG, firsts, FILE_KEY)
+        records = store.snapshot().read_matching(CATALOG, firsts, FILE_KEY)
         matched = match_catalog(firsts, records, stored_names=names)
         is_expected = F.array_contains(types_of_names(F.col("stored_names")), F.col("pii_type"))
         snapshot.add(PII_ALERTS, matched.where(~is_expected))

@@ -244,3 +244,18 @@ def test_a_scheduled_stream_keeps_running(store, results):
                 assert not query.awaitTermination(1) and time.monotonic() < deadline
     finally:
         query.stop()
+
+
+def test_streams_that_share_a_store_lose_none_of_each_others_writes(store, results, decisions):
+    results.put(LATER_RESULTS)
+    decisions.put(LATER_DECISIONS)
+    running = [
+        catalog.stream_catalog_merge(results.rows, store),
+        catalog.stream_review_decisions(decisions.rows, store),
+        changes.stream_changes(results.rows, store),
+    ]
+    for query in running:
+        query.awaitTermination()
+
+    assert _rows(store.read(CATALOG).where("id = 1"), "result_id", "status") == [(7, "approved")]
+    assert (store.read(CATALOG).count(), store.read(changes.CHANGE_LOG).count()) == (5, 7)
