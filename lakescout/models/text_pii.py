@@ -12,6 +12,7 @@ open values, such as common first names, stand for their kind; those within valu
 from __future__ import annotations
 
 import functools
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,14 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lakescout.functions.arrays import let, named, running_totals
+from lakescout.functions.arrays import let, named
 from lakescout.functions.entities import without_entities
-from lakescout.functions.text import is_blank, name_tokens, text_shape, trim
+from lakescout.functions.text import WHITE_SPACE, is_blank, name_tokens, text_shape, trim
 from lakescout.models.column_pii import NO_PII
 from lakescout.operators.cells import COLUMN_KEY
 from lakescout.operators.pii import latest_labels
 from lakescout.scale.joins import salted_join
 from lakescout.scale.workspace import materialize
+from lakescout.schemas import array_of
 
 PERSON = "Person"
 
@@ -64,7 +66,14 @@ _PROSE, _EDGE = "prose", ""
 # Two lower-case words in a row. Most of any text is this, and no value is looked for there.
 _RUNNING_PROSE = [" a", " a"]
 
-_SPANS = "array<struct<first:int, end:int, category:string, subcategory:string, score:double>>"
+_ENTITY = {
+    "start_offset": "int",
+    "length": "int",
+    "category": "string",
+    "subcategory": "string",
+    "entity_text": "string",
+    "confidence_score": "double",
+}
 
 Kind = tuple[str, str | None]
 Odds = dict[Kind, float]
@@ -230,46 +239,37 @@ def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tu
     return length, category, subcategory, round(by_category[category] / (1 + total), 6)
 
 
-def _spans(symbols: list[str], read: Callable[[tuple], tuple | None]) -> Iterator[tuple]:
-    first = 0
+def _entities(
+    tokens: list[str], symbols: list[str], read: Callable[[tuple], tuple | None]
+) -> Iterator[tuple]:
+    """``_ENTITY`` tuples for one text, from left to right. Harmless values are stepped over."""
+    first, ends = 0, list(itertools.accumulate(map(len, tokens), initial=0))
     while first < len(symbols):
         is_prose = symbols[first : first + 2] == _RUNNING_PROSE
         reading = None if is_prose else read(tuple(symbols[first : first + MAX_ENTITY_TOKENS]))
         length, category, subcategory, score = reading or (1, NO_PII, None, 0)
         if category != NO_PII and score >= MIN_CONFIDENCE:
-            yield first, first + length, category, subcategory, score
+            text = "".join(tokens[first : first + length]).lstrip(WHITE_SPACE)
+            yield ends[first + length] - len(text), len(text), category, subcategory, text, score
         first += length
 
 
 def recognize_entities(texts: DataFrame, model: TextModel) -> DataFrame:
     """One row per entity in each whole ``body``, with its span, kind and confidence."""
     shared = texts.sparkSession.sparkContext.broadcast(vars(model))
-    returns = DataType.fromDDL(_SPANS)
+    returns = DataType.fromDDL(array_of(_ENTITY))
     arrow_type = to_arrow_type(returns)
 
-    def find_spans(sequences: pa.Array) -> pa.Array:
+    def find_entities(token_lists: pa.Array, symbol_lists: pa.Array) -> pa.Array:
         local = TextModel(**shared.value)
         rarest = min(local.prose.values(), default=1) / _MIN_FILES
         read = functools.lru_cache(1 << 16)(functools.partial(_best_reading, local, rarest))
-        return pa.array([list(_spans(row.as_py() or [], read)) for row in sequences], arrow_type)
-
-    def locate(span: Column) -> Column:
-        pieces = F.slice("tokens", span["first"] + 1, span["end"] - span["first"])
-        text = trim(F.array_join(pieces, ""))
-        return named(
-            start_offset=F.get("ends", span["end"]) - F.length(text),
-            length=F.length(text),
-            category=span["category"],
-            subcategory=span["subcategory"],
-            entity_text=text,
-            confidence_score=span["score"],
-        )
-
-    spans = F.arrow_udf(find_spans, returns)(_symbols(F.col("tokens"), model.words))
-    ends = running_totals(F.transform("tokens", lambda token: F.length(token)))
-    return (
-        texts.select("text_id", _tokens("body").alias("tokens"))
-        .withColumn("spans", spans)
-        .withColumn("ends", F.when(F.size("spans") > 0, ends))
-        .select("text_id", F.inline(F.transform("spans", locate)))
-    )
+        found = [
+            list(_entities(tokens.as_py(), symbols.as_py(), read))
+            for tokens, symbols in zip(token_lists, symbol_lists)
+        ]
+        return pa.array(found, arrow_type)
+
+    entities = F.arrow_udf(find_entities, returns)("tokens", _symbols(F.col("tokens"), model.words))
+    tokenized = texts.where(F.col("body").isNotNull()).withColumn("tokens", _tokens("body"))
+    return tokenized.select("text_id", F.inline(entities))

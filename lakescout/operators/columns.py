@@ -26,21 +26,20 @@ def explode_names(records: DataFrame) -> DataFrame:
 
 
 def first_of_each_name(columns: Column) -> Column:
-    """The entries with a name not seen earlier in the list, each with its ``position`` from 1."""
-
-    def first_entries(names: Column) -> Column:
-        distinct = F.array_compact(F.array_distinct(names))
-        return F.transform(
-            F.transform(distinct, lambda name: F.array_position(names, name).cast("int")),
-            lambda position: named(
-                name=columns[position - 1]["name"],
-                type=columns[position - 1]["type"],
-                nullable=columns[position - 1]["nullable"],
-                position=position,
-            ),
+    """The first entry of each non-null name, with its ``position`` from 1, sorted by name."""
+
+    def placed(column: Column, index: Column) -> Column:
+        details = {field: column[field] for field in ("type", "nullable")}
+        return named(name=column["name"], position=index + 1, **details)
+
+    def run_starts(entries: Column) -> Column:
+        # Null names sort first, where they equal the missing name before the list's start.
+        return F.filter(
+            entries,
+            lambda entry, index: ~entry["name"].eqNullSafe(F.get(entries, index - 1)["name"]),
         )
 
-    return let(or_empty(columns["name"]), first_entries)
+    return let(F.sort_array(F.transform(or_empty(columns), placed)), run_starts)
 
 
 def name_set(columns: Column) -> Column:

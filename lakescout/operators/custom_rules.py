@@ -26,8 +26,8 @@ def _phrase(tokens: Column) -> Column:
 
 def _short_substrings(text: Column) -> Column:
     def of_length(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(text))
-        return F.transform(starts, lambda start: F.substr(text, start, F.lit(length)))
+        # A look-ahead lets matches overlap, and finds them all in one pass over the text.
+        return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
 
     return F.concat(*map(of_length, range(1, _ANCHOR_CHARS + 1)))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakescout import schemas
 from lakescout.functions.uris import Dialect
 from lakescout.operators import inventory, pii, profiling, reports, search, stats
+from lakescout.operators.changes import schema_drift
 from lakescout.operators.custom_rules import tag_with_rules
 from lakescout.operators.locations import resolve_locations
 from lakescout.operators.schema_groups import schema_families
@@ -22,7 +23,16 @@ from lakescout.operators.schema_similarity import similar_schemas
 from lakescout.plans.searches import answer_searches
 from lakescout.sources.lakes import cut_samples
 from lakescout.sources.store_tables import REFUSED_SEARCHES
-from tests.building import columns, fill_catalog, lake_object, minute, parquet_bytes, record, table
+from tests.building import (
+    columns,
+    fill_catalog,
+    lake_object,
+    minute,
+    parquet_bytes,
+    record,
+    result,
+    table,
+)
 
 
 def _catalog(spark, records):
@@ -162,6 +172,21 @@ def test_token_rules_match_whole_words(spark):
     assert sorted(found) == [(1, 0), (3, 1), (5, 2), (6, 0)]
 
 
+def test_drift_ignores_moves_null_names_and_repeats(spark):
+    wide = [f"c{n}" for n in range(20_000)]
+    retyped_repeat = {"name": "kept", "type": "bool", "nullable": True}
+    old = [*columns("gone", None, "kept", *wide), None]
+    new = [*columns(*reversed(wide), "kept"), retyped_repeat, *columns("")]
+    drift = schema_drift(
+        table(spark, schemas.SCAN_RESULTS, [result(1, "a", 0, schema_columns=new)]),
+        _catalog(spark, [record(1, "a", schema_columns=old)]),
+    )
+    assert sorted(drift.collect()) == [
+        (1, "", "added", None, "string", None, 20_003),
+        (1, "gone", "removed", "string", None, 1, None),
+    ]
+
+
 def test_pages_tile_the_result(spark, store):
     records = [record(n, f"Été/{n}", discovered_at=minute(n % 3)) for n in range(230)]
     fill_catalog(store, [*records, record(999, "Été/hidden", is_visible=False), record(998, "x")])
