@@ -7,16 +7,15 @@ by a constant factor whatever its shape, so a chain of any length takes logarith
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.scale.joins import salted_join
-from lakescout.scale.sizing import task_rows
-from lakescout.scale.workspace import materialize
+from lakescout.scale.sizing import broadcast_bytes
+from lakescout.scale.workspace import materialize_and_count
+
+# A broadcast row of two numbers.
+_PAIR_BYTES = 40
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -31,41 +30,33 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("component"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, leader_count: int) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    lookup = leaders.select(F.col("node").alias(column), F.col("component").alias("leader"))
+    if leader_count * _PAIR_BYTES <= broadcast_bytes(rows.sparkSession):
+        joined = rows.join(F.broadcast(lookup), column, "left")
+    else:
+        joined = salted_join(rows, lookup, [column], spread_by=rows.columns, how="left")
+    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+
+
+def _contract(edges: DataFrame, leaders: DataFrame, leader_count: int) -> DataFrame:
     """The edges between the leaders of their ends, without loops and repeats."""
     for end in ("a", "b"):
-        by_end = leaders.select(F.col("node").alias(end), F.col("component").alias(f"leader_{end}"))
-        edges = salted_join(edges, by_end, [end], spread_by=["a", "b"])
-    ends = ("leader_a", "leader_b")
-    between = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        edges = _follow(edges, end, leaders, leader_count)
+    between = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return between.where(F.col("a") != F.col("b")).distinct()
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a graph that was counted to fit one task, by hooking roots and jumping pointers."""
-    pieces = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pieces:
-        return
-    nodes, places = np.unique(np.concatenate(pieces, axis=1), return_inverse=True)
-    ends, root = places.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges (``a``, ``b``) with one node of its ``component``."""
+    edges, edge_count = materialize_and_count(edges.select("a", "b"))
     passes = []
-    edges = materialize(edges.select("a", "b"))
-    while edges.count() > task_rows(edges.sparkSession):
-        passes.append(materialize(_choose_leaders(edges, seed=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
+    while edge_count or not passes:
+        passes.append(materialize_and_count(_choose_leaders(edges, seed=len(passes))))
+        edges, edge_count = materialize_and_count(_contract(edges, *passes[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
-    for leaders in reversed(passes):
-        merged = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        joined = salted_join(leaders, merged, ["component"], spread_by=["node"], how="left")
-        labels = joined.select("node", F.coalesce("merged", "component").alias("component"))
+    labels, label_count = passes.pop()
+    for leaders, leader_count in reversed(passes):
+        labels, label_count = _follow(leaders, "component", labels, label_count), leader_count
     return labels

@@ -25,6 +25,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "2000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -47,7 +52,7 @@ def _variable_bytes(field: T.StructField) -> str:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and say whether every executor can be sent a copy."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    limit = broadcast_bytes(rows.sparkSession)
     fixed_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)
     row_bytes = " + ".join([f"{fixed_bytes}L", *map(_variable_bytes, rows.schema)])
     return (rows.agg(F.sum(F.expr(row_bytes))).first()[0] or 0) <= limit

@@ -6,7 +6,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,3 +49,10 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize_as_table``, and the number of rows as counted by the job that writes them."""
+    written = Observation()
+    table = materialize_as_table(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]

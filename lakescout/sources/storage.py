@@ -38,7 +38,8 @@ _S3_ALIAS = re.compile("^s3[an]:")
 _LOCAL_SCHEME = re.compile("^file:/*")
 
 
-def _open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URI, and the path there."""
     if _LOCAL_SCHEME.match(uri):
         return fs.LocalFileSystem(), _LOCAL_SCHEME.sub("/", uri)
     return fs.FileSystem.from_uri(_S3_ALIAS.sub("s3:", uri))
@@ -77,7 +78,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(CALLS_IN_FLIGHT) as pool:
             each = map if _LOCAL_SCHEME.match(root) else pool.map
-            connection = Connection(root, functools.cache(_open_uri), each)
+            connection = Connection(root, functools.cache(open_uri), each)
             for batch in batches:
                 yield from work(connection, batch)
 
