@@ -83,11 +83,6 @@ def entities(text: Column) -> Column:
     return let(_matches(text), locate)
 
 
-def without_entities(text: Column) -> Column:
-    """The text with a space in place of everything that has the form of an entity."""
-    return F.regexp_replace(text, _ANY_ENTITY, " ")
-
-
 def confidence(category: Column) -> Column:
     """How much a match of a category can be trusted."""
     scores = [score for _, score in ENTITY_RULES.values()]

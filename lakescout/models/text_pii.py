@@ -1,275 +1,204 @@
-"""Recognising names, postal addresses and identifiers in free text with a bigram language model.
+"""Personal data in free text: identifiers by their patterns, names and addresses by a model.
 
-The model is learned from the lake itself. Cells of labeled columns show how each kind of value is
-written, cells of harmless columns how other values are, and the texts how prose is. A span is an
-entity if one kind explains it better than all the alternatives together.
-
-Words are reduced to their shapes, except capitalised ones that recur across files. Those that
-open values, such as common first names, stand for their kind; those within values, such as
-``Road``, for themselves; and those not typical of personal data, such as ``Monday``, for prose.
+The model is a logistic regression that labels each token from hashed features of it and of its
+neighbours, learned from the spans that stewards have marked. Their notes also hold capitalised
+words and plain numbers that are no entity, which is what teaches it the difference. Adjacent
+tokens with one label form a span. Every token of every text is labelled, all in the JVM, and
+hashing keeps the model the same size however many words there are.
 """
 
 from __future__ import annotations
 
-import functools
-import itertools
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-from lakescout.functions.arrays import let, named
-from lakescout.functions.entities import without_entities
-from lakescout.functions.text import WHITE_SPACE, is_blank, name_tokens, text_shape, trim
-from lakescout.models.column_pii import NO_PII
-from lakescout.operators.cells import COLUMN_KEY
-from lakescout.operators.pii import latest_labels
-from lakescout.scale.joins import salted_join
-from lakescout.scale.workspace import materialize
-from lakescout.schemas import array_of
-
-PERSON = "Person"
-
-# The words of a column's name that tell the subcategory of its values. Stewards have no label
-# for people's names, so those columns are known by these words alone.
-_SUBCATEGORIES = {
-    PERSON: {
-        "GivenName": "first name|middle name|given name",
-        "FamilyName": "last name|surname|family name",
-        "FullName": "full name",
-    },
-    "Address": {"Street": "street|address", "City": "city|town", "PostalCode": "zip|postal"},
-}
-
-MAX_ENTITY_TOKENS = 16
-MIN_CONFIDENCE = 0.5
-
-# The chance that a harmless value starts at a given word of prose. The kinds of personal value
-# share the same chance equally, as how many cells each fills says nothing about texts.
-_VALUE_RATE = 0.01
-
-# A word or a pair of symbols enters the model only if this many files use it. The commonest are
-# kept up to these sizes, which bound the model whatever the size of the lake.
-_MIN_FILES = 3
-_MAX_WORDS = 2000
-_MAX_COUNTS = 100_000
-
-_TOKEN = r"(?U)\s*+(?:[\p{L}\p{N}]++|\S)"
-_CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
-_PROSE, _EDGE = "prose", ""
-
-# Two lower-case words in a row. Most of any text is this, and no value is looked for there.
-_RUNNING_PROSE = [" a", " a"]
-
-_ENTITY = {
-    "start_offset": "int",
-    "length": "int",
-    "category": "string",
-    "subcategory": "string",
-    "entity_text": "string",
-    "confidence_score": "double",
-}
-
-Kind = tuple[str, str | None]
-Odds = dict[Kind, float]
-
-# The known words by their class, which is ``None`` for those that stand for themselves.
-Vocabulary = dict[str | None, list[str]]
-
-
-@dataclass(frozen=True)
-class TextModel:
-    """``steps[symbol, next]`` is each kind's chance of that step; ``prose`` a symbol's in prose."""
-
-    words: Vocabulary
-    steps: dict[tuple[str, str], dict[Kind, float]]
-    prose: dict[str, float]
-
-
-def _tokens(text: Column | str) -> Column:
-    """Words and single marks, each with the white space before it, so that lengths add up."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
+from lakescout.functions import entities
+from lakescout.functions.arrays import let, named, running_totals
+from lakescout.models.training import save_and_reload, weighted_examples
+from lakescout.operators.pii import detect_pii_entities
+from lakescout.scale.workspace import materialize_and_count
+
+# A token's label is its category's place in this list from 1, or 0 outside any span.
+MODEL_CATEGORIES = ["Person", "Address"]
+
+_WORD = r"[\p{L}\p{M}\p{N}]++"
+
+# A word with any hyphens and apostrophes inside it, but without a possessive; or one other sign.
+_TOKEN = rf"{_WORD}(?:(?:-|['’](?![sS]\b)){_WORD})*+|[^\s\p{{Z}}]|\n"
+
+_REACH = 4
+_FEATURE_SLOTS = 1 << 16
+_LONG_NUMBER = 6
+_PENALTY = 0.3
+_ITERATIONS = 40
+
+# The runs of neighbours, as distances from a token, whose words and shapes are joined in a feature.
+_WORD_RUNS = [(-2, -1), (-1, 0), (0, 1), (1, 2)]
+_SHAPE_RUNS = [(-1, 0), (0, 1), (-2, 0), (-1, 1), (0, 2), (-3, 0), (0, 3), (-4, 0), (-2, 2)]
+
+
+def _shape(token: Column) -> Column:
+    """The case of a word, the length of a number, or the sign itself."""
+    length = F.least(F.length(token), F.lit(_LONG_NUMBER)).cast("string")
+    return (
+        F.when(token.rlike(r"\A\p{Ll}"), "x")
+        .when(token.rlike(r"\A\p{N}+\z"), F.concat(F.lit("9"), length))
+        .when(token.rlike(r"\p{N}"), "9x")
+        .when(token.rlike(r"\A\p{Lu}\z"), "X")
+        .when(token.rlike(r"\p{Ll}"), "Xx")
+        .when(token.rlike(r"\p{L}"), "XX")
+        .otherwise(token)
+    )
 
-def _symbols(tokens: Column, words: Vocabulary) -> Column:
-    """Each token as a word, a class of words or a shape, after one space if any came before it."""
 
-    def symbol(token: Column, word: Column) -> Column:
-        known = (
-            F.when(word.isin(members), word if name is None else f"<{name}>")
-            for name, members in words.items()
+def _tokens(body: Column) -> Column:
+    """The text's tokens, each with its place, the gap before it, its lower-cased word and shape."""
+
+    def describe(pieces: Column) -> Column:
+        strides = F.transform(pieces, lambda piece: F.length(piece.gap) + F.length(piece.token))
+        ends = F.slice(running_totals(strides), 2, F.size(pieces))
+        return F.zip_with(
+            pieces,
+            ends,
+            lambda piece, end: named(
+                gap=piece.gap,
+                token=piece.token,
+                start=end - F.length(piece.token),
+                end=end,
+                word=F.lower(piece.token),
+                shape=_shape(piece.token),
+            ),
         )
-        space = F.when(token == word, "").otherwise(" ")
-        return F.concat(space, F.coalesce(*known, text_shape(word)))
 
-    return let(tokens, lambda listed: F.zip_with(listed, F.transform(listed, trim), symbol))
-
-
-def labeled_values(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each ``cell`` of a column of known content, with its ``category`` and ``subcategory``."""
-    name = F.array_join(name_tokens("column_name"), " ")
-
-    def subcategory(category: str) -> Column:
-        kinds = _SUBCATEGORIES[category].items()
-        return F.coalesce(*(F.when(name.rlike(rf"\b(?:{words})\b"), kind) for kind, words in kinds))
-
-    is_person = subcategory(PERSON).isNotNull()
-    of_address = F.when(F.col("label") == "Address", subcategory("Address"))
-    known = salted_join(
-        cells.distinct(), latest_labels(labels), COLUMN_KEY, ["row_no"], how="left", like=cells
-    )
-    return known.where(is_person | F.col("label").isNotNull()).select(
-        "record_id",
-        F.when(is_person, PERSON).otherwise(F.col("label")).alias("category"),
-        F.coalesce(subcategory(PERSON), of_address).alias("subcategory"),
-        "cell",
+    def with_gaps(found: Column) -> Column:
+        gaps = F.slice(F.split(body, _TOKEN), 1, F.size(found))
+        return F.zip_with(gaps, found, lambda gap, token: named(gap=gap, token=token))
+
+    return let(let(F.regexp_extract_all(body, F.lit(_TOKEN), 0), with_gaps), describe)
+
+
+def _token_rows(texts: DataFrame, spans: Column) -> DataFrame:
+    """One row per token, with its ``terms`` and the category of the span that it lies in."""
+
+    def in_context(tokens: Column, marks: Column) -> Column:
+        def placed(token: Column, position: Column) -> Column:
+            def covers(span: Column) -> Column:
+                start = span["start_offset"]
+                return (start < token.end) & (token.start < start + span["length"])
+
+            around = (F.get(tokens, position + step) for step in range(-_REACH, _REACH + 1))
+            marked = F.get(F.filter(marks, covers), 0)["category"]
+            return named(position=position, around=F.array(*around), marked=marked)
+
+        return F.transform(tokens, placed)
+
+    def at(step: int, field: str) -> Column:
+        return F.coalesce(F.col("around")[step + _REACH][field], F.lit(""))
+
+    steps = range(-_REACH, _REACH + 1)
+    features = [
+        *([at(step, field)] for step in steps for field in ("word", "shape")),
+        *([at(step, "word"), at(0, "shape")] for step in steps),
+        *([at(step, "word") for step in range(a, b + 1)] for a, b in _WORD_RUNS),
+        *([at(step, "shape") for step in range(a, b + 1)] for a, b in _SHAPE_RUNS),
+        *([F.right(at(0, "word"), F.lit(letters)), at(0, "shape")] for letters in (2, 3)),
+    ]
+    terms = (F.concat_ws(" ", F.lit(number), *parts) for number, parts in enumerate(features))
+    rows = let(spans, lambda marks: let(_tokens(F.col("body")), lambda own: in_context(own, marks)))
+    return texts.select("text_id", F.inline(rows)).select(
+        "text_id",
+        "position",
+        "marked",
+        F.col("around")[_REACH].alias("own"),
+        F.array(*terms).alias("terms"),
     )
 
 
-def _commonest(rows: DataFrame, keys: list[str], most: int, *more: Column) -> DataFrame:
-    files = F.count_distinct("record_id").alias("files")
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("count"), files, *more)
-    return counted.where(F.col("files") >= _MIN_FILES).orderBy(F.desc("count"), *keys).limit(most)
-
+def train_text_model(notes: DataFrame, folder: str) -> PipelineModel | None:
+    """Learn from every note whose ``spans`` are not null; save the model and return it reloaded.
 
-def _vocabulary(values: DataFrame, texts: DataFrame) -> DataFrame:
-    """The recurring capitalised words, each with its ``word_class``."""
-
-    def words(text: str) -> Column:
-        return F.explode(F.regexp_extract_all(text, F.lit(_CAPITALISED), 0)).alias("word")
-
-    is_personal = F.col("category") != NO_PII
-    opens = is_personal & F.col("cell").startswith(F.col("word"))
-    uses = values.select("*", words("cell")).unionByName(
-        texts.select("record_id", words("body")), allowMissingColumns=True
+    Without a marked token and an unmarked one there is nothing to learn, and no model.
+    """
+    tokens = _token_rows(notes.where(F.col("spans").isNotNull()), F.col("spans"))
+    label = F.zeroifnull(F.array_position(F.lit(MODEL_CATEGORIES), F.col("marked")))
+    examples, count = materialize_and_count(tokens.select("terms", label.alias("label")))
+    if examples.select("label").distinct().count() < 2:
+        return None
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    regression = LogisticRegression(
+        weightCol="weight",
+        family="multinomial",
+        regParam=_PENALTY / count,
+        standardization=False,
+        maxIter=_ITERATIONS,
     )
-    is_mostly_personal = F.count_if(is_personal) > F.count_if(~is_personal)
-    opened_kind = F.mode(F.when(opens, F.coalesce("subcategory", "category")), deterministic=True)
-    word_class = F.when(is_mostly_personal, opened_kind).otherwise(_PROSE)
-    return _commonest(uses, ["word"], _MAX_WORDS, word_class.alias("word_class"))
+    fitted = regression.fit(hasher.transform(weighted_examples(examples, count)))
+    return save_and_reload(PipelineModel([hasher, fitted]), folder)
 
 
-def train_text_model(values: DataFrame, texts: DataFrame, folder: str) -> None:
-    """Count symbols in ``labeled_values`` and in prose, and save the counts in a new folder."""
-    values = materialize(values.where(~is_blank("cell")).withColumn("cell", trim("cell")))
-    _vocabulary(values, texts).write.parquet(f"{folder}/words")
-    words = _load_words(values.sparkSession, folder)
-
-    symbols, edge = F.col("symbols"), F.lit([_EDGE])
-    pairs = F.zip_with(
-        F.concat(edge, symbols), F.concat(symbols, edge), lambda a, b: named(symbol=a, next=b)
+def _tagged_spans(texts: DataFrame, model: PipelineModel) -> DataFrame:
+    """The runs of tokens that the model gives one category, outside any identifier."""
+    identifiers = F.transform(
+        entities.entities(F.col("body")),
+        lambda entity: entity.withField("length", F.length(entity["entity_text"])),
     )
-    spelled = values.withColumn("symbols", _symbols(_tokens("cell"), words))
-    steps = spelled.select("*", F.inline(pairs))
-    # The texts hold the very names and numbers that are to be found, which are not prose.
-    prose_tokens = _tokens(without_entities(F.col("body")))
-    prose_symbols = _symbols(prose_tokens, {_PROSE: words.get(_PROSE, [])})
-    prose = texts.select("record_id", F.explode(prose_symbols).alias("next"))
-    keys = ["category", "subcategory", "symbol", "next"]
-    counts = _commonest(steps, keys, _MAX_COUNTS).unionByName(
-        _commonest(prose, ["next"], _MAX_COUNTS), allowMissingColumns=True
+    free_tokens = _token_rows(texts, identifiers).where(F.col("marked").isNull())
+    label = F.col("prediction").cast("int")
+    tagged = model.transform(free_tokens).select(
+        "text_id",
+        "position",
+        "own",
+        F.inline(F.array(named(label=label, chance=F.array_max(vector_to_array("probability"))))),
+    )
+    # Adjacent tokens of one label are equally far ahead of their rank among that label's tokens.
+    rank = F.row_number().over(Window.partitionBy("text_id", "label").orderBy("position"))
+    runs = (
+        tagged.where(F.col("label") > 0)
+        .withColumn("run", F.col("position") - rank)
+        .groupBy("text_id", "label", "run")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "own")))["own"].alias("tokens"),
+            F.avg("chance").alias("confidence_score"),
+        )
+    )
+    first = F.col("tokens")[0]
+    written = F.concat_ws("", F.transform("tokens", lambda own: F.concat(own.gap, own.token)))
+    # A span begins and ends with a word, so signs at its ends are left out.
+    lead = F.regexp_extract(written, r"\A[^\p{L}\p{N}]*", 0)
+    core = F.regexp_extract(written, r"(?s)[\p{L}\p{N}](?:.*[\p{L}\p{M}\p{N}])?", 0)
+    return runs.select(
+        "text_id",
+        (first.start - F.length(first.gap) + F.length(lead)).alias("start_offset"),
+        F.length(core).alias("length"),
+        F.element_at(F.lit(MODEL_CATEGORIES), F.col("label")).alias("category"),
+        core.alias("entity_text"),
+        "confidence_score",
+    ).where(F.col("length") > 0)
+
+
+def recognize_entities(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """One row per entity in each whole ``body``, with its span, category and confidence.
+
+    ``subcategory`` tells a full name from a single one, and a post box from a street address.
+    Without a model, only the identifiers are found.
+    """
+    found = detect_pii_entities(texts)
+    if model is not None:
+        found = found.unionByName(_tagged_spans(texts, model))
+    category, text = F.col("category"), F.col("entity_text")
+    name_form = F.when(text.rlike(r"\s"), "FullName").otherwise("SingleName")
+    address_form = F.when(text.rlike(r"(?i)\bbox\b"), "PostBox").otherwise("StreetAddress")
+    subcategory = F.when(category == "Person", name_form).when(category == "Address", address_form)
+    return found.select(
+        "text_id",
+        "start_offset",
+        "length",
+        category,
+        subcategory.alias("subcategory"),
+        text,
+        "confidence_score",
     )
-    counts.fillna({"category": _PROSE}).write.parquet(f"{folder}/counts")
-
-
-def _load_words(spark: SparkSession, folder: str) -> Vocabulary:
-    words = defaultdict(list)
-    for row in spark.read.parquet(f"{folder}/words").collect():
-        words[row.word_class].append(row.word)
-    return dict(words)
-
-
-def load_text_model(spark: SparkSession, folder: str) -> TextModel:
-    """Turn saved counts into probabilities. A first step also carries the chance of its kind."""
-    counts = spark.read.parquet(f"{folder}/counts").collect()
-    totals = Counter()
-    for row in counts:
-        totals[row.category, row.subcategory, row.symbol] += row["count"]
-    personal_kinds = sum(category != NO_PII and symbol == _EDGE for category, _, symbol in totals)
-
-    steps, prose = defaultdict(dict), {}
-    for row in counts:
-        chance = row["count"] / totals[row.category, row.subcategory, row.symbol]
-        if row.symbol == _EDGE:
-            chance *= _VALUE_RATE if row.category == NO_PII else _VALUE_RATE / personal_kinds
-        if row.category == _PROSE:
-            prose[row.next] = chance
-        else:
-            steps[row.symbol, row.next][row.category, row.subcategory] = chance
-    return TextModel(_load_words(spark, folder), dict(steps), prose)
-
-
-def _odds_by_length(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> Iterator[Odds]:
-    """For the first symbol, the first two and so on: each kind's odds against prose."""
-    running, previous = None, _EDGE
-    for symbol in (ahead[0].lstrip(), *ahead[1:]):
-        spellings = (symbol, f" {symbol}") if running is None else (symbol,)
-        in_prose = sum(model.prose.get(spelling, rarest) for spelling in spellings)
-        running = {
-            kind: (1 if running is None else running[kind]) * chance / in_prose
-            for kind, chance in model.steps.get((previous, symbol), {}).items()
-            if running is None or kind in running
-        }
-        if not running:
-            return
-        endings = model.steps.get((symbol, _EDGE), {})
-        yield {kind: odds * endings[kind] for kind, odds in running.items() if kind in endings}
-        previous = symbol
-
-
-def _best_reading(model: TextModel, rarest: float, ahead: tuple[str, ...]) -> tuple | None:
-    """The likeliest value that starts here: its length, category, subcategory and confidence."""
-    readings = enumerate(_odds_by_length(model, rarest, ahead), start=1)
-    length, by_kind = max(readings, key=lambda reading: sum(reading[1].values()), default=(0, {}))
-    total = sum(by_kind.values())
-    if total < 1:
-        return None
-
-    by_category = Counter()
-    for (category, _), odds in by_kind.items():
-        by_category[category] += odds
-    category = max(sorted(by_category), key=by_category.get)
-    finer = {name: odds for (of, name), odds in by_kind.items() if of == category and name}
-    subcategory = max(sorted(finer), key=finer.get, default=None)
-    return length, category, subcategory, round(by_category[category] / (1 + total), 6)
-
-
-def _entities(
-    tokens: list[str], symbols: list[str], read: Callable[[tuple], tuple | None]
-) -> Iterator[tuple]:
-    """``_ENTITY`` tuples for one text, from left to right. Harmless values are stepped over."""
-    first, ends = 0, list(itertools.accumulate(map(len, tokens), initial=0))
-    while first < len(symbols):
-        is_prose = symbols[first : first + 2] == _RUNNING_PROSE
-        reading = None if is_prose else read(tuple(symbols[first : first + MAX_ENTITY_TOKENS]))
-        length, category, subcategory, score = reading or (1, NO_PII, None, 0)
-        if category != NO_PII and score >= MIN_CONFIDENCE:
-            text = "".join(tokens[first : first + length]).lstrip(WHITE_SPACE)
-            yield ends[first + length] - len(text), len(text), category, subcategory, text, score
-        first += length
-
-
-def recognize_entities(texts: DataFrame, model: TextModel) -> DataFrame:
-    """One row per entity in each whole ``body``, with its span, kind and confidence."""
-    shared = texts.sparkSession.sparkContext.broadcast(vars(model))
-    returns = DataType.fromDDL(array_of(_ENTITY))
-    arrow_type = to_arrow_type(returns)
-
-    def find_entities(token_lists: pa.Array, symbol_lists: pa.Array) -> pa.Array:
-        local = TextModel(**shared.value)
-        rarest = min(local.prose.values(), default=1) / _MIN_FILES
-        read = functools.lru_cache(1 << 16)(functools.partial(_best_reading, local, rarest))
-        found = [
-            list(_entities(tokens.as_py(), symbols.as_py(), read))
-            for tokens, symbols in zip(token_lists, symbol_lists)
-        ]
-        return pa.array(found, arrow_type)
-
-    entities = F.arrow_udf(find_entities, returns)("tokens", _symbols(F.col("tokens"), model.words))
-    tokenized = texts.where(F.col("body").isNotNull()).withColumn("tokens", _tokens("body"))
-    return tokenized.select("text_id", F.inline(entities))

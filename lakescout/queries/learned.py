@@ -11,16 +11,12 @@ from lakescout.scale.workspace import new_folder
 from lakescout.sources.tables import read_table
 
 
-def _cells_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "cell_samples"), read_table(spark, data_dir, "column_labels")
-
-
 def learn_column_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sampled column, tagged by a detector learned from the stewards' earlier labels.
 
     It looks at the shapes of cells too, so it finds what no name gives away.
     """
-    cells, labels = _cells_and_labels(spark, data_dir)
+    cells, labels = (read_table(spark, data_dir, n) for n in ("cell_samples", "column_labels"))
     folder = new_folder(spark, "column-model")
     return column_pii.learn_column_pii(cells, labels, settings.LABELS_HELD_OUT_FROM, folder).scores
 
@@ -38,11 +34,10 @@ def predict_review_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recognize_free_text_pii(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names, addresses and identifiers in each text, by a language model of the labeled cells.
+    """Names, addresses and identifiers in each text, by a model of the stewards' marked notes.
 
     Names and postal addresses follow no pattern that a rule could state.
     """
-    texts, folder = read_spread(spark, data_dir, "text_extracts"), new_folder(spark, "text-model")
-    values = text_pii.labeled_values(*_cells_and_labels(spark, data_dir))
-    text_pii.train_text_model(values, texts, folder)
-    return text_pii.recognize_entities(texts, text_pii.load_text_model(spark, folder))
+    notes, folder = read_spread(spark, data_dir, "case_notes"), new_folder(spark, "text-model")
+    model = text_pii.train_text_model(notes, folder)
+    return text_pii.recognize_entities(read_spread(spark, data_dir, "text_extracts"), model)

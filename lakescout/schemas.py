@@ -206,13 +206,13 @@ CATALOG = {
     **FILE_DETAILS,
     "classification": "string",
     "lineage": struct_of(LINEAGE),
-    # The newest scan result or file event that was merged into the record.
+    # The newest scan result that was merged into the record, by the scanner's clock.
     "result_id": "bigint",
     "observed_at": "timestamp_ntz",
+    # The newest file event that was merged into it, by the file's own time of modification.
+    "event_modified": "timestamp_ntz",
     "approval": struct_of(HISTORY_ENTRY),
     "rejection": struct_of(HISTORY_ENTRY),
-    # How many older decisions are in the decision log but not in ``review_history``.
-    "history_overflow": "bigint",
     "imported": struct_of(IMPORT_DETAILS),
 }
 
@@ -222,8 +222,10 @@ SIGHTING = {
     **FILE_VERSION,
     **FILE_DETAILS,
     **pick(CATALOG, "folder_path", "environment", "env_type", "data_source_type"),
-    **pick(CATALOG, "result_id", "observed_at", "discovered_at"),
+    **pick(CATALOG, "result_id", "observed_at", "event_modified", "discovered_at"),
     "run_id": "string",
+    # True if the listing showed only size and time, so the store's other properties are unknown.
+    "lacks_properties": "boolean",
 }
 
 # One file in a digest. It has an ``id`` if it is cataloged, else a ``result_id``.
@@ -319,6 +321,12 @@ COLUMN_LABELS = {
 
 TEXT_EXTRACTS = {"text_id": "bigint", "record_id": "bigint", "body": "string"}
 
+# Texts in which stewards have marked names and addresses. ``spans`` is null if nobody has looked.
+CASE_NOTES = TEXT_EXTRACTS | {
+    "spans": array_of({"start_offset": "int", "length": "int", "category": "string"}),
+    "labeled_at": "timestamp_ntz",
+}
+
 PII_RULES = {"rule_id": "bigint", "keyword": "string", "match_mode": "string", "pii_type": "string"}
 
 INPUT_TABLES = {
@@ -333,5 +341,6 @@ INPUT_TABLES = {
     "cell_samples": CELL_SAMPLES,
     "column_labels": COLUMN_LABELS,
     "text_extracts": TEXT_EXTRACTS,
+    "case_notes": CASE_NOTES,
     "pii_rules": PII_RULES,
 }

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakescout import schemas
+from lakescout.functions.times import moment
 from lakescout.models import text_pii
 from lakescout.models.column_pii import NO_PII, learn_column_pii
 from lakescout.models.review_outcome import predict_review_outcome
@@ -90,30 +91,67 @@ def test_records_are_scored_with_hardly_any_reviews(spark, tmp_path, known, chan
     assert {row.reject_probability for row in scores.collect()} == {chance}
 
 
-def test_unseen_values_are_recognised_in_prose(spark, large_tables, tmp_path):
-    values = text_pii.labeled_values(*_cells_and_labels(spark, large_tables))
-    is_held_out = F.col("record_id") % 4 == 0
-    texts = read_table(spark, large_tables, "text_extracts")
-    text_pii.train_text_model(values.where(~is_held_out), texts, str(tmp_path))
-
-    # Each held-out cell is planted in a made-up sentence.
-    lead = "🙂 lorem ipsum dolor "
-    planted = (
-        values.where(is_held_out & F.col("cell").rlike(r"\A\S.{3,}\S\z"))
-        .select(F.struct("category", "cell").alias("text_id"))
-        .distinct()
-        .withColumn("body", F.concat(F.lit(lead), "text_id.cell", F.lit(" sit amet.")))
-    )
-    found = text_pii.recognize_entities(planted, text_pii.load_text_model(spark, str(tmp_path)))
-    right = found.where(
-        (F.col("entity_text") == F.col("text_id.cell"))
-        & (F.col("category") == F.col("text_id.category"))
-        & (F.col("start_offset") == len(lead))
-    )
-
-    totals, hits, flagged = (
-        dict(rows.groupBy("text_id.category").count().collect()) for rows in (planted, right, found)
-    )
-    for category in ("Address", "Email", "PhoneNumber", "Person"):
-        assert hits[category] / totals[category] >= 0.5
-    assert flagged.get(NO_PII, 0) / totals[NO_PII] <= 0.1
+@pytest.fixture(scope="module")
+def notes(spark, large_tables):
+    marked = read_table(spark, large_tables, "case_notes").where("spans IS NOT NULL")
+    is_later = F.col("labeled_at") >= moment(LABELS_HELD_OUT_FROM)
+    return marked.repartition(8).withColumn("held_out", is_later.eqNullSafe(True))
+
+
+@pytest.fixture(scope="module")
+def text_model(notes, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("text"))
+    return text_pii.train_text_model(notes.where("NOT held_out"), folder)
+
+
+def test_spans_of_later_notes_are_recognised(notes, text_model):
+    later, span = notes.where("held_out"), ["text_id", "start_offset", "length", "category"]
+    marked = set(later.select("text_id", F.inline("spans")).select(span).collect())
+    recognised = text_pii.recognize_entities(later, text_model)
+    found = set(recognised.where("category IN ('Person', 'Address')").select(span).collect())
+    assert len(found & marked) >= 0.8 * len(marked) > 0
+    assert len(found & marked) >= 0.75 * len(found)
+
+
+# Made-up sentences, each with the entities that it holds.
+SENTENCES = {
+    "The Quarterly Report was approved by Human Resources on Monday.": [],
+    "Order 48213 shipped with 12000 units.": [],
+    "Invoice 77 for Project Aurora is due in March.": [],
+    "We moved 250 boxes to Room 12 last Friday.": [],
+    "🙂 Please call John Smith about the contract.": [("Person", "John Smith")],
+    "Send the parcel to 221 Baker Street before June.": [("Address", "221 Baker Street")],
+    "Dr Maria Okafor lives at 14 Elm Road, Springfield.": [
+        ("Person", "Maria Okafor"),
+        ("Address", "14 Elm Road, Springfield"),
+    ],
+    "please call john smith about the refund": [("Person", "john smith")],
+    "Dear Priya,\nyour number is 123-45-6789.": [("Person", "Priya"), ("SSN", "123-45-6789")],
+    "We spoke with Tomás Lindqvist on 555-555-0192.": [
+        ("Person", "Tomás Lindqvist"),
+        ("PhoneNumber", "555-555-0192"),
+    ],
+    "It is late. " * 2000 + "Thanks to Ada Quill.": [("Person", "Ada Quill")],
+    "": [],
+    None: [],
+}
+
+
+def test_hand_written_sentences_are_recognised(spark, text_model):
+    bodies = list(SENTENCES)
+    rows = ({"text_id": number, "body": body} for number, body in enumerate(bodies))
+    texts = table(spark, schemas.TEXT_EXTRACTS, rows)
+    spans = text_pii.recognize_entities(texts, text_model).collect()
+    assert all(bodies[s.text_id][s.start_offset :][: s.length] == s.entity_text for s in spans)
+
+    found = {(span.category, span.entity_text) for span in spans}
+    expected = {entity for entities in SENTENCES.values() for entity in entities}
+    assert {("Person", "John Smith"), ("Address", "221 Baker Street")} <= found
+    assert len(found & expected) >= 0.9 * max(len(found), len(expected)), found ^ expected
+
+
+def test_without_marked_notes_only_identifiers_are_found(spark, notes, tmp_path):
+    model = text_pii.train_text_model(notes.limit(0), str(tmp_path))
+    texts = table(spark, schemas.TEXT_EXTRACTS, [{"text_id": 1, "body": "Ada Quill, 10.0.0.1"}])
+    (found,) = text_pii.recognize_entities(texts, model).collect()
+    assert found.category == "IPAddress"
