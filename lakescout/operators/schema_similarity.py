@@ -1,11 +1,9 @@
-"""All pairs of nearly equal schemas, exactly, without comparing all pairs.
-
-This is prefix filtering with signatures of several names (Wang, Li and Feng, "Can we beat the
-prefix filtering?", SIGMOD 2012). With names sorted from rare to common, similar sets have so few
-names of their own that their first shared names lie near the front of both. Each set offers the
-combinations of its front names that could be those, and sets that offer the same one are checked.
-Several rare names in common are seldom chance, so few pairs are checked in vain, and a name that
-every schema has brings none together by itself.
+"""Pairs of nearly equal schemas, without comparing all pairs.
+
+Each distinct set of names gets MinHash signatures in bands, and sets that share a band are
+candidates. The bands are long enough that unrelated sets hardly ever meet, even if all their names
+are common ones, and many enough that a similar pair is almost never missed. No bucket is capped.
+Each candidate is checked exactly, so every pair returned is similar.
 """
 
 from __future__ import annotations
@@ -17,94 +15,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.operators.schema_groups import distinct_name_sets, with_name_sets
-from lakescout.scale.joins import lookup_join, salted_join
-from lakescout.scale.workspace import materialize
+from lakescout.scale.joins import salted_join
+from lakescout.scale.sizing import use_all_cores
+from lakescout.scale.workspace import materialize, materialize_as_table
 
 MIN_SIMILARITY = Fraction(4, 5)
 
-# How many names a signature has, by the most names that a set may have of its own. Longer
-# signatures select better, but a wide set would have too many of them.
-_SIGNATURE_NAMES = {4: 4, 8: 3, 50: 2}
-
-
-def _rare_names_first(sets: DataFrame) -> DataFrame:
-    names = sets.select("set_id", F.explode("names").alias("name"))
-    counted = lookup_join(names, names.groupBy("name").count(), ["name"], spread_by=["set_id"])
-    ordered = F.sort_array(F.collect_list(F.struct("count", "name")))["name"]
-    return counted.groupBy("set_id").agg(ordered.alias("names"))
+# The chance of finding a pair that is only just similar enough. Closer pairs fare better.
+RECALL = 0.999
 
-
-def _share(size: Column, fraction: Fraction) -> Column:
-    """A fraction of a size, rounded down."""
-    return F.floor(size * fraction.numerator / fraction.denominator).cast("int")
+# About how likely one band is to be shared by such a pair. Less gives more and longer bands.
+_BAND_CHANCE = 0.11
 
 
 def _is_similar(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
-def _signature_names(size: Column, threshold: Fraction) -> Column:
-    """The length of the signatures through which a set of this size meets those no smaller."""
-    own = _share(size, 1 - threshold)
-    by_width = (F.when(own <= most, names) for most, names in _SIGNATURE_NAMES.items())
-    fewest_shared = math.ceil(threshold / (1 - threshold))
-    return F.least(F.coalesce(*by_width, F.lit(1)), F.lit(fewest_shared))
+def _signatures(sets: DataFrame, threshold: Fraction, recall: float) -> DataFrame:
+    """One row per set and band, with the set's size and a bitmap in which each name flips a bit."""
+    length = max(round(math.log(_BAND_CHANCE) / math.log(threshold)), 1)
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**length))
+    bitmap = F.expr("aggregate(hashes, 0L, (bits, name) -> bits ^ shiftleft(1L, int(name & 63)))")
+    summary = F.struct(F.size("hashes").alias("size"), "set_id", bitmap.alias("bitmap"))
 
+    def lowest(place: int) -> Column:
+        seed = F.col("band") * length + place
+        return F.array_min(F.transform("hashes", lambda name: F.xxhash64(name.bitwiseXOR(seed))))
 
-def _signatures(sets: DataFrame, lengths: Column, own_share: Fraction) -> DataFrame:
-    """Each way to pick a set's first shared names, if at most ``own_share`` of it is skipped."""
-    size, length, skipped = F.size("names"), F.col("length"), F.col("skipped")
-    picks = (
-        sets.withColumn("length", F.explode(lengths))
-        .where(length <= size)
-        .withColumns({"skipped": F.lit(0), "signature": F.xxhash64(length)})
-    )
-    most_skipped = F.least(_share(size, own_share), size - length)
-    for taken in range(max(_SIGNATURE_NAMES.values())):
-        is_open = length > taken
-        choices = F.sequence(skipped, F.when(is_open, most_skipped).otherwise(skipped))
-        name = F.when(is_open, F.get("names", skipped + taken))
-        picks = picks.withColumn("skipped", F.explode(choices))
-        picks = picks.withColumn("signature", F.xxhash64("signature", name))
-    return picks.select("signature", F.struct(size.alias("size"), "set_id", skipped).alias("set"))
-
-
-def _candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    size = F.size("names")
-    own_length = _signature_names(size, threshold)
-    # Smaller partners may meet through longer signatures than the set itself would use.
-    partner_lengths = F.sequence(own_length, _signature_names(_share(size, threshold), threshold))
-    as_larger = _signatures(sets, partner_lengths, 1 - threshold)
-    as_smaller = _signatures(sets, F.array(own_length), (1 - threshold) / (1 + threshold))
-
-    small, large = F.col("small"), F.col("large")
-    met = salted_join(
-        as_larger.withColumnRenamed("set", "large"),
-        as_smaller.withColumnRenamed("set", "small"),
-        ["signature"],
-        spread_by=["large"],
+    return (
+        sets.select("set_id", F.transform("names", lambda name: F.xxhash64(name)).alias("hashes"))
+        .select("hashes", summary.alias("set"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select(F.xxhash64("band", *map(lowest, range(length))).alias("signature"), "set")
     )
-    most_shared = F.least(*(side["size"] - side["skipped"] for side in (small, large)))
-    could_match = _is_similar(most_shared, small["size"] + large["size"], threshold)
-    ids = (small["set_id"], large["set_id"])
+
+
+def candidate_pairs(
+    sets: DataFrame, threshold: Fraction = MIN_SIMILARITY, recall: float = RECALL
+) -> DataFrame:
+    """The pairs of sets (``set_id``, ``names``) that share a band and that no bound rules out.
+
+    Two sets differ in at least as many names as their bitmaps do in bits. That rejects nearly all
+    chance meetings inside the join, before anything is shuffled again.
+    """
+    signatures = materialize_as_table(_signatures(sets, threshold, recall))
+    left, right = (signatures.withColumnRenamed("set", side) for side in ("a", "b"))
+    a, b = F.col("a"), F.col("b")
+    sizes, differing = a["size"] + b["size"], F.bit_count(a["bitmap"].bitwiseXOR(b["bitmap"]))
+    most_shared = F.least(a["size"], b["size"], F.shiftright(sizes - differing, 1))
     return (
-        met.where((small < large) & (ids[0] != ids[1]) & could_match)
-        .select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
+        salted_join(left, right, ["signature"], spread_by=["a"])
+        .where((a["set_id"] < b["set_id"]) & _is_similar(most_shared, sizes, threshold))
+        .select(a["set_id"].alias("left_id"), b["set_id"].alias("right_id"))
         .distinct()
     )
 
 
-def similar_schemas(catalog: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """Every pair of different sets of column names whose Jaccard similarity reaches a threshold.
+def similar_schemas(
+    catalog: DataFrame, threshold: Fraction = MIN_SIMILARITY, recall: float = RECALL
+) -> DataFrame:
+    """The pairs of different sets of column names whose Jaccard similarity reaches a threshold.
 
-    Each set is represented by the lowest id that has it.
+    Each set is represented by the lowest id that has it. Each similar pair is found with a
+    probability of at least ``recall``, and every run finds the same ones.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("The threshold must lie strictly between 0 and 1.")
-    distinct = materialize(distinct_name_sets(with_name_sets(catalog)))
-    sets = materialize(_rare_names_first(distinct))
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("The threshold and the recall must lie strictly between 0 and 1.")
+    sets = materialize(distinct_name_sets(with_name_sets(catalog)).select("set_id", "names"))
 
-    pairs = candidates = materialize(_candidate_pairs(sets, threshold))
+    pairs = candidates = materialize(candidate_pairs(use_all_cores(sets), threshold, recall))
     for side in ("left", "right"):
         names = sets.toDF(f"{side}_id", f"{side}_names")
         pairs = salted_join(pairs, names, [f"{side}_id"], candidates.columns, like=candidates)
