@@ -1,8 +1,12 @@
-"""Strict reading of JSON text through Spark's variant type."""
+"""Strict reading of JSON text through Spark's variant type.
+
+Whether an object may repeat a key is up to ``spark.sql.variant.allowDuplicateKeys``, which
+``session.build_session`` turns on. Where it is off, such an object counts as unusable.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_SPACE = " \t\r\n"
@@ -12,11 +16,6 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT_VALUE = rf'(?:{_STRING}|\[(?:{_STRING}|[^"\[\]{{]++)*+\]|[\w.+-]++)'
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win; by default Spark refuses such objects."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_sealed(text: Column, opener: str) -> Column:
     """Parse ``[text, checksum]`` if the text starts with ``opener``; see ``unseal``.
 
@@ -46,11 +45,17 @@ def integer_member(document: Column | str, path: str, kind: str = "bigint") -> C
 
 
 def has_member(compact: Column, name: str) -> Column:
-    """Whether compact JSON text has a member of this name at any depth."""
+    """Whether compact JSON text has a member whose name fits the pattern, at any depth."""
     return compact.rlike(f'[{{,]"{name}":')
 
 
 def drop_member(compact: Column, name: str) -> Column:
-    """Remove the members of this name at any depth, unless they hold nested values."""
+    """Remove the members whose names fit the pattern, at any depth, unless they hold objects."""
     entry = f'"{name}":{_FLAT_VALUE}'
     return F.regexp_replace(compact, rf",{entry}|(?<=\{{){entry},?", "")
+
+
+def replace_strings(compact: Column, holding: str, replacement: str) -> Column:
+    """Replace each whole string, at any depth, in which the pattern ``holding`` is found."""
+    string = rf'"(?:(?!{holding})(?:[^"\\]|\\.))*+{holding}{_STRING[1:]}'
+    return F.regexp_replace(compact, string, f'"{replacement}"')

@@ -59,7 +59,6 @@ def document(name: str) -> Column:
 
 def parse_documents(dump: DataFrame) -> DataFrame:
     """Parse each JSON column once, for ``document``. Spark skips those that go unused."""
-    strict_json.allow_repeated_keys(dump.sparkSession)
     sealed = {
         f"_{name}": strict_json.parse_sealed(F.col(name), opener=empty[0])
         for name, empty in _EMPTY_VALUES.items()

@@ -5,9 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+import pandas as pd
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from lakescout.functions import entities, keywords
 from lakescout.functions.arrays import length_of, let, named, or_empty
@@ -119,29 +123,51 @@ def batch_detector(detect: Callable[[list[str]], list[list[str]]]) -> Detector:
     return F.arrow_udf(detect_or_fail, "array<string>")
 
 
-def _cascade(names: DataFrame, detector: Detector) -> DataFrame:
+def _guarded(detector: Detector) -> Detector:
+    """A pandas or Arrow function that answers null for a batch on which it raises."""
+    kind = getattr(detector, "evalType", None)
+    if kind == PythonEvalType.SQL_SCALAR_PANDAS_UDF:
+        detect = detector.func
+        return batch_detector(lambda texts: detect(pd.Series(texts)))
+    if kind == PythonEvalType.SQL_SCALAR_ARROW_UDF:
+        detect = detector.func
+        return batch_detector(lambda texts: detect(pa.array(texts)).to_pylist())
+    return detector
+
+
+def _cascade(names: DataFrame, detector: Detector, max_chars: int | None) -> DataFrame:
     name, first, second = F.col("name"), F.col("first"), F.col("second")
     has_entities = length_of(first) > 0
     decided_by = F.when(has_entities, "entities").when(F.size(second) > 0, "keywords")
-    return names.withColumns({"first": detector(name), "second": keywords.name_types(name)}).select(
+    opinions = {"first": detector(_within("name", max_chars)), "second": keywords.name_types(name)}
+    return names.withColumns(opinions).select(
         *names.columns,
         decided_by.otherwise("none").alias("detector"),
         F.when(has_entities, F.array_distinct(first)).otherwise(second).alias("pii_types"),
     )
 
 
-def pii_cascade(records: DataFrame, detector: Detector | None = None) -> DataFrame:
+def pii_cascade(
+    records: DataFrame, detector: Detector | None = None, max_chars: int | None = None
+) -> DataFrame:
     """Tag column names by an entity detector, and by keywords where it finds nothing or fails.
 
     This catches files without a header, whose first row of data was taken for one. A detector of
-    the caller's may be slow or unsteady, so it is asked about each distinct name just once.
+    the caller's may be slow or unsteady, so it is asked about each distinct name just once. If it
+    is a ``pandas_udf`` or ``arrow_udf``, a failure costs only that batch its answers. If any other
+    detector fails its job, keywords decide for all. It sees the first ``max_chars`` of a name.
     """
     columns = explode_names(records)
     if detector is None:
-        return _cascade(columns, entities.entity_categories)
-
-    names = columns.where(F.col("name") != "").select("name").distinct()
-    verdicts = materialize(_cascade(names, detector))
+        return _cascade(columns, entities.entity_categories, max_chars)
+
+    names = materialize(columns.where(F.col("name") != "").select("name").distinct())
+    asked = _cascade(names, _guarded(detector), max_chars)
+    try:
+        verdicts = materialize(asked)
+    except (PySparkException, Py4JJavaError):
+        logging.getLogger(__name__).exception("The detector failed, so keywords decide.")
+        verdicts = _cascade(names, lambda _: F.lit(None).cast("array<string>"), max_chars)
     return lookup_join(columns, verdicts, ["name"], spread_by=["id"], how="left").select(
         *columns.columns,
         F.coalesce("detector", F.lit("none")).alias("detector"),

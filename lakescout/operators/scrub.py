@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import let, named
 from lakescout.functions.keywords import is_pii_name
-from lakescout.functions.strict_json import drop_member, has_member, member
+from lakescout.functions.strict_json import drop_member, has_member, member, replace_strings
 from lakescout.operators.columns import explode_columns
 from lakescout.operators.dump import document, parse_documents
 from lakescout.schemas import DUMP_LISTS, DUMP_OBJECTS
@@ -18,7 +18,13 @@ from lakescout.schemas import DUMP_LISTS, DUMP_OBJECTS
 # Stands in for text that cannot be scrubbed member by member. Like that text, it is not JSON.
 WITHHELD = "(withheld)"
 
-_SECRET = "connection_string"
+# The names under which connection strings are kept, and the parts that give one away anywhere.
+_SECRET = "(?i:conn(?:ection)?[ _-]?str(?:ing)?)"
+_SECRET_VALUE = r"(?i:(?:AccountKey|SharedAccessKey|SharedAccessSignature|Password|[?&]sig) ?=)"
+
+# JSON can write any character as an escape, behind which broken text could hide either of those.
+_ESCAPED_ASCII = r"\\u00[2-7]"
+
 _SAMPLES = ("sample_values", "sample_value")
 
 
@@ -46,11 +52,12 @@ def _members(value: Column) -> Column:
 
 
 def _without(value: Column, *names: str) -> Column:
-    """A variant as JSON text without the named members; null if any cannot be removed."""
+    """A variant as JSON text without the named members or secret values; null if any remains."""
 
     def if_clean(text: Column) -> Column:
         remains = functools.reduce(operator.or_, (has_member(text, name) for name in names))
-        return F.when(~remains, text)
+        masked = replace_strings(text, _SECRET_VALUE, WITHHELD)
+        return F.when(~remains, F.when(text.rlike(_SECRET_VALUE), masked).otherwise(text))
 
     return let(functools.reduce(drop_member, names, F.to_json(value)), if_clean)
 
@@ -85,7 +92,10 @@ def scrubbed_text(name: str) -> Column:
     elif name in ("storage_location", "storage_data_metadata"):
         is_suspect, cleaned = text != "", _without(document(name), _SECRET, *_SAMPLES)
     else:
-        is_suspect, cleaned = text.contains(_SECRET), _without(document(name), _SECRET)
+        hints = f"{_SECRET}|{_SECRET_VALUE}"
+        unescaped_has_hint = F.coalesce(F.to_json(document(name)).rlike(hints), F.lit(True))
+        is_suspect = text.rlike(hints) | (text.rlike(_ESCAPED_ASCII) & unescaped_has_hint)
+        cleaned = _without(document(name), _SECRET)
     return F.when(is_suspect, F.coalesce(cleaned, F.lit(WITHHELD))).otherwise(text)
 
 

@@ -31,7 +31,8 @@ def pii_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
     In a file without a header the names are really data, which keywords would overlook.
     """
-    return pii.pii_cascade(read_spread(spark, data_dir, "catalog_records"))
+    records = read_spread(spark, data_dir, "catalog_records")
+    return pii.pii_cascade(records, max_chars=DETECTOR_CHARS)
 
 
 def tag_pii_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Paths and schemas compress so well that file sizes would get large tables broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Hand-edited JSON may repeat a key. As in most parsers, the last one then wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every file for good, which no executor's heap could.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 import random
 from datetime import timezone
 from fractions import Fraction
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from lakescout.operators.changes import schema_drift
 from lakescout.operators.custom_rules import tag_with_rules
 from lakescout.operators.locations import resolve_locations
 from lakescout.operators.schema_groups import schema_families
-from lakescout.operators.schema_similarity import similar_schemas
+from lakescout.operators.schema_similarity import candidate_pairs, similar_schemas
 from lakescout.plans.searches import answer_searches
 from lakescout.sources.lakes import cut_samples
 from lakescout.sources.store_tables import REFUSED_SEARCHES
@@ -159,6 +161,27 @@ def test_keywords_stand_in_for_a_detector(spark, is_down):
     assert tagged.select("detector", "pii_types").collect() == [first, *rest]
 
 
+@pytest.mark.parametrize("is_wrapped", [False, True])
+def test_keywords_stand_in_for_a_pandas_udf_that_raises(spark, is_wrapped):
+    @F.pandas_udf("array<string>")
+    def detect(names: pd.Series) -> pd.Series:
+        if names.eq("ssn").any():
+            raise ConnectionError("The model does not answer.")
+        return names.map(lambda name: ["Person"])
+
+    detector = (lambda name: detect(F.lower(name))) if is_wrapped else detect
+    for name, expected in {"ssn": ("keywords", ["SSN"]), "zip": ("entities", ["Person"])}.items():
+        records = _catalog(spark, [record(1, schema_columns=columns(name))])
+        tagged = pii.pii_cascade(records, detector)
+        assert tagged.select("detector", "pii_types").collect() == [expected]
+
+
+def test_the_cascades_detector_can_have_a_limit(spark):
+    records = _catalog(spark, [record(1, schema_columns=columns("x" * 20 + " 1.2.3.4"))])
+    found = [pii.pii_cascade(records, max_chars=limit).first().detector for limit in (20, None)]
+    assert found == ["none", "entities"]
+
+
 def test_token_rules_match_whole_words(spark):
     rules = [(" City ", "token"), ("birth date", "token"), ("é", "substring"), ("-", "token")]
     rows = (
@@ -234,6 +257,18 @@ def test_similar_schemas_are_all_found(spark, threshold):
     assert sorted(found.collect()) == expected
 
 
+def test_schemas_of_common_names_give_few_candidates(spark):
+    chance, names = random.Random(3), [f"c{number}" for number in range(40)]
+    sets = [chance.sample(names, 22) for _ in range(3800)]
+    # Each planted pair has 18 names in common and two of its own, which is just similar enough.
+    sets = [*(drawn[:20] for drawn in sets), *(drawn[2:] for drawn in sets[:200])]
+    rows = ({"set_id": number, "names": drawn} for number, drawn in enumerate(sets))
+    pairs = candidate_pairs(table(spark, {"set_id": "bigint", "names": "array<string>"}, rows))
+    found = set(map(tuple, pairs.collect()))
+    assert len(found) < 0.001 * math.comb(len(sets), 2)
+    assert len(found & {(number, 3800 + number) for number in range(200)}) >= 198
+
+
 def test_families_follow_chains_of_single_changes(spark):
     names = ["abcd", "abcde", "bcde", "bcdef", "ABCD", "abc", "abcdxy", ""]
     families = schema_families(_with_names(spark, list(map(frozenset, names))))
