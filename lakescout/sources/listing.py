@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import errno
 import functools
 import itertools
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakescout.functions.arrays import named
 from lakescout.functions.paths import base_name, is_safe_path, is_within
 from lakescout.scale.workspace import materialize, materialize_as_table
+from lakescout.schemas import LOCATION
 from lakescout.sources.storage import (
     ACCOUNT,
     CALLS_IN_FLIGHT,
@@ -23,11 +27,17 @@ from lakescout.sources.storage import (
     with_fields,
 )
 
-# How many entries a task lists below one starting point before it hands the remaining directories
-# back to be dealt out again. This is what divides one huge container among the executors.
+# How many entries a task looks at below one starting point before it hands the rest back to be
+# dealt out again. This is what divides one huge container among the executors.
 ENTRIES_PER_PASS = 2000
 
-FILE, DIRECTORY, FAILED, _UNVISITED = "file", "directory", "failed", "unvisited"
+FILE, DIRECTORY, FAILED = "file", "directory", "failed"
+
+# What ``look_up_paths`` can find besides those.
+MISSING, NO_ACCOUNT, UNSAFE_PATH = "missing", "no_account", "unsafe_path"
+
+# What is handed back: a directory that is yet to be listed, and a name that is yet to be looked up.
+_UNVISITED, _UNEXAMINED = "unvisited", "unexamined"
 
 _ENTRY_DDL = (
     "full_path string, kind string, size_bytes bigint, last_modified timestamp_ntz, error string"
@@ -44,73 +54,107 @@ _ENTRY = pa.schema(
 _ENTRIES_PER_BATCH = 10_000
 
 
-def _children(connection: Connection, base: str, folder: str) -> list[tuple]:
-    """``_ENTRY`` tuples for what lies directly in ``base/folder``, relative to ``base``."""
+def _entry(path: str, info: fs.FileInfo) -> tuple:
+    if info.is_file:
+        return path, FILE, info.size, info.mtime_ns // 1000, None
+    return path, DIRECTORY if info.type == fs.FileType.Directory else MISSING, None, None, None
+
+
+def _look_up(connection: Connection, base: str, path: str) -> tuple:
+    """The ``_ENTRY`` at ``base/path``. Nothing lies under a name that the storage cannot hold."""
+    try:
+        files, full_path = connection.locate(f"{base}/{path}".strip("/"))
+        return _entry(path, files.get_file_info(full_path))
+    except STORAGE_ERRORS as error:
+        if getattr(error, "errno", None) == errno.ENAMETOOLONG or "\0" in base + path:
+            return path, MISSING, None, None, None
+        return path, FAILED, None, None, str(error)
+
+
+def _names_in(directory: Iterator[os.DirEntry], prefix: str) -> Iterator[tuple]:
+    with directory:
+        for child in directory:
+            yield prefix + child.name, _UNEXAMINED, None, None, None
+
+
+def _children(connection: Connection, base: str, folder: str) -> Iterable[tuple]:
+    """``_ENTRY`` tuples for what lies directly in ``base/folder``, relative to ``base``.
+
+    A mounted file system is read name by name, and each name is still to be looked up. Arrow
+    returns the listing of a remote directory only as a whole, but with the sizes and times.
+    """
+    prefix = f"{folder}/" if folder else ""
     try:
         files, path = connection.locate(f"{base}/{folder}".strip("/"))
+        if files.type_name == "local":
+            return _names_in(os.scandir(path), prefix)
         children = files.get_file_info(fs.FileSelector(path))
-    except STORAGE_ERRORS as error:
+    except (*STORAGE_ERRORS, ValueError) as error:
         # A configured folder may be missing, but a missing root is a mistake.
         is_absent = isinstance(error, (FileNotFoundError, NotADirectoryError)) and (base or folder)
         return [] if is_absent else [(folder, FAILED, None, None, str(error))]
-    prefix = f"{folder}/" if folder else ""
-    return [
-        (prefix + child.base_name, FILE, child.size, child.mtime_ns // 1000, None)
-        if child.is_file
-        else (prefix + child.base_name, DIRECTORY, None, None, None)
-        for child in children
-        if child.type in (fs.FileType.File, fs.FileType.Directory)
-    ]
+    return (_entry(prefix + child.base_name, child) for child in children)
 
 
 def _entries_below(
-    connection: Connection, base: str, start: str, recursive: bool, budget: int
+    connection: Connection, base: str, start: str, kind: str, recursive: bool, budget: float
 ) -> Iterator[tuple]:
-    """The entries below a folder, breadth first, then the directories that were not reached."""
-    waiting = [start]
-    while waiting and budget > 0:
+    """The entries at and below a starting point, breadth first, with what is handed back."""
+    found, waiting = [(start, kind, None, None, None)], []
+    while True:
+        for entry in found:
+            if entry[1] == _UNEXAMINED and budget >= 0:
+                entry = _look_up(connection, base, entry[0])
+            if entry[1] == DIRECTORY and recursive:
+                entry = (entry[0], _UNVISITED, None, None, None)
+            if entry[1] == _UNVISITED and budget >= 0:
+                waiting.append(entry[0])
+            elif entry[1] != MISSING:
+                yield entry
+            budget -= 1
+        if not waiting or budget < 0:
+            break
         folders, waiting = waiting[:CALLS_IN_FLIGHT], waiting[CALLS_IN_FLIGHT:]
-        for children in connection.each(functools.partial(_children, connection, base), folders):
-            budget -= len(children)
-            for path, kind, *properties in children:
-                if kind == DIRECTORY and recursive:
-                    waiting.append(path)
-                else:
-                    yield path, kind, *properties
+        listings = connection.each(functools.partial(_children, connection, base), folders)
+        found = itertools.chain.from_iterable(listings)
     for folder in waiting:
         yield folder, _UNVISITED, None, None, None
 
 
-def _list_once(starts: DataFrame, root: str, budget: int) -> DataFrame:
-    """Replace the ``full_path`` of each row by the entries below ``_base/full_path``."""
-    carried = starts.drop("full_path").schema
+def _with_entries(rows: pa.RecordBatch, entries: Iterable[tuple]) -> pa.RecordBatch:
+    for field, values in zip(_ENTRY, zip(*entries)):
+        rows = rows.append_column(field, pa.array(values, field.type))
+    return rows
+
+
+def _list_once(starts: DataFrame, root: str, budget: float) -> DataFrame:
+    """Replace each row's ``full_path`` and ``kind`` by the entries found there in ``_base``."""
+    replaced = ["full_path", "kind"]
+    carried = starts.drop(*replaced).schema
 
     def list_batch(connection: Connection, batch: pa.RecordBatch) -> Iterator:
-        requests = batch.select(["_base", "full_path", "is_recursive"]).to_pydict().values()
+        requests = batch.select(["_base", *replaced, "is_recursive"]).to_pydict().values()
         found = (
-            (index, *entry)
+            (index, entry)
             for index, request in enumerate(zip(*requests))
             for entry in _entries_below(connection, *request, budget)
         )
-        while chunk := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
-            indices, *columns = zip(*chunk)
-            rows = batch.drop_columns("full_path").take(list(indices))
-            for field, values in zip(_ENTRY, columns):
-                rows = rows.append_column(field, pa.array(values, field.type))
-            yield rows
+        for chunk in itertools.batched(found, _ENTRIES_PER_BATCH):
+            indices, entries = zip(*chunk)
+            yield _with_entries(batch.drop_columns(replaced).take(list(indices)), entries)
 
     return map_batches(starts, root, list_batch, with_fields(carried, _ENTRY_DDL))
 
 
 def _one_level(folders: DataFrame, root: str) -> DataFrame:
-    starts = folders.withColumns({"full_path": F.lit(""), "is_recursive": F.lit(False)})
-    return _list_once(starts, root, budget=1).drop("_base", "is_recursive")
+    start = {"full_path": F.lit(""), "kind": F.lit(_UNVISITED), "is_recursive": F.lit(False)}
+    return _list_once(folders.withColumns(start), root, float("inf")).drop("_base", "is_recursive")
 
 
-def _directories(entries: DataFrame) -> DataFrame:
-    """The directories among entries. A failure raises, as skipping it would pass for emptiness."""
+def _of_kind(entries: DataFrame, wanted: str) -> DataFrame:
+    """The entries of one kind. A failure raises, as skipping it would pass for emptiness."""
     kind = F.when(F.col("kind") == FAILED, F.raise_error(F.col("error"))).otherwise(F.col("kind"))
-    return entries.where(kind == DIRECTORY)
+    return entries.where(kind == wanted)
 
 
 def list_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +162,8 @@ def list_accounts(spark: SparkSession, root: str) -> DataFrame:
     if ACCOUNT in root:
         raise ValueError(f"The accounts of {root} cannot be listed, so they must be configured.")
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("_base"))
-    return _directories(_one_level(top, root)).select(F.col("full_path").alias("account_name"))
+    folders = _of_kind(_one_level(top, root), DIRECTORY)
+    return folders.select(F.col("full_path").alias("account_name"))
 
 
 def account_entries(accounts: DataFrame, root: str) -> DataFrame:
@@ -130,7 +175,8 @@ def account_entries(accounts: DataFrame, root: str) -> DataFrame:
 
 def only_containers(entries: DataFrame) -> DataFrame:
     """The ``account_name`` and ``container`` of the directories among ``account_entries``."""
-    return _directories(entries).select("account_name", F.col("full_path").alias("container"))
+    folders = _of_kind(entries, DIRECTORY)
+    return folders.select("account_name", F.col("full_path").alias("container"))
 
 
 def list_containers(accounts: DataFrame, root: str) -> DataFrame:
@@ -152,14 +198,16 @@ def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS)
     container = F.concat_ws("/", "account_name", "container")
     start = F.rtrim("folder", F.lit("/"))
     inside_root = is_safe_path(container) & ((start == "") | is_safe_path(start))
-    waiting = folders.where(inside_root).withColumns({"_base": container, "full_path": start})
+    waiting = folders.where(inside_root).withColumns(
+        {"_base": container, "full_path": start, "kind": F.lit(_UNVISITED)}
+    )
 
-    passes = []
+    passes, is_handed_back = [], F.col("kind").isin(_UNVISITED, _UNEXAMINED)
     while not passes or not waiting.isEmpty():
         dealt = spread_requests(waiting, "_base", "full_path")
         entries = materialize_as_table(_list_once(dealt, root, budget))
-        passes.append(entries.where(F.col("kind") != _UNVISITED))
-        waiting = entries.where(F.col("kind") == _UNVISITED).select(*waiting.columns)
+        passes.append(entries.where(~is_handed_back))
+        waiting = entries.where(is_handed_back).select(*waiting.columns)
     return functools.reduce(DataFrame.union, passes).drop("_base")
 
 
@@ -183,30 +231,60 @@ def outermost_folders(folders: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def only_files(entries: DataFrame) -> DataFrame:
-    """The files among listed entries, each with its ``name``."""
-    files = entries.where(F.col("kind") == FILE).drop("kind", "error")
-    return files.withColumn("name", base_name("full_path"))
+    """The files among listed entries, each with its ``name``. A failed entry raises its error."""
+    return _of_kind(entries, FILE).drop("kind", "error").withColumn("name", base_name("full_path"))
 
 
 def list_objects(folders: DataFrame, root: str) -> DataFrame:
-    """Every file in a table of folders, empty and hidden ones included; see ``list_entries``."""
+    """Every file in a table of folders, empty and hidden ones included; see ``list_entries``.
+
+    The inventory is complete or the job fails: a folder that exists but cannot be listed raises.
+    """
     return only_files(list_entries(folders, root))
 
 
 def list_top_directories(containers: DataFrame, root: str) -> DataFrame:
-    """The files of each container's root and top-level directories, directly and at any depth."""
-    containers = materialize(containers)
-    tops = list_entries(containers.withColumn("is_recursive", F.lit(False)), root)
-    directories = tops.where(F.col("kind") == DIRECTORY).select(
-        "account_name", "container", F.col("full_path").alias("folder")
-    )
-    folders = directories.unionByName(containers.withColumn("folder", F.lit("")))
-    both_ways = folders.withColumn("is_recursive", F.explode(F.lit([False, True])))
-    return list_objects(both_ways, root).select(
-        "account_name",
-        "container",
-        F.col("folder").alias("directory"),
-        "is_recursive",
-        "full_path",
-        "size_bytes",
+    """The files of each container's root and top-level directories, directly and at any depth.
+
+    Each container is walked once, and a file's path says in which of the listings it belongs.
+    """
+    parts = F.split("full_path", "/", 3)
+
+    def listings(directory: Column, depth: int) -> list[Column]:
+        return [
+            F.when(F.size(parts) == depth, named(directory=directory, is_recursive=F.lit(False))),
+            F.when(F.size(parts) >= depth, named(directory=directory, is_recursive=F.lit(True))),
+        ]
+
+    belongs_in = F.array_compact(F.array(*listings(F.lit(""), 1), *listings(parts[0], 2)))
+    return list_objects(containers.select("account_name", "container"), root).select(
+        "account_name", "container", F.inline(belongs_in), "full_path", "size_bytes"
     )
+
+
+def look_up_paths(paths: DataFrame, root: str) -> DataFrame:
+    """Ask storage about each row's ``account_name``, ``container`` and ``full_path``.
+
+    This adds ``kind``, ``size_bytes``, ``last_modified`` and ``error``, in place of any columns of
+    those names. Nothing is listed or read, no path may leave the root, and a lookup that fails
+    stops no other. Rows are dealt out in turn, so a much-repeated path is shared among tasks.
+    """
+
+    def look_up_batch(connection: Connection, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        account_kind = functools.cache(lambda account: _look_up(connection, account, "")[1])
+
+        def look_up(is_safe: bool, account: str, container: str, path: str) -> tuple:
+            if not is_safe:
+                return path, UNSAFE_PATH, None, None, None
+            entry = _look_up(connection, f"{account}/{container}", path)
+            if entry[1] == MISSING and account_kind(account) in (MISSING, FILE):
+                return path, NO_ACCOUNT, None, None, None
+            return entry
+
+        entries = connection.each(look_up, *batch.select(["_safe", *LOCATION]).to_pydict().values())
+        yield _with_entries(batch.drop_columns(["_safe", "full_path"]), entries)
+
+    requests = spread_requests(paths.drop(*_ENTRY.names[1:]))
+    is_safe = is_safe_path(F.array_join(F.array(*LOCATION), "/", ""))
+    schema = with_fields(requests.drop("full_path").schema, _ENTRY_DDL)
+    return map_batches(requests.withColumn("_safe", is_safe), root, look_up_batch, schema)

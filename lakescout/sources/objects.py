@@ -72,14 +72,14 @@ def _read_each(
             yield rows.append_column("read_error", pa.array(errors, pa.string()))
 
     request = F.struct(F.when(is_safe_path(_relative_path()), _relative_path()), length, *more)
-    requests = spread_requests(files, *LOCATION).withColumn("_request", request)
+    requests = spread_requests(files.withColumn("_request", request), "_request")
     schema = with_fields(files.schema, f"{name} binary, read_error string")
     return map_batches(requests, root, read_batch, schema)
 
 
 def _read_all(file: pa.NativeFile, listed_bytes: int) -> bytes:
     if listed_bytes > _MAX_CONTENT_BYTES:
-        raise OSError(f"{listed_bytes} bytes are more than one row can hold.")
+        raise OSError(f"{listed_bytes} bytes are more than one row can hold; use read_chunks.")
     return file.read()
 
 
@@ -105,9 +105,37 @@ def _read_ends(
     return sampled.withColumns({"side": side, "start_offset": start})
 
 
-def read_content(files: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's whole ``content``; empty, with a ``read_error``, if unreadable."""
-    return _read_each(files, root, "content", _read_all, F.coalesce("size_bytes", F.lit(0)))
+def _whole_or_raise(files: DataFrame) -> DataFrame:
+    """The rows without their ``read_error``, which is raised if there is one."""
+    error = F.col("read_error")
+    message = F.concat_ws(": ", _relative_path(), error)
+    content = F.when(error.isNull(), F.col("content")).otherwise(F.raise_error(message))
+    return files.withColumn("content", content).drop("read_error")
+
+
+def read_content(files: DataFrame, root: str, strict: bool = True) -> DataFrame:
+    """Add each listed file's whole ``content``.
+
+    A file that cannot be read fails the job, as does one of over 2 GB, which no row can hold and
+    which ``read_chunks`` is for. Without ``strict`` it has null content and a ``read_error``.
+    """
+    read = _read_each(files, root, "content", _read_all, F.coalesce("size_bytes", F.lit(0)))
+    if strict:
+        return _whole_or_raise(read)
+    return read.withColumn("content", F.when(F.col("read_error").isNull(), F.col("content")))
+
+
+def read_chunks(files: DataFrame, root: str, chunk_bytes: int = _BYTES_PER_BATCH) -> DataFrame:
+    """The whole content of listed files of any size, as rows of ``start_offset`` and ``content``.
+
+    One file's chunks are read by many tasks. An empty file has one empty chunk, and a file that
+    cannot be read fails the job.
+    """
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    offsets = F.sequence(F.lit(0), last_byte, F.lit(chunk_bytes))
+    chunks = files.withColumn("start_offset", F.explode(offsets))
+    request = F.lit(chunk_bytes), F.col("start_offset"), F.lit(False)
+    return _whole_or_raise(_read_each(chunks, root, "content", _read_range, *request))
 
 
 def read_head(files: DataFrame, root: str, length: int = HEAD_BYTES) -> DataFrame:

@@ -92,6 +92,17 @@ def test_a_folder_that_cannot_be_listed_is_reported(spark, tmp_path):
     write_files(tmp_path, {"a.csv": b""})
     entries = listing.list_entries(_folders(spark, "", "x" * 300), str(tmp_path)).collect()
     assert {(row.kind, bool(row.error)) for row in entries} == {("file", False), ("failed", True)}
+    with pytest.raises(Exception, match="name too long"):
+        listing.list_objects(_folders(spark, "", "x" * 300), str(tmp_path)).collect()
+
+
+def test_a_flat_folder_is_streamed_and_its_files_are_looked_up_by_many_tasks(spark, tmp_path):
+    files = {f"{number}.csv": b"x" * number for number in range(300)} | {"z/deep": b""}
+    write_files(tmp_path, files)
+    entries = listing.list_entries(_folders(spark, ""), str(tmp_path), budget=10)
+    sizes = entries.select("full_path", "size_bytes").collect()
+    assert sorted(sizes) == sorted((name, len(content)) for name, content in files.items())
+    assert len(entries.inputFiles()) > 4
 
 
 def test_accounts_are_listed_only_from_a_common_folder(spark, tmp_path):
@@ -143,4 +154,20 @@ def test_only_the_ends_of_a_huge_file_are_read(spark, tmp_path):
     assert objects.read_tail(files, str(tmp_path)).first().start_offset == size - 8192
     footer = objects.sample_files(files, str(tmp_path), whole_footers=True).first().sample
     assert wide.endswith(footer) and 8192 < len(footer) < len(wide)
-    assert "more than one row" in objects.read_content(files, str(tmp_path)).first().read_error
+    unread = objects.read_content(files, str(tmp_path), strict=False).first()
+    assert unread.content is None and "more than one row" in unread.read_error
+    with pytest.raises(Exception, match="more than one row"):
+        objects.read_content(files, str(tmp_path)).collect()
+
+
+def test_chunks_add_up_to_whole_files(spark, tmp_path):
+    write_files(tmp_path, {"long": b"0123456789", "even": b"abcd", "empty": b""})
+    files = listing.list_objects(_folders(spark, ""), str(tmp_path))
+    chunks = objects.read_chunks(files, str(tmp_path), chunk_bytes=4)
+    assert sorted(chunks.select("full_path", "start_offset", "content").collect()) == [
+        ("empty", 0, b""),
+        ("even", 0, b"abcd"),
+        ("long", 0, b"0123"),
+        ("long", 4, b"4567"),
+        ("long", 8, b"89"),
+    ]
