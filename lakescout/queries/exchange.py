@@ -11,6 +11,7 @@ from lakescout.operators import dump, relational, scrub
 from lakescout.plans import exchange
 from lakescout.queries.inputs import empty_store, read_records, read_spread
 from lakescout.queries.outputs import column_names
+from lakescout.scale.workspace import new_folder
 from lakescout.schemas import DUMP_LISTS, FILE_KEY, FILE_VERSION
 from lakescout.sources.tables import read_table
 
@@ -106,6 +107,6 @@ def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     A relational store can load the rows, and ``import_catalog`` reads them back.
     """
     records = read_spread(spark, data_dir, "catalog_records")
-    return exchange.export_catalog(records, empty_store(spark)).select(
+    return exchange.export_catalog(records, new_folder(spark, "export")).select(
         "id", "storage_location", "schema_json", "tags", "status", "discovered_at"
     )

@@ -6,18 +6,33 @@ import json
 import os
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakescout import schemas
-from lakescout.operators.relational import to_relational
+from lakescout.operators.lineage import Run
+from lakescout.operators.relational import plan_push, rows_to_push, to_relational
 from lakescout.operators.scrub import scrub_dump
 from lakescout.plans import exchange
+from lakescout.plans.discovery import discover
+from lakescout.plans.review import apply_review_decisions
+from lakescout.scale.workspace import materialize
 from lakescout.sources.database import DatabaseTable
-from lakescout.sources.store_tables import CATALOG_EXPORT, QUARANTINED_LINES
+from lakescout.sources.lakes import TableLake
+from lakescout.sources.store_tables import CATALOG, QUARANTINED_LINES, SYNCED_DIGESTS
 from lakescout.sources.tables import read_table
-from tests.building import START, columns, record, table
-from tests.comparison import assert_same_rows
+from tests.building import (
+    START,
+    columns,
+    decision,
+    lake_object,
+    parquet_bytes,
+    record,
+    settings,
+    table,
+)
+from tests.comparison import as_dicts, assert_same_rows
 
 # A made-up secret and a made-up address, in sound JSON and in JSON that is broken on purpose.
 LOCATION = json.dumps({"path": "a.csv", "connection": {"connection_string": 'key="SECRET",}'}})
@@ -77,12 +92,66 @@ def test_an_import_accounts_for_every_line_and_keeps_no_secret(dump, store):
     assert "SECRET" not in repr(loaded + refused)
 
 
-def test_an_export_imports_as_the_same_catalog(spark, small_tables, store):
-    records = read_table(spark, small_tables, "catalog_records")
-    exchange.export_catalog(records.limit(1), store)
-    exchange.export_catalog(records, store)
-    lines = store.read(CATALOG_EXPORT).withColumn("line_no", F.col("id"))
+@pytest.mark.parametrize("column", ["storage_location", "additional_metadata", "discovery_info"])
+def test_secrets_are_scrubbed_in_any_form(spark, column):
+    # Made-up secrets: under other keys, in plain values, behind escapes and in broken JSON.
+    forms = [
+        '{"connection": {"connectionString": "SECRET"}, "path": "kept"}',
+        '{"connection": "AccountName=a;AccountKey=SECRET\\"==", "path": "kept"}',
+        '{"connection\\u005fstring": "SECRET", "path": "kept"}',
+        '{"links": ["https://a.example/b?sv=1&si\\u0067=SECRET"], "path": "kept"}',
+        '{"connection\\u005fstring": "SECRET',
+    ]
+    lines = table(spark, schemas.CATALOG_DUMP, ({column: form} for form in forms))
+    scrubbed = [row[column] for row in scrub_dump(lines).collect()]
+    assert "SECRET" not in repr(scrubbed)
+    assert [json.loads(text)["path"] for text in scrubbed[:-1]] == ["kept"] * 4
+
+
+def test_parsing_leaves_the_sessions_settings_alone(spark, dump):
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        scrub_dump(dump).collect()
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_an_export_replaces_the_last_and_imports_as_the_same(spark, small_tables, store, tmp_path):
+    records, folder = read_table(spark, small_tables, "catalog_records"), tmp_path / "export"
+    exchange.export_catalog(records.withColumn("id", -F.col("id")).repartition(3), str(folder))
+    (folder / "notes.txt").write_text("mine")
+    lines = exchange.export_catalog(records, str(folder)).withColumn("line_no", F.col("id"))
     assert_same_rows(exchange.import_catalog(lines, store).select(records.columns), records)
+    assert (folder / "notes.txt").read_text() == "mine"
+
+
+def test_a_scanned_catalog_makes_the_round_trip(spark, store, tmp_path):
+    numbers = parquet_bytes(pa.table({"n": [1]}))
+    files = {"a.csv": b"id,email\n1,x\n", "b.parquet": numbers, "unreadable": None}
+    properties = {"etag": "v1", "access_tier": "Hot", "metadata": [("k", "v")]}
+    objects = (lake_object(*file, last_modified=START, **properties) for file in files.items())
+    discover(TableLake(table(spark, schemas.LAKE_OBJECTS, objects)), store, Run.manual(START))
+    scanned = store.read(CATALOG)
+    lines = exchange.export_catalog(scanned, str(tmp_path / "export"))
+    imported = exchange.import_catalog(lines.withColumn("line_no", F.col("id")), store)
+    assert_same_rows(imported.drop("imported"), scanned.drop("imported"))
+
+
+def test_a_push_holds_only_what_changed_since_the_import(spark, medium_tables, store):
+    lines = read_table(spark, medium_tables, "catalog_dump")
+    imported = exchange.import_catalog(lines, store)
+    present = lines.join(imported.select("imported.line_no"), "line_no")
+
+    def pushed() -> list:
+        wanted = to_relational(store.read(CATALOG))
+        planned = materialize(plan_push(wanted, present, store.read(SYNCED_DIGESTS)))
+        return as_dicts(rows_to_push(wanted, present, planned))
+
+    assert pushed() == []
+    chosen = imported.where("status = 'pending'").agg(F.min("id")).first()[0]
+    approval = table(spark, schemas.REVIEW_DECISIONS, [decision(1, chosen, "approved", 1)])
+    apply_review_decisions(approval, store)
+    (after,), (before,) = pushed(), as_dicts(present.where(F.col("id") == chosen))
+    differing = {name for name in after if after[name] != before[name]}
+    assert differing == {"status", "approval_status", "approval_workflow", "updated_at"}
 
 
 @pytest.fixture
@@ -97,13 +166,14 @@ def database(spark) -> DatabaseTable:
 def test_only_differences_are_pushed_and_all_is_pulled_back(spark, database, store):
     records = [record(1), record(2, status="approved", schema_columns=columns("é'\"")), record(3)]
     catalog = table(spark, schemas.CATALOG_RECORDS, records)
-    actions = exchange.push_catalog(catalog, database)
+    exchange.write_catalog(catalog, store)
+    actions = exchange.push_catalog(store, database)
     assert dict(actions.collect()) == {1: "none", 2: "update", 3: "insert"}
 
     pulled = exchange.pull_catalog(database, store)
     expected = table(spark, schemas.CATALOG_RECORDS, [*records, record(5)])
     assert_same_rows(pulled.select(catalog.columns), expected)
-    assert {row.action for row in exchange.push_catalog(pulled, database).collect()} == {"none"}
+    assert {row.action for row in exchange.push_catalog(store, database).collect()} == {"none"}
 
 
 def test_a_stage_that_a_retried_task_filled_twice_is_not_merged(spark, database, monkeypatch):
