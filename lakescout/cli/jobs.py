@@ -17,11 +17,13 @@ from lakescout.cli.options import (
     add_command,
     add_mailing,
     add_time,
+    existing_store,
     mailing,
     print_count,
     print_rows,
     stored_catalog,
 )
+from lakescout.functions.samples import HEAD_BYTES
 from lakescout.functions.times import moment
 from lakescout.functions.uris import Domains
 from lakescout.operators.lineage import Run
@@ -30,14 +32,20 @@ from lakescout.plans import exchange
 from lakescout.plans.discovery import discover
 from lakescout.plans.merge import merge_scan_results
 from lakescout.plans.notify import notify_reviewers
-from lakescout.plans.review import apply_few_decisions, apply_review_decisions
+from lakescout.plans.review import apply_decision_batch, apply_review_decisions
+from lakescout.plans.verify import check_cataloged_paths
 from lakescout.sources.database import DatabaseTable
-from lakescout.sources.lakes import InventoryLake, Lake, StorageLake, TableLake
+from lakescout.sources.lakes import (
+    DEFAULT_STORAGE_TYPE,
+    InventoryLake,
+    Lake,
+    StorageLake,
+    TableLake,
+)
 from lakescout.sources.storage import ACCOUNT
 from lakescout.sources.store import Store
 from lakescout.sources.store_tables import (
     CATALOG,
-    CATALOG_EXPORT,
     QUARANTINED_LINES,
     REFUSED_DECISIONS,
     SCRUBBED_DUMP,
@@ -52,12 +60,14 @@ def _print_changes(outcome: DataFrame) -> None:
 def _lake(spark: SparkSession, options: Options, sources: DataFrame | None) -> Lake:
     if options.objects:
         objects = read_input(spark, options.objects, schemas.LAKE_OBJECTS)
-        return InventoryLake(objects, options.root) if options.root else TableLake(objects)
+        if options.root:
+            return InventoryLake(objects, options.root, options.head_bytes)
+        return TableLake(objects, options.head_bytes)
     if not options.root:
         raise Refusal("Give --root, --objects or both.")
     if ACCOUNT in options.root and sources is None:
         raise Refusal(f"A root with {ACCOUNT} in it needs --sources to name the accounts.")
-    return StorageLake(spark, options.root, accounts=sources)
+    return StorageLake(spark, options.root, sources, options.head_bytes)
 
 
 def scan(spark: SparkSession, options: Options) -> None:
@@ -66,11 +76,24 @@ def scan(spark: SparkSession, options: Options) -> None:
     run = Run.manual(options.at) if options.manual else Run.scheduled(options.at, options.run_id)
     lake, store = _lake(spark, options, sources), Store(spark, options.store)
     domains = Domains(azure=options.azure_domain)
-    _print_changes(discover(lake, store, run, sources, domains, options.changes_only))
+    manner = options.changes_only, options.storage_type
+    _print_changes(discover(lake, store, run, sources, domains, *manner))
     if options.recipients:
         notify(spark, options)
 
 
+def verify(spark: SparkSession, options: Options) -> None:
+    """Ask storage about every cataloged path, and count the current, stale and missing records."""
+    states = check_cataloged_paths(stored_catalog(spark, options), options.root)
+    print_rows(states.groupBy("state").agg(F.count("*").alias("records")).orderBy("state"))
+
+
+def unused_folders(spark: SparkSession, options: Options) -> None:
+    """Print the folders that earlier runs have superseded, for the storage's own expiry rules."""
+    for path in existing_store(spark, options).unused_folders():
+        print(path)
+
+
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge what other scanners have reported into the catalog."""
     results = read_input(spark, options.results, schemas.SCAN_RESULTS)
@@ -99,7 +122,7 @@ def decide(spark: SparkSession, options: Options) -> None:
     decision = spark.range(1, numPartitions=1).select(
         *(F.lit(given[n]).cast(kind).alias(n) for n, kind in schemas.REVIEW_DECISIONS.items())
     )
-    decided = store.apply(lambda snapshot: apply_few_decisions(snapshot, decision))
+    decided = store.apply(lambda snapshot: apply_decision_batch(snapshot, decision))
     if decided.isEmpty():
         refused = store.read(REFUSED_DECISIONS).where(F.col("decision_id") == decision_id)
         raise Refusal(f"The decision was refused: {refused.first().refusal}.")
@@ -133,10 +156,8 @@ def scrub_dump(spark: SparkSession, options: Options) -> None:
 
 
 def export(spark: SparkSession, options: Options) -> None:
-    """Write the catalog as JSON Lines for a relational store, and print where to."""
-    store = Store(spark, options.store)
-    exchange.export_catalog(stored_catalog(spark, options), store)
-    print(*store.snapshot().paths(CATALOG_EXPORT))
+    """Write the catalog as JSON Lines for a relational store, over the folder's last export."""
+    print_count(exchange.export_catalog(stored_catalog(spark, options), options.folder), "exported")
 
 
 def _database(options: Options) -> DatabaseTable:
@@ -153,7 +174,7 @@ def pull(spark: SparkSession, options: Options) -> None:
 
 def push(spark: SparkSession, options: Options) -> None:
     """Upsert the new and the changed records into a table in a database."""
-    actions = exchange.push_catalog(stored_catalog(spark, options), _database(options))
+    actions = exchange.push_catalog(existing_store(spark, options), _database(options))
     print_rows(actions.groupBy("action").agg(F.count("*").alias("records")).orderBy("action"))
 
 
@@ -163,12 +184,23 @@ def _add_scan_commands(commands: Commands) -> None:
     parser.add_argument("--objects", help="a table of the objects; with content unless --root")
     parser.add_argument("--sources", help="a table of what to scan (default: everything)")
     parser.add_argument("--azure-domain", default=Domains.azure, help="the domain in lake paths")
-    parser.add_argument("--changes-only", action="store_true", help="write just changed records")
+    parser.add_argument(
+        "--storage-type",
+        default=DEFAULT_STORAGE_TYPE,
+        help="the type of new files for which neither a source nor their container names one",
+    )
+    parser.add_argument(
+        "--head-bytes", type=int, default=HEAD_BYTES, help="the most to sample of a text file"
+    )
+    parser.add_argument("--changes-only", action="store_true", help="never rewrite the catalog")
     parser.add_argument("--manual", action="store_true", help="record the run as asked for by hand")
     parser.add_argument("--run-id", help="the scheduler's own id of the run")
     add_time(parser)
     add_mailing(parser)
 
+    add_command(commands, verify).add_argument("--root", required=True, help="as for scan")
+    add_command(commands, unused_folders)
+
     parser = add_command(commands, merge)
     parser.add_argument("results", help="a table of scan results")
     add_time(parser)
@@ -192,7 +224,7 @@ def _add_review_commands(commands: Commands) -> None:
 
 def _add_exchange_commands(commands: Commands) -> None:
     parsers = {run: add_command(commands, run) for run in (import_dump, scrub_dump, pull, push)}
-    add_command(commands, export)
+    add_command(commands, export).add_argument("folder", help="where to write the export")
     for run in (import_dump, scrub_dump):
         parsers[run].add_argument("dump", help="a table of the exported lines")
     for run in (import_dump, pull):

@@ -57,12 +57,17 @@ def mailing(options: Options) -> Mailing:
     return Mailing(options.recipients, options.catalog_url, None if options.catch_up else LOOK_BACK)
 
 
-def stored_catalog(spark: SparkSession, options: Options) -> DataFrame:
-    """The store's catalog. A mistyped store is refused rather than read as an empty one."""
-    snapshot = Store(spark, options.store).snapshot()
-    if not snapshot.paths(CATALOG):
+def existing_store(spark: SparkSession, options: Options) -> Store:
+    """The store, which must have a catalog. A mistyped one is refused rather than read as empty."""
+    store = Store(spark, options.store)
+    if not store.snapshot().paths(CATALOG):
         raise Refusal(f"There is no catalog in {options.store}.")
-    return snapshot.read(CATALOG)
+    return store
+
+
+def stored_catalog(spark: SparkSession, options: Options) -> DataFrame:
+    """The catalog of the ``existing_store``."""
+    return existing_store(spark, options).read(CATALOG)
 
 
 def print_rows(few_rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from lakescout.cli.options import Commands, Options, Refusal, add_command, add_mailing, mailing
+from lakescout.functions.samples import HEAD_BYTES
 from lakescout.schemas import LAKE_OBJECTS, REVIEW_DECISIONS, SCAN_RESULTS
 from lakescout.sources.store import Store
 from lakescout.streaming import activity, alerts, catalog, changes, dashboard
@@ -33,7 +34,7 @@ def _seconds(text: str) -> timedelta:
 def _own_arguments(spark: SparkSession, options: Options) -> dict[str, object]:
     match options.name:
         case "discovery":
-            return {"root": options.root}
+            return {"root": options.root, "head_bytes": options.head_bytes}
         case "scan-activity":
             return {"horizon": options.horizon}
         case "notifications":
@@ -66,6 +67,7 @@ def add_commands(commands: Commands) -> None:
     )
     parser.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     parser.add_argument("--root", help="discovery: sample the files from here, not from content")
+    parser.add_argument("--head-bytes", type=int, default=HEAD_BYTES, help="discovery: as for scan")
     parser.add_argument("--horizon", type=_seconds, help="scan-activity: seconds of state to keep")
     parser.add_argument("--decisions", help="stats: the folder in which review decisions arrive")
     add_mailing(parser)

@@ -38,7 +38,7 @@ def _footer_bytes(content: Column) -> Column:
     return F.when(is_sound, needed).otherwise(PARQUET_TRAILER_BYTES)
 
 
-def profiling_sample(content: Column, file_format: Column) -> Column:
+def profiling_sample(content: Column, file_format: Column, head_bytes: int = HEAD_BYTES) -> Column:
     """The ``sample``, extended where a Parquet file's footer is longer than its tail."""
     with_footer = tail(content, F.greatest(_footer_bytes(content), F.lit(TAIL_BYTES)))
-    return F.when(file_format == "parquet", with_footer).otherwise(head(content))
+    return F.when(file_format == "parquet", with_footer).otherwise(head(content, head_bytes))

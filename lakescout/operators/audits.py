@@ -14,7 +14,7 @@ from lakescout.schemas import FILE_KEY
 
 def vanished_files(catalog: DataFrame, objects: DataFrame) -> DataFrame:
     """The records of listed accounts whose file is gone. Scans visit only files that exist."""
-    accounts = objects.select("account_name").distinct()
+    accounts = materialize(objects.select("account_name").distinct())
     records = lookup_join(catalog, accounts, ["account_name"], spread_by=["id"], how="left_semi")
     files = objects.where(is_file()).select(*FILE_KEY)
     return salted_join(records, files, FILE_KEY, spread_by=["id"], how="left_anti", like=catalog)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +36,19 @@ def latest_results(results: DataFrame, **fields: Column | str) -> DataFrame:
     return files.select(*FILE_KEY, "latest.*", "first_seen_at")
 
 
-def first_records(catalog: DataFrame, **fields: Column | str) -> DataFrame:
+def first_records(
+    catalog: DataFrame, keys: Sequence[str] = FILE_KEY, **fields: Column | str
+) -> DataFrame:
     """One row per file: its ``record_id``, the given fields of that record, and ``match_count``.
 
     Racing scans may have cataloged a file more than once. The lowest id is the file's record.
     """
     files = (
-        catalog.select(*FILE_KEY, "id", named(record_id="id", **fields).alias("fields"))
-        .groupBy(*FILE_KEY)
+        catalog.select(*keys, "id", named(record_id="id", **fields).alias("fields"))
+        .groupBy(*keys)
         .agg(F.min_by("fields", "id").alias("first"), F.count("*").alias("match_count"))
     )
-    return files.select(*FILE_KEY, "first.*", "match_count")
+    return files.select(*keys, "first.*", "match_count")
 
 
 def match_catalog(files: DataFrame, catalog: DataFrame, **fields: Column | str) -> DataFrame:

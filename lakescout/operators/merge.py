@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.functions.arrays import named
 from lakescout.functions.environment import environment_verdict
 from lakescout.functions.fingerprints import (
     NEW,
@@ -25,7 +26,7 @@ from lakescout.functions.times import moment
 from lakescout.operators.changes import RESULT_ORDER, match_catalog
 from lakescout.operators.lineage import Run, stamp_lineage
 from lakescout.operators.profiling import SCHEMA_VERSION
-from lakescout.operators.records import update_records
+from lakescout.operators.records import Assignment, update_records, update_touched
 from lakescout.scale.numbering import number_rows
 from lakescout.schemas import CATALOG, FILE_DETAILS, FILE_VERSION, conform
 
@@ -35,18 +36,39 @@ def next_free_id(catalog: DataFrame) -> int:
     return max(catalog.agg(F.max("id")).first()[0] or 0, 0) + 1
 
 
+def _is_outdated(stored: Column) -> Column:
+    """Whether a sighting is older than what its record holds, or repeats it.
+
+    Each clock is compared only with itself: a scanner's with a scanner's, and a file's time of
+    modification with another. A record that was merely imported outdates nothing.
+    """
+    order = F.struct(*RESULT_ORDER)
+    is_result = F.col("result_id").isNotNull()
+    return (
+        (is_result & (order <= stored["order"]))
+        | (is_result & (F.col("last_modified") < stored["event_modified"]))
+        | (F.col("event_modified") < F.greatest(stored["event_modified"], stored["seen_modified"]))
+    ).eqNullSafe(True)
+
+
 def plan_merge(sightings: DataFrame, catalog: DataFrame, run: Run, first_new_id: int) -> DataFrame:
     """Decide, once and for good, the ``change`` and the ``id`` of each sighting.
 
     ``old_id`` is the matched record, null for a new file. A reported sighting that is older than
-    the one its record holds, or repeats it, ``is_outdated`` and changes nothing.
+    the one its record holds, or repeats it, ``is_outdated`` and changes nothing. A version tag
+    that the sighting cannot know is no change.
     """
-    order, stored_order = F.struct(*RESULT_ORDER), F.col("stored_order")
-    matched = match_catalog(sightings, catalog, stored_state=file_state(), stored_order=order)
-    is_older = F.col("observed_at").isNotNull() & (order < stored_order)
-    is_repeated = F.col("result_id").isNotNull() & (order == stored_order)
-    is_outdated = (is_older | is_repeated).eqNullSafe(True)
-    label = change_label(F.col("stored_state"), file_state())
+    was_seen = F.col("result_id").isNotNull() | F.col("content_hash").isNotNull()
+    clocks = named(
+        order=F.struct(*RESULT_ORDER),
+        event_modified="event_modified",
+        seen_modified=F.when(was_seen, F.col("last_modified")),
+    )
+    matched = match_catalog(sightings, catalog, stored_state=file_state(), stored_clocks=clocks)
+    is_outdated, before = _is_outdated(F.col("stored_clocks")), F.col("stored_state")
+    same_tag = file_state().withField("etag", before["etag"])
+    after = F.when(F.col("lacks_properties"), same_tag).otherwise(file_state())
+    label = change_label(before, after)
     labeled = matched.select(
         *sightings.columns,
         F.col("record_id").alias("old_id"),
@@ -85,29 +107,51 @@ def new_records(planned: DataFrame, run: Run) -> DataFrame:
     return conform(records, CATALOG)
 
 
-def refresh_records(
-    catalog: DataFrame, planned: DataFrame, run: Run, keep_others: bool = True
-) -> DataFrame:
-    """Apply the planned sightings of known files to their records.
-
-    Any change stores the new version, and a schema change stores the lineage too. An unchanged
-    sighting only notes when it was made.
-    """
+def _refreshing(run: Run) -> Assignment:
     now = moment(run.started_at)
 
     def assign(seen: Column) -> dict[str, Column]:
         def taking(condition: Column, *names: str, **values: Column) -> dict[str, Column]:
-            values |= {name: seen[name] for name in names}
+            values = {name: seen[name] for name in names} | values
             return {n: F.when(condition, value).otherwise(F.col(n)) for n, value in values.items()}
 
+        stored = {name: F.col(name) for name in ("etag", "mime_type")} | {
+            "storage_metadata": F.col("storage_metadata").withField(
+                "last_modified", seen["last_modified"]
+            )
+        }
+        properties = {
+            name: F.when(seen["lacks_properties"], value).otherwise(seen[name])
+            for name, value in stored.items()
+        }
         version = (*FILE_VERSION, *FILE_DETAILS, "classification")
+        times = {"last_checked_at": now, "updated_at": now}
+        is_current = ~seen["is_outdated"]
         first_seen = F.least("discovered_at", seen["discovered_at"])
         return {
-            **taking(seen["change"] != UNCHANGED, *version, last_checked_at=now, updated_at=now),
+            **taking(seen["change"] != UNCHANGED, *version, **properties, **times),
             **taking(seen["change"] == SCHEMA_CHANGED, "batch_id", "lineage"),
-            **taking(~seen["is_outdated"] & seen["observed_at"].isNotNull(), *RESULT_ORDER),
+            **taking(is_current & seen["result_id"].isNotNull(), *RESULT_ORDER),
+            **taking(is_current & seen["event_modified"].isNotNull(), "event_modified"),
             # A late result can show that a file which this same job cataloged was there earlier.
             **taking(F.col("created_by") == run.created_by, discovered_at=first_seen),
         }
 
-    return update_records(catalog, planned.where(F.col("change") != NEW), assign, keep_others)
+    return assign
+
+
+def refresh_records(
+    catalog: DataFrame, planned: DataFrame, run: Run, keep_others: bool = True
+) -> DataFrame:
+    """Apply the planned sightings of known files to their records.
+
+    Any change stores the new version, and a schema change stores the lineage too. An unchanged
+    sighting only notes when it was made. Properties that a listing cannot show are kept.
+    """
+    known = planned.where(F.col("change") != NEW)
+    return update_records(catalog, known, _refreshing(run), keep_others)
+
+
+def refresh_touched(records: DataFrame, planned: DataFrame, run: Run) -> DataFrame:
+    """``refresh_records`` for records that are already narrowed down to about the sighted ones."""
+    return update_touched(records, planned.where(F.col("change") != NEW), _refreshing(run))

@@ -38,5 +38,10 @@ def update_records(
         return _assigned(catalog, updates, assign, how)
 
     touched, others = (catalog.join(F.broadcast(ids), "id", kind) for kind in ("semi", "anti"))
-    updated = _assigned(touched, updates, assign, "inner")
+    updated = update_touched(touched, updates, assign)
     return updated.unionByName(others) if keep_others else updated
+
+
+def update_touched(records: DataFrame, updates: DataFrame, assign: Assignment) -> DataFrame:
+    """The updated ones of records that are already narrowed down, so that nothing is measured."""
+    return _assigned(records, updates, assign, "inner")

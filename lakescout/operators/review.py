@@ -11,7 +11,7 @@ from lakescout.functions.arrays import length_of, named, or_empty
 from lakescout.functions.keywords import classify
 from lakescout.functions.text import is_blank, or_default, trim
 from lakescout.functions.times import MICROS_PER_SECOND, moment, units_between
-from lakescout.operators.records import update_records
+from lakescout.operators.records import update_touched
 from lakescout.scale import windows
 from lakescout.scale.joins import salted_join
 from lakescout.scale.windows import SlicedWindow
@@ -22,10 +22,6 @@ APPROVED, REJECTED = "approved", "rejected"
 DEFAULT_ROLE = "data_governor"
 DECISION_ORDER = ["decided_at", "decision_id"]
 
-# How many of a record's decisions its ``review_history`` holds. Older ones are counted in
-# ``history_overflow`` and kept in the decision log, so no dispute can make one row unbounded.
-INLINE_DECISIONS = 1000
-
 # Each age band of the review queue with the age at which it ends.
 _AGE_BANDS = {"day": timedelta(days=1), "week": timedelta(days=7), "month": timedelta(days=30)}
 
@@ -85,61 +81,53 @@ def _later(stored: Column, arrived: Column) -> Column:
     return F.when(still_stands, stored).otherwise(arrived)
 
 
-def apply_decisions(
-    catalog: DataFrame,
-    decisions: DataFrame,
-    keep_others: bool = True,
-    inline: int = INLINE_DECISIONS,
-) -> DataFrame:
-    """Fold valid decisions that have not been applied before into their records.
+def unapplied(decisions: DataFrame, records: DataFrame) -> DataFrame:
+    """The decisions that are not yet in the history of any of the records."""
+    applied = records.select(F.explode("review_history.decision_id").alias("decision_id"))
+    return decisions.join(applied, "decision_id", "left_anti")
+
 
-    The latest of all a record's decisions sets its status, so a late arrival joins the history
-    without overriding a newer one. Any rejection hides the record, and no approval unhides it.
+def apply_decisions(records: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The records that have valid, unapplied decisions, with those folded into them.
+
+    The history keeps every decision. The latest of them sets the status, so a late arrival joins
+    the history without overriding a newer one. Any rejection hides the record, and no approval
+    unhides it. Each task gathers its own share of a record's entries, so a much-disputed record
+    is put together from a few lists rather than from all its rows.
     """
-    window = SlicedWindow.fit(decisions, ["record_id"], DECISION_ORDER, descending=True)
-    recent = window.head(
-        decisions,
-        inline,
-        "recency",
-        added=windows.group_size(),
-        hides=windows.over_group(F.max, F.col("action") == REJECTED),
-    )
-    updates = recent.groupBy(F.col("record_id").alias("id"), "added", "hides").agg(
-        F.collect_list(history_entry()).alias("entries"),
-        F.min_by(history_entry(), "recency").alias("newest"),
+    updates = decisions.groupBy(F.col("record_id").alias("id")).agg(
+        _in_decision_order(F.collect_list(history_entry())).alias("entries")
     )
 
     def assign(update: Column) -> dict[str, Column]:
+        entries = update["entries"]
         held = F.filter(or_empty("review_history"), lambda entry: entry["decision_id"].isNotNull())
-        merged = _in_decision_order(F.concat(held, update["entries"]))
-        kept = F.least(F.size(held) + F.size(update["entries"]), F.lit(inline))
-        last = _later(F.try_element_at("review_history", F.lit(-1)), update["newest"])
-        overflow = F.coalesce("history_overflow", F.lit(0))
+        last = _later(F.try_element_at("review_history", F.lit(-1)), F.element_at(entries, -1))
+        hides = F.array_contains(entries["action"], REJECTED)
+        decided = _in_decision_order(F.concat(held, entries))
         return {
             "status": last["action"],
             "approval_status": last["action"],
             "updated_at": last["decided_at"],
-            "is_visible": F.when(update["hides"], False).otherwise(F.col("is_visible")),
+            "is_visible": F.when(hides, False).otherwise(F.col("is_visible")),
             "approval": F.when(last["action"] == APPROVED, last),
             "rejection": F.when(last["action"] == REJECTED, last),
-            "review_history": F.concat(inherited_history(), F.slice(merged, -kept, kept)),
-            "history_overflow": overflow + F.size(held) + update["added"] - kept,
+            "review_history": F.concat(inherited_history(), decided),
         }
 
-    return update_records(catalog, materialize(updates), assign, keep_others)
+    return update_touched(records, updates, assign)
 
 
 def review_state(catalog: DataFrame) -> DataFrame:
     """Where the review of each record stands, and the last entry of its history."""
     last = F.try_element_at("review_history", F.lit(-1))
-    length = length_of("review_history") + F.coalesce("history_overflow", F.lit(0))
     return catalog.select(
         "id",
         "status",
         "approval_status",
         "is_visible",
         "updated_at",
-        length.cast("int").alias("history_length"),
+        length_of("review_history").alias("history_length"),
         *(last[name].alias(f"last_{name}") for name in ("decision_id", "actor", "role", "reason")),
     )
 
@@ -147,7 +135,7 @@ def review_state(catalog: DataFrame) -> DataFrame:
 def decision_history(decisions: DataFrame, catalog: DataFrame) -> DataFrame:
     """The audit trail, one row per entry: each record's inherited history, then its decisions.
 
-    Given a store's decision log and catalog, this is the full trail, overflow included.
+    Given a store's decision log and catalog, this is the full trail.
     """
     inherited = catalog.select("id", F.posexplode(inherited_history()).alias("index", "entry"))
     records = catalog.select("id", F.size(inherited_history()).alias("inherited"))

@@ -100,7 +100,7 @@ def schema_families(catalog: DataFrame) -> DataFrame:
     """
     records = materialize(with_name_sets(catalog))
     sets = materialize(distinct_name_sets(records))
-    without_one = (
+    without_one = materialize(
         sets.where(F.size("names") > MIN_PARENT_NAMES)
         .withColumn("name", F.explode("names"))
         .select(F.col("set_id").alias("a"), _toggle(F.col("digest"), F.col("name")).alias("digest"))

@@ -10,11 +10,13 @@ from lakescout.functions.arrays import length_of, named
 from lakescout.functions.fingerprints import bare_etag, shake128
 from lakescout.functions.keywords import tag_and_redact
 from lakescout.functions.paths import path_format
-from lakescout.operators.changes import RESULT_ORDER, latest_results, match_catalog
+from lakescout.operators.changes import RESULT_ORDER, first_records, latest_results
 from lakescout.operators.columns import without_samples
 from lakescout.operators.inventory import mime_type, store_properties
 from lakescout.operators.profiling import PROFILED_FORMATS, UNREADABLE, file_profile, is_truncated
-from lakescout.schemas import FILE_KEY, FILE_VERSION, PROFILE_FACTS, SIGHTING, conform
+from lakescout.scale.joins import lookup_join
+from lakescout.scale.workspace import materialize
+from lakescout.schemas import FILE_KEY, FILE_VERSION, LOCATION, PROFILE_FACTS, SIGHTING, conform
 
 _SCAN_LABELS = ("run_id", "folder_path", "environment", "data_source_type")
 
@@ -45,10 +47,10 @@ def file_sightings(sampled: DataFrame) -> DataFrame:
 
 
 def newest_versions(sightings: DataFrame) -> DataFrame:
-    """Of each file's sightings, the one that was modified last, counted as observed then."""
+    """Of each file's sightings, the one that was modified last, as an event of that time."""
     newest = F.max_by(F.struct("*"), F.struct("last_modified", "etag", "content_hash"))
     files = sightings.groupBy(*FILE_KEY).agg(newest.alias("newest")).select("newest.*")
-    return files.withColumn("observed_at", F.col("last_modified"))
+    return files.withColumn("event_modified", F.col("last_modified"))
 
 
 def result_sightings(results: DataFrame, backdate: bool = False) -> DataFrame:
@@ -64,14 +66,34 @@ def result_sightings(results: DataFrame, backdate: bool = False) -> DataFrame:
     return conform(files, SIGHTING)
 
 
-def mark_known_versions(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``known_id``: the file's record if it holds this very version and its schema.
+def recognize_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Match listed files of real storage to their records, which spares reading most of them.
 
-    A record that was imported or reported holds the schema if it has columns or can have none.
+    There is only one file at a location, so a file takes its record's storage type, whichever kind
+    of scan made that record. ``known_id`` is the record if it holds this very version, unless the
+    file was unreadable then. A file that ``lacks_properties`` is known by size and time alone.
+    Any other must also have its version tag and its schema stored. A record that was imported or
+    reported holds the schema if it has columns or can have none.
     """
-    version = F.struct(bare_etag().alias("etag"), "size_bytes", "last_modified")
-    was_read = F.col("content_hash").isNotNull() & ~F.col("profile.error").eqNullSafe(UNREADABLE)
+    stored, size_and_time = F.col("stored"), F.struct("size_bytes", "last_modified")
     was_told = (length_of("schema_columns.name") > 0) | ~path_format().isin(*PROFILED_FORMATS)
-    matched = match_catalog(files, catalog, read_version=F.when(was_read | was_told, version))
-    known_id = F.when(F.col("read_version") == version, F.col("record_id"))
-    return matched.select(*files.columns, known_id.alias("known_id"))
+    facts = named(
+        storage_type="storage_type",
+        size_and_time=F.when(~F.col("profile.error").eqNullSafe(UNREADABLE), size_and_time),
+        etag=F.when(F.col("content_hash").isNotNull() | was_told, bare_etag()),
+    )
+    is_known = (stored["size_and_time"] == size_and_time) & (
+        F.col("lacks_properties") | (stored["etag"] == bare_etag())
+    )
+    matched = files.join(first_records(catalog, LOCATION, stored=facts), LOCATION, "left")
+    typed = matched.withColumn("storage_type", F.coalesce(stored["storage_type"], "storage_type"))
+    return typed.select(*files.columns, F.when(is_known, F.col("record_id")).alias("known_id"))
+
+
+def with_container_types(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give a file without a storage type the one that all records of its container share."""
+    keys, kind = ["account_name", "container"], F.col("storage_type")
+    shared = F.when(F.min(kind) == F.max(kind), F.min(kind)).alias("shared_type")
+    types = materialize(catalog.groupBy(*keys).agg(shared))
+    joined = lookup_join(files, types, keys, spread_by=["full_path"], how="left")
+    return joined.withColumn("storage_type", F.coalesce(kind, "shared_type")).drop("shared_type")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from datetime import datetime
 
@@ -12,13 +13,13 @@ from lakescout.functions.fingerprints import UNCHANGED
 from lakescout.functions.paths import is_file
 from lakescout.functions.uris import PUBLIC_CLOUDS, Domains
 from lakescout.operators.lineage import Run
-from lakescout.operators.sightings import file_sightings, mark_known_versions
+from lakescout.operators.sightings import file_sightings, recognize_files, with_container_types
 from lakescout.operators.targets import expand_scan_targets, union_scans, whole_containers
 from lakescout.plans.merge import OUTCOME, merge_arrivals, merge_scan
 from lakescout.plans.notify import Mailing, notify_reviewers
-from lakescout.scale.workspace import materialize
+from lakescout.scale.workspace import materialize, temporary_tables
 from lakescout.schemas import no_rows
-from lakescout.sources.lakes import Lake, Listing
+from lakescout.sources.lakes import DEFAULT_STORAGE_TYPE, Lake, Listing
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, LISTING_ERRORS
 
@@ -46,7 +47,7 @@ def _log_failures(snapshot: Snapshot, listing: Listing, run: Run) -> None:
 def _split_off_known(files: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The files that must be read, and the outcome of those whose version has been read before."""
     known_id = F.col("known_id")
-    marked = materialize(mark_known_versions(files, catalog))
+    marked = materialize(recognize_files(files, catalog))
     skipped = marked.where(known_id.isNotNull()).select(known_id, known_id, F.lit(UNCHANGED))
     return marked.where(known_id.isNull()), skipped.toDF(*OUTCOME)
 
@@ -58,27 +59,35 @@ def discover(
     sources: DataFrame | None = None,
     domains: Domains = PUBLIC_CLOUDS,
     changes_only: bool = False,
+    storage_type: str = DEFAULT_STORAGE_TYPE,
 ) -> DataFrame:
     """Scan what ``sources`` configures, or else the whole lake, into the store's catalog.
 
     A file that cannot be read or parsed is cataloged without columns, and an account or folder
     that cannot be listed is logged. Neither stops the run.
 
-    The whole catalog is written anew, or with ``changes_only`` just the changed records, which
-    suits frequent scans. Returns the ``id``, ``old_id`` and ``change`` of each scanned file.
+    A real file keeps its record whichever kind of scan finds it. A new one has the storage type
+    of its source, or else the one that its container's records share, or else ``storage_type``.
+
+    If much has changed, the catalog is written anew. ``changes_only`` rules that out, and also
+    reads only the records of the files that were sampled. Returns the ``id``, ``old_id`` and
+    ``change`` of each scanned file. The listing is removed when the scan ends.
     """
-    listing = _list_files(lake, sources, domains)
     merge = merge_arrivals if changes_only else merge_scan
 
-    def scan(snapshot: Snapshot) -> DataFrame:
+    def scan(listing: Listing, snapshot: Snapshot) -> DataFrame:
+        _log_failures(snapshot, listing, run)
         files, skipped = listing.found, no_rows(store.spark, OUTCOME)
         if lake.reads_per_file and snapshot.paths(CATALOG):
             files, skipped = _split_off_known(files, snapshot.read(CATALOG))
-        merged = merge(snapshot, file_sightings(lake.sample(files)), run)
-        _log_failures(snapshot, listing, run)
-        return merged.unionByName(skipped)
-
-    return store.apply(scan)
+            if files.isEmpty():
+                return skipped
+            files = with_container_types(files, snapshot.read(CATALOG))
+        typed = files.fillna({"storage_type": storage_type})
+        return merge(snapshot, file_sightings(lake.sample(typed)), run).unionByName(skipped)
+
+    with temporary_tables(store.spark):
+        return store.apply(functools.partial(scan, _list_files(lake, sources, domains)))
 
 
 def discover_and_notify(

@@ -5,53 +5,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakescout.functions.fingerprints import UNCHANGED
+from lakescout.functions.fingerprints import NEW, UNCHANGED
 from lakescout.operators.lineage import Run
-from lakescout.operators.merge import new_records, next_free_id, plan_merge, refresh_records
+from lakescout.operators.merge import (
+    new_records,
+    next_free_id,
+    plan_merge,
+    refresh_records,
+    refresh_touched,
+)
 from lakescout.operators.sightings import result_sightings
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import FILE_KEY, pick
-from lakescout.sources.store import Snapshot, Store
+from lakescout.sources.store import REWRITE_SHARE, Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, FAILED_RESULTS, SCAN_LOG
 
 OUTCOME = pick(SCAN_LOG.schema, "id", "old_id", "change")
 
+_NEXT_ID = "next_id"
+
 
 def _next_id(snapshot: Snapshot) -> int:
-    return next_free_id(snapshot.read_keys(CATALOG, ["id"]))
+    """The next record's id. Only a catalog that no merge has written is scanned for it."""
+    if not snapshot.paths(CATALOG):
+        return 1
+    return snapshot.note(CATALOG, _NEXT_ID) or next_free_id(snapshot.read(CATALOG))
+
+
+def _count_and_next_id(updates: DataFrame, first_new_id: int) -> tuple[int, int]:
+    count, new = updates.agg(F.count("*"), F.count_if(F.col("change") == NEW)).first()
+    return count, first_new_id + new
 
 
 def merge_scan(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
-    """Merge a full scan and write the catalog anew, if anything changed. Returns ``OUTCOME``."""
-    catalog = snapshot.read(CATALOG)
-    planned = plan_merge(sightings, catalog, run, _next_id(snapshot))
+    """Merge a scan that may cover the whole catalog. Returns ``OUTCOME``.
+
+    The records are matched by a few narrow columns. Only the changed ones are written, unless they
+    are so many that the catalog may as well be written anew.
+    """
+    catalog, first_new_id = snapshot.read(CATALOG), _next_id(snapshot)
+    planned = plan_merge(sightings, catalog, run, first_new_id)
     changes = planned.where(F.col("change") != UNCHANGED)
-    if not changes.isEmpty():
-        records = new_records(changes, run)
+    count, next_id = _count_and_next_id(changes, first_new_id)
+    if count:
+        records, rewrites = new_records(changes, run), count > REWRITE_SHARE * next_id
         if snapshot.paths(CATALOG):
-            records = refresh_records(catalog, changes, run).unionByName(records)
-        snapshot.replace(CATALOG, records)
+            records = refresh_records(catalog, changes, run, rewrites).unionByName(records)
+        (snapshot.replace if rewrites else snapshot.add)(CATALOG, records)
+        snapshot.set_note(CATALOG, _NEXT_ID, next_id)
         snapshot.add(SCAN_LOG, changes)
     return planned.select(*OUTCOME)
 
 
 def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
-    """Merge sightings, writing only the records that they touch. Returns ``OUTCOME``."""
-    sightings = materialize(sightings)
-    touched = snapshot.read_matching(CATALOG, sightings, FILE_KEY)
-    planned = plan_merge(sightings, touched, run, _next_id(snapshot))
-    # A reported sighting is noted even if unchanged, so that no older one overwrites it later.
-    updates = planned.where((F.col("change") != UNCHANGED) | F.col("observed_at").isNotNull())
-    if not updates.isEmpty():
-        refreshed = refresh_records(touched, updates, run, keep_others=False)
+    """Merge a batch, reading and writing only the records that it touches. Returns ``OUTCOME``."""
+    sightings, first_new_id = materialize(sightings), _next_id(snapshot)
+    touched = materialize(snapshot.read_matching(CATALOG, sightings, FILE_KEY))
+    planned = plan_merge(sightings, touched, run, first_new_id)
+    # A result or an event is noted even if unchanged, so that no older one overwrites it later.
+    is_timed = F.col("result_id").isNotNull() | F.col("event_modified").isNotNull()
+    updates = planned.where((F.col("change") != UNCHANGED) | is_timed)
+    count, next_id = _count_and_next_id(updates, first_new_id)
+    if count:
+        refreshed = refresh_touched(touched, updates, run)
         snapshot.add(CATALOG, refreshed.unionByName(new_records(updates, run)))
+        snapshot.set_note(CATALOG, _NEXT_ID, next_id)
     return snapshot.add(SCAN_LOG, planned).select(*OUTCOME)
 
 
 def set_failures_aside(snapshot: Snapshot, results: DataFrame) -> None:
     """Log the scan results that have an error, each once."""
-    failed = results.where(F.col("error").isNotNull()).dropDuplicates(["result_id"])
-    snapshot.add(FAILED_RESULTS, failed)
+    failed = results.where(F.col("error").isNotNull())
+    if not failed.isEmpty():
+        snapshot.add(FAILED_RESULTS, failed.dropDuplicates(["result_id"]))
 
 
 def merge_scan_results(results: DataFrame, store: Store, run: Run) -> DataFrame:

@@ -5,40 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakescout.operators.review import apply_decisions, validate_decisions
-from lakescout.scale.joins import without_known
+from lakescout.operators.review import apply_decisions, unapplied, validate_decisions
 from lakescout.scale.workspace import materialize
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, DECISION_LOG, REFUSED_DECISIONS
 
 
-def _log_decisions(snapshot: Snapshot, decisions: DataFrame, records: DataFrame) -> DataFrame:
-    """Quarantine the refused decisions, log the valid ones, and return those that are new."""
-    checked = materialize(validate_decisions(decisions, records))
-    snapshot.add(REFUSED_DECISIONS, checked.where(~F.col("accepted")))
-    accepted, key = checked.where("accepted"), ["decision_id"]
-    if snapshot.paths(DECISION_LOG):
-        accepted = without_known(accepted, snapshot.read(DECISION_LOG), key)
-    return snapshot.add(DECISION_LOG, accepted)
-
+def apply_decision_batch(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
+    """Apply decisions, reading, writing and returning only the records that they touch.
 
-def apply_few_decisions(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
-    """Apply a batch of decisions, writing and returning only the records that it touches."""
+    Refused decisions are quarantined and valid ones logged. A record's history shows which it has
+    already had, so a repeated decision is recognised without a look at the log.
+    """
     asked = decisions.select(F.col("record_id").cast("bigint").alias("id"))
-    records = snapshot.read_matching(CATALOG, asked, ["id"])
-    fresh = _log_decisions(snapshot, decisions, records)
-    return snapshot.add(CATALOG, apply_decisions(records, fresh, keep_others=False))
+    records = materialize(snapshot.read_matching(CATALOG, asked, ["id"]))
+    checked = materialize(validate_decisions(decisions, records))
+    if not (refused := checked.where(~F.col("accepted"))).isEmpty():
+        snapshot.add(REFUSED_DECISIONS, refused)
+    fresh = snapshot.add(DECISION_LOG, unapplied(checked.where("accepted"), records))
+    return snapshot.add(CATALOG, apply_decisions(records, fresh))
 
 
 def apply_review_decisions(decisions: DataFrame, store: Store) -> DataFrame:
-    """Apply the valid decisions and return the catalog as written.
-
-    The decision log is published with the catalog, so no rerun applies a decision twice.
-    """
+    """Apply the valid decisions and return the whole catalog. No rerun applies one twice."""
 
     def review(snapshot: Snapshot) -> DataFrame:
-        catalog = snapshot.read(CATALOG)
-        fresh = _log_decisions(snapshot, decisions, catalog)
-        return snapshot.replace(CATALOG, apply_decisions(catalog, fresh))
+        apply_decision_batch(snapshot, decisions)
+        return snapshot.read(CATALOG)
 
     return store.apply(review)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakescout.functions.paths import is_file
 from lakescout.operators import pii, profiling
-from lakescout.queries.inputs import read_spread
-from lakescout.sources.lakes import cut_samples
+from lakescout.sources.lakes import spread_samples
 from lakescout.sources.tables import read_table
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_samples(read_spread(spark, data_dir, "lake_objects").where(is_file()))
+    return spread_samples(read_table(spark, data_dir, "lake_objects"))
 
 
 def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decided(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:
     catalog = schemas.conform(read_records(spark, data_dir), schemas.CATALOG)
     valid = materialize(review.valid_decisions(_decisions(spark, data_dir), catalog.select("id")))
-    decided = review.apply_decisions(catalog, valid, keep_others=False)
+    decided = review.apply_decisions(catalog, valid)
     details = (f"{verdict}.{name}" for name in ("actor", "decided_at", "role", "reason"))
     return decided.where(F.col(verdict).isNotNull()).select("id", "status", "is_visible", *details)
 

@@ -11,7 +11,7 @@ from lakescout.operators import changes, history, lineage, merge
 from lakescout.operators.sightings import result_sightings
 from lakescout.plans import discovery
 from lakescout.plans import merge as merge_plan
-from lakescout.queries.inputs import catalog_store, read_records, read_spread
+from lakescout.queries.inputs import catalog_store, read_records
 from lakescout.queries.outputs import column_names, file_summary
 from lakescout.queries.settings import DOMAINS, MAILING, NOTIFY_TIME, SCAN_RUN
 from lakescout.schemas import FILE_KEY, LOCATION
@@ -25,7 +25,7 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scanned_records(spark: SparkSession, data_dir: str, sources: DataFrame | None) -> DataFrame:
-    lake = TableLake(read_spread(spark, data_dir, "lake_objects"))
+    lake = TableLake(read_table(spark, data_dir, "lake_objects"))
     store, state = catalog_store(spark, data_dir), ("status", "env_type", "discovered_at")
     outcome = discovery.discover(lake, store, SCAN_RUN, sources, DOMAINS)
     records = store.read(CATALOG).select(
@@ -56,7 +56,7 @@ def discover_and_notify(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the whole scheduled workflow, which can be run again after a stop at any point.
     """
-    lake = TableLake(read_spread(spark, data_dir, "lake_objects"))
+    lake = TableLake(read_table(spark, data_dir, "lake_objects"))
     sources, store = read_table(spark, data_dir, "scan_sources"), catalog_store(spark, data_dir)
     sent = discovery.discover_and_notify(
         lake, store, SCAN_RUN, MAILING, NOTIFY_TIME, sources, DOMAINS

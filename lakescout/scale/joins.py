@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakescout.scale.sizing import fits_broadcast
+from lakescout.scale.sizing import broadcast_bytes, fits_broadcast
 from lakescout.scale.skew import find_hot_keys, key_hash
 
 _SALT = "_salt"
 
+# A broadcast row of one hash.
+_HASH_ROW_BYTES = 32
+
 
 def salted_join(
     rows: DataFrame,
@@ -49,20 +52,22 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def key_filter(
+    wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """A step that drops rows whose key is not wanted, if that can be done without a shuffle.
 
     This spares a small batch the shuffle of a whole table. Only hashes of the keys are broadcast,
-    so the caller still joins on the keys themselves.
+    so the caller still joins on the keys themselves. ``count`` saves counting the wanted rows.
     """
+    count = wanted.count() if count is None else count
+    if count * _HASH_ROW_BYTES > broadcast_bytes(wanted.sparkSession):
+        return lambda table: table
     hashed = key_hash(wanted, keys)
     hashes = wanted.select(hashed.alias("_wanted"))
-    if not fits_broadcast(hashes):
-        return lambda table: table
     return lambda table: table.join(F.broadcast(hashes), hashed == F.col("_wanted"), "left_semi")
 
 
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of rows with distinct keys, those not in ``known``, which may be huge and repeat keys."""
-    relevant = known.select(*keys).transform(key_filter(rows, keys)).distinct()
-    return rows.join(relevant, list(keys), "left_anti")
+    """Of rows with distinct keys, those not in ``known``, which may repeat a key very often."""
+    return rows.join(known.select(*keys).distinct(), list(keys), "left_anti")

@@ -5,10 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakescout.sources.hadoop import file_system, hadoop_path
+
+# The tables written inside the innermost ``temporary_tables`` block of this thread.
+_TEMPORARY: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
@@ -47,6 +55,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
+    _TEMPORARY.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -56,3 +65,16 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     table = materialize_as_table(rows.observe(written, F.count("*").alias("rows")))
     return table, written.get["rows"]
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize_as_table`` wrote inside it."""
+    written: list[str] = []
+    outer = _TEMPORARY.set(written)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for path in written:
+            file_system(spark, path).delete(hadoop_path(spark, path), True)

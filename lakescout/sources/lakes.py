@@ -8,15 +8,16 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakescout.functions.paths import path_format
-from lakescout.functions.samples import profiling_sample
+from lakescout.functions.paths import is_file, path_format
+from lakescout.functions.samples import HEAD_BYTES, profiling_sample
+from lakescout.scale.sizing import use_all_cores
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import LAKE_OBJECTS, conform
 from lakescout.sources import listing
 from lakescout.sources.objects import sample_files
 
-# The storage type of files for which no source or inventory names one.
-PLAIN_STORAGE = "filesystem"
+# The storage type of files for which no source, inventory or record names one.
+DEFAULT_STORAGE_TYPE = "azure_blob"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,11 @@ class Listing:
 
 
 class Lake(Protocol):
-    """What a scan needs from the place where the files are."""
+    """What a scan needs from the place where the files are.
+
+    Each kind of lake takes ``head_bytes``, the most that is sampled of a text file. A JSON file
+    is profiled only if it fits in there whole.
+    """
 
     # Whether sampling a file costs a call to storage, so that known versions are worth skipping.
     reads_per_file: ClassVar[bool]
@@ -37,7 +42,10 @@ class Lake(Protocol):
         """Each ``account_name`` and ``container`` once."""
 
     def list(self, targets: DataFrame) -> Listing:
-        """At least the objects under the targets' folders, each once, as ``LAKE_OBJECTS``."""
+        """At least the objects under the targets' folders, each once, with their properties.
+
+        Where ``reads_per_file``, ``lacks_properties`` says whether only size and time are known.
+        """
 
     def sample(self, files: DataFrame) -> DataFrame:
         """Add ``format``, ``content_bytes`` and the ``sample`` to profile, null if unreadable."""
@@ -48,30 +56,30 @@ class TableLake:
     """A lake given as a table of objects with their properties and content."""
 
     objects: DataFrame
+    head_bytes: int = HEAD_BYTES
     reads_per_file: ClassVar[bool] = False
 
     def containers(self) -> Listing:
         return Listing(self.objects.select("account_name", "container").distinct())
 
     def list(self, targets: DataFrame) -> Listing:
-        return Listing(self.objects)
+        return Listing(spread_samples(self.objects, self.head_bytes))
 
     def sample(self, files: DataFrame) -> DataFrame:
-        return cut_samples(files)
+        return files
 
 
 @dataclass(frozen=True)
 class StorageLake:
     """A lake of real files under a root, which the executors list; see ``sources.storage``.
 
-    Without ``accounts``, those in the root are taken. ``storage_type`` labels the files of
-    targets that do not name one.
+    Without ``accounts``, those in the root are taken.
     """
 
     spark: SparkSession
     root: str
     accounts: DataFrame | None = None
-    storage_type: str = PLAIN_STORAGE
+    head_bytes: int = HEAD_BYTES
     reads_per_file: ClassVar[bool] = True
 
     def containers(self) -> Listing:
@@ -83,14 +91,14 @@ class StorageLake:
         return Listing(listing.only_containers(entries.where(~failed)), (entries.where(failed),))
 
     def list(self, targets: DataFrame) -> Listing:
-        kind = F.coalesce(F.min("storage_type"), F.lit(self.storage_type)).alias("storage_type")
+        kind = F.min("storage_type").alias("storage_type")
         entries = listing.list_entries(listing.outermost_folders(targets, kind), self.root)
-        files = listing.only_files(entries).withColumn("is_directory", F.lit(False))
-        failures = entries.where(F.col("kind") == listing.FAILED)
-        return Listing(conform(files, LAKE_OBJECTS), (failures,))
+        failed = F.col("kind") == listing.FAILED
+        files = conform(listing.only_files(entries.where(~failed)), LAKE_OBJECTS)
+        return Listing(files.withColumn("lacks_properties", F.lit(True)), (entries.where(failed),))
 
     def sample(self, files: DataFrame) -> DataFrame:
-        return read_samples(files, self.root)
+        return read_samples(files, self.root, self.head_bytes)
 
 
 @dataclass(frozen=True)
@@ -103,6 +111,7 @@ class InventoryLake:
 
     inventory: DataFrame
     root: str
+    head_bytes: int = HEAD_BYTES
     reads_per_file: ClassVar[bool] = True
 
     def containers(self) -> Listing:
@@ -110,15 +119,15 @@ class InventoryLake:
 
     def list(self, targets: DataFrame) -> Listing:
         objects = conform(self.inventory.drop("content"), LAKE_OBJECTS)
-        return Listing(objects.fillna({"storage_type": PLAIN_STORAGE}))
+        return Listing(objects.withColumn("lacks_properties", F.lit(False)))
 
     def sample(self, files: DataFrame) -> DataFrame:
-        return read_samples(files, self.root)
+        return read_samples(files, self.root, self.head_bytes)
 
 
-def read_samples(files: DataFrame, root: str) -> DataFrame:
+def read_samples(files: DataFrame, root: str, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """Fetch what profiling needs of each file from storage, by byte range."""
-    sampled = sample_files(files.drop("content"), root, whole_footers=True)
+    sampled = sample_files(files.drop("content"), root, head_bytes, whole_footers=True)
     return sampled.withColumns(
         {
             "format": path_format(),
@@ -128,12 +137,17 @@ def read_samples(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def cut_samples(files: DataFrame) -> DataFrame:
+def cut_samples(files: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """Replace ``content`` by what profiling needs of it, so whole files go no further."""
     content = F.col("content")
-    sample = profiling_sample(content, F.col("format"))
+    sample = profiling_sample(content, F.col("format"), head_bytes)
     return (
         files.withColumn("format", path_format())
         .withColumns({"content_bytes": F.length(content), "sample": sample})
         .drop("content")
     )
+
+
+def spread_samples(objects: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
+    """The files among the objects, cut to their samples and only then spread over all cores."""
+    return use_all_cores(cut_samples(objects.where(is_file()), head_bytes))

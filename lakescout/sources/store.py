@@ -3,25 +3,32 @@
 Plain Parquet cannot be updated in place, and an overwrite that stops halfway loses the table. So
 Spark always writes to a new folder, and a job ends by publishing a small manifest that says which
 folders make up each table. Readers see all of a job's writes or none, which is what lets a job
-be run again after a stop. Nothing is ever deleted or overwritten.
+be run again after a stop.
+
+A keyed table is one large folder, partitioned and sorted so that Spark can skip most of it in a
+lookup, and a few small folders of later changes.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from datetime import timedelta
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakescout.scale.joins import key_filter
+from lakescout.scale.sizing import shuffle_partitions
 from lakescout.schemas import Schema, conform, ddl, no_rows
 from lakescout.sources.hadoop import file_system, hadoop_path, qualify
 
@@ -30,6 +37,16 @@ _PUBLISHING = threading.Lock()
 
 _ATTEMPTS = 5
 
+# How long a superseded folder stays for the readers that may still be using it.
+RETENTION = timedelta(hours=6)
+
+# A table is written anew once its changes are more than this share of it.
+REWRITE_SHARE = 1 / 4
+
+# The partition column of a folder, whose name ends with the number of its partitions.
+_AREA = "area"
+_AREA_COUNT = re.compile(r"-(\d+)-areas$")
+
 _log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
@@ -43,16 +60,22 @@ class ConcurrentUpdateError(RuntimeError):
 class Table:
     """A table of a store.
 
-    With a ``key``, added rows supersede earlier ones of the same key. A table that has grown to
-    ``max_folders`` is rewritten into one before more is added, which keeps reads fast.
+    With a ``key``, added rows supersede earlier ones of the same key, and files are sorted by it.
+    ``partition_by`` names columns that no update changes; a hash of them partitions the table.
+    Once there are ``max_folders``, they are merged before more is added, which keeps reads fast.
     """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
     max_folders: int = 32
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+
+
+def _area(table: Table, folder: str) -> Column | None:
+    """The partition of a folder in which a row belongs; ``None`` if it has no partitions."""
+    count = _AREA_COUNT.search(folder)
+    return count and F.pmod(F.xxhash64(*table.partition_by), F.lit(int(count[1]))).cast("int")
 
 
 class Snapshot:
@@ -64,6 +87,7 @@ class Snapshot:
         self.manifest = manifest
         self.consulted: set[str] = set()
         self.changes: dict[str, object] = {}
+        self.written: list[str] = []
 
     def get(self, entry: str, default: object) -> object:
         """An entry of the manifest: a table's folders, or how far a stream has come."""
@@ -81,49 +105,90 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table, empty if it was never written."""
-        return self._current(table, lambda rows: rows)
+        return self._current(table, self.paths(table))
 
     def read_matching(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows that agree with a wanted one in ``keys``, which no update changes."""
-        if not self.paths(table):
-            return self.read(table)
-        return self._current(table, key_filter(wanted, keys))
+        """At least the rows that agree with a wanted one in ``keys``, which no update changes.
 
-    def read_keys(self, table: Table, keys: Sequence[str]) -> DataFrame:
-        """Columns that no update changes, with repeats for updated rows. This needs no join."""
-        return self._load(table, self.paths(table)).select(*keys)
+        One aggregation finds the wanted rows' partitions and the range of each key. Spark then
+        skips the other partitions, and the row groups outside those ranges.
+        """
+        paths = self.paths(table)
+        if not paths:
+            return self.read(table)
+        area = _area(table, paths[0]) if set(table.partition_by) <= set(keys) else None
+        count, areas, *ranges = wanted.agg(
+            F.count("*"),
+            F.collect_set(F.lit(0) if area is None else area),
+            *(F.struct(F.min(key), F.max(key)) for key in keys),
+        ).first()
+        by_hash = key_filter(wanted, keys, count)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            for key, (low, high) in zip(keys, ranges):
+                rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+            if area is not None and _AREA in rows.columns:
+                rows = rows.where(F.col(_AREA).isin(areas))
+            return by_hash(rows)
+
+        return self._current(table, paths, narrow)
+
+    def note(self, table: Table, fact: str) -> object:
+        """What ``set_note`` recorded, or ``None`` if the table has been replaced since."""
+        return self.get(f"{table.name}/notes", {}).get(fact)
+
+    def set_note(self, table: Table, fact: str, value: object) -> None:
+        """Record a fact about the table that would take a scan to find out again."""
+        entry = f"{table.name}/notes"
+        self.set(entry, {**self.get(entry, {}), fact: value})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        folder = self._save(table, rows)
-        self.set(table.name, [folder])
-        return self._load(table, [self.store.path(folder)])
+        self._start_over(table, [self._save(table, rows, is_whole=True)])
+        return self.read(table)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows, or upsert them if the table has a key, and return them as written."""
+        if not self.paths(table):
+            return self.replace(table, rows)
         if len(self.paths(table)) >= table.max_folders:
-            self.replace(table, self.read(table))
+            self._merge_folders(table)
         folder = self._save(table, rows)
         self.set(table.name, [*self.get(table.name, []), folder])
         return self._load(table, [self.store.path(folder)])
 
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing files, which are read where they are and never changed."""
-        self.set(table.name, [qualify(self.store.spark, path) for path in paths])
+        self._start_over(table, [qualify(self.store.spark, path) for path in paths])
+
+    def _start_over(self, table: Table, folders: list[str]) -> None:
+        self.set(table.name, folders)
+        if self.get(f"{table.name}/notes", {}):
+            self.set(f"{table.name}/notes", {})
+
+    def _merge_folders(self, table: Table) -> None:
+        """Merge the later folders into one, or into the first if they have grown large."""
+        first, *later = self.paths(table)
+        if sum(map(self.store.size, later)) > REWRITE_SHARE * self.store.size(first):
+            self.replace(table, self.read(table))
+        else:
+            merged = self._save(table, self._current(table, later).hint("rebalance"))
+            self.set(table.name, [self.get(table.name, [])[0], merged])
 
     def _load(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.store.spark, table.schema)
-        return self.store.spark.read.load(paths, table.format, ddl(table.schema), **table.options)
+        return self.store.spark.read.schema(ddl(table.schema)).parquet(*paths)
 
-    def _current(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        paths = self.paths(table)
+    def _current(
+        self, table: Table, paths: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda r: r
+    ) -> DataFrame:
         if not table.key or len(paths) < 2:
-            return narrow(self._load(table, paths))
+            return narrow(self._load(table, paths)).drop(_AREA)
 
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         added = narrow(self._load(table, paths[1:]).withColumn("_folder", folder))
-        base = narrow(self._load(table, paths[:1]))
+        base = narrow(self._load(table, paths[:1])).drop(_AREA)
         untouched = base.join(added.select(*table.key), list(table.key), "left_anti")
         if len(paths) > 2:
             # A key has at most one row per folder, and the folders' names sort by age.
@@ -131,26 +196,51 @@ class Snapshot:
             added = added.withColumn("_place", place).where(F.col("_place") == 1)
         return added.drop("_folder", "_place").unionByName(untouched)
 
-    def _save(self, table: Table, rows: DataFrame) -> str:
-        age = f"{self.version + 1:010d}-{len(self.paths(table)):04d}"
+    def _save(self, table: Table, rows: DataFrame, is_whole: bool = False) -> str:
+        age = f"{self.version + 1:010d}-{len(self.written):04d}"
         folder = f"{table.name}/{age}-{uuid.uuid4().hex[:12]}"
-        writer = conform(rows, table.schema).write.options(**table.options)
-        writer.save(self.store.path(folder), table.format)
+        rows, partitions = conform(rows, table.schema), []
+        if is_whole and table.partition_by:
+            folder, partitions = f"{folder}-{shuffle_partitions(rows.sparkSession)}-areas", [_AREA]
+            # Unlike ``repartition``, a rebalance divides the area of a hot container among tasks.
+            rows = rows.withColumn(_AREA, _area(table, folder)).hint("rebalance", _AREA)
+        if is_whole and table.key:
+            rows = rows.sortWithinPartitions(*partitions, *table.key)
+        self.written.append(self.store.path(folder))
+        rows.write.parquet(self.written[-1], partitionBy=partitions)
         return folder
 
 
 class Store:
-    """A catalog store at a location on any file system that Spark can write to."""
+    """A catalog store at a location on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, location: str):
+    A folder that this object wrote is removed once it has been out of use for ``retention``, so a
+    stream or a scheduler that keeps running does not fill the disk. Nothing else is ever removed.
+    ``unused_folders`` names what earlier runs have left.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, retention: timedelta = RETENTION):
         self.spark = spark
         self.location = qualify(spark, location)
+        self.retention = retention
         self._files = file_system(spark, self.location)
+        # Each folder written here, with the time since which it is out of use.
+        self._own_folders: dict[str, float | None] = {}
 
     def path(self, folder: str) -> str:
         """The full path of a folder in the store. A full path is returned as it is."""
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
+    def size(self, path: str) -> int:
+        """The bytes in one of a table's folders."""
+        files = file_system(self.spark, path)
+        return files.getContentSummary(hadoop_path(self.spark, path)).getLength()
+
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that the newest version does not name. Running jobs may use some."""
+        found = self._files.globStatus(hadoop_path(self.spark, self.path("[!_]*/[0-9]*"))) or []
+        return sorted({entry.getPath().toString() for entry in found} - self._folders_in_use())
+
     def snapshot(self) -> Snapshot:
         """The newest published version."""
         version = self._newest_version()
@@ -170,10 +260,14 @@ class Store:
     def update(self) -> Iterator[Snapshot]:
         """A snapshot whose writes are published together if the block ends without an error."""
         snapshot = self.snapshot()
-        yield snapshot
-        if snapshot.changes:
+        try:
+            yield snapshot
+            if snapshot.changes:
+                with _PUBLISHING:
+                    self._publish(snapshot)
+        finally:
             with _PUBLISHING:
-                self._publish(snapshot)
+                self._expire(snapshot.written)
 
     def apply(self, job: Callable[[Snapshot], Result]) -> Result:
         """Run a job as an ``update``. If it loses a race, run it again on top of the winner."""
@@ -187,6 +281,20 @@ class Store:
                 return attempt()
         return attempt()
 
+    def _folders_in_use(self) -> set[str]:
+        tables = (entry for entry in self.snapshot().manifest.values() if isinstance(entry, list))
+        return {self.path(folder) for folders in tables for folder in folders}
+
+    def _expire(self, written: list[str]) -> None:
+        """Take note of newly written folders, and remove own ones that have long been unused."""
+        self._own_folders |= dict.fromkeys(written)
+        now = time.monotonic()
+        for path in self._own_folders.keys() - self._folders_in_use():
+            unused_since = self._own_folders[path] = self._own_folders[path] or now
+            if now - unused_since > self.retention.total_seconds():
+                self._files.delete(hadoop_path(self.spark, path), True)
+                del self._own_folders[path]
+
     def _manifest(self, version: int, suffix: str = "json") -> JavaObject:
         return hadoop_path(self.spark, self.path(f"_versions/{version:010d}.{suffix}"))
 

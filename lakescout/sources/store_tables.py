@@ -15,7 +15,10 @@ def log_table(name: str, schema: schemas.Schema, *key: str) -> Table:
     return Table(name, schema, key, max_folders=_LOG_FOLDERS)
 
 
-CATALOG = Table("catalog", schemas.CATALOG, key=("id",))
+# Scanners report container by container, so a batch of their results touches few partitions.
+CONTAINER = ("account_name", "container")
+
+CATALOG = Table("catalog", schemas.CATALOG, key=("id",), partition_by=CONTAINER)
 
 # What each scan made of each file that it merged. ``old_id`` is null for a new file.
 SCAN_LOG = log_table(
@@ -59,10 +62,5 @@ QUARANTINED_LINES = Table(
 
 SCRUBBED_DUMP = Table("scrubbed_dump", schemas.CATALOG_DUMP)
 
-# The catalog as JSON Lines, with one member per column of the relational table.
-CATALOG_EXPORT = Table(
-    "catalog_export",
-    schemas.RELATIONAL_CATALOG,
-    format="json",
-    options={"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"},
-)
+# A digest of each relational column of each record, as of the last import, pull or push.
+SYNCED_DIGESTS = Table("synced_digests", {"id": "bigint", "digests": "array<bigint>"}, key=("id",))

@@ -65,8 +65,9 @@ def stream_notifications(
     )
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        cataloged = store.snapshot().read_keys(CATALOG, FILE_KEY)
-        fresh = materialize(without_known(materialize(batch), cataloged, FILE_KEY))
+        firsts = materialize(batch)
+        cataloged = store.snapshot().read_matching(CATALOG, firsts, FILE_KEY)
+        fresh = materialize(without_known(firsts, cataloged, FILE_KEY))
         sent = post_digest(
             snapshot,
             fresh.withColumn("file_name", base_name("full_path")),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakescout.functions.paths import is_file
+from lakescout.functions.samples import HEAD_BYTES
 from lakescout.functions.times import utc_now
 from lakescout.operators.lineage import Run
 from lakescout.operators.sightings import file_sightings, newest_versions, result_sightings
 from lakescout.plans.merge import merge_arrivals, set_failures_aside
-from lakescout.plans.review import apply_few_decisions
+from lakescout.plans.review import apply_decision_batch
 from lakescout.sources.lakes import cut_samples, read_samples
 from lakescout.sources.store import Snapshot, Store
 from lakescout.streaming.runner import Clock, start_stream
@@ -26,6 +27,7 @@ def stream_discovery(
     clock: Clock = utc_now,
     name: str = "discovery",
     root: str | None = None,
+    head_bytes: int = HEAD_BYTES,
 ) -> StreamingQuery:
     """Catalog objects as they arrive: sample, profile, classify and merge each batch.
 
@@ -35,7 +37,7 @@ def stream_discovery(
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
         files = batch.where(is_file()).withColumn("folder_path", F.lit(""))
-        sampled = cut_samples(files) if root is None else read_samples(files, root)
+        sampled = read_samples(files, root, head_bytes) if root else cut_samples(files, head_bytes)
         sightings = newest_versions(file_sightings(sampled))
         merge_arrivals(snapshot, sightings, Run.streamed(name, number, clock()))
 
@@ -71,6 +73,6 @@ def stream_review_decisions(
     """Apply approvals and rejections as they arrive. None is too late to join the history."""
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        apply_few_decisions(snapshot, batch)
+        apply_decision_batch(snapshot, batch)
 
     return start_stream(decisions, store, name, handle, every)

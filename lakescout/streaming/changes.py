@@ -18,7 +18,7 @@ from lakescout.operators.changes import succeeded
 from lakescout.scale.windows import SlicedWindow, earlier_max
 from lakescout.schemas import FILE_IDENTITY, FILE_KEY, SCAN_RESULTS, pick, struct_of
 from lakescout.sources.store import Snapshot, Store, Table
-from lakescout.sources.store_tables import log_table
+from lakescout.sources.store_tables import CONTAINER, log_table
 from lakescout.streaming.arrivals import ARRIVAL_ORDER
 from lakescout.streaming.runner import start_stream
 
@@ -26,7 +26,10 @@ from lakescout.streaming.runner import start_stream
 _SIGHTING = pick(SCAN_RESULTS, "observed_at", *ARRIVAL_ORDER) | {"state": struct_of(FILE_STATE)}
 
 FILE_STATES = Table(
-    "file_states", FILE_IDENTITY | {"sighting": struct_of(_SIGHTING)}, key=tuple(FILE_KEY)
+    "file_states",
+    FILE_IDENTITY | {"sighting": struct_of(_SIGHTING)},
+    key=tuple(FILE_KEY),
+    partition_by=CONTAINER,
 )
 
 CHANGE_LOG = log_table(

@@ -17,7 +17,7 @@ from lakescout.operators.changes import succeeded
 from lakescout.operators.review import DECISION_ORDER, REJECTED, own_fault
 from lakescout.operators.search import is_listed
 from lakescout.operators.stats import dashboard_flags
-from lakescout.scale.joins import key_filter, without_known
+from lakescout.scale.joins import without_known
 from lakescout.scale.workspace import materialize
 from lakescout.schemas import FILE_KEY, REVIEW_DECISIONS, pick, struct_of
 from lakescout.sources.store import Snapshot, Store, Table
@@ -36,11 +36,13 @@ DASHBOARD_COUNTS = Table(
 # decisions into the live catalog meanwhile, and counting against that would count them twice.
 _OPENING_CATALOG = replace(CATALOG, name="dashboard_catalog")
 
-# For each listed record with a decision: the last one, and whether any has hidden it.
-_DECIDED_RECORDS = Table(
+# Each record that was listed at the start: its status then, its last decision since, and whether
+# any has hidden it. The files are sorted by id, so a batch reads only the range that it needs.
+_COUNTED_RECORDS = Table(
     "dashboard_records",
     {
         "id": "bigint",
+        "status": "string",
         "last": struct_of(pick(REVIEW_DECISIONS, *DECISION_ORDER, "action")),
         "is_hidden": "boolean",
     },
@@ -52,21 +54,16 @@ def _weighted(rows: DataFrame, status: Column, weight: int) -> DataFrame:
     return rows.select(status.alias("status"), F.lit(weight).alias("weight"))
 
 
-def _decision_steps(snapshot: Snapshot, decisions: DataFrame, catalog: DataFrame) -> DataFrame:
+def _decision_steps(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
     """Each touched record leaves the counts as it was, and enters them as it is now."""
     arrived = decisions.groupBy("id").agg(
         F.max(F.struct(*DECISION_ORDER, "action")).alias("newest"),
         F.max(F.col("action") == REJECTED).alias("hides"),
     )
-    listed = catalog.where(is_listed()).select("id", "status")
-    touched = key_filter(decisions, ["id"])
-    before = materialize(
-        arrived.join(touched(listed), "id")
-        .join(touched(snapshot.read(_DECIDED_RECORDS)), "id", "left")
-        .where(~F.col("is_hidden").eqNullSafe(True))
-    )
+    counted = snapshot.read_matching(_COUNTED_RECORDS, decisions, ["id"])
+    before = materialize(arrived.join(counted, "id").where(~F.col("is_hidden").eqNullSafe(True)))
     after = before.withColumns({"last": F.greatest("last", "newest"), "is_hidden": F.col("hides")})
-    snapshot.add(_DECIDED_RECORDS, after)
+    snapshot.add(_COUNTED_RECORDS, after)
 
     status = F.coalesce("last.action", "status")
     return _weighted(before, status, -1).union(_weighted(after.where(~F.col("hides")), status, 1))
@@ -95,15 +92,16 @@ def stream_stats(
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
         events, is_decision = materialize(batch), F.col("decision_id").isNotNull()
-        catalog = snapshot.read(_OPENING_CATALOG)
-        added = without_known(events.where(~is_decision), catalog, FILE_KEY)
-        decided = _decision_steps(snapshot, events.where(is_decision), catalog)
+        firsts = events.where(~is_decision)
+        cataloged = snapshot.read_matching(_OPENING_CATALOG, firsts, FILE_KEY)
+        added = without_known(firsts, cataloged, FILE_KEY)
+        decided = _decision_steps(snapshot, events.where(is_decision))
         _move_counts(snapshot, _weighted(added, F.lit("pending"), 1).union(decided))
 
     with store.update() as opening:
         if not opening.paths(DASHBOARD_COUNTS):
             opening.adopt(_OPENING_CATALOG, *opening.paths(CATALOG))
-            listed = opening.read(CATALOG).where(is_listed())
+            listed = opening.replace(_COUNTED_RECORDS, opening.read(CATALOG).where(is_listed()))
             _move_counts(opening, _weighted(listed, F.col("status"), 1))
 
     files = first_arrivals(succeeded(results), FILE_KEY, "result_id")

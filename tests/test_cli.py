@@ -66,7 +66,10 @@ def test_from_an_import_to_an_export(run, spark, small_tables, tmp_path):
     run("stream", "catalog-merge", tmp_path / "inbox")
     assert run("merge", results) == [{"change": "unchanged", "files": 1}]
     assert run("review", decisions)[0]["pending"] > 0
-    assert spark.read.text(run("export")).count() == loaded["loaded"] + 1
+    assert run("export", tmp_path / "export") == [{"exported": loaded["loaded"] + 1}]
+    assert spark.read.text(str(tmp_path / "export")).count() == loaded["loaded"] + 1
+    assert run("verify", "--root", tmp_path / "inbox")[0]["state"] == "no_account"
+    assert run("unused-folders") == []
     assert "age_band" in run("report", "backlog")[1]
 
     (quality,) = run("learn-reviews", "--held-out-from", "2025-03-01", "--output", tmp_path / "m")

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from lakescout import schemas
+from lakescout.functions.times import epoch_seconds
 from lakescout.operators.lineage import Run
+from lakescout.operators.reports import structured_metadata
 from lakescout.plans import discovery
 from lakescout.plans.discovery import discover, discover_and_notify
 from lakescout.plans.merge import merge_scan_results
 from lakescout.plans.notify import Mailing
+from lakescout.plans.review import apply_review_decisions
+from lakescout.plans.verify import check_cataloged_paths
 from lakescout.sources.lakes import InventoryLake, StorageLake, TableLake
 from lakescout.sources.store_tables import CATALOG, FAILED_RESULTS, LISTING_ERRORS, OUTBOX
 from tests.building import (
+    START,
     columns,
+    decision,
     fill_catalog,
     lake_object,
     minute,
@@ -204,3 +213,91 @@ def test_a_merge_keeps_reviews_and_can_be_repeated(spark, store):
     merge_scan_results(results, store, Run.scheduled(minute(65)))
     assert {row.id: row for row in store.read(CATALOG).collect()} == merged
     assert [row.result_id for row in store.read(FAILED_RESULTS).collect()] == [3]
+
+
+def _write_dated(root: Path, files: dict[str, bytes]) -> None:
+    write_files(root, files)
+    for name in files:
+        os.utime(root / "acct/raw" / name, (epoch_seconds(START),) * 2)
+
+
+@pytest.mark.parametrize("manual_first", [False, True])
+def test_configured_and_manual_scans_share_their_records(spark, store, tmp_path, manual_first):
+    source = {"source_id": 1, "account_name": "acct", "storage_type": "datalake"}
+    scans = [table(spark, schemas.SCAN_SOURCES, [source]), None]
+    lake = StorageLake(spark, str(tmp_path / "lake"))
+    for name, sources in zip(["a.csv", "b.csv"], reversed(scans) if manual_first else scans):
+        write_files(tmp_path / "lake", {name: b"id"})
+        discover(lake, store, Run.manual(minute(0)), sources, storage_type="gcs")
+    assert sorted(store.read(CATALOG).select("full_path", "storage_type").collect()) == [
+        ("a.csv", "gcs" if manual_first else "azure_datalake"),
+        ("b.csv", "azure_datalake"),
+    ]
+
+
+def test_a_live_rescan_keeps_the_properties_that_it_cannot_see(spark, store, tmp_path):
+    root, files = tmp_path / "lake", {"same.csv": b"id", "grown.csv": b"id"}
+    _write_dated(root, files)
+    properties = {"etag": '"v1"', "access_tier": "Cool", "content_type": "text/csv"}
+    listed = (lake_object(*file, last_modified=START, **properties) for file in files.items())
+    inventory = InventoryLake(table(spark, schemas.LAKE_OBJECTS, listed), str(root))
+    discover(inventory, store, Run.scheduled(minute(0)))
+
+    write_files(root, {"grown.csv": b"id\n"})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables_before = set(shared.glob("table-*"))
+    outcome = discover(StorageLake(spark, str(root)), store, Run.manual(minute(5)))
+    assert set(shared.glob("table-*")) == tables_before
+    assert _changes(store, outcome) == {"same.csv": "unchanged", "grown.csv": "content_changed"}
+    for row in _records(store).values():
+        assert (row.etag, row.mime_type) == ("v1", "text/csv")
+        assert row.storage_metadata.access_tier == "Cool"
+        assert row.storage_metadata.last_modified == row.last_modified
+
+
+def test_a_larger_head_profiles_a_larger_json_file(spark, store, tmp_path):
+    content = json.dumps({"notes": "x" * 10_000, "ssn": ""}).encode()
+    write_files(tmp_path / "lake", {"a.json": content})
+    objects = table(spark, schemas.LAKE_OBJECTS, [lake_object("b.json", content)])
+    root = str(tmp_path / "lake")
+    for lake in (StorageLake(spark, root, head_bytes=16_384), TableLake(objects, 16_384)):
+        discover(lake, store, Run.manual(START))
+    assert [row.classification for row in _records(store).values()] == ["Confidential"] * 2
+
+
+def test_a_scanned_and_reviewed_record_fills_all_sections(spark, store):
+    content = parquet_bytes(pa.table({"email": ["x"], "n": [1]}), compression="gzip")
+    file = lake_object("in/a.parquet", content, etag='"v1"', access_tier="Hot", last_modified=START)
+    discover(TableLake(table(spark, schemas.LAKE_OBJECTS, [file])), store, Run.manual(minute(1)))
+    request = decision(1, 1, "rejected", 2, reason="old")
+    rejection = table(spark, schemas.REVIEW_DECISIONS, [request])
+    (found,) = structured_metadata(apply_review_decisions(rejection, store)).collect()
+    _, technical, operational, business, schema = found
+
+    assert technical.file_system[:4] == ("a.parquet", ".parquet", "parquet", len(content))
+    assert technical.content_hash == hashlib.shake_128(content).hexdigest(16)
+    assert technical.format_specific.compression.lower() == "gzip"
+    assert (technical.etag, technical.storage.access_tier) == ("v1", "Hot")
+    assert operational.discovery.discovered_at == minute(1)
+    assert operational.status == ("rejected", "rejected", False, True)
+    assert operational.workflow.review_history == [operational.workflow.rejection]
+    assert operational.workflow.rejection.reason == "old"
+    assert business.classification == "Confidential"
+    assert (schema.profile.num_rows, schema.pii_summary.pii_types_found) == (1, ["Email"])
+
+
+def test_cataloged_paths_are_checked_against_storage(spark, tmp_path):
+    _write_dated(tmp_path, {"a.csv": b"x", "in/%20 *.csv": b"x", ".empty": b""})
+    states = {
+        "a.csv": "current",
+        "in/%20 *.csv": "current",
+        ".empty": "stale",
+        **dict.fromkeys(["A.csv", "*.csv", "in", "a.csv/b", "x" * 300, "nul\0"], "missing"),
+        **dict.fromkeys(["../raw/a.csv", "in//b", ""], "unsafe_path"),
+    }
+    records = [record(n, last_modified=START, full_path=path) for n, path in enumerate(states)]
+    records += [record(50, "a.csv"), record(51, "a.csv", account_name="gone")]
+    found = check_cataloged_paths(table(spark, schemas.CATALOG_RECORDS, records), str(tmp_path))
+    rows = found.orderBy("id").collect()
+    assert [row.state for row in rows] == [*states.values(), "stale", "no_account"]
+    assert [row[2:] for row in rows[1:4]] == [(1, START), (0, START), (None, None)]

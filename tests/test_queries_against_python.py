@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import timezone
 
+import pytest
+
 from lakescout.queries import catalog, lake, personal_data, profiles, scans, schema_sets
 from lakescout.queries.lake_sql import UNION_SCANS
 from lakescout.queries.settings import DETECTOR_CHARS, SCAN_TIME
@@ -217,11 +219,16 @@ def _env_type(source: dict, *names: str) -> str:
     return source["env_type"] or inferred
 
 
-def test_discover_lake(spark, data_dir):
+@pytest.mark.parametrize("query", [scans.discover_lake, scans.discover])
+def test_scans_of_the_lake(spark, data_dir, query):
     records = table_rows(data_dir, "catalog_records")
     known = _first_records(records)
     files = {_key(file, LOCATION): file for file in plain.lake_files(data_dir)}
     sources = {row["source_id"]: row for row in table_rows(data_dir, "scan_sources")}
+    targets = run_sql(UNION_SCANS, data_dir).to_pylist()
+    if query is scans.discover:
+        sources = {None: {"env_type": None}}
+        targets = [file | {"source_id": None, "folder": ""} for file in files.values()]
 
     def describe(target: dict) -> dict:
         file = files[_key(target, LOCATION)]
@@ -239,9 +246,8 @@ def test_discover_lake(spark, data_dir):
             "classification": plain.classification([name for name, _, _ in _schema(seen)]),
         }
 
-    expected = list(map(describe, run_sql(UNION_SCANS, data_dir).to_pylist()))
-    written = as_dicts(scans.discover_lake(spark, data_dir))
-    assert_same_rows(_without_ids(written, records), expected)
+    written = as_dicts(query(spark, data_dir))
+    assert_same_rows(_without_ids(written, records), list(map(describe, targets)))
 
 
 def test_merge_scan_results(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakescout import schemas
 from lakescout.operators import notifications, review
+from lakescout.plans.exchange import export_catalog
 from lakescout.plans.notify import Mailing, notify_reviewers
 from lakescout.plans.review import apply_review_decisions
 from lakescout.sources.store_tables import CATALOG, DECISION_LOG, OUTBOX, REFUSED_DECISIONS
@@ -55,19 +57,22 @@ def test_a_late_decision_joins_the_history_without_standing(store):
     assert [entry.actor for entry in found.review_history] == ["earlier", "late", "newer"]
 
 
-def test_an_endless_dispute_stays_whole_in_the_log(store):
-    count = review.INLINE_DECISIONS + 30
+def test_an_endless_dispute_stays_whole(store, tmp_path):
+    count = 5000
     fill_catalog(store, [record(1, review_history=[{"action": "approved"}])])
     decisions = [decision(n, 1, "approved" if n else "rejected", n) for n in range(count)]
     _apply(store, *decisions[10:])
     found = _apply(store, *decisions[:20])[1]
 
-    assert (len(found.review_history), found.history_overflow) == (review.INLINE_DECISIONS + 1, 30)
+    assert [entry.decision_id for entry in found.review_history] == [None, *range(count)]
     assert (found.status, found.is_visible) == ("approved", False)
     assert review.review_state(store.read(CATALOG)).first().history_length == count + 1
     trail = review.decision_history(store.read(DECISION_LOG), store.read(CATALOG))
     times = [row.decided_at for row in trail.orderBy("entry_no").collect()]
     assert times == [None, *map(minute, range(count))]
+    exported = export_catalog(store.read(CATALOG), str(tmp_path / "export")).first()
+    history = json.loads(exported.approval_workflow)["history"]
+    assert [entry.get("decision_id") for entry in history] == [None, *range(count)]
 
 
 @pytest.fixture

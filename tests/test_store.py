@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 
 from lakescout.sources.store import ConcurrentUpdateError, Store, Table
 from tests.building import table
+from tests.comparison import plan_of
 
 SCHEMA = {"id": "bigint", "text": "string"}
 KEYED = Table("keyed", SCHEMA, key=("id",), max_folders=4)
@@ -86,3 +91,43 @@ def test_a_job_that_loses_a_race_is_run_again(store):
 
     store.apply(copy)
     assert store.read(LOG).collect() == [(1, "meanwhile")]
+
+
+def test_a_lookup_skips_partitions_and_row_groups(store):
+    by_text = replace(KEYED, partition_by=("text",))
+    _add(store, by_text, {number: f"text {number % 50}" for number in range(500)})
+    _add(store, by_text, {7: "text 7", 1000: "text 7"})
+    wanted = _rows(store, {7: "text 7"})
+
+    found = store.snapshot().read_matching(by_text, wanted, ["text"])
+    assert sorted(row.id for row in found.collect()) == [*range(7, 500, 50), 1000]
+    assert re.search(r"PartitionFilters: \[.*area#\d+ = \d", plan_of(found, "formatted"))
+    by_id = store.snapshot().read_matching(by_text, wanted, ["id"])
+    assert by_id.collect() == [(7, "text 7")]
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in plan_of(by_id, "formatted")
+    assert store.snapshot().read_matching(by_text, wanted.limit(0), ["text"]).isEmpty()
+
+
+def test_small_changes_are_merged_without_rewriting_the_table(store):
+    _add(store, KEYED, {number: str(number**3) for number in range(20_000)})
+    first = store.snapshot().paths(KEYED)[0]
+    for step in range(5):
+        _add(store, KEYED, {0: f"step {step}", step: f"step {step}"})
+    assert store.snapshot().paths(KEYED)[0] == first
+    changed = store.read(KEYED).where("text LIKE 'step%'").collect()
+    assert sorted(changed) == [(0, "step 4"), *((step, f"step {step}") for step in range(1, 5))]
+
+
+def test_a_store_expires_only_the_folders_that_it_wrote_itself(store):
+    def rewrite(target: Store, text: str) -> None:
+        with target.update() as snapshot:
+            snapshot.replace(KEYED, _rows(target, {1: text}))
+
+    rewrite(store, "from an earlier run")
+    (earlier,) = store.snapshot().paths(KEYED)
+    running = Store(store.spark, store.location, retention=timedelta(0))
+    for text in "abcd":
+        rewrite(running, text)
+    unused = running.unused_folders()
+    assert len(unused) == 2 and earlier in unused
+    assert running.read(KEYED).collect() == [(1, "d")]

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakescout.operators.notifications import sent_lines
 from lakescout.plans.notify import Mailing
 from lakescout.schemas import LAKE_OBJECTS, REVIEW_DECISIONS, SCAN_RESULTS, Schema
-from lakescout.sources.store import Store
+from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, FAILED_RESULTS, OUTBOX, REFUSED_DECISIONS
 from lakescout.streaming import activity, alerts, catalog, changes, dashboard
 from lakescout.streaming.arrivals import read_arrivals
@@ -218,6 +218,44 @@ def test_discovery(spark, store, tmp_path, run):
     ]
 
 
+def test_the_newer_version_wins_between_results_and_events(spark, store, results, tmp_path):
+    def report(number: int, at: float) -> None:
+        results.put([result(number, "a.csv", at, last_modified=minute(1), schema_columns=[])])
+        catalog.stream_catalog_merge(results.rows, store).awaitTermination()
+
+    objects = Inbox(spark, tmp_path / "objects", LAKE_OBJECTS)
+    report(1, at=10)
+    objects.put([lake_object("a.csv", b"ssn\n", last_modified=minute(9))])
+    catalog.stream_discovery(objects.rows, store).awaitTermination()
+    report(2, at=11)
+    found = _rows(store.read(CATALOG).where("id > 2"), "classification", "last_modified")
+    assert found == [("Confidential", minute(9))]
+
+
+def test_a_streamed_dispute_stays_whole(store, decisions):
+    for part in (1, 0):
+        decisions.put([decision(n, 1, "approved", n) for n in range(part, 5000, 2)])
+        catalog.stream_review_decisions(decisions.rows, store).awaitTermination()
+    history = store.read(CATALOG).where("id = 1").first().review_history
+    assert [entry.decision_id for entry in history] == list(range(5000))
+
+
+def test_a_batch_reads_the_catalog_once_and_writes_no_empty_log(store, results, monkeypatch):
+    load, loaded = Snapshot._current, []
+
+    def counted(snapshot, table, *arguments):
+        loaded.append(table.name)
+        return load(snapshot, table, *arguments)
+
+    for number in (1, 2):
+        results.put([result(number, f"file {number}", number)])
+        catalog.stream_catalog_merge(results.rows, store).awaitTermination()
+        monkeypatch.setattr(Snapshot, "_current", counted)
+    assert loaded == [CATALOG.name]
+    assert _rows(store.read(CATALOG), "id") == [(1,), (2,), (3,), (4,)]
+    assert not store.snapshot().paths(FAILED_RESULTS)
+
+
 def test_discovery_samples_announced_files_from_storage(spark, store, tmp_path):
     events = Inbox(spark, tmp_path / "events", LAKE_OBJECTS)
     write_files(tmp_path / "lake", {"a.csv": b"ssn\n"})
