@@ -107,7 +107,9 @@ def _let_through(level: _Level, digests: DataFrame) -> DataFrame:
     return digests.mapInArrow(admitted, digests.schema)
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> BloomCascade:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
+) -> BloomCascade:
     """The cascade that tells the ``listed`` keys from the rest of the ``universe``.
 
     Both have a column ``key``, in which repeats and nulls are ignored. The universe is scanned

@@ -43,7 +43,9 @@ class WalkHashes:
         return keys
 
 
-def _edited(strings: np.ndarray, edits: int, length: int, random: np.random.Generator) -> np.ndarray:
+def _edited(
+    strings: np.ndarray, edits: int, length: int, random: np.random.Generator
+) -> np.ndarray:
     """The strings after that many random deletions, substitutions and insertions each."""
     columns = np.arange(strings.shape[1])
     for _ in range(edits):

@@ -23,7 +23,7 @@ class Chains:
     lengths: np.ndarray
 
     def steps(self) -> list[np.ndarray]:
-        """For each position, the token there in every chain that reaches it, longest chain first."""
+        """For each position, the token there in every chain that reaches it, longest first."""
         order = np.argsort(-self.lengths, kind="stable")
         firsts = (np.cumsum(self.lengths) - self.lengths)[order]
         reaching = np.searchsorted(-self.lengths[order], -np.arange(self.lengths.max(initial=0)))
@@ -83,10 +83,8 @@ class Crf:
         errors[np.arange(len(states)), states] -= 1
         inner = np.delete(np.arange(len(states)), np.cumsum(chains.lengths) - chains.lengths)
         np.subtract.at(move_errors, (states[inner - 1], states[inner]), 1)
-        features, templates = chains.features.ravel(), len(chains.features)
-        by_state = [
-            np.bincount(features, np.tile(error, templates), len(self.weights)) for error in errors.T
-        ]
+        features, per_feature = chains.features.ravel(), np.tile(errors.T, len(chains.features))
+        by_state = [np.bincount(features, error, len(self.weights)) for error in per_feature]
         return np.stack(by_state, axis=1), move_errors
 
 

@@ -52,5 +52,5 @@ def unpacked(rows: DataFrame, text: str | None = None) -> DataFrame:
 
 
 def fields_once(struct: Column) -> Column:
-    """The struct's fields as columns. A later filter on them does not compute the struct again."""
+    """The struct's fields as columns, which no later filter or ``explode`` computes again."""
     return F.inline(F.array(struct))

@@ -76,11 +76,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 def _parts(lines: Column) -> Column:
     """The entire text, followed by each distinct paragraph and line that is not all of it."""
-    whole = F.array(F.btrim(lines, F.lit("\n")))
-    return let(
-        whole,
-        lambda text: F.array_union(text, F.concat(F.split(text[0], "\n\n"), F.split(text[0], "\n"))),
-    )
+    whole = F.btrim(lines, F.lit("\n"))
+    return F.array_union(F.array(whole), F.concat(F.split(whole, "\n\n"), F.split(whole, "\n")))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -42,12 +42,11 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per non-blank line: its document's ``key`` and ``site``, its ``place`` and hash."""
-    keyed = docs.select(
-        document_key().alias("key"), F.xxhash64(F.col(site).isNull(), site).alias("site"), "text"
-    )
+    site_hash = F.xxhash64(F.col(site).isNull(), site)
+    keyed = docs.select(fields_once(named(key=document_key(), site=site_hash, text="text")))
     split = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.btrim("line", F.lit(_WHITE_SPACE))
-    return split.where(line != "").select("key", "site", "place", F.xxhash64(line).alias("line_hash"))
+    return split.where(line != "").withColumn("line_hash", F.xxhash64(line)).drop("line")
 
 
 def widespread_lines(

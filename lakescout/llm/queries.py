@@ -51,7 +51,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stewards' marks in ``case_notes`` as a labelled table; empty if there is no such table."""
+    """The stewards' marks in ``case_notes`` as a labelled table; empty without that table."""
     path = table_path(data_dir, "case_notes")
     if not file_system(spark, path).exists(hadoop_path(spark, path)):
         _log.warning("%s is missing, so no names or postal addresses will be found.", path)
@@ -66,7 +66,7 @@ def marked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its personal data: counts and a digest of the patterns' spans, and all spans."""
+    """Per document, all spans of personal data, with counts and a digest of the patterns' ones."""
     docs = read_documents(spark, data_dir)
     found = find_pii(docs, train_tagger(marked_notes(spark, data_dir), background=docs))
 
@@ -114,8 +114,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds items of ``benchmark``, which ones, and how little edited."""
-    found = find_leaks(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_leaks(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         (F.array_size("leaks") > 0).alias("contaminated"),
         F.array_size("leaks").cast("long").alias("n_items"),

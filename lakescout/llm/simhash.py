@@ -146,10 +146,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each document's ``key``, ``fingerprint`` and ``group``, with the group's first id and size."""
-    marked = materialize_as_table(
-        docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
-    )
+    """Each document's ``key``, ``fingerprint`` and ``group``, with its first id and size."""
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    marked = materialize_as_table(docs.select(document_key().alias("key"), fingerprint))
     labels = connected_components(link_fingerprints(marked, max_distance))
     copies = marked.groupBy("fingerprint").agg(
         F.min("key.doc_id").alias("first_id"), F.count("*").alias("copies")

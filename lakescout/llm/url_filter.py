@@ -85,13 +85,11 @@ def judge_urls(
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(keys))]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, answers)
 
+    def rank(key: Column, block: Column) -> Column:
+        return F.when(block.isNotNull(), named(size=F.length(key), block=block, key=key))
+
     answered = keyed.withColumn("blocks", blocks(F.transform("keys", digest)))
-    ranked = F.zip_with(
-        "keys",
-        "blocks",
-        lambda key, block: F.when(block.isNotNull(), named(size=F.length(key), block=block, key=key)),
-    )
-    winner = F.col("winner")
+    ranked, winner = F.zip_with("keys", "blocks", rank), F.col("winner")
     verdict = F.when(winner.isNull(), default).when(winner["block"], "block").otherwise("allow")
     return answered.withColumn("winner", F.array_max(ranked)).select(
         "page_id", "host", "path", winner["key"].alias("rule"), verdict.alias("verdict")

@@ -181,7 +181,9 @@ def _read_ranges(ranges: Iterable[dict], strict: bool) -> Iterator[dict]:
                 yield _decode_record(member) | {"file": part["path"]}
 
 
-def read_warc(archives: DataFrame, split_bytes: int | None = None, strict: bool = True) -> DataFrame:
+def read_warc(
+    archives: DataFrame, split_bytes: int | None = None, strict: bool = True
+) -> DataFrame:
     """The records of the archives (``path``, ``size``), with the columns of ``RECORDS``.
 
     Each task reads about ``split_bytes``, by default what keeps all cores busy, up to 128 MB.

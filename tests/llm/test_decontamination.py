@@ -22,7 +22,8 @@ def plain_distance(pattern: list, text: list) -> int:
     for done, wanted in enumerate(pattern, start=1):
         before, costs = costs, [done]
         for place, word in enumerate(text):
-            costs.append(min(before[place] + (word != wanted), before[place + 1] + 1, costs[-1] + 1))
+            replaced = before[place] + (word != wanted)
+            costs.append(min(replaced, before[place + 1] + 1, costs[-1] + 1))
     return min(costs)
 
 
@@ -50,10 +51,8 @@ def test_distances_match_plain_dynamic_programming():
 def test_recall_reaches_its_target_at_the_full_edit_budget(large_tables, context_words):
     items = [words_of(row["text"])[:64] for row in table_rows(large_tables, "benchmark")]
     rng, planted = random.Random(context_words), list(enumerate(items)) * 4
-    texts = [
-        " ".join([prose(n, context_words), *edited(words, len(words) // 5, rng), prose(-n, context_words)])
-        for n, words in planted
-    ]
+    passages = ((n, " ".join(edited(words, len(words) // 5, rng))) for n, words in planted)
+    texts = [f"{prose(n, context_words)} {text} {prose(n, context_words)}" for n, text in passages]
     found = PassageIndex(list(map(" ".join, items)), LeakRules()).search(texts).T.tolist()
     assert sum(planted[text][0] == item for text, item, _, _ in found) >= 0.99 * len(texts)
     for text, item, edits, length in found:

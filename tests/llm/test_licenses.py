@@ -19,7 +19,7 @@ NOTICES = {
 
 def scanned(spark, texts, **options) -> list[tuple]:
     found = scan_licenses(documents(spark, numbered(texts), clashing=True), **options)
-    return [(row.licenses, row.terms, row.is_license_text) for row in found.sort("doc_id").collect()]
+    return found.sort("doc_id").select("licenses", "terms", "is_license_text").collect()
 
 
 def test_variants_of_an_entire_licence_share_its_digest(spark):

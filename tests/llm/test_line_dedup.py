@@ -21,7 +21,7 @@ def test_matches_sql_on_the_sample_tables(spark, medium_tables, limits):
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [1, 20, *range(290, 311), 1500]
     rows = [
-        document(site, "\n".join(f"line {spread}" for spread in spreads if site < spread), str(site))
+        document(site, "\n".join(f"line {n}" for n in spreads if site < n), str(site))
         for site in range(1500)
     ]
     found = widespread_lines(documents(spark, rows), min_sites=300, precision=7).collect()
@@ -32,7 +32,9 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
 def test_sites_count_and_not_pages(spark):
     one_site = [document(number, f"House style\nown {number}", "big") for number in range(50)]
     sites = ["x", "y", None]
-    shared = [document(50 + n, f" Banner\r\n\nown {n} \nBanner", site) for n, site in enumerate(sites)]
+    shared = [
+        document(50 + n, f" Banner\r\n\nown {n} \nBanner", site) for n, site in enumerate(sites)
+    ]
     cleaned = dedup_lines(documents(spark, one_site + shared, clashing=True), min_sites=3)
     expected = one_site + [document(50 + n, f"\nown {n} ", site) for n, site in enumerate(sites)]
     assert_same_rows(cleaned, clashing_dicts(expected))

@@ -45,14 +45,15 @@ def test_a_cut_passes_through_identical_rows(spark):
 
 def test_odd_rows_and_more_shards_than_rows(spark):
     rows = odd_documents()
-    check_manifest(as_dicts(assign_shards(documents(spark, rows, clashing=True), shards=20)), rows, 20)
+    manifest = assign_shards(documents(spark, rows, clashing=True), shards=20)
+    check_manifest(as_dicts(manifest), rows, 20)
 
 
 def test_written_shards_hold_every_row(spark, tmp_path):
     rows, path = odd_documents(), str(tmp_path / "shards")
     write_shards(documents(spark, rows, clashing=True), path, shards=2)
     assert_same_rows(spark.read.parquet(path).select(*DOCUMENTS), rows)
-    assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1"]
+    assert {folder.name for folder in tmp_path.glob("shards/shard=*")} == {"shard=0", "shard=1"}
 
 
 def test_an_empty_table_and_wrong_arguments(spark):

@@ -74,7 +74,8 @@ def test_many_rules_match_brute_force(spark):
 
 
 def test_odd_rules_and_empty_tables(spark):
-    rules = [("allow", "A.com", None), ("block", "a.com", ""), (None, "com", "/"), ("block", None, "")]
+    rules = [("allow", "A.com", None), ("block", "a.com", "")]
+    rules += [(None, "com", "/"), ("block", None, "")]
     found = judged(spark, ["x://w.a.com", "x://b.com/", None], rules)
     assert [row[2:] for row in found] == [("a.com", "block"), (None, "allow"), (None, "allow")]
     assert judged(spark, ["x://a.com/"], []) == [("a.com", "/", None, "allow")]

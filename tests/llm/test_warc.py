@@ -25,7 +25,8 @@ def member(block: bytes, level: int = 6) -> bytes:
 
 def read_in_ranges(content: bytes, width: int) -> list:
     archive = Archive(pa.BufferReader(content))
-    return [found for at in range(0, len(content), width) for found in archive.members(at, at + width)]
+    starts = range(0, len(content), width)
+    return [found for start in starts for found in archive.members(start, start + width)]
 
 
 def plain_records(pages: list[dict]) -> list[dict]:
@@ -72,7 +73,8 @@ def test_damage_is_reported_once_and_costs_no_other_record(width):
     # Made-up damage: one record is overwritten in its middle, and the last is cut off.
     members[30] = members[30][:2000] + bytes(10) + members[30][2010:]
     found = read_in_ranges(b"".join(members)[:-100], width)
-    assert [part.headers and part.block for part in found] == [*blocks[:30], None, *blocks[31:59], None]
+    expected = [*blocks[:30], None, *blocks[31:59], None]
+    assert [part.headers and part.block for part in found] == expected
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path, small_limits):
