@@ -107,7 +107,7 @@ def _token_rows(texts: DataFrame, spans: Column) -> DataFrame:
         *([at(step, "shape") for step in range(a, b + 1)] for a, b in _SHAPE_RUNS),
         *([F.right(at(0, "word"), F.lit(letters)), at(0, "shape")] for letters in (2, 3)),
     ]
-    terms = (F.concat_ws(" ", F.lit(number), *parts) for number, parts in enumerate(features))
+    terms = (F.hash(F.lit(number), *parts) for number, parts in enumerate(features))
     rows = let(spans, lambda marks: let(_tokens(F.col("body")), lambda own: in_context(own, marks)))
     return texts.select("text_id", F.inline(rows)).select(
         "text_id",

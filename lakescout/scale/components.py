@@ -7,6 +7,8 @@ by a constant factor whatever its shape, so a chain of any length takes logarith
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,25 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, leader_count: int) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("component").alias("leader"))
-    if leader_count * _PAIR_BYTES <= broadcast_bytes(rows.sparkSession):
-        joined = rows.join(F.broadcast(lookup), column, "left")
-    else:
-        joined = salted_join(rows, lookup, [column], spread_by=rows.columns, how="left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+def _follow(
+    table: DataFrame, columns: Sequence[str], leaders: DataFrame, leader_count: int
+) -> DataFrame:
+    """Replace the nodes in some columns of a stored table by their leaders, where they have one."""
+    rows = table
+    for column in columns:
+        lookup = leaders.toDF(column, "leader")
+        if leader_count * _PAIR_BYTES <= broadcast_bytes(rows.sparkSession):
+            rows = rows.join(F.broadcast(lookup), column, "left")
+        else:
+            rows = salted_join(rows, lookup, [column], table.columns, how="left", like=table)
+        rows = rows.withColumn(column, F.coalesce("leader", column)).select(*table.columns)
+    return rows
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, leader_count: int) -> DataFrame:
     """The edges between the leaders of their ends, without loops and repeats."""
-    for end in ("a", "b"):
-        edges = _follow(edges, end, leaders, leader_count)
-    between = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    moved = _follow(edges, ["a", "b"], leaders, leader_count)
+    between = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return between.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -58,5 +64,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels, label_count = passes.pop()
     for leaders, leader_count in reversed(passes):
-        labels, label_count = _follow(leaders, "component", labels, label_count), leader_count
+        labels, label_count = _follow(leaders, ["component"], labels, label_count), leader_count
     return labels

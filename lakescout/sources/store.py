@@ -78,6 +78,12 @@ def _area(table: Table, folder: str) -> Column | None:
     return count and F.pmod(F.xxhash64(*table.partition_by), F.lit(int(count[1]))).cast("int")
 
 
+def _newest(table: Table, rows: DataFrame) -> DataFrame:
+    """Each key's row from the last ``_folder``. A key has one row per folder at most."""
+    place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_folder")))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_folder", "_place")
+
+
 class Snapshot:
     """One version of a store, together with the writes that are to become the next."""
 
@@ -108,7 +114,7 @@ class Snapshot:
         return self._current(table, self.paths(table))
 
     def read_matching(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows that agree with a wanted one in ``keys``, which no update changes.
+        """Of a keyed table, at least the rows that agree with a wanted one in unchanging ``keys``.
 
         One aggregation finds the wanted rows' partitions and the range of each key. Spark then
         skips the other partitions, and the row groups outside those ranges.
@@ -131,7 +137,11 @@ class Snapshot:
                 rows = rows.where(F.col(_AREA).isin(areas))
             return by_hash(rows)
 
-        return self._current(table, paths, narrow)
+        rows = narrow(self._load(table, paths[:1])).drop(_AREA)
+        if len(paths) == 1:
+            return rows
+        later = narrow(self._load_changes(table, paths[1:]))
+        return _newest(table, rows.unionByName(later, allowMissingColumns=True))
 
     def note(self, table: Table, fact: str) -> object:
         """What ``set_note`` recorded, or ``None`` if the table has been replaced since."""
@@ -161,6 +171,11 @@ class Snapshot:
         """Start the table from existing files, which are read where they are and never changed."""
         self._start_over(table, [qualify(self.store.spark, path) for path in paths])
 
+    def lay_out(self, table: Table) -> None:
+        """Rewrite a table that was adopted, so that lookups can skip partitions of it."""
+        if (paths := self.paths(table)) and _area(table, paths[0]) is None:
+            self.replace(table, self.read(table))
+
     def _start_over(self, table: Table, folders: list[str]) -> None:
         self.set(table.name, folders)
         if self.get(f"{table.name}/notes", {}):
@@ -180,21 +195,19 @@ class Snapshot:
             return no_rows(self.store.spark, table.schema)
         return self.store.spark.read.schema(ddl(table.schema)).parquet(*paths)
 
-    def _current(
-        self, table: Table, paths: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda r: r
-    ) -> DataFrame:
-        if not table.key or len(paths) < 2:
-            return narrow(self._load(table, paths)).drop(_AREA)
-
+    def _load_changes(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows of later folders, each with the name of its ``_folder``, which sorts by age."""
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        added = narrow(self._load(table, paths[1:]).withColumn("_folder", folder))
-        base = narrow(self._load(table, paths[:1])).drop(_AREA)
+        return self._load(table, paths).withColumn("_folder", folder)
+
+    def _current(self, table: Table, paths: list[str]) -> DataFrame:
+        if not table.key or len(paths) < 2:
+            return self._load(table, paths).drop(_AREA)
+        added = self._load_changes(table, paths[1:])
+        base = self._load(table, paths[:1]).drop(_AREA)
         untouched = base.join(added.select(*table.key), list(table.key), "left_anti")
-        if len(paths) > 2:
-            # A key has at most one row per folder, and the folders' names sort by age.
-            place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_folder")))
-            added = added.withColumn("_place", place).where(F.col("_place") == 1)
-        return added.drop("_folder", "_place").unionByName(untouched)
+        changed = _newest(table, added) if len(paths) > 2 else added.drop("_folder")
+        return changed.unionByName(untouched)
 
     def _save(self, table: Table, rows: DataFrame, is_whole: bool = False) -> str:
         age = f"{self.version + 1:010d}-{len(self.written):04d}"

@@ -22,7 +22,7 @@ from lakescout.schemas import FILE_IDENTITY, FILE_KEY, SCAN_RESULTS, pick
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, log_table
 from lakescout.streaming.arrivals import first_arrivals
-from lakescout.streaming.runner import start_stream
+from lakescout.streaming.runner import prepare_catalog, start_stream
 
 REPORTED_FILES = log_table("reported_files", FILE_IDENTITY)
 
@@ -78,6 +78,7 @@ def stream_notifications(
         if sent is not None:
             snapshot.add(REPORTED_FILES, sent)
 
+    prepare_catalog(store)
     return start_stream(files, store, name, handle, every, "update")
 
 
@@ -96,4 +97,5 @@ def stream_pii_alerts(
         is_expected = F.array_contains(types_of_names(F.col("stored_names")), F.col("pii_type"))
         snapshot.add(PII_ALERTS, matched.where(~is_expected))
 
+    prepare_catalog(store)
     return start_stream(kinds, store, name, handle, every, "update")

@@ -17,7 +17,7 @@ from lakescout.plans.merge import merge_arrivals, set_failures_aside
 from lakescout.plans.review import apply_decision_batch
 from lakescout.sources.lakes import cut_samples, read_samples
 from lakescout.sources.store import Snapshot, Store
-from lakescout.streaming.runner import Clock, start_stream
+from lakescout.streaming.runner import Clock, prepare_catalog, start_stream
 
 
 def stream_discovery(
@@ -41,6 +41,7 @@ def stream_discovery(
         sightings = newest_versions(file_sightings(sampled))
         merge_arrivals(snapshot, sightings, Run.streamed(name, number, clock()))
 
+    prepare_catalog(store)
     return start_stream(objects, store, name, handle, every)
 
 
@@ -61,6 +62,7 @@ def stream_catalog_merge(
         sightings = result_sightings(batch, backdate=True)
         merge_arrivals(snapshot, sightings, Run.streamed(name, number, clock()))
 
+    prepare_catalog(store)
     return start_stream(results, store, name, handle, every)
 
 
@@ -75,4 +77,5 @@ def stream_review_decisions(
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
         apply_decision_batch(snapshot, batch)
 
+    prepare_catalog(store)
     return start_stream(decisions, store, name, handle, every)

@@ -23,7 +23,7 @@ from lakescout.schemas import FILE_KEY, REVIEW_DECISIONS, pick, struct_of
 from lakescout.sources.store import Snapshot, Store, Table
 from lakescout.sources.store_tables import CATALOG
 from lakescout.streaming.arrivals import first_arrivals
-from lakescout.streaming.runner import start_stream
+from lakescout.streaming.runner import prepare_catalog, start_stream
 
 DASHBOARD_COUNTS = Table(
     "dashboard_counts",
@@ -98,6 +98,7 @@ def stream_stats(
         decided = _decision_steps(snapshot, events.where(is_decision))
         _move_counts(snapshot, _weighted(added, F.lit("pending"), 1).union(decided))
 
+    prepare_catalog(store)
     with store.update() as opening:
         if not opening.paths(DASHBOARD_COUNTS):
             opening.adopt(_OPENING_CATALOG, *opening.paths(CATALOG))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakescout.sources.store import Snapshot, Store
+from lakescout.sources.store_tables import CATALOG
 
 # How often a scheduled stream takes a batch. Spark never lets two batches of a stream overlap.
 SCAN_INTERVAL = timedelta(minutes=5)
@@ -17,6 +18,11 @@ Clock = Callable[[], datetime]
 BatchHandler = Callable[[Snapshot, DataFrame, int], None]
 
 
+def prepare_catalog(store: Store) -> None:
+    """Make sure, once and before any batch, that the catalog is partitioned for small lookups."""
+    store.apply(lambda snapshot: snapshot.lay_out(CATALOG))
+
+
 def start_stream(
     rows: DataFrame,
     store: Store,

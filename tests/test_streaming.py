@@ -241,17 +241,17 @@ def test_a_streamed_dispute_stays_whole(store, decisions):
 
 
 def test_a_batch_reads_the_catalog_once_and_writes_no_empty_log(store, results, monkeypatch):
-    load, loaded = Snapshot._current, []
+    load, loaded = Snapshot._load, []
 
-    def counted(snapshot, table, *arguments):
-        loaded.append(table.name)
-        return load(snapshot, table, *arguments)
+    def counted(snapshot, table, paths):
+        loaded.extend(paths)
+        return load(snapshot, table, paths)
 
     for number in (1, 2):
         results.put([result(number, f"file {number}", number)])
         catalog.stream_catalog_merge(results.rows, store).awaitTermination()
-        monkeypatch.setattr(Snapshot, "_current", counted)
-    assert loaded == [CATALOG.name]
+        monkeypatch.setattr(Snapshot, "_load", counted)
+    assert loaded.count(store.snapshot().paths(CATALOG)[0]) == 1
     assert _rows(store.read(CATALOG), "id") == [(1,), (2,), (3,), (4,)]
     assert not store.snapshot().paths(FAILED_RESULTS)
 
