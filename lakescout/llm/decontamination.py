@@ -1,22 +1,25 @@
 """Finding the documents that hold a benchmark's items, word for word or slightly edited.
 
-The benchmark is indexed in blocks of a measured size, and each block's index is sent to the
-documents, which are searched whole where they are read. Nothing of the corpus is shuffled, so
-copies, hot sources and null or repeated ids make no difference. ``passage_index`` describes the
-search. Null and empty texts leak nothing, and null or empty items are never found.
+The benchmark is indexed in blocks of a measured size. One block's index at a time is sent to the
+documents, which are searched whole where they are read, and only the finds are shuffled.
+``passage_index`` describes the search. Null and empty texts leak nothing, and null or empty items
+are never found. Rows that repeat another or have no id are searched like any other.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.functions.arrays import named, or_empty
 from lakescout.llm.batches import lists_by_row, text_slices
-from lakescout.llm.documents import fields_once, packed, unpacked
+from lakescout.llm.documents import document_key, fields_once, join_verdicts, packed, unpacked
 from lakescout.llm.passage_index import LeakRules, PassageIndex
+from lakescout.scale.workspace import materialize_as_table
 
 LEAKS = "array<struct<item_id: bigint, edits: bigint, passage_words: bigint>>"
 
@@ -26,7 +29,8 @@ BLOCK_BYTES = 1 << 22
 _SLICE_BYTES = 1 << 21
 
 
-def _leaks_of_block(items: DataFrame, rules: LeakRules) -> Column:
+def _search_block(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """A stored row for each document's ``key`` and ``leak`` of one of the items."""
     block = items.toArrow()
     index = PassageIndex(block["text"].to_pylist(), rules)
     item_ids = block["item_id"].combine_chunks()
@@ -40,16 +44,17 @@ def _leaks_of_block(items: DataFrame, rules: LeakRules) -> Column:
     def leaks(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(search, text_slices(batch, _SLICE_BYTES))))
 
-    return leaks("text")
+    searched = docs.select(fields_once(named(key=document_key(), leaks=leaks("text"))))
+    return materialize_as_table(searched.select("key", F.explode("leaks").alias("leak")))
 
 
-def _leaks(benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> Column:
+def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "")
     items = items.distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_leaks_of_block(items.where(block == number), rules) for number in range(blocks)]
-    return F.sort_array(F.concat(*found)).alias("leaks")
+    found = (_search_block(docs, items.where(block == number), rules) for number in range(blocks))
+    return functools.reduce(DataFrame.union, found)
 
 
 def find_leaks(
@@ -63,7 +68,10 @@ def find_leaks(
     The list has one entry per item, ordered by id, with the length of its best matching passage
     and the exact number of word edits that it took. It is empty for a clean document.
     """
-    return docs.select("doc_id", _leaks(benchmark, rules, block_bytes))
+    found = _search(docs, benchmark, rules, block_bytes)
+    lists = found.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    joined = docs.select(document_key().alias("key")).join(lists, "key", "left")
+    return joined.select("key.doc_id", or_empty("leaks").alias("leaks"))
 
 
 def drop_leaking(
@@ -73,5 +81,6 @@ def drop_leaking(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The documents, with all their columns, that leak no item of the benchmark."""
-    searched = packed(docs, fields_once(F.struct(_leaks(benchmark, rules, block_bytes))))
-    return unpacked(searched.where(F.array_size("leaks") == 0))
+    leaking = _search(docs, benchmark, rules, block_bytes).select("key").distinct()
+    rows = packed(docs, document_key().alias("key"))
+    return unpacked(join_verdicts(rows, leaking, "left_anti"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.scale.sizing import fits_broadcast
+
 # The characters between words, as the inside of a regular expression's character class.
 SPACE = r"\x20\x09-\x0D"
 
@@ -36,6 +38,18 @@ def packed(docs: DataFrame, *added: Column) -> DataFrame:
     return docs.select(F.struct("*").alias(DOCUMENT), *added)
 
 
+def join_verdicts(rows: DataFrame, verdicts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a stored, narrow table on the columns that both have, such as ``key``.
+
+    The verdicts are broadcast if they are measured to be small. Otherwise the documents are
+    shuffled, but not sorted. Only identical rows share a key, and as no salt could tell those
+    apart, adaptive execution is what divides a heap of them.
+    """
+    keys = [name for name in verdicts.columns if name in rows.columns]
+    strategy = "broadcast" if fits_broadcast(verdicts) else "shuffle_hash"
+    return rows.join(verdicts.hint(strategy), keys, how)
+
+
 def unpacked(rows: DataFrame, text: str | None = None) -> DataFrame:
     """The documents inside ``packed`` rows, with the column ``text`` as their text if given.
 

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import let
-from lakescout.llm.documents import DOCUMENT, document_key, or_blank, packed, unpacked
+from lakescout.llm.documents import (
+    DOCUMENT,
+    document_key,
+    join_verdicts,
+    or_blank,
+    packed,
+    unpacked,
+)
 from lakescout.llm.hamming_trie import spanning_links
 from lakescout.scale.components import connected_components
 from lakescout.scale.joins import lookup_join
@@ -200,15 +207,10 @@ def drop_near_duplicates(
     later = grouped.where(~is_first).select("key", F.lit(None).alias("tie"))
     doubtful = materialize_as_table(tied.unionByName(later).distinct())
 
-    content = F.xxhash64(F.to_json(F.struct("*")))
-    rows = packed(docs, document_key().alias("key"), content.alias("content"))
-    kept = lookup_join(rows, doubtful.select("key"), ["key"], ["content"], "left_anti")
+    rows = packed(docs, document_key().alias("key"))
+    kept = join_verdicts(rows, doubtful.select("key"), "left_anti").select(DOCUMENT)
     ties = doubtful.where(F.col("tie").isNotNull())
-    if ties.isEmpty():
-        return unpacked(kept)
-    winners = (
-        lookup_join(rows, ties, ["key"], ["content"])
-        .groupBy("tie")
-        .agg(F.min_by(DOCUMENT, "content").alias(DOCUMENT))
-    )
-    return unpacked(kept.select(DOCUMENT).unionByName(winners.select(DOCUMENT)))
+    if not ties.isEmpty():
+        winner = F.min_by(DOCUMENT, F.xxhash64(F.to_json(DOCUMENT))).alias(DOCUMENT)
+        kept = kept.union(join_verdicts(rows, ties).groupBy("tie").agg(winner).drop("tie"))
+    return unpacked(kept)

@@ -78,8 +78,7 @@ def test_lines_long_items_and_unspaced_scripts():
 def test_the_sample_tables_lose_no_verbatim_leak(spark, medium_tables):
     items = {row["item_id"]: row["text"] for row in table_rows(medium_tables, "benchmark")}
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_tables, "documents")}
-    result = queries.benchmark_leaks(spark, medium_tables)
-    found = result.collect()
+    found = queries.benchmark_leaks(spark, medium_tables).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
         reported = set(map(int, filter(None, row["items"].split(","))))
@@ -88,7 +87,7 @@ def test_the_sample_tables_lose_no_verbatim_leak(spark, medium_tables):
             parts = map(words_of, [items[number], *items[number].split("\n")])
             text = words_of(texts[row.doc_id])
             assert any(5 * plain_distance(part, text) <= len(part) >= 10 for part in parts)
-    assert any(row.contaminated for row in found) and "Exchange" not in plan_of(result)
+    assert any(row.contaminated for row in found)
 
 
 def test_odd_rows_against_a_benchmark_in_blocks(spark):
@@ -97,9 +96,12 @@ def test_odd_rows_against_a_benchmark_in_blocks(spark):
     docs = documents(spark, rows, clashing=True)
     expected = [[0] if row["text"] == items[0] else [1] * (row["doc_id"] == 5) for row in rows]
     found = find_leaks(docs, benchmark.union(benchmark), block_bytes=700)
-    assert [[leak.item_id for leak in row.leaks] for row in found.collect()] == expected
+    by_row = [{"doc_id": row["doc_id"], "item_id": ids} for row, ids in zip(rows, expected)]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), by_row)
     clean = [row for row, leaks in zip(rows, expected) if not leaks]
-    assert_same_rows(drop_leaking(docs, benchmark), clashing_dicts(clean))
+    kept = drop_leaking(docs, benchmark)
+    assert_same_rows(kept, clashing_dicts(clean))
+    assert set(re.findall(r"\w+Join", plan_of(kept))) == {"BroadcastHashJoin"}
 
 
 def test_empty_tables(spark):
