@@ -4,18 +4,27 @@ Each stage takes the session, the documents that its predecessor kept and the fo
 tables. All but the last return documents with their columns unchanged. Every result is written to
 the cluster's shared folder and read again, so a lost executor costs only tasks of one stage. Null
 and empty texts are rejected by the first stage; each operator states what it does with odd rows.
+
+As a job, ``spark-submit corpus_pipeline.py TABLES OUTPUT`` keeps each stage's result in a folder
+of ``OUTPUT``. Run again after a stop, it continues with the first stage that did not finish.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakescout.llm.decontamination import drop_leaking
 from lakescout.llm.line_dedup import dedup_lines
+from lakescout.llm.packing import bucket_pieces, decompose
 from lakescout.llm.quality import clean_documents
-from lakescout.llm.queries import read_corpus_table, read_documents, sequence_manifest
+from lakescout.llm.queries import read_corpus_table, spread_documents
 from lakescout.llm.simhash import drop_near_duplicates
-from lakescout.scale.workspace import materialize_as_table
+from lakescout.scale.workspace import new_folder
+from lakescout.session import build_session
+from lakescout.sources.hadoop import file_system, hadoop_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences whose lengths are powers of two, and batch them."""
-    return sequence_manifest(docs)
+    """Cut the token ids into sequences whose lengths are powers of two, and batch them."""
+    return bucket_pieces(decompose(docs))
 
 
 STAGES = [
@@ -52,9 +61,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the sequences."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents`` and return the sequences.
+
+    The results go to ``output``, by default a new folder in the shared one. A result gets its
+    stage's name only when it is whole, and a stage whose result is already there is skipped.
+    """
+    output = output or new_folder(spark, "pipeline")
+    files, docs = file_system(spark, output), spread_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        finished, draft = f"{output}/{name}", f"{output}/{name}-draft-{uuid.uuid4().hex}"
+        if not files.exists(hadoop_path(spark, finished)):
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename(hadoop_path(spark, draft), hadoop_path(spark, finished))
+        docs = spark.read.parquet(finished)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -18,12 +18,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakescout.functions.arrays import constant
 from lakescout.llm.batches import text_slices
 from lakescout.llm.tokens import Encoder
-from lakescout.scale.numbering import rank_rows
+from lakescout.scale.sizing import shuffle_partitions
 from lakescout.scale.workspace import materialize_as_table
 
 MAX_LENGTH = 2048
@@ -31,7 +32,7 @@ END_OF_DOCUMENT = 1
 BATCH_TOKENS = 1 << 19
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 
 
 def default_tokenizer() -> str:
@@ -96,24 +97,31 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int
 
     ``bucket`` is the binary logarithm of the length. Sequence ids run without gaps from 0, bucket
     by bucket from the longest, in an order shuffled by ``seed``. Every batch of a bucket but the
-    last has ``batch_tokens`` tokens. The numbers come from one range-partitioned sort, which
-    divides even the largest bucket among tasks. Other columns are carried along, so a caller that
-    needs no ``ids`` should drop them first.
+    last has ``batch_tokens`` tokens.
+
+    The leading bits of a piece's hash divide each bucket into a few even cells per task. A piece
+    is numbered within its cell and offset by the counts of the cells before it, so the pieces are
+    shuffled once. All their columns go along, so a caller that needs no ``ids`` should drop them.
     """
-    rows = materialize_as_table(pieces.select(F.struct("*").alias("piece")))
-    piece = F.col("piece")
+    piece, cell_bits = F.col("piece"), (4 * shuffle_partitions(pieces.sparkSession)).bit_length()
     identity = [piece["doc_id"], piece["start"], piece["doc_tokens"]]
-    shuffled = F.xxhash64(F.lit(seed), *identity)
-    ranked = rank_rows(rows, piece["length"].desc(), shuffled, *identity, F.xxhash64(piece))
-
-    sizes = dict(sorted(rows.groupBy(piece["length"]).count().collect(), reverse=True))
-    first = F.lit(None).cast("long")
-    for length, position in zip(sizes, itertools.accumulate(sizes.values(), initial=1)):
-        first = F.when(piece["length"] == length, position).otherwise(first)
-    tokens_before = (F.col("position") - first) * piece["length"]
+    shuffled, bucket = F.xxhash64(F.lit(seed), *identity), F.bit_count(piece["length"] - 1)
+    cell = F.shiftleft(bucket, cell_bits) + F.shiftrightunsigned(shuffled, 64 - cell_bits)
+    packed = materialize_as_table(pieces).select(F.struct("*").alias("piece"))
+    rows = packed.withColumn("cell", cell.cast("int"))
+
+    counts = dict(rows.groupBy("cell").count().collect())
+    cells = range(((max(counts, default=0) >> cell_bits) + 1) << cell_bits)
+    totals = itertools.accumulate((counts.get(cell, 0) for cell in reversed(cells)), initial=0)
+    in_higher_cells = constant(list(totals)[-2::-1], "array<bigint>")
+    in_longer_buckets = F.get(in_higher_cells, F.shiftleft(bucket + 1, cell_bits) - 1)
+
+    order = Window.partitionBy("cell").orderBy(shuffled.desc(), *identity, F.xxhash64(piece))
+    number = F.get(in_higher_cells, F.col("cell")) + F.row_number().over(order) - 1
+    tokens_before = (F.col("number") - in_longer_buckets) * piece["length"]
     numbered = (
-        piece.withField("sequence_id", F.col("position") - 1)
-        .withField("bucket", F.bit_count(piece["length"] - 1))
+        piece.withField("sequence_id", F.col("number"))
+        .withField("bucket", bucket)
         .withField("batch", F.call_function("div", tokens_before, F.lit(batch_tokens)))
     )
-    return ranked.select(numbered.alias("piece")).select("piece.*")
+    return rows.withColumn("number", number).select(numbered.alias("piece")).select("piece.*")

@@ -37,6 +37,8 @@ CRAWLED_AT = datetime(2025, 6, 8)
 
 SHARDS = 40
 
+_SMALL_FILE_BYTES = 1 << 24
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +52,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for costly work per row: dealt to all cores if they are a few small files."""
+    docs, cores = read_documents(spark, data_dir), spark.sparkContext.defaultParallelism
+    path = table_path(data_dir, "documents")
+    if len(docs.inputFiles()) < cores:
+        size = file_system(spark, path).getContentSummary(hadoop_path(spark, path)).getLength()
+        if size < cores * _SMALL_FILE_BYTES:
+            return docs.repartition(cores)
+    return docs
+
+
 def marked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stewards' marks in ``case_notes`` as a labelled table; empty without that table."""
     path = table_path(data_dir, "case_notes")
@@ -67,8 +80,8 @@ def marked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, all spans of personal data, with counts and a digest of the patterns' ones."""
-    docs = read_documents(spark, data_dir)
-    found = find_pii(docs, train_tagger(marked_notes(spark, data_dir), background=docs))
+    tagger = train_tagger(marked_notes(spark, data_dir), background=read_documents(spark, data_dir))
+    found = find_pii(spread_documents(spark, data_dir), tagger)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -109,13 +122,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and line counts and whether the quality rules keep it."""
-    return assess_quality(read_documents(spark, data_dir)).drop("clean_text")
+    return assess_quality(spread_documents(spark, data_dir)).drop("clean_text")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds items of ``benchmark``, which ones, and how little edited."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_leaks(read_documents(spark, data_dir), benchmark).select(
+    return find_leaks(spread_documents(spark, data_dir), benchmark).select(
         "doc_id",
         (F.array_size("leaks") > 0).alias("contaminated"),
         F.array_size("leaks").cast("long").alias("n_items"),
@@ -126,7 +139,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licences that it states and the strictest of their terms."""
-    found = scan_licenses(read_documents(spark, data_dir))
+    found = scan_licenses(spread_documents(spark, data_dir))
     return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
@@ -137,24 +150,20 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the first document of its group."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(spread_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def sequence_manifest(docs: DataFrame) -> DataFrame:
-    """The documents' sequences, each with a checksum in place of its ids.
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequences of all documents, each with a checksum in place of its ids.
 
     A sequence is a single piece, so every piece lies at ``offset`` 0.
     """
-    pieces = decompose(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = decompose(spread_documents(spark, data_dir))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"]
     offset = F.lit(0).cast("long").alias("offset")
-    return bucket_pieces(pieces).select(*columns, offset, "bucket", "batch")
-
-
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequences of all documents."""
-    return sequence_manifest(read_documents(spark, data_dir))
+    return bucket_pieces(summed).select(*columns, offset, "bucket", "batch")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

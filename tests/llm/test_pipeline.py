@@ -1,4 +1,6 @@
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakescout.scale.workspace import materialize_as_table
@@ -40,5 +42,24 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(texts)
 
 
+def test_a_stopped_run_continues_where_it_was(spark, tmp_path, monkeypatch):
+    folder, calls = write_tables(tmp_path, [document(1, prose(1))]), []
+
+    def stage(name: str):
+        def stops_once(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+            return docs
+
+        return name, stops_once
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, str(tmp_path / "output"))
+    assert corpus_pipeline.run(spark, folder, str(tmp_path / "output")).count() == 1
+    assert calls == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).isEmpty()

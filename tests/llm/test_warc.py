@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from lakescout.llm import queries
+from lakescout.llm import queries, warc
 from lakescout.llm.warc import list_archives, page_id_of, read_warc, write_warc
 from lakescout.llm.warc_members import Archive
 from tests.building import table
@@ -100,6 +101,22 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, small_limits):
         write_warc(table(spark, PAGES, pages), folder, NOON)
 
 
+def test_a_task_that_fails_halfway_leaves_no_second_copy(spark, tmp_path, monkeypatch):
+    encode = warc._encode_record
+
+    def failing_at_first(page: dict, date: str) -> bytes:
+        if page["page_id"] == 30 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor is lost.")
+        return encode(page, date)
+
+    monkeypatch.setattr(warc, "_encode_record", failing_at_first)
+    pages = table(spark, PAGES, ({"page_id": n, "html": str(n)} for n in range(40)))
+    write_warc(pages.coalesce(1), str(tmp_path / "new"), NOON)
+    assert len(list(tmp_path.glob("new/*.open"))) == 1
+    records = read_warc(list_archives(spark, str(tmp_path / "new")))
+    assert sorted(records.select(page_id_of("record_id")).collect()) == [(n,) for n in range(40)]
+
+
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     htmls = ["ab", "ab", "abc", "abc"]
     pages = table(spark, PAGES, ({"page_id": n, "html": html} for n, html in enumerate(htmls)))
