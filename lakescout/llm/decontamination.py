@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import named, or_empty
 from lakescout.llm.batches import lists_by_row, text_slices
-from lakescout.llm.documents import document_key, fields_once, join_verdicts, packed, unpacked
+from lakescout.llm.documents import (
+    decodable_text,
+    document_key,
+    fields_once,
+    join_verdicts,
+    packed,
+    unpacked,
+)
 from lakescout.llm.passage_index import LeakRules, PassageIndex
 from lakescout.scale.workspace import materialize_as_table
 
@@ -44,7 +51,7 @@ def _search_block(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFr
     def leaks(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(search, text_slices(batch, _SLICE_BYTES))))
 
-    searched = docs.select(fields_once(named(key=document_key(), leaks=leaks("text"))))
+    searched = docs.select(fields_once(named(key=document_key(), leaks=leaks(decodable_text()))))
     return materialize_as_table(searched.select("key", F.explode("leaks").alias("leak")))
 
 

@@ -23,6 +23,11 @@ def or_blank(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The ``text`` as Python can take it, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def has_word(text: Column) -> Column:
     """Whether the text holds anything but white space."""
     return text.rlike(f"[^{SPACE}]")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import constant
 from lakescout.llm.batches import text_slices
+from lakescout.llm.documents import decodable_text
 from lakescout.llm.tokens import Encoder
 from lakescout.scale.sizing import shuffle_partitions
 from lakescout.scale.workspace import materialize_as_table
@@ -89,7 +90,7 @@ def decompose(
                 )
                 doc_ids = doc_ids[len(texts) :]
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), decodable_text()).mapInArrow(cut, _PIECES)
 
 
 def bucket_pieces(pieces: DataFrame, batch_tokens: int = BATCH_TOKENS, seed: int = 0) -> DataFrame:

@@ -39,7 +39,8 @@ RECORDS = """
 
 MAX_SPLIT_BYTES = 1 << 27
 
-_MIN_SPLIT_BYTES = 1 << 20
+_MIN_SPLIT_BYTES = 1 << 17
+_SPLITS_PER_CORE = 4
 _BATCH_BYTES = 1 << 23
 _BATCH_ROWS = 4096
 _ID_PREFIX = "urn:page:"
@@ -191,7 +192,7 @@ def read_warc(
     the job; without ``strict`` it is a row with an ``error``, and reading resumes after it.
     """
     total = archives.agg(F.sum("size")).first()[0] or 0
-    even_share = math.ceil(total / (2 * task_slots(archives.sparkSession)))
+    even_share = math.ceil(total / (_SPLITS_PER_CORE * task_slots(archives.sparkSession)))
     split_bytes = split_bytes or min(max(even_share, _MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
     ranges = (
