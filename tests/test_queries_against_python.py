@@ -10,11 +10,15 @@ from datetime import timezone
 
 import pytest
 
+from lakescout.plans.discovery import discover
 from lakescout.queries import catalog, lake, personal_data, profiles, scans, schema_sets
 from lakescout.queries.lake_sql import UNION_SCANS
-from lakescout.queries.settings import DETECTOR_CHARS, SCAN_TIME
-from lakescout.schemas import FILE_KEY, LOCATION
+from lakescout.queries.settings import DETECTOR_CHARS, SCAN_RUN, SCAN_TIME
+from lakescout.schemas import FILE_KEY, LAKE_OBJECTS, LOCATION
+from lakescout.sources.lakes import TableLake
+from lakescout.sources.store_tables import CATALOG
 from tests import plain
+from tests.building import table
 from tests.comparison import as_dicts, assert_same_rows, run_sql, table_rows
 
 
@@ -250,6 +254,28 @@ def test_scans_of_the_lake(spark, data_dir, query):
     assert_same_rows(_without_ids(written, records), list(map(describe, targets)))
 
 
+def test_a_rescan_a_day_later(spark, medium_tables, store):
+    def profiled(file: dict) -> dict:
+        return file | {"schema_columns": plain.profile(file)["columns"]}
+
+    before = {_key(file, LOCATION): file for file in plain.lake_files(medium_tables)}
+    after = before | {_key(row, LOCATION): row for row in table_rows(medium_tables, "lake_changes")}
+    files = [
+        file
+        for file in after.values()
+        if not (file.get("is_deleted") or file["is_directory"] or file["full_path"].endswith("/"))
+    ]
+    for objects in (before.values(), files):
+        outcome = discover(TableLake(table(spark, LAKE_OBJECTS, objects)), store, SCAN_RUN)
+
+    known = {_key(file): profiled(file) for file in before.values()}
+    expected = [
+        plain.location(file) | {"change": _change(known.get(_key(file)), profiled(file))}
+        for file in files
+    ]
+    assert_same_rows(store.read(CATALOG).join(outcome, "id").select(*LOCATION, "change"), expected)
+
+
 def test_merge_scan_results(spark, data_dir):
     records = table_rows(data_dir, "catalog_records")
     known = _first_records(records)
