@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakescout.llm.batches import expand_ranges, text_slices
 
@@ -20,44 +22,68 @@ from lakescout.llm.batches import expand_ranges, text_slices
 _MEMORY_WORDS = 1 << 20
 _MEMORY_BYTES = 1 << 25
 
-# The library keeps several hundred bytes for each text that it is given at once.
+# The library takes about a hundred times the memory of the texts that it is given at once.
 _BYTES_PER_CALL = 1 << 17
 
+# New words are given to it in runs, since each text costs it as much as several words do.
+_WORDS_PER_RUN = 128
+
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# A special token that no cut can fall into. It ends the text before it, so it begins no word.
+_SPECIAL_TOKEN = re.compile("<[A-Za-z0-9_|/]*>")
+
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether the tokenizer treats each word, with the space before it, by itself."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokenizer treats each word by itself, and its tokens spell exactly its bytes."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            not _SPECIAL_TOKEN.fullmatch(token["content"])
+            or any(map(token.get, ["lstrip", "rstrip", "single_word"]))
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that no white space follows; also give each text's first word."""
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes in one array, and where each text begins and the last ends."""
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _texts_between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
+
+def _leads_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether two bytes are a space or line feed and a word's start. No token reaches into them."""
     begins_word = np.arange(256) > 0x20
-    begins_word[_SPACE_LEAD_BYTES] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & begins_word[data[1:]]
+    begins_word[[*_SPACE_LEAD_BYTES, ord("<")]] = False
+    return ((first == ord(" ")) | (first == ord("\n"))) & begins_word[second]
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each word, and between a letter and a stop; also give each text's first word."""
+    data, offsets = _bytes_of(texts)
+    before, at, after = (np.pad(data, (1, 2))[skip:][: len(data) + 1] for skip in range(3))
+    follows_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut = _leads_word(at, after) | (follows_letter & ((at == ord(".")) | (at == ord(","))))
+    # What follows a text's last byte belongs to another text, and so justifies no cut.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets)
+    return _texts_between(data, cuts), np.searchsorted(cuts, offsets)
 
 
 class Encoder:
@@ -68,6 +94,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.large_string())
         self._word_ids, self._word_bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
@@ -92,11 +121,21 @@ class Encoder:
             ids.append(np.fromiter(itertools.chain.from_iterable(lists), "<u4"))
         return np.concatenate(ids), np.cumsum(lengths)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for words, which are joined where no token can span the joint."""
+        data, offsets = _bytes_of(words)
+        padded = np.pad(data, (0, 2))
+        begins_run = ~_leads_word(padded[offsets], padded[offsets + 1])
+        begins_run[:-1] |= np.diff(offsets) < 2
+        begins_run[::_WORDS_PER_RUN] = True
+        ids, _ = self._ask_library(_texts_between(data, offsets[begins_run]))
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
+
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, to which the new words are added."""
         count = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._ask_library(encoded.dictionary[count:])
+        ids, bounds = self._encode_words(encoded.dictionary[count:])
         self._words = encoded.dictionary
         self._word_bounds = np.concatenate([self._word_bounds, bounds[1:] + len(self._word_ids)])
         self._word_ids = np.concatenate([self._word_ids, ids])

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -6,19 +7,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lakescout.llm import queries, tokens
 from lakescout.llm.packing import bucket_pieces, decompose, default_tokenizer
+from tests import building
 from tests.comparison import as_dicts, assert_same_rows, table_rows
 from tests.llm.corpus import documents, numbered, odd_documents, prose
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
 ENCODER = tokens.Encoder(Path(default_tokenizer()).read_text())
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x7f\x85\u00a0\u1680\u2003\u3000'sé7!😀", "  ", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x7f\x85\u00a0\u1680\u2003\u3000"
+FRAGMENTS = [*SPACES, *"'sé7!.,😀", "  ", "\n\n", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 def library_ids(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
@@ -41,10 +45,19 @@ def plain_pieces(rows: list[dict]) -> list[dict]:
     return pieces
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(TEXTS, min_size=1))
+@example(["a\n\n", "b", "c  ", "d", " ", "e", "\n", "f"])
 def test_word_by_word_ids_are_the_librarys(texts):
-    assert split_ids(*ENCODER.encode(pa.array(["skip", *texts])[1:])) == list(map(library_ids, texts))
+    sliced = pa.array(["skipped", *texts])[1:]
+    assert split_ids(*ENCODER.encode(sliced)) == list(map(library_ids, texts))
+
+
+def test_word_by_word_ids_do_not_depend_on_the_neighbouring_texts():
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(6))) for _ in range(20_000)]
+    fresh = tokens.Encoder(Path(default_tokenizer()).read_text())
+    assert split_ids(*fresh.encode(pa.array(texts))) == list(map(library_ids, texts))
 
 
 def test_a_full_word_memory_changes_no_ids(monkeypatch):
@@ -68,7 +81,7 @@ def test_odd_rows_are_cut_into_powers_of_two(spark):
 
 def test_matches_the_library_on_the_sample_tables(spark, medium_tables):
     pieces = plain_pieces(table_rows(medium_tables, "documents"))
-    expected = [piece | {"ids_crc32": zlib.crc32(piece.pop("ids")), "offset": 0} for piece in pieces]
+    expected = [own | {"ids_crc32": zlib.crc32(own.pop("ids")), "offset": 0} for own in pieces]
     found = queries.packed_sequences(spark, medium_tables)
     assert_same_rows(found.select(*expected[0]), expected)
     assert sorted(row.sequence_id for row in found.collect()) == list(range(len(expected)))
@@ -84,8 +97,12 @@ def test_batches_hold_equal_tokens_of_one_length(spark):
     for batches in by_bucket.values():
         assert [batches[number] for number in range(len(batches) - 1)] == [64] * (len(batches) - 1)
 
-    elsewhere = bucket_pieces(decompose(docs.repartition(3), max_length=32), batch_tokens=64)
-    assert sorted(elsewhere.collect()) == sorted(found)
+    lengths = [row.length for row in sorted(found, key=lambda row: row.sequence_id)]
+    assert lengths == sorted(lengths, reverse=True)
+
+    with building.settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        elsewhere = bucket_pieces(decompose(docs.repartition(3), max_length=32), batch_tokens=64)
+        assert sorted(elsewhere.collect()) == sorted(found)
 
 
 def test_an_empty_table_and_a_wrong_length(spark):
