@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import let, named
-from lakescout.llm.documents import SPACE, fields_once, has_word, or_blank, packed, unpacked
+from lakescout.llm.documents import SPACE, fields_once, or_blank, packed, unpacked
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -40,6 +40,7 @@ BOILERPLATE_PHRASES = (
 
 _SYMBOL = "[#*$%&|<>]"
 _MENU_SEPARATOR = "[|•·›]| [>»/] "
+_MENU_HINT = "[|•·›>»/]"
 _SENTENCE_END = f"[.!?…؟।][\"'”’»)\\]]*+(?![^{SPACE}])|[。！？]"
 _PUNCTUATION_RUN = "[!?#*$%&<>~^=_]{2,}+"
 
@@ -73,24 +74,27 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _failed_rule(line: Column, rules: QualityRules) -> Column:
-    """The first of ``LINE_RULES`` that the line fails. A blank line fails none."""
+def _failed_rule(line: Column, words: Column, rules: QualityRules) -> Column:
+    """The first of ``LINE_RULES`` that a line of so many words fails. A blank one fails none."""
     phrases = "|".join(map(re.escape, rules.phrases)) or "(?!)"
+    separators = F.when(line.rlike(_MENU_HINT), F.regexp_count(line, F.lit(_MENU_SEPARATOR)))
+    is_menu = separators >= F.greatest(F.lit(2), words / rules.words_per_menu_item)
+    is_stock = (words <= rules.max_boilerplate_words) & F.lower(line).rlike(phrases)
+    runs = F.regexp_count(line, F.lit(_PUNCTUATION_RUN))
+    is_noisy = runs * rules.words_per_punctuation_run >= words
+    return (
+        F.when(words == 0, F.lit(None).cast("string"))
+        .when(is_menu, "navigation")
+        .when(is_stock, "boilerplate")
+        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+    )
 
-    def judge(words: Column) -> Column:
-        menu_items = F.greatest(F.lit(2), words / rules.words_per_menu_item)
-        is_menu = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) >= menu_items
-        is_stock = (words <= rules.max_boilerplate_words) & F.lower(line).rlike(phrases)
-        runs = F.regexp_count(line, F.lit(_PUNCTUATION_RUN))
-        is_noisy = runs * rules.words_per_punctuation_run >= words
-        return (
-            F.when(words == 0, F.lit(None).cast("string"))
-            .when(is_menu, "navigation")
-            .when(is_stock, "boilerplate")
-            .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
-        )
 
-    return let(F.array_size(words_of(line)), judge)
+def _judged_line(line: Column, rules: QualityRules) -> Column:
+    def judged(words: Column) -> Column:
+        return named(line=line, words=words, rule=_failed_rule(line, F.array_size(words), rules))
+
+    return let(words_of(line), judged)
 
 
 def _repeated_words(words: Column, width: int) -> Column:
@@ -108,14 +112,17 @@ def _repeated_words(words: Column, width: int) -> Column:
         own = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(width)))
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: named(window=text, start=at)))
-        any_repeat = F.array_size(F.array_distinct(windows)) < F.array_size(windows)
-        return F.when(any_repeat, let(let(ordered, repeated_starts), covered)).otherwise(0)
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(width)]
 
-    starts = F.sequence(F.lit(1), F.array_size(words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.when(F.array_size(words) > width, let(windows, count)).otherwise(0)
+    count = F.array_size(words) - width + 1
+    starts = F.sequence(F.lit(0), count - 1)
+    # Most texts repeat no window, which distinct hashes prove without sorting the windows.
+    hashes = F.transform(starts, lambda at: F.xxhash64(*window_at(at)))
+    may_repeat = (count > 1) & (F.array_size(F.array_distinct(hashes)) < count)
+    windows = F.transform(starts, lambda at: named(window=F.array(*window_at(at)), start=at))
+    exact = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when(may_repeat, exact).otherwise(0)
 
 
 def _word_counts(words: Column, rules: QualityRules) -> Column:
@@ -128,7 +135,7 @@ def _word_counts(words: Column, rules: QualityRules) -> Column:
 
 def _line_counts(judged: Column) -> Column:
     passed = F.filter(judged, lambda entry: entry["rule"].isNull())["line"]
-    filled = F.filter(judged["line"], has_word)
+    filled = F.filter(judged, lambda entry: F.array_size(entry["words"]) > 0)["line"]
     repeats = let(filled, lambda lines: F.array_size(lines) - F.array_size(F.array_distinct(lines)))
 
     def failing(rule: str) -> Column:
@@ -143,17 +150,17 @@ def _line_counts(judged: Column) -> Column:
 
 def _measures(rules: QualityRules) -> Column:
     text = or_blank("text")
-    judged = F.transform(
-        F.split(text, "\n"), lambda line: named(line=line, rule=_failed_rule(line, rules))
-    )
-    return fields_once(
-        named(
-            words=let(words_of(text), lambda words: _word_counts(words, rules)),
-            lines=let(judged, _line_counts),
+
+    def measure(judged: Column) -> Column:
+        return named(
+            words=let(F.flatten(judged["words"]), lambda words: _word_counts(words, rules)),
+            lines=_line_counts(judged),
             n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
             text_chars=F.length(text).cast("long"),
         )
-    )
+
+    lines = F.transform(F.split(text, "\n"), lambda line: _judged_line(line, rules))
+    return fields_once(let(lines, measure))
 
 
 def _with_verdicts(measured: DataFrame, rules: QualityRules) -> DataFrame:
