@@ -21,6 +21,7 @@ from lakescout.functions.arrays import let, named, running_totals
 from lakescout.models.training import save_and_reload, weighted_examples
 from lakescout.operators.pii import detect_pii_entities
 from lakescout.scale.workspace import materialize_and_count
+from lakescout.schemas import CASE_NOTES
 
 # A token's label is its category's place in this list from 1, or 0 outside any span.
 MODEL_CATEGORIES = ["Person", "Address"]
@@ -36,6 +37,9 @@ _LONG_NUMBER = 6
 _PENALTY = 0.3
 _ITERATIONS = 40
 
+# A token with its terms is as large as this many narrow rows.
+_ROW_WIDTH = 5
+
 # The runs of neighbours, as distances from a token, whose words and shapes are joined in a feature.
 _WORD_RUNS = [(-2, -1), (-1, 0), (0, 1), (1, 2)]
 _SHAPE_RUNS = [(-1, 0), (0, 1), (-2, 0), (-1, 1), (0, 2), (-3, 0), (0, 3), (-4, 0), (-2, 2)]
@@ -105,7 +109,6 @@ def _token_rows(texts: DataFrame, spans: Column) -> DataFrame:
         *([at(step, "word"), at(0, "shape")] for step in steps),
         *([at(step, "word") for step in range(a, b + 1)] for a, b in _WORD_RUNS),
         *([at(step, "shape") for step in range(a, b + 1)] for a, b in _SHAPE_RUNS),
-        *([F.right(at(0, "word"), F.lit(letters)), at(0, "shape")] for letters in (2, 3)),
     ]
     terms = (F.hash(F.lit(number), *parts) for number, parts in enumerate(features))
     rows = let(spans, lambda marks: let(_tokens(F.col("body")), lambda own: in_context(own, marks)))
@@ -118,12 +121,30 @@ def _token_rows(texts: DataFrame, spans: Column) -> DataFrame:
     )
 
 
-def train_text_model(notes: DataFrame, folder: str) -> PipelineModel | None:
+def _some_as_unmarked(texts: DataFrame, chars: int) -> DataFrame:
+    """Texts chosen by hash, with about so many characters in all, as notes without any span."""
+    total = texts.agg(F.sum(F.length("body"))).first()[0] or 1
+    chosen = texts.where(F.pmod(F.xxhash64("text_id"), F.lit(total)) < chars)
+    return chosen.select("text_id", "body", F.array().cast(CASE_NOTES["spans"]).alias("spans"))
+
+
+def train_text_model(
+    notes: DataFrame,
+    folder: str,
+    background: DataFrame | None = None,
+    background_chars: int = 100_000,
+) -> PipelineModel | None:
     """Learn from every note whose ``spans`` are not null; save the model and return it reloaded.
 
-    Without a marked token and an unmarked one there is nothing to learn, and no model.
+    Most unfamiliar words in the notes are names, so the model would take a text in another
+    language for names too. About ``background_chars`` of the ``background`` texts, in which names
+    are rare, are therefore shown to it as holding none. Without a marked token and an unmarked one
+    there is nothing to learn, and no model.
     """
-    tokens = _token_rows(notes.where(F.col("spans").isNotNull()), F.col("spans"))
+    marked = notes.where(F.col("spans").isNotNull()).select("text_id", "body", "spans")
+    if background is not None:
+        marked = marked.union(_some_as_unmarked(background, background_chars))
+    tokens = _token_rows(marked, F.col("spans"))
     label = F.zeroifnull(F.array_position(F.lit(MODEL_CATEGORIES), F.col("marked")))
     examples, count = materialize_and_count(tokens.select("terms", label.alias("label")))
     if examples.select("label").distinct().count() < 2:
@@ -136,7 +157,7 @@ def train_text_model(notes: DataFrame, folder: str) -> PipelineModel | None:
         standardization=False,
         maxIter=_ITERATIONS,
     )
-    fitted = regression.fit(hasher.transform(weighted_examples(examples, count)))
+    fitted = regression.fit(hasher.transform(weighted_examples(examples, _ROW_WIDTH * count)))
     return save_and_reload(PipelineModel([hasher, fitted]), folder)
 
 

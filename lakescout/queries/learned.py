@@ -38,6 +38,6 @@ def recognize_free_text_pii(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Names and postal addresses follow no pattern that a rule could state.
     """
-    notes, folder = read_spread(spark, data_dir, "case_notes"), new_folder(spark, "text-model")
-    model = text_pii.train_text_model(notes, folder)
-    return text_pii.recognize_entities(read_spread(spark, data_dir, "text_extracts"), model)
+    notes, texts = (read_spread(spark, data_dir, name) for name in ("case_notes", "text_extracts"))
+    model = text_pii.train_text_model(notes, new_folder(spark, "text-model"), background=texts)
+    return text_pii.recognize_entities(texts, model)

@@ -99,9 +99,20 @@ def notes(spark, large_tables):
 
 
 @pytest.fixture(scope="module")
-def text_model(notes, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("text"))
-    return text_pii.train_text_model(notes.where("NOT held_out"), folder)
+def extracts(spark, large_tables):
+    return read_table(spark, large_tables, "text_extracts").repartition(8)
+
+
+@pytest.fixture(scope="module")
+def text_model(notes, extracts, tmp_path_factory):
+    folder, background = str(tmp_path_factory.mktemp("text")), extracts.where("text_id % 2 = 0")
+    return text_pii.train_text_model(notes.where("NOT held_out"), folder, background)
+
+
+def test_texts_of_unfamiliar_words_are_not_taken_for_names(extracts, text_model):
+    unseen = extracts.where("text_id % 2 = 1")
+    found = text_pii.recognize_entities(unseen, text_model)
+    assert found.where("category IN ('Person', 'Address')").count() <= 0.05 * unseen.count()
 
 
 def test_spans_of_later_notes_are_recognised(notes, text_model):
