@@ -23,6 +23,7 @@ from lakescout.llm.documents import (
     document_key,
     fields_once,
     has_word,
+    join_verdicts,
     packed,
     unpacked,
 )
@@ -41,12 +42,13 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per non-blank line: its document's ``key`` and ``site``, its ``place`` and hash."""
+    """A stored row per non-blank line: its document's ``key`` and ``site``, ``place`` and hash."""
     site_hash = F.xxhash64(F.col(site).isNull(), site)
     keyed = docs.select(fields_once(named(key=document_key(), site=site_hash, text="text")))
     split = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.btrim("line", F.lit(_WHITE_SPACE))
-    return split.where(line != "").withColumn("line_hash", F.xxhash64(line)).drop("line")
+    hashed = split.where(line != "").withColumn("line_hash", F.xxhash64(line))
+    return materialize_as_table(hashed.drop("line"))
 
 
 def widespread_lines(
@@ -57,7 +59,10 @@ def widespread_lines(
     Each row has the ``line_hash``, the smallest id among its documents (``first_doc_id``),
     ``n_sites``, and ``is_exact``, which is false where that number is the sketch's estimate.
     """
-    lines = _lines(docs, site)
+    return _widespread(_lines(docs, site), min_sites, precision)
+
+
+def _widespread(lines: DataFrame, min_sites: int, precision: int = _PRECISION) -> DataFrame:
     margin = math.ceil(min_sites * _SAFE_ERRORS * 1.04 / math.sqrt(2**precision))
     estimated = lines.groupBy("line_hash").agg(
         F.min("key.doc_id").alias("first_doc_id"),
@@ -87,20 +92,20 @@ def _without_places(text: Column, places: Column) -> Column:
 def _edited(docs: DataFrame, site: str, min_sites: int, spare_first: bool) -> DataFrame:
     """Packed documents with ``clean_text`` and ``n_removed_lines``.
 
-    Only hashes and line numbers are grouped; the texts meet their edits in a single join.
+    Only hashes and line numbers are grouped. The texts are read once more, to meet their edits.
     """
-    shared = widespread_lines(docs, site, min_sites).select("line_hash", "first_doc_id")
-    found = lookup_join(_lines(docs, site), shared, ["line_hash"], spread_by=["key", "place"])
+    lines = _lines(docs, site)
+    shared = _widespread(lines, min_sites).select("line_hash", "first_doc_id")
+    found = lookup_join(lines, shared, ["line_hash"], spread_by=["key", "place"])
     if spare_first:
         found = found.where(~F.col("key.doc_id").eqNullSafe(F.col("first_doc_id")))
     edits = materialize_as_table(found.groupBy("key").agg(F.collect_set("place").alias("places")))
-    rows = packed(docs, document_key().alias("key"), F.col(site).alias("site"))
+    rows = packed(docs, document_key().alias("key"))
     edit = named(
         clean_text=_without_places(F.col(DOCUMENT)["text"], F.col("places")),
         n_removed_lines=length_of("places").cast("long"),
     )
-    joined = lookup_join(rows, edits, ["key"], spread_by=["site"], how="left")
-    return joined.select(DOCUMENT, fields_once(edit))
+    return join_verdicts(rows, edits, "left").select(DOCUMENT, fields_once(edit))
 
 
 def strip_widespread_lines(
