@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import constant
-from lakescout.llm.documents import DOCUMENT, document_key, or_blank, packed
-from lakescout.scale.joins import lookup_join
+from lakescout.llm.documents import DOCUMENT, document_key, join_verdicts, or_blank, packed
 from lakescout.scale.numbering import rank_rows
 from lakescout.scale.workspace import materialize_as_table
 
@@ -65,7 +64,8 @@ def _with_ranks(rows: DataFrame, dimension_count: int) -> DataFrame:
         ranked = rank_rows(rows, *order)
         rows = ranked.withColumn("ranks", F.array_append("ranks", F.col("position")))
         rows = rows.drop("position", "total")
-    return rows
+    # Each level scans these rows a few times, and from Parquet it reads only what it needs.
+    return materialize_as_table(rows)
 
 
 def _start_searches(rows: DataFrame, leaves: Mapping[int, int], count: int) -> dict[int, _Search]:
@@ -176,9 +176,9 @@ def assign_shards(
     """The manifest of a sharding: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Give the ``target_bytes`` of a shard, or the number of ``shards`` that share the bytes. Each
-    shard is within one document's size of an equal share, so some stay empty beside a document
-    that is larger than that. ``slot`` counts a shard's rows from 0. A null text has no bytes, and
-    every row gets a place of its own, whether or not it repeats another or has an id.
+    shard is within about one document's size of an equal share, so some stay empty beside a
+    document that is larger than that. ``slot`` counts a shard's rows from 0. A null text has no
+    bytes, and every row gets a place of its own, whether or not it repeats another or has an id.
     """
     return _placed(docs, dimensions, target_bytes, shards).select(
         "key.doc_id", "size", "text_crc32", "shard", "slot"
@@ -201,6 +201,6 @@ def write_shards(
     placed = _placed(docs, dimensions, target_bytes, shards)
     places = placed.groupBy(*keys).agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
     rows = packed(docs.drop("shard"), document_key().alias("key"), _values(dimensions))
-    joined = lookup_join(rows, materialize_as_table(places), keys, spread_by=keys)
+    joined = join_verdicts(rows, materialize_as_table(places))
     ordered = joined.repartition("shard").sortWithinPartitions("shard", "slot")
     ordered.select(f"{DOCUMENT}.*", "shard").write.partitionBy("shard").parquet(path)
