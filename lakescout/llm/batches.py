@@ -50,8 +50,9 @@ def character_kinds() -> np.ndarray:
 
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of all the ranges, one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
 
 
 def lists_by_row(rows: np.ndarray, values: pa.Array, row_count: int) -> pa.ListArray:

@@ -13,6 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -133,13 +134,19 @@ class Encoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, to which the new words are added."""
-        count = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._encode_words(encoded.dictionary[count:])
-        self._words = encoded.dictionary
+        encoded = words.dictionary_encode()
+        # Looking the memory up among these words needs a smaller table than the other way round.
+        met_as = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1, np.int32)
+        places[met_as[met_as >= 0]] = np.flatnonzero(met_as >= 0)
+        new_words = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
+        ids, bounds = self._encode_words(new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
         self._word_bounds = np.concatenate([self._word_bounds, bounds[1:] + len(self._word_ids)])
         self._word_ids = np.concatenate([self._word_ids, ids])
-        return encoded.indices.to_numpy()[count:]
+        return places[encoded.indices.to_numpy()]
 
     def _forget_newest(self) -> None:
         """Keep the memory bounded. Common words are met early, so they stay."""
