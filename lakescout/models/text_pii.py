@@ -38,7 +38,7 @@ _PENALTY = 0.3
 _ITERATIONS = 40
 
 # A token with its terms is as large as this many narrow rows.
-_ROW_WIDTH = 5
+_ROW_WIDTH = 2
 
 # The runs of neighbours, as distances from a token, whose words and shapes are joined in a feature.
 _WORD_RUNS = [(-2, -1), (-1, 0), (0, 1), (1, 2)]
@@ -109,6 +109,7 @@ def _token_rows(texts: DataFrame, spans: Column) -> DataFrame:
         *([at(step, "word"), at(0, "shape")] for step in steps),
         *([at(step, "word") for step in range(a, b + 1)] for a, b in _WORD_RUNS),
         *([at(step, "shape") for step in range(a, b + 1)] for a, b in _SHAPE_RUNS),
+        *([F.right(at(0, "word"), F.lit(letters)), at(0, "shape")] for letters in (2, 3)),
     ]
     terms = (F.hash(F.lit(number), *parts) for number, parts in enumerate(features))
     rows = let(spans, lambda marks: let(_tokens(F.col("body")), lambda own: in_context(own, marks)))
