@@ -32,6 +32,9 @@ ROW_OVERHEAD_BYTES = 16
 
 _BINS = 1024
 
+# The columns by which a document finds its place in the manifest.
+_IDENTITY = ("key", "values")
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -56,16 +59,21 @@ def _offset(searches: Mapping[int, _Search]) -> Column:
     return F.get("ranks", dimension.cast("int")) - low
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Store the rows with a ``serial`` each, so that a sort can divide a heap of identical ones."""
+    return materialize_as_table(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def _with_ranks(rows: DataFrame, dimension_count: int) -> DataFrame:
     """Add ``ranks``, the row's distinct place along each dimension. Copies are neighbours."""
     rows = rows.withColumn("ranks", F.array().cast("array<bigint>"))
     for index in range(dimension_count):
-        order = map(F.col, [f"values.d{index}", "key.text_hash", "key.doc_id", "values"])
-        ranked = rank_rows(rows, *order)
+        order = [f"values.d{index}", "key.text_hash", "key.doc_id", "values", "serial"]
+        ranked = rank_rows(rows, *map(F.col, order))
         rows = ranked.withColumn("ranks", F.array_append("ranks", F.col("position")))
         rows = rows.drop("position", "total")
     # Each level scans these rows a few times, and from Parquet it reads only what it needs.
-    return materialize_as_table(rows)
+    return materialize_as_table(rows.drop("serial"))
 
 
 def _start_searches(rows: DataFrame, leaves: Mapping[int, int], count: int) -> dict[int, _Search]:
@@ -154,7 +162,7 @@ def _placed(
     if not dimensions:
         raise ValueError("Name at least one dimension.")
     content = or_blank("text").cast("binary")
-    rows = materialize_as_table(
+    rows = _told_apart(
         docs.select(
             document_key().alias("key"),
             _values(dimensions),
@@ -185,6 +193,14 @@ def assign_shards(
     )
 
 
+def _dealt_out(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Pair identical documents off with their places, by numbering both sides in the same order."""
+    numbered = rank_rows(_told_apart(rows), *map(F.col, [*_IDENTITY, "serial"]))
+    slots = rank_rows(places, *map(F.col, [*_IDENTITY, "shard", "slot"]))
+    paired = numbered.join(slots.select("position", "shard", "slot"), "position")
+    return paired.select(DOCUMENT, "shard", "slot")
+
+
 def write_shards(
     docs: DataFrame,
     path: str,
@@ -194,13 +210,20 @@ def write_shards(
 ) -> None:
     """Write the documents as Parquet to a new folder, with one subfolder ``shard=N`` per shard.
 
-    The new ``shard`` replaces a column of that name. Rows that are equal in id, text and
-    dimensions cannot be told apart, so they are written to the first of their shards.
+    The new ``shard`` replaces a column of that name. Each shard gets the rows that the manifest of
+    ``assign_shards`` gives it, also where a cut passes through a heap of identical ones.
     """
-    keys = ["key", "values"]
-    placed = _placed(docs, dimensions, target_bytes, shards)
-    places = placed.groupBy(*keys).agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    placed = _placed(docs, dimensions, target_bytes, shards).select(*_IDENTITY, "shard", "slot")
+    places = materialize_as_table(
+        placed.groupBy(*_IDENTITY).agg(
+            (F.min("shard") != F.max("shard")).alias("is_cut"),
+            F.min("shard").alias("shard"),
+            F.min("slot").alias("slot"),
+        )
+    )
     rows = packed(docs.drop("shard"), document_key().alias("key"), _values(dimensions))
-    joined = join_verdicts(rows, materialize_as_table(places))
+    joined = join_verdicts(rows, places.where(~F.col("is_cut"))).select(DOCUMENT, "shard", "slot")
+    if not (cut := places.where("is_cut").select(*_IDENTITY)).isEmpty():
+        joined = joined.union(_dealt_out(join_verdicts(rows, cut), join_verdicts(placed, cut)))
     ordered = joined.repartition("shard").sortWithinPartitions("shard", "slot")
     ordered.select(f"{DOCUMENT}.*", "shard").write.partitionBy("shard").parquet(path)

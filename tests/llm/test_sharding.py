@@ -56,6 +56,17 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert {folder.name for folder in tmp_path.glob("shards/shard=*")} == {"shard=0", "shard=1"}
 
 
+def test_a_heap_of_identical_rows_is_written_as_the_manifest_divides_it(
+    spark, tmp_path, small_limits
+):
+    rows = [document(None, "copy")] * 450 + [document(n, f"{n:04}") for n in range(150)]
+    path = str(tmp_path / "shards")
+    write_shards(documents(spark, rows), path, dimensions=["source"], shards=3)
+    written = spark.read.parquet(path)
+    assert_same_rows(written.select(*DOCUMENTS), rows)
+    assert dict(written.groupBy("shard").count().collect()) == {0: 200, 1: 200, 2: 200}
+
+
 def test_an_empty_table_and_wrong_arguments(spark):
     assert assign_shards(documents(spark, []), shards=2).isEmpty()
     assert assign_shards(documents(spark, []), target_bytes=10).isEmpty()
