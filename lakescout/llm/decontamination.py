@@ -3,7 +3,8 @@
 The benchmark is indexed in blocks of a measured size. One block's index at a time is sent to the
 documents, which are searched whole where they are read, and only the finds are shuffled.
 ``passage_index`` describes the search. Null and empty texts leak nothing, and null or empty items
-are never found. Rows that repeat another or have no id are searched like any other.
+are never found. Rows that repeat another or have no id are searched like any other. Bytes that are
+not UTF-8 separate words, in items as in texts.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def _search_block(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFr
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "")
-    items = items.distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), decodable_text())
+    items = items.where(F.col("text") != "").distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = (_search_block(docs, items.where(block == number), rules) for number in range(blocks))

@@ -82,7 +82,7 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = or_blank("html").cast("binary")
     rows = pages.select(
         "page_id",
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
         F.length(payload).alias("size"),
         F.unhex(F.sha1(payload)).alias("digest"),
@@ -109,7 +109,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
     response and the others are revisits of it. Rows that repeat that id are responses too, as are
     pages without an id that have no copy with one. A null page is empty, and a null URL is written
-    as ``about:blank``. ``fetched_at`` is in UTC.
+    as ``about:blank``. Bytes that are not UTF-8 stay in a payload, and become U+FFFD in a URL.
+    ``fetched_at`` is in UTC.
 
     Each task writes one file and gives it its final name only when it is whole, so a retried task
     leaves no second copy. The result lists the files' ``path`` and ``size`` for ``read_warc``.

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakescout.llm import queries
 from lakescout.llm.cgk import infix_distances
@@ -10,7 +11,7 @@ from lakescout.llm.decontamination import drop_leaking, find_leaks
 from lakescout.llm.passage_index import LeakRules, PassageIndex
 from tests.building import table
 from tests.comparison import assert_same_rows, plan_of, table_rows
-from tests.llm.corpus import BENCHMARK, clashing_dicts, documents, odd_documents, prose
+from tests.llm.corpus import BENCHMARK, clashing_dicts, documents, numbered, odd_documents, prose
 
 
 def words_of(text: str) -> list[str]:
@@ -104,6 +105,13 @@ def test_odd_rows_against_a_benchmark_in_blocks(spark):
     assert set(re.findall(r"\w+Join", plan_of(kept))) == {"BroadcastHashJoin"}
 
 
+def test_an_item_that_is_not_valid_utf8_is_still_found(spark):
+    # The byte at the item's end is made up to be invalid.
+    broken = items_table(spark, [prose(1)]).withColumn("text", F.expr("text || string(X'FF')"))
+    docs = documents(spark, numbered([f"{prose(1)} {prose(2)}", prose(3)]))
+    assert [row.doc_id for row in drop_leaking(docs, broken).collect()] == [1]
+
+
 def test_empty_tables(spark):
     rows = odd_documents()
     assert_same_rows(drop_leaking(documents(spark, rows), items_table(spark, [])), rows)

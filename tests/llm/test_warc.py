@@ -117,6 +117,15 @@ def test_a_task_that_fails_halfway_leaves_no_second_copy(spark, tmp_path, monkey
     assert sorted(records.select(page_id_of("record_id")).collect()) == [(n,) for n in range(40)]
 
 
+def test_a_page_that_is_not_valid_utf8_is_archived(spark, tmp_path):
+    # The page is made up, with a Latin-1 letter in its URL and as its content.
+    pages = spark.sql(
+        "SELECT 1L AS page_id, 'http://a.example/' || string(X'E9') AS url, string(X'E9') AS html"
+    )
+    (record,) = read_warc(write_warc(pages, str(tmp_path / "archives"), NOON)).collect()
+    assert (record.url, record.payload) == ("http://a.example/\ufffd", b"\xe9")
+
+
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     htmls = ["ab", "ab", "abc", "abc"]
     pages = table(spark, PAGES, ({"page_id": n, "html": html} for n, html in enumerate(htmls)))
