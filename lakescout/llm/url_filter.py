@@ -64,10 +64,13 @@ def judge_urls(
 
     ``rules`` has the columns of ``RULES``. The longest key that fits wins, and among equally long
     ones a block. Where none fits, the rule is null and the verdict is ``default``. A null URL has
-    an empty host and path. A rule without a path covers its whole host; one without a host, or
-    with a verdict other than ``allow`` and ``block``, is ignored. Repeated pages stay repeated.
+    an empty host and path. A rule without a path covers its whole host. One without a host, with
+    a verdict other than ``allow`` and ``block``, or that no URL can fit, is ignored. Repeated pages
+    stay repeated.
     """
-    usable = rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != "")).select(
+    # In a key, the first slash must be where the host ends, or the key would fit other URLs.
+    can_fit = F.col("host").rlike(r"\A[^/]+\z") & or_blank("path").rlike(r"\A(?:/|\z)")
+    usable = rules.where(F.col("verdict").isin("allow", "block") & can_fit).select(
         "verdict", _lower_ascii(F.col("host")).alias("host"), or_blank("path").alias("path")
     )
     rule_keys = usable.withColumn("key", F.concat("host", "path"))

@@ -80,3 +80,10 @@ def test_odd_rules_and_empty_tables(spark):
     assert [row[2:] for row in found] == [("a.com", "block"), (None, "allow"), (None, "allow")]
     assert judged(spark, ["x://a.com/"], []) == [("a.com", "/", None, "allow")]
     assert judged(spark, [], rules) == []
+
+
+def test_a_rule_is_not_read_as_one_for_another_host(spark):
+    pages = spark.createDataFrame([(1, "http://shop.example/")], "page_id bigint, url string")
+    rows = [("block", "shop.ex", "ample/"), ("block", "shop.example/", ""), ("allow", "b.c", "/")]
+    rules = spark.createDataFrame(rows, RULES)
+    assert judge_urls(pages, rules).select("rule", "verdict").collect() == [(None, "allow")]
