@@ -73,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         finished, draft = f"{output}/{name}", f"{output}/{name}-draft-{uuid.uuid4().hex}"
         if not files.exists(hadoop_path(spark, finished)):
             stage(spark, docs, sf_dir).write.parquet(draft)
-            files.rename(hadoop_path(spark, draft), hadoop_path(spark, finished))
+            if not files.rename(hadoop_path(spark, draft), hadoop_path(spark, finished)):
+                raise OSError(f"The result of {name} is in {draft}, but could not be renamed.")
         docs = spark.read.parquet(finished)
     return docs
 
