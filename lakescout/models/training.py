@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.times import moment
 from lakescout.scale.sizing import task_rows
+from lakescout.scale.workspace import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -35,13 +36,14 @@ def weighted_examples(examples: DataFrame, count: int) -> DataFrame:
     """Each of ``count`` examples once with its ``weight``, in an order that no shuffle affects.
 
     There are no more partitions than the examples fill, as each costs a task in every iteration.
+    They are stored, since MLlib plans its input several times and would repeat the shuffles.
     """
     partitions = math.ceil(count / task_rows(examples.sparkSession))
-    return (
+    return materialize(
         examples.groupBy(*examples.columns)
         .agg(F.count("*").alias("weight"))
         .repartition(partitions, *examples.columns)
-        .sortWithinPartitions(*examples.columns)
+        .sortWithinPartitions(F.xxhash64(*examples.columns), *examples.columns)
     )
 
 
