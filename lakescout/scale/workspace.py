@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakescout.sources.hadoop import file_system, hadoop_path
@@ -66,11 +66,18 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize_as_table``, and aggregates of the rows from the job that writes them."""
+    written, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    measures = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    table = materialize_as_table(rows.observe(written, *measures))
+    return table, [written.get[name] for name in names]
+
+
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize_as_table``, and the number of rows as counted by the job that writes them."""
-    written = Observation()
-    table = materialize_as_table(rows.observe(written, F.count("*").alias("rows")))
-    return table, written.get["rows"]
+    table, (count,) = materialize_and_measure(rows, F.count("*"))
+    return table, count
 
 
 @contextmanager

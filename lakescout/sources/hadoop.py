@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,3 +22,30 @@ def file_system(spark: SparkSession, path: str) -> JavaObject:
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme."""
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or a folder lies at the path."""
+    return file_system(spark, path).exists(hadoop_path(spark, path))
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """A small JSON file, such as one that ``publish_json`` wrote."""
+    stream = file_system(spark, path).open(hadoop_path(spark, path))
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def publish_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Make a small JSON file appear whole or not at all. If it exists, ``FileExistsError``."""
+    files, final = file_system(spark, path), hadoop_path(spark, path)
+    draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(json.dumps(content, indent=1).encode())
+    finally:
+        stream.close()
+    if files.exists(final) or not files.rename(draft, final):
+        raise FileExistsError(path)
