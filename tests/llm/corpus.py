@@ -23,11 +23,13 @@ DOCUMENTS = {
 }
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 BENCHMARK = {"item_id": "bigint", "text": "string"}
+TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 
 # Names that the operators use for columns of their own, and one with a dot.
-CLASHING = """a.b clean_text component_id content digest document fingerprint group host kept key
-    keys leaks length line lines path payload piece place places position ranks shard site size slot
-    spans start total values verdict words _salt""".split()
+CLASHING = """a.b block clean_text component_id container content digest fault fingerprint group head
+    host kept key keys leaf leaks length line lines part path payload piece place places position
+    ranks score segments serial shard site size slot spans start terms total tree values verdict
+    words _salt""".split()
 
 
 def prose(seed: int, words: int = 60) -> str:
@@ -82,6 +84,6 @@ def clashing_dicts(rows: Iterable[dict]) -> list[dict]:
 
 def corpus_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark", "conversations"):
             connection.register(name, pq.read_table(Path(data_dir, f"{name}.parquet")))
         return pa.table(connection.sql(sql))
