@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import unicodedata
 from collections.abc import Iterator, Sequence
 
@@ -19,13 +20,16 @@ LAST_CODE_POINT = 0x20000
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
+def even_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The starts and ends of consecutive runs of things whose sizes add up to about ``limit``."""
+    slots = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    return itertools.pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)).tolist(), len(sizes)])
+
+
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts with about ``max_bytes`` each, null texts made empty."""
     texts = texts.fill_null("")
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    slots = (np.cumsum(sizes) - sizes) // max_bytes
-    bounds = [*np.flatnonzero(np.diff(slots, prepend=-1)).tolist(), len(texts)]
-    for first, last in zip(bounds, bounds[1:]):
+    for first, last in even_runs(pc.binary_length(texts).to_numpy(), max_bytes):
         yield texts.slice(first, last - first)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import named
 from lakescout.llm.decontamination import find_leaks
+from lakescout.llm.lexical_search import rank_documents
 from lakescout.llm.licenses import scan_licenses
 from lakescout.llm.line_dedup import strip_widespread_lines
 from lakescout.llm.packing import bucket_pieces, decompose
@@ -181,3 +182,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item of ``benchmark``, the ten documents that BM25 ranks highest."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return rank_documents(spread_documents(spark, data_dir), benchmark)

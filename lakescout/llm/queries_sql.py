@@ -37,3 +37,31 @@ SELECT doc_id, coalesce(removed, 0) AS n_removed_lines,
        coalesce(length(d.text) - length(e.text), 0) AS removed_chars, e.text AS clean_text
 FROM documents d LEFT JOIN edited e USING (doc_id)
 """
+
+BEST_MATCHES = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark
+), counts AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(tf) OVER (PARTITION BY id) AS own_terms, sum(tf) OVER () AS all_terms,
+           count(DISTINCT id) OVER () AS docs
+    FROM counts WHERE NOT is_item
+), scores AS (
+    SELECT q.id AS item_id, doc_id,
+           sum(q.tf * floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf
+                  // (1000 * p.tf + 8 * (25 + 75 * own_terms * docs // all_terms))))::BIGINT AS score
+    FROM counts q JOIN postings p USING (term) WHERE q.is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
