@@ -154,6 +154,12 @@ LAKE_OBJECTS = {
     "content": "binary",
 }
 
+# An object as it was written, or with ``is_deleted`` just the location of one that was removed.
+LAKE_CHANGES = LAKE_OBJECTS | {"is_deleted": "boolean"}
+
+# What to list. A null ``folder`` is the container's root.
+FOLDERS = dict.fromkeys(["account_name", "container", "folder"], "string")
+
 SCAN_SOURCES = {
     "source_id": "bigint",
     "account_name": "string",
@@ -200,11 +206,15 @@ FILE_DETAILS = {
     "storage_metadata": struct_of(STORAGE_METADATA),
 }
 
+# What values, texts and labels say about a record. Both are null until it is reclassified.
+EVIDENCE = {"pii_columns": "array<string>", "pii_types": "array<string>"}
+
 # The catalog as the jobs keep it: the plain records and what scans, reviews and imports add.
 CATALOG = {
     **CATALOG_RECORDS,
     **FILE_DETAILS,
     "classification": "string",
+    **EVIDENCE,
     "lineage": struct_of(LINEAGE),
     # The newest scan result that was merged into the record, by the scanner's clock.
     "result_id": "bigint",
@@ -331,6 +341,7 @@ PII_RULES = {"rule_id": "bigint", "keyword": "string", "match_mode": "string", "
 
 INPUT_TABLES = {
     "lake_objects": LAKE_OBJECTS,
+    "lake_changes": LAKE_CHANGES,
     "scan_sources": SCAN_SOURCES,
     "catalog_records": CATALOG_RECORDS,
     "scan_results": SCAN_RESULTS,

@@ -1,55 +1,89 @@
-"""The catalog's relational rows as JSON Lines, in a folder whose path stays the same."""
+"""The catalog's relational rows as JSON Lines, in a folder whose path and file names stay the same.
+
+An export is first written whole beside the last one, and only then moved over it. Every line is
+stamped with the export's *generation*, and a marker names the generation and its files once all are
+in place. So a reader gets the rows of one export or an error, never a mix of two: the old rows if
+an export stopped while it was written, and an error if it stopped while it was moved.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakescout.schemas import RELATIONAL_CATALOG, ddl
-from lakescout.sources.hadoop import file_system, hadoop_path, qualify
-from lakescout.sources.storage import open_uri
+from lakescout.sources.hadoop import exists, file_system, hadoop_path, qualify, read_json
+from lakescout.sources.storage import CALLS_IN_FLIGHT, open_uri
+
+MARKER = "_export.json"
+GENERATION = "export_generation"
 
 _FILE_NAME = "catalog-{:05}.jsonl"
 _FILE_PATTERN = "catalog-[0-9][0-9][0-9][0-9][0-9]*.jsonl"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class IncompleteExportError(RuntimeError):
+    """A folder does not hold one whole export. Exporting again puts that right."""
+
+
+def _sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes in each of the folder's files that fit the pattern and are not empty."""
+    fits = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    found = file_system(spark, folder).listStatus(hadoop_path(spark, folder), fits)
+    return {entry.getPath().getName(): entry.getLen() for entry in found if entry.getLen()}
+
+
+def _move_in(spark: SparkSession, folder: str, drafts: str, generation: str) -> None:
+    """Move the files of the subfolder ``drafts`` over the earlier export's."""
+    storage, path = open_uri(folder)
+
+    def move(draft: str, name: str) -> None:
+        storage.move(f"{path}/{drafts}/{draft}", f"{path}/{name}")
+
+    def put(name: str, content: str) -> None:
+        with storage.open_output_stream(f"{path}/{drafts}/{name}", None) as stream:
+            stream.write(content.encode())
+        move(name, name)
+
+    written = dict(sorted(_sizes(spark, f"{folder}/{drafts}", "part-*").items()))
+    files = {_FILE_NAME.format(number): size for number, size in enumerate(written.values())}
+    put(MARKER, json.dumps({"generation": generation, "files": None}))
+    with ThreadPoolExecutor(CALLS_IN_FLIGHT) as pool:
+        list(pool.map(move, written, files))
+    for name in _sizes(spark, folder, _FILE_PATTERN).keys() - files.keys():
+        put(name, "")
+    put(MARKER, json.dumps({"generation": generation, "files": files}))
+
+
 def write_export(rows: DataFrame, folder: str) -> None:
-    """Write the rows over the folder's earlier export.
+    """Write the rows over the folder's earlier export. After a stop, run it again.
 
     Spark's own overwrite would first delete the whole folder, with whatever else a caller keeps
-    there. This writes numbered files, each of which appears only when it is whole, and empties
-    those of a larger export. It touches no file of another name. After a stop, run it again.
+    there. This overwrites numbered files, with nothing where the earlier export had more of them,
+    and touches no file of another name.
     """
-    spark = rows.sparkSession
-    folder = qualify(spark, folder)
-    files = file_system(spark, folder)
-    files.mkdirs(hadoop_path(spark, folder))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        name = _FILE_NAME.format(task.partitionId())
-        storage, path = open_uri(folder)
-        draft = f"{path}/.{name}.{task.taskAttemptId()}"
-        with storage.open_output_stream(draft, None) as stream:
-            for batch in batches:
-                stream.write("".join(batch["line"].to_pylist()).encode())
-        storage.move(draft, f"{path}/{name}")
-        yield pa.record_batch({"name": [name]})
-
-    line = F.concat(F.to_json(F.struct("*"), _JSON_OPTIONS), F.lit("\n")).alias("line")
-    written = {row.name for row in rows.select(line).mapInArrow(write, "name string").collect()}
-    storage, path = open_uri(folder)
-    for earlier in files.globStatus(hadoop_path(spark, f"{folder}/{_FILE_PATTERN}")):
-        if (name := earlier.getPath().getName()) not in written:
-            storage.open_output_stream(f"{path}/{name}", None).close()
+    spark, generation = rows.sparkSession, uuid.uuid4().hex
+    folder, drafts = qualify(spark, folder), f"_drafts-{generation}"
+    try:
+        stamped = rows.withColumn(GENERATION, F.lit(generation))
+        stamped.write.options(**_JSON_OPTIONS).json(f"{folder}/{drafts}", compression="none")
+        _move_in(spark, folder, drafts, generation)
+    finally:
+        file_system(spark, folder).delete(hadoop_path(spark, f"{folder}/{drafts}"), True)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the export in a folder."""
-    reader = spark.read.schema(ddl(RELATIONAL_CATALOG)).options(**_JSON_OPTIONS)
-    return reader.json(folder, mode="FAILFAST", pathGlobFilter=_FILE_PATTERN)
+    """The rows of the export in a folder. Reading them fails if another export replaces them."""
+    marker = read_json(spark, f"{folder}/{MARKER}") if exists(spark, f"{folder}/{MARKER}") else {}
+    if not marker or marker["files"] != _sizes(spark, folder, _FILE_PATTERN):
+        raise IncompleteExportError(f"{folder} does not hold a finished export.")
+    reader = spark.read.options(**_JSON_OPTIONS, mode="FAILFAST", pathGlobFilter=_FILE_PATTERN)
+    lines = reader.json(folder, ddl(RELATIONAL_CATALOG | {GENERATION: "string"}))
+    replaced = F.raise_error(F.lit(f"The export in {folder} was replaced while it was read."))
+    is_current = F.when(F.col(GENERATION) == marker["generation"], True).otherwise(replaced)
+    return lines.where(is_current).drop(GENERATION)

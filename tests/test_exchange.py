@@ -18,6 +18,7 @@ from lakescout.plans import exchange
 from lakescout.plans.discovery import discover
 from lakescout.plans.review import apply_review_decisions
 from lakescout.scale.workspace import materialize
+from lakescout.sources import export
 from lakescout.sources.database import DatabaseTable
 from lakescout.sources.lakes import TableLake
 from lakescout.sources.store_tables import CATALOG, QUARANTINED_LINES, SYNCED_DIGESTS
@@ -123,6 +124,50 @@ def test_an_export_replaces_the_last_and_imports_as_the_same(spark, small_tables
     assert (folder / "notes.txt").read_text() == "mine"
 
 
+def _numbered(spark, count: int, status: str, files: int):
+    return spark.range(count, numPartitions=files).withColumn("status", F.expr(status))
+
+
+def _statuses(lines) -> dict:
+    return dict(lines.groupBy("status").count().collect())
+
+
+def test_a_stopped_export_leaves_the_old_rows_or_an_error(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    export.write_export(_numbered(spark, 1000, "'old'", 4), folder)
+    failing = _numbered(spark, 1000, "if(id < 999, 'new', raise_error('stopped'))", 2)
+    with pytest.raises(Exception, match="stopped"):
+        export.write_export(failing, folder)
+    assert _statuses(export.read_export(spark, folder)) == {"old": 1000}
+
+    def move_one_file_and_stop(pool, move, drafts, names):
+        move(min(drafts), min(names))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(export.ThreadPoolExecutor, "map", move_one_file_and_stop)
+        export.write_export(_numbered(spark, 1000, "'new'", 2), folder)
+    with pytest.raises(export.IncompleteExportError):
+        export.read_export(spark, folder)
+
+    export.write_export(_numbered(spark, 1000, "'new'", 2), folder)
+    assert _statuses(export.read_export(spark, folder)) == {"new": 1000}
+    assert _statuses(spark.read.json(folder)) == {"new": 1000}
+
+
+def test_a_reader_notices_an_export_that_is_replaced_or_damaged(spark, tmp_path):
+    export.write_export(_numbered(spark, 100, "'old'", 2), str(tmp_path))
+    opened = export.read_export(spark, str(tmp_path))
+    export.write_export(_numbered(spark, 100, "'new'", 2), str(tmp_path))
+    with pytest.raises(Exception, match="replaced while"):
+        opened.count()
+    names = {path.name for path in tmp_path.iterdir()}
+    assert names == {export.MARKER, "catalog-00000.jsonl", "catalog-00001.jsonl"}
+    (tmp_path / "catalog-00001.jsonl").write_text("")
+    with pytest.raises(export.IncompleteExportError):
+        export.read_export(spark, str(tmp_path))
+
+
 def test_a_scanned_catalog_makes_the_round_trip(spark, store, tmp_path):
     numbers = parquet_bytes(pa.table({"n": [1]}))
     files = {"a.csv": b"id,email\n1,x\n", "b.parquet": numbers, "unreadable": None}
@@ -143,15 +188,15 @@ def test_a_push_holds_only_what_changed_since_the_import(spark, medium_tables, s
     def pushed() -> list:
         wanted = to_relational(store.read(CATALOG))
         planned = materialize(plan_push(wanted, present, store.read(SYNCED_DIGESTS)))
-        return as_dicts(rows_to_push(wanted, present, planned))
+        return as_dicts(rows_to_push(wanted, planned))
 
     assert pushed() == []
     chosen = imported.where("status = 'pending'").agg(F.min("id")).first()[0]
     approval = table(spark, schemas.REVIEW_DECISIONS, [decision(1, chosen, "approved", 1)])
     apply_review_decisions(approval, store)
     (after,), (before,) = pushed(), as_dicts(present.where(F.col("id") == chosen))
-    differing = {name for name in after if after[name] != before[name]}
-    assert differing == {"status", "approval_status", "approval_workflow", "updated_at"}
+    assert all(after[name] != before[name] for name in after["changed"])
+    assert set(after["changed"]) == {"status", "approval_status", "approval_workflow", "updated_at"}
 
 
 @pytest.fixture
@@ -176,6 +221,23 @@ def test_only_differences_are_pushed_and_all_is_pulled_back(spark, database, sto
     assert {row.action for row in exchange.push_catalog(store, database).collect()} == {"none"}
 
 
+def test_a_push_keeps_a_decision_that_is_made_while_it_runs(spark, database, store, monkeypatch):
+    records = [record(1, environment="prod"), record(2, tags=["new"])]
+    exchange.write_catalog(table(spark, schemas.CATALOG_RECORDS, records), store)
+    execute = DatabaseTable._execute
+
+    def decide_just_before(self, spark, statement):
+        if statement.startswith("MERGE"):
+            execute(self, spark, """UPDATE records SET "status" = 'rejected' WHERE "id" = 1""")
+            execute(self, spark, """UPDATE records SET "environment" = 'test' WHERE "id" = 2""")
+        execute(self, spark, statement)
+
+    monkeypatch.setattr(DatabaseTable, "_execute", decide_just_before)
+    exchange.push_catalog(store, database)
+    held = sorted(database.read(spark).select("id", "status", "environment", "tags").collect())
+    assert held[:2] == [(1, "rejected", "prod", None), (2, "pending", "test", '["new"]')]
+
+
 def test_a_stage_that_a_retried_task_filled_twice_is_not_merged(spark, database, monkeypatch):
     save, stages = DatabaseTable._save, []
 
@@ -195,3 +257,6 @@ def test_mysql_gets_its_own_upsert(spark):
         "INSERT INTO records (`id`, `status`) SELECT s.`id`, s.`status` FROM stage s"
         " ON DUPLICATE KEY UPDATE `status` = s.`status`"
     )
+    assert target.merge_statement(spark, "stage", ["id", "status"], is_flagged=True).endswith(
+        "UPDATE `status` = CASE WHEN s.`sets_status` = 1 THEN s.`status` ELSE records.`status` END"
+    )
