@@ -23,8 +23,12 @@ PII_KEYWORDS = {
     "Address": ("address", "street", "city", "zip", "postal"),
 }
 
-# The kinds that make a file Restricted. Every other kind makes it Confidential.
+# Of those, the kinds that make a file Restricted. The others make it Confidential.
 MILD_TYPES = ("Address",)
+SEVERE_TYPES = tuple(kind for kind in PII_KEYWORDS if kind not in MILD_TYPES)
+
+# A steward's label for a column without personal data.
+NO_PII = "None"
 
 # The classifications from the mildest to the strictest.
 CLASSIFICATIONS = ("Internal", "Restricted", "Confidential")
@@ -72,11 +76,16 @@ def types_per_name(names: Column) -> Column:
 def sensitivity(columns: Column) -> Column:
     """A column list's index into ``CLASSIFICATIONS``; the maximum of several is the strictest."""
     names = _joined(columns["name"])
-    severe = [kind for kind in PII_KEYWORDS if kind not in MILD_TYPES]
-    is_severe, is_mild = (names.rlike(_any_keyword(kinds)) for kinds in (severe, MILD_TYPES))
+    is_severe, is_mild = (names.rlike(_any_keyword(kinds)) for kinds in (SEVERE_TYPES, MILD_TYPES))
     return F.when(is_severe, 2).when(is_mild, 1).otherwise(0)
 
 
+def type_sensitivity(types: Column) -> Column:
+    """The ``sensitivity`` of a list of kinds. A kind without keywords is a mild one."""
+    is_severe = F.arrays_overlap(types, F.lit(list(SEVERE_TYPES)))
+    return F.when(is_severe, 2).when(F.array_size(types) > 0, 1).otherwise(0)
+
+
 def classification_name(level: Column) -> Column:
     """The classification at a ``sensitivity`` level."""
     return F.get(F.lit(list(CLASSIFICATIONS)), level)
@@ -87,6 +96,11 @@ def classify(columns: Column) -> Column:
     return classification_name(sensitivity(columns))
 
 
+def classify_types(types: Column) -> Column:
+    """The classification that a list of kinds of personal data earns."""
+    return classification_name(type_sensitivity(types))
+
+
 def tag_and_redact(columns: Column) -> Column:
     """Profiled columns as ``TAGGED_COLUMN`` entries, without samples where they are tagged."""
     return F.zip_with(

@@ -16,14 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.functions.keywords import NO_PII
 from lakescout.functions.text import name_tokens, non_empty, text_shape, trim
 from lakescout.models import training
 from lakescout.operators.cells import COLUMN_KEY
 from lakescout.operators.pii import latest_labels, precision_and_recall
 from lakescout.scale.workspace import materialize
 
-NO_PII = "None"
-
 # Shapes are hashed into this many buckets, which bounds the list kept for any one column.
 _SHAPE_BUCKETS = 1 << 14
 _FEATURES = 1 << 13

@@ -19,7 +19,12 @@ from lakescout.functions.fingerprints import (
     change_label,
     file_state,
 )
-from lakescout.functions.keywords import classify
+from lakescout.functions.keywords import (
+    classification_name,
+    classify,
+    sensitivity,
+    type_sensitivity,
+)
 from lakescout.functions.paths import base_name
 from lakescout.functions.text import non_empty, unquote
 from lakescout.functions.times import moment
@@ -107,6 +112,17 @@ def new_records(planned: DataFrame, run: Run) -> DataFrame:
     return conform(records, CATALOG)
 
 
+def _class_after(seen: Column) -> Column:
+    """A changed file's class. One that rests on evidence stays, unless new columns are stricter."""
+    found = F.col("pii_types")
+    strictest = F.greatest(type_sensitivity(found), sensitivity(seen["schema_columns"]))
+    return (
+        F.when(found.isNull(), seen["classification"])
+        .when(seen["change"] == SCHEMA_CHANGED, classification_name(strictest))
+        .otherwise(F.col("classification"))
+    )
+
+
 def _refreshing(run: Run) -> Assignment:
     now = moment(run.started_at)
 
@@ -124,12 +140,12 @@ def _refreshing(run: Run) -> Assignment:
             name: F.when(seen["lacks_properties"], value).otherwise(seen[name])
             for name, value in stored.items()
         }
-        version = (*FILE_VERSION, *FILE_DETAILS, "classification")
-        times = {"last_checked_at": now, "updated_at": now}
+        version = (*FILE_VERSION, *FILE_DETAILS)
+        derived = {"last_checked_at": now, "updated_at": now, "classification": _class_after(seen)}
         is_current = ~seen["is_outdated"]
         first_seen = F.least("discovered_at", seen["discovered_at"])
         return {
-            **taking(seen["change"] != UNCHANGED, *version, **properties, **times),
+            **taking(seen["change"] != UNCHANGED, *version, **properties, **derived),
             **taking(seen["change"] == SCHEMA_CHANGED, "batch_id", "lineage"),
             **taking(is_current & seen["result_id"].isNotNull(), *RESULT_ORDER),
             **taking(is_current & seen["event_modified"].isNotNull(), "event_modified"),

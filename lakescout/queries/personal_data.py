@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakescout.operators import custom_rules, pii
-from lakescout.queries.inputs import read_records, read_spread
-from lakescout.queries.settings import DETECTOR_CHARS
+from lakescout.operators.evidence import Evidence
+from lakescout.plans import reclassify
+from lakescout.queries.inputs import catalog_store, read_records, read_spread
+from lakescout.queries.settings import DETECTOR_CHARS, SCAN_TIME
 from lakescout.sources.tables import read_table
 
 
@@ -82,3 +84,16 @@ def pii_in_values(spark: SparkSession, data_dir: str) -> DataFrame:
     It catches addresses and numbers under names such as ``notes`` or ``contact``.
     """
     return pii.pii_in_values(read_table(spark, data_dir, "cell_samples"), DETECTOR_CHARS)
+
+
+def reclassify_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each record's class by names, values, texts and labels, and flag outdated approvals.
+
+    A reviewer who saw only column names may have approved a file that holds far more.
+    """
+    evidence = Evidence(
+        cells=read_table(spark, data_dir, "cell_samples"),
+        labels=read_table(spark, data_dir, "column_labels"),
+        texts=read_table(spark, data_dir, "text_extracts"),
+    )
+    return reclassify.reclassify_catalog(evidence, catalog_store(spark, data_dir), SCAN_TIME)
