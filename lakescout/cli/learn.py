@@ -5,12 +5,22 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from lakescout.cli.options import Commands, Options, add_command, print_rows, stored_catalog
+from lakescout.cli.options import (
+    Commands,
+    Options,
+    Refusal,
+    add_command,
+    print_rows,
+    stored_catalog,
+)
+from lakescout.functions.times import moment
+from lakescout.models import text_pii
 from lakescout.models.column_pii import learn_column_pii
 from lakescout.models.review_outcome import predict_review_outcome
-from lakescout.models.training import Learned
-from lakescout.schemas import CELL_SAMPLES, COLUMN_LABELS
+from lakescout.models.training import Learned, report_quality
+from lakescout.schemas import CASE_NOTES, CELL_SAMPLES, COLUMN_LABELS, TEXT_EXTRACTS
 from lakescout.sources.tables import read_input
 
 
@@ -32,12 +42,27 @@ def learn_reviews(spark: SparkSession, options: Options) -> None:
     _finish(predict_review_outcome(catalog, options.held_out_from, options.output), options)
 
 
+def learn_texts(spark: SparkSession, options: Options) -> None:
+    """Learn from stewards' marked notes to find names and addresses, and search every text."""
+    notes = read_input(spark, options.notes, CASE_NOTES)
+    is_held_out = (F.col("labeled_at") >= moment(options.held_out_from)).eqNullSafe(True)
+    model = text_pii.train_text_model(notes.where(~is_held_out), options.output)
+    if model is None:
+        raise Refusal("The notes before that time hold no marks to learn from.")
+    found = text_pii.recognize_entities(read_input(spark, options.texts, TEXT_EXTRACTS), model)
+    quality = text_pii.span_quality(notes.where(is_held_out), model)
+    _finish(Learned(found, report_quality(quality, options.output)), options)
+
+
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     for_columns = add_command(commands, learn_columns, needs_store=False)
     for_columns.add_argument("cells", help="a table of sampled cells")
     for_columns.add_argument("labels", help="a table of column labels")
-    for parser in (for_columns, add_command(commands, learn_reviews)):
+    for_texts = add_command(commands, learn_texts, needs_store=False)
+    for_texts.add_argument("notes", help="a table of notes with marked spans")
+    for_texts.add_argument("texts", help="a table of the texts to search")
+    for parser in (for_columns, for_texts, add_command(commands, learn_reviews)):
         parser.add_argument("--output", required=True, help="a new folder for model and scores")
         parser.add_argument(
             "--held-out-from",

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 
 from lakescout.schemas import Schema
 
-_BLOCK = 256
+_BLOCK = 128
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -61,18 +61,36 @@ def constant(value: object, kind: DataType | str) -> Column:
 def running_totals(numbers: Column) -> Column:
     """The running totals of a list of integers, after a leading 0.
 
-    Appending to a list copies it, so long lists are summed block by block.
+    Appending to a list copies it. So a long list is summed in blocks, each of which starts from
+    the running total of the earlier blocks' sums.
     """
+    zero = F.lit(0)
 
     def extend(totals: Column, number: Column) -> Column:
         return F.array_append(totals, F.element_at(totals, -1) + number)
 
-    def by_block(values: Column) -> Column:
-        def add_block(totals: Column, start: Column) -> Column:
-            block = F.aggregate(F.slice(values, start + 1, _BLOCK), F.slice(totals, -1, 1), extend)
-            return F.concat(totals, F.slice(block, 2, _BLOCK))
+    def in_blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.array_size(values) + 1, F.lit(_BLOCK))
+        return F.transform(starts, lambda start: F.slice(values, start, _BLOCK))
 
-        starts = F.sequence(F.lit(0), F.array_size(values), F.lit(_BLOCK))
-        return F.aggregate(starts, F.array(F.lit(0)), add_block)
+    def continued(block: Column, before: Column) -> Column:
+        return F.slice(F.aggregate(or_empty(block), F.array(before), extend), 2, _BLOCK)
 
-    return let(numbers, by_block)
+    def by_block(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b))
+        befores = F.aggregate(sums, F.array(zero), extend)
+        return F.concat(F.array(zero), F.flatten(F.zip_with(blocks, befores, continued)))
+
+    return let(let(numbers, in_blocks), by_block)
+
+
+def counts_below(points: Column, values: Column) -> Column:
+    """For each of some ascending integers, how many of the non-null ``values`` are smaller.
+
+    Both lists are sorted as one, in which a point's place less the points before it is its count.
+    """
+    evens = F.transform(points, lambda point: 2 * point.cast("long"))
+    odds = F.transform(values, lambda value: 2 * value.cast("long") + 1)
+    merged = F.sort_array(F.concat(evens, odds))
+    places = F.array_compact(F.transform(merged, lambda code, place: F.when(code % 2 == 0, place)))
+    return F.transform(places, lambda place, earlier: place - earlier)

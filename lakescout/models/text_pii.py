@@ -1,176 +1,133 @@
 """Personal data in free text: identifiers by their patterns, names and addresses by a model.
 
 The model is a logistic regression that labels each token from hashed features of it and of its
-neighbours, learned from the spans that stewards have marked. Their notes also hold capitalised
-words and plain numbers that are no entity, which is what teaches it the difference. Adjacent
-tokens with one label form a span. Every token of every text is labelled, all in the JVM, and
-hashing keeps the model the same size however many words there are.
+neighbours (``text_tokens``). It learns from the spans that stewards have marked and from nothing
+else, so what it finds in a text never depends on which other texts are scored. Their notes also
+hold capitalised words and plain numbers that are no entity, which is what teaches it the
+difference. Adjacent tokens with one label form a span. Every token of every text is labelled, all
+in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakescout.functions import entities
-from lakescout.functions.arrays import let, named, running_totals
-from lakescout.models.training import save_and_reload, weighted_examples
+from lakescout.functions.arrays import named
+from lakescout.models.text_tokens import familiar_terms, foreign_terms, token_rows, word_codes
+from lakescout.models.training import weighted_examples
 from lakescout.operators.pii import detect_pii_entities
-from lakescout.scale.workspace import materialize_and_count
-from lakescout.schemas import CASE_NOTES
+from lakescout.scale.workspace import materialize_and_measure
+from lakescout.sources.hadoop import publish_json, read_json
 
 # A token's label is its category's place in this list from 1, or 0 outside any span.
 MODEL_CATEGORIES = ["Person", "Address"]
 
-_WORD = r"[\p{L}\p{M}\p{N}]++"
+# About how many characters of marked notes the model is fitted on at most.
+TRAINING_CHARS = 500_000
 
-# A word with any hyphens and apostrophes inside it, but without a possessive; or one other sign.
-_TOKEN = rf"{_WORD}(?:(?:-|['’](?![sS]\b)){_WORD})*+|[^\s\p{{Z}}]|\n"
+_SPAN = ["text_id", "start_offset", "length", "category"]
 
-_REACH = 4
+_MIN_NOTES_PER_WORD = 8
+_MAX_WORDS = 20_000
 _FEATURE_SLOTS = 1 << 16
-_LONG_NUMBER = 6
-_PENALTY = 0.3
+_PENALTY = 1.0
 _ITERATIONS = 40
 
-# A token with its terms is as large as this many narrow rows.
-_ROW_WIDTH = 2
-
-# The runs of neighbours, as distances from a token, whose words and shapes are joined in a feature.
-_WORD_RUNS = [(-2, -1), (-1, 0), (0, 1), (1, 2)]
-_SHAPE_RUNS = [(-1, 0), (0, 1), (-2, 0), (-1, 1), (0, 2), (-3, 0), (0, 3), (-4, 0), (-2, 2)]
-
-
-def _shape(token: Column) -> Column:
-    """The case of a word, the length of a number, or the sign itself."""
-    length = F.least(F.length(token), F.lit(_LONG_NUMBER)).cast("string")
-    return (
-        F.when(token.rlike(r"\A\p{Ll}"), "x")
-        .when(token.rlike(r"\A\p{N}+\z"), F.concat(F.lit("9"), length))
-        .when(token.rlike(r"\p{N}"), "9x")
-        .when(token.rlike(r"\A\p{Lu}\z"), "X")
-        .when(token.rlike(r"\p{Ll}"), "Xx")
-        .when(token.rlike(r"\p{L}"), "XX")
-        .otherwise(token)
-    )
-
-
-def _tokens(body: Column) -> Column:
-    """The text's tokens, each with its place, the gap before it, its lower-cased word and shape."""
-
-    def describe(pieces: Column) -> Column:
-        strides = F.transform(pieces, lambda piece: F.length(piece.gap) + F.length(piece.token))
-        ends = F.slice(running_totals(strides), 2, F.size(pieces))
-        return F.zip_with(
-            pieces,
-            ends,
-            lambda piece, end: named(
-                gap=piece.gap,
-                token=piece.token,
-                start=end - F.length(piece.token),
-                end=end,
-                word=F.lower(piece.token),
-                shape=_shape(piece.token),
-            ),
-        )
-
-    def with_gaps(found: Column) -> Column:
-        gaps = F.slice(F.split(body, _TOKEN), 1, F.size(found))
-        return F.zip_with(gaps, found, lambda gap, token: named(gap=gap, token=token))
 
-    return let(let(F.regexp_extract_all(body, F.lit(_TOKEN), 0), with_gaps), describe)
+@dataclass(frozen=True)
+class TextModel:
+    """The codes of the words that the model knows, and the regression over its features."""
 
+    vocabulary: list[int]
+    regression: LogisticRegressionModel
 
-def _token_rows(texts: DataFrame, spans: Column) -> DataFrame:
-    """One row per token, with its ``terms`` and the category of the span that it lies in."""
+    def save(self, folder: str) -> None:
+        """Write the model into a folder that holds none yet."""
+        self.regression.save(f"{folder}/model")
+        words = {"words": self.vocabulary}
+        publish_json(SparkSession.active(), f"{folder}/vocabulary.json", words)
 
-    def in_context(tokens: Column, marks: Column) -> Column:
-        def placed(token: Column, position: Column) -> Column:
-            def covers(span: Column) -> Column:
-                start = span["start_offset"]
-                return (start < token.end) & (token.start < start + span["length"])
+    @classmethod
+    def load(cls, folder: str) -> TextModel:
+        """The model that ``save`` wrote."""
+        vocabulary = read_json(SparkSession.active(), f"{folder}/vocabulary.json")["words"]
+        return cls(vocabulary, LogisticRegressionModel.load(f"{folder}/model"))
 
-            around = (F.get(tokens, position + step) for step in range(-_REACH, _REACH + 1))
-            marked = F.get(F.filter(marks, covers), 0)["category"]
-            return named(position=position, around=F.array(*around), marked=marked)
 
-        return F.transform(tokens, placed)
+def _with_features(rows: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    return hasher.transform(rows)
 
-    def at(step: int, field: str) -> Column:
-        return F.coalesce(F.col("around")[step + _REACH][field], F.lit(""))
 
-    steps = range(-_REACH, _REACH + 1)
-    features = [
-        *([at(step, field)] for step in steps for field in ("word", "shape")),
-        *([at(step, "word"), at(0, "shape")] for step in steps),
-        *([at(step, "word") for step in range(a, b + 1)] for a, b in _WORD_RUNS),
-        *([at(step, "shape") for step in range(a, b + 1)] for a, b in _SHAPE_RUNS),
-        *([F.right(at(0, "word"), F.lit(letters)), at(0, "shape")] for letters in (2, 3)),
-    ]
-    terms = (F.hash(F.lit(number), *parts) for number, parts in enumerate(features))
-    rows = let(spans, lambda marks: let(_tokens(F.col("body")), lambda own: in_context(own, marks)))
-    return texts.select("text_id", F.inline(rows)).select(
-        "text_id",
-        "position",
-        "marked",
-        F.col("around")[_REACH].alias("own"),
-        F.array(*terms).alias("terms"),
-    )
+def _marked_sample(notes: DataFrame, max_chars: int) -> DataFrame:
+    """The marked notes, or as many of them, chosen by hash, as have about ``max_chars``."""
+    marked = notes.where(F.col("spans").isNotNull()).select("text_id", "body", "spans")
+    total = marked.agg(F.sum(F.length("body"))).first()[0] or 1
+    return marked.where(F.pmod(F.xxhash64("text_id"), F.lit(total)) < max_chars)
 
 
-def _some_as_unmarked(texts: DataFrame, chars: int) -> DataFrame:
-    """Texts chosen by hash, with about so many characters in all, as notes without any span."""
-    total = texts.agg(F.sum(F.length("body"))).first()[0] or 1
-    chosen = texts.where(F.pmod(F.xxhash64("text_id"), F.lit(total)) < chars)
-    return chosen.select("text_id", "body", F.array().cast(CASE_NOTES["spans"]).alias("spans"))
+def _common_words(notes: DataFrame) -> list[int]:
+    words = notes.select(F.explode(F.array_distinct(word_codes("body"))).alias("word"))
+    common = words.groupBy("word").count().where(F.col("count") >= _MIN_NOTES_PER_WORD)
+    return [row.word for row in common.orderBy(F.desc("count"), "word").take(_MAX_WORDS)]
 
 
 def train_text_model(
-    notes: DataFrame,
-    folder: str,
-    background: DataFrame | None = None,
-    background_chars: int = 100_000,
-) -> PipelineModel | None:
-    """Learn from every note whose ``spans`` are not null; save the model and return it reloaded.
-
-    Most unfamiliar words in the notes are names, so the model would take a text in another
-    language for names too. About ``background_chars`` of the ``background`` texts, in which names
-    are rare, are therefore shown to it as holding none. Without a marked token and an unmarked one
-    there is nothing to learn, and no model.
+    notes: DataFrame, folder: str, max_chars: int = TRAINING_CHARS
+) -> TextModel | None:
+    """Learn from the notes whose ``spans`` are not null; save the model and return it reloaded.
+
+    Where case means something in a note, each token is shown twice with its true label: as it is,
+    and by its shapes alone, as it would look in a language whose words the model does not know.
+    Without a marked token and an unmarked one there is nothing to learn, and no model.
     """
-    marked = notes.where(F.col("spans").isNotNull()).select("text_id", "body", "spans")
-    if background is not None:
-        marked = marked.union(_some_as_unmarked(background, background_chars))
-    tokens = _token_rows(marked, F.col("spans"))
-    label = F.zeroifnull(F.array_position(F.lit(MODEL_CATEGORIES), F.col("marked")))
-    examples, count = materialize_and_count(tokens.select("terms", label.alias("label")))
-    if examples.select("label").distinct().count() < 2:
+
+    def marks_of(category: str) -> Column:
+        return F.filter("spans", lambda span: span["category"] == category)
+
+    sample, label = _marked_sample(notes, max_chars), F.col("marked")
+    vocabulary = _common_words(sample)
+    tokens = token_rows(sample, vocabulary, *map(marks_of, MODEL_CATEGORIES))
+    views = F.array(familiar_terms(), foreign_terms())
+    shown = F.slice(views, 1, F.when(F.col("has_case"), 2).otherwise(1))
+    examples, (count, labels_differ) = materialize_and_measure(
+        tokens.select(F.explode(shown).alias("terms"), label),
+        F.count("*"),
+        F.min(label) < F.max(label),
+    )
+    if not labels_differ:
         return None
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(
+        labelCol="marked",
         weightCol="weight",
         family="multinomial",
         regParam=_PENALTY / count,
         standardization=False,
         maxIter=_ITERATIONS,
     )
-    fitted = regression.fit(hasher.transform(weighted_examples(examples, _ROW_WIDTH * count)))
-    return save_and_reload(PipelineModel([hasher, fitted]), folder)
+    fitted = regression.fit(_with_features(weighted_examples(examples, count)))
+    TextModel(vocabulary, fitted).save(folder)
+    return TextModel.load(folder)
 
 
-def _tagged_spans(texts: DataFrame, model: PipelineModel) -> DataFrame:
+def _tagged_spans(texts: DataFrame, model: TextModel) -> DataFrame:
     """The runs of tokens that the model gives one category, outside any identifier."""
     identifiers = F.transform(
         entities.entities(F.col("body")),
         lambda entity: entity.withField("length", F.length(entity["entity_text"])),
     )
-    free_tokens = _token_rows(texts, identifiers).where(F.col("marked").isNull())
+    free_tokens = token_rows(texts, model.vocabulary, identifiers).where(F.col("marked") == 0)
+    terms = F.when(F.col("is_foreign"), foreign_terms()).otherwise(familiar_terms())
+    described = _with_features(free_tokens.withColumn("terms", terms))
     label = F.col("prediction").cast("int")
-    tagged = model.transform(free_tokens).select(
+    tagged = model.regression.transform(described).select(
         "text_id",
         "position",
         "own",
@@ -202,7 +159,7 @@ def _tagged_spans(texts: DataFrame, model: PipelineModel) -> DataFrame:
     ).where(F.col("length") > 0)
 
 
-def recognize_entities(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
+def recognize_entities(texts: DataFrame, model: TextModel | None) -> DataFrame:
     """One row per entity in each whole ``body``, with its span, category and confidence.
 
     ``subcategory`` tells a full name from a single one, and a post box from a street address.
@@ -224,3 +181,19 @@ def recognize_entities(texts: DataFrame, model: PipelineModel | None) -> DataFra
         text,
         "confidence_score",
     )
+
+
+def span_quality(notes: DataFrame, model: TextModel) -> DataFrame:
+    """Per category, how many of the spans in marked notes the model finds exactly."""
+    marked = notes.where(F.col("spans").isNotNull())
+    true_spans = marked.select("text_id", F.inline("spans")).select(_SPAN).distinct()
+    compared = true_spans.withColumn("is_marked", F.lit(True)).join(
+        _tagged_spans(marked, model).withColumn("is_found", F.lit(True)), _SPAN, "full"
+    )
+    is_marked, is_found = F.col("is_marked"), F.col("is_found")
+    right = F.count_if(is_marked & is_found)
+    return compared.groupBy("category").agg(
+        F.count(is_marked).alias("marked_spans"),
+        F.try_divide(right, F.count(is_found)).alias("precision"),
+        F.try_divide(right, F.count(is_marked)).alias("recall"),
+    )

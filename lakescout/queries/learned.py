@@ -39,5 +39,5 @@ def recognize_free_text_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     Names and postal addresses follow no pattern that a rule could state.
     """
     notes, texts = (read_spread(spark, data_dir, name) for name in ("case_notes", "text_extracts"))
-    model = text_pii.train_text_model(notes, new_folder(spark, "text-model"), background=texts)
+    model = text_pii.train_text_model(notes, new_folder(spark, "text-model"))
     return text_pii.recognize_entities(texts, model)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakescout import schemas
+from lakescout.functions.keywords import NO_PII
 from lakescout.functions.times import moment
 from lakescout.models import text_pii
-from lakescout.models.column_pii import NO_PII, learn_column_pii
+from lakescout.models.column_pii import learn_column_pii
 from lakescout.models.review_outcome import predict_review_outcome
+from lakescout.models.text_tokens import overlaps, tokens_of
+from lakescout.queries.learned import recognize_free_text_pii
 from lakescout.queries.settings import LABELS_HELD_OUT_FROM, REVIEWS_HELD_OUT_FROM
+from lakescout.scale.workspace import materialize
 from lakescout.sources.tables import read_table
-from tests.building import START, minute, record, table
-from tests.comparison import assert_same_rows
+from tests.building import START, arrow_table, minute, record, table
+from tests.comparison import assert_same_rows, table_rows
 
 
 def _cells_and_labels(spark, data_dir):
@@ -104,15 +112,59 @@ def extracts(spark, large_tables):
 
 
 @pytest.fixture(scope="module")
-def text_model(notes, extracts, tmp_path_factory):
-    folder, background = str(tmp_path_factory.mktemp("text")), extracts.where("text_id % 2 = 0")
-    return text_pii.train_text_model(notes.where("NOT held_out"), folder, background)
+def text_model(notes, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("text"))
+    return text_pii.train_text_model(notes.where("NOT held_out"), folder)
 
 
 def test_texts_of_unfamiliar_words_are_not_taken_for_names(extracts, text_model):
-    unseen = extracts.where("text_id % 2 = 1")
-    found = text_pii.recognize_entities(unseen, text_model)
-    assert found.where("category IN ('Person', 'Address')").count() <= 0.05 * unseen.count()
+    found = text_pii.recognize_entities(extracts, text_model)
+    assert found.where("category IN ('Person', 'Address')").count() <= 0.01 * extracts.count()
+
+
+@pytest.mark.parametrize("labelled", ["medium_tables", "large_tables"])
+def test_the_query_finds_names_where_every_text_has_them(
+    spark, request, large_tables, tmp_path, labelled
+):
+    given = table_rows(large_tables, "case_notes")
+    unseen = [note for note in given if note["spans"] is not None][-600:]
+    bodies = {note["body"] for note in unseen}
+    known = table_rows(request.getfixturevalue(labelled), "case_notes")
+    tables = {"text_extracts": unseen, "case_notes": (n for n in known if n["body"] not in bodies)}
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(schemas.INPUT_TABLES[name], rows), tmp_path / f"{name}.parquet")
+
+    recognised = recognize_free_text_pii(spark, str(tmp_path))
+    found = {row[:4] for row in recognised.where("category IN ('Person', 'Address')").collect()}
+    marked = {(note["text_id"], *span.values()) for note in unseen for span in note["spans"]}
+    assert len(found & marked) >= 0.85 * len(marked) > 0
+    assert len(found & marked) >= 0.75 * len(found)
+
+
+def test_the_sweep_marks_what_comparing_every_pair_does(spark):
+    rng, body = random.Random(1), "ab c,de  f😀g hij. k"
+
+    def span() -> dict:
+        return {"start_offset": rng.randrange(22), "length": rng.choice([None, 0, 1, 2, 9])}
+
+    rows = [{"body": body, "spans": [span() for _ in range(n % 5)]} for n in range(300)]
+    tokens = table(spark, schemas.CASE_NOTES, rows).withColumn("tokens", tokens_of(F.col("body")))
+    for row in tokens.withColumn("marked", overlaps(F.col("tokens"), F.col("spans"))).collect():
+        covered = {start + step for start, length, _ in row.spans for step in range(length or 0)}
+        assert row.marked == [bool(covered & {*range(own.start, own.end)}) for own in row.tokens]
+
+
+def test_the_time_for_one_text_grows_in_step_with_its_identifiers(spark, text_model):
+    def seconds(count: int) -> float:
+        # Made-up addresses.
+        body = " ".join(f"Write to user{number}@mail.example." for number in range(count))
+        texts = materialize(table(spark, schemas.TEXT_EXTRACTS, [{"text_id": 1, "body": body}]))
+        started = time.perf_counter()
+        found = text_pii.recognize_entities(texts, text_model).collect()
+        assert sum(row.category == "Email" for row in found) == count
+        return time.perf_counter() - started
+
+    assert seconds(4000) * 8 > seconds(16_000)
 
 
 def test_spans_of_later_notes_are_recognised(notes, text_model):
@@ -122,6 +174,8 @@ def test_spans_of_later_notes_are_recognised(notes, text_model):
     found = set(recognised.where("category IN ('Person', 'Address')").select(span).collect())
     assert len(found & marked) >= 0.8 * len(marked) > 0
     assert len(found & marked) >= 0.75 * len(found)
+    quality = text_pii.span_quality(later, text_model).collect()
+    assert round(sum(row.recall * row.marked_spans for row in quality)) == len(found & marked)
 
 
 # Made-up sentences, each with the entities that it holds.
