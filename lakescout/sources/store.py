@@ -11,7 +11,6 @@ lookup, and a few small folders of later changes.
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 import threading
@@ -23,14 +22,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import TypeVar
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakescout.scale.joins import key_filter
 from lakescout.scale.sizing import shuffle_partitions
 from lakescout.schemas import Schema, conform, ddl, no_rows
-from lakescout.sources.hadoop import file_system, hadoop_path, qualify
+from lakescout.sources.hadoop import file_system, hadoop_path, publish_json, qualify, read_json
+from lakescout.sources.pruning import pushed_filter, skippable
 
 # Some file systems let a rename replace a file, so the threads of one process take turns.
 _PUBLISHING = threading.Lock()
@@ -62,6 +61,7 @@ class Table:
 
     With a ``key``, added rows supersede earlier ones of the same key, and files are sorted by it.
     ``partition_by`` names columns that no update changes; a hash of them partitions the table.
+    The files are laid out so that a few values of a column in ``looked_up_by`` are cheap to find.
     Once there are ``max_folders``, they are merged before more is added, which keeps reads fast.
     """
 
@@ -69,6 +69,7 @@ class Table:
     schema: Schema
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
     max_folders: int = 32
 
 
@@ -116,8 +117,7 @@ class Snapshot:
     def read_matching(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of a keyed table, at least the rows that agree with a wanted one in unchanging ``keys``.
 
-        One aggregation finds the wanted rows' partitions and the range of each key. Spark then
-        skips the other partitions, and the row groups outside those ranges.
+        Spark skips the partitions that hold no wanted row, and in the others ``pruning`` applies.
         """
         paths = self.paths(table)
         if not paths:
@@ -129,10 +129,11 @@ class Snapshot:
             *(F.struct(F.min(key), F.max(key)) for key in keys),
         ).first()
         by_hash = key_filter(wanted, keys, count)
+        pushed = [pushed_filter(wanted, key, count, *ends) for key, ends in zip(keys, ranges)]
 
         def narrow(rows: DataFrame) -> DataFrame:
-            for key, (low, high) in zip(keys, ranges):
-                rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+            for condition in pushed:
+                rows = rows.where(condition)
             if area is not None and _AREA in rows.columns:
                 rows = rows.where(F.col(_AREA).isin(areas))
             return by_hash(rows)
@@ -217,10 +218,11 @@ class Snapshot:
             folder, partitions = f"{folder}-{shuffle_partitions(rows.sparkSession)}-areas", [_AREA]
             # Unlike ``repartition``, a rebalance divides the area of a hot container among tasks.
             rows = rows.withColumn(_AREA, _area(table, folder)).hint("rebalance", _AREA)
-        if is_whole and table.key:
+        if table.key:
             rows = rows.sortWithinPartitions(*partitions, *table.key)
         self.written.append(self.store.path(folder))
-        rows.write.parquet(self.written[-1], partitionBy=partitions)
+        writer = rows.write.options(**skippable(table.looked_up_by))
+        writer.parquet(self.written[-1], partitionBy=partitions)
         return folder
 
 
@@ -257,13 +259,8 @@ class Store:
     def snapshot(self) -> Snapshot:
         """The newest published version."""
         version = self._newest_version()
-        if version == 0:
-            return Snapshot(self, version, {})
-        stream = self._files.open(self._manifest(version))
-        try:
-            return Snapshot(self, version, json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        manifest = read_json(self.spark, self._manifest(version)) if version else {}
+        return Snapshot(self, version, manifest)
 
     def read(self, table: Table) -> DataFrame:
         """The table as last published."""
@@ -308,14 +305,14 @@ class Store:
                 self._files.delete(hadoop_path(self.spark, path), True)
                 del self._own_folders[path]
 
-    def _manifest(self, version: int, suffix: str = "json") -> JavaObject:
-        return hadoop_path(self.spark, self.path(f"_versions/{version:010d}.{suffix}"))
+    def _manifest(self, version: int) -> str:
+        return self.path(f"_versions/{version:010d}.json")
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so doubling strides find the last without listing them all."""
         version, stride = 0, 1
         while stride:
-            if self._files.exists(self._manifest(version + stride)):
+            if self._files.exists(hadoop_path(self.spark, self._manifest(version + stride))):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
@@ -329,12 +326,8 @@ class Store:
                 raise ConcurrentUpdateError(f"{entry} in {self.location} changed meanwhile.")
 
         version = newest.version + 1
-        draft, final = self._manifest(version, f"{uuid.uuid4().hex}.draft"), self._manifest(version)
-        stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps({**newest.manifest, **snapshot.changes}, indent=1).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentUpdateError(f"Version {version} of {self.location} already exists.")
+            publish_json(self.spark, self._manifest(version), newest.manifest | snapshot.changes)
+        except FileExistsError as taken:
+            raise ConcurrentUpdateError(f"{taken} was published meanwhile.") from None
         _log.info("Published %s as version %d of %s", [*snapshot.changes], version, self.location)

@@ -18,7 +18,13 @@ def log_table(name: str, schema: schemas.Schema, *key: str) -> Table:
 # Scanners report container by container, so a batch of their results touches few partitions.
 CONTAINER = ("account_name", "container")
 
-CATALOG = Table("catalog", schemas.CATALOG, key=("id",), partition_by=CONTAINER)
+CATALOG = Table(
+    "catalog",
+    schemas.CATALOG,
+    key=("id",),
+    partition_by=CONTAINER,
+    looked_up_by=("id", "full_path"),
+)
 
 # What each scan made of each file that it merged. ``old_id`` is null for a new file.
 SCAN_LOG = log_table(

@@ -30,6 +30,7 @@ FILE_STATES = Table(
     FILE_IDENTITY | {"sighting": struct_of(_SIGHTING)},
     key=tuple(FILE_KEY),
     partition_by=CONTAINER,
+    looked_up_by=("full_path",),
 )
 
 CHANGE_LOG = log_table(

@@ -37,7 +37,7 @@ DASHBOARD_COUNTS = Table(
 _OPENING_CATALOG = replace(CATALOG, name="dashboard_catalog")
 
 # Each record that was listed at the start: its status then, its last decision since, and whether
-# any has hidden it. The files are sorted by id, so a batch reads only the range that it needs.
+# any has hidden it. The files are sorted by id, so a batch reads only the pages that it needs.
 _COUNTED_RECORDS = Table(
     "dashboard_records",
     {
@@ -47,6 +47,7 @@ _COUNTED_RECORDS = Table(
         "is_hidden": "boolean",
     },
     key=("id",),
+    looked_up_by=("id",),
 )
 
 

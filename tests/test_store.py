@@ -104,7 +104,7 @@ def test_a_lookup_skips_partitions_and_row_groups(store):
     assert re.search(r"PartitionFilters: \[.*area#\d+ = \d", plan_of(found, "formatted"))
     by_id = store.snapshot().read_matching(by_text, wanted, ["id"])
     assert by_id.collect() == [(7, "text 7")]
-    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in plan_of(by_id, "formatted")
+    assert "EqualTo(id,7)" in plan_of(by_id, "formatted")
     assert store.snapshot().read_matching(by_text, wanted.limit(0), ["text"]).isEmpty()
 
 
