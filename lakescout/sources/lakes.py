@@ -15,6 +15,8 @@ from lakescout.scale.workspace import materialize
 from lakescout.schemas import LAKE_OBJECTS, conform
 from lakescout.sources import listing
 from lakescout.sources.objects import sample_files
+from lakescout.sources.paged import PagedStore
+from lakescout.sources.storage import FAILED
 
 # The storage type of files for which no source, inventory or record names one.
 DEFAULT_STORAGE_TYPE = "azure_blob"
@@ -73,13 +75,15 @@ class TableLake:
 class StorageLake:
     """A lake of real files under a root, which the executors list; see ``sources.storage``.
 
-    Without ``accounts``, those in the root are taken.
+    Without ``accounts``, those in the root are taken. With ``pages``, the containers are listed
+    through that store, whose pages also bring version tags, tiers and user metadata.
     """
 
     spark: SparkSession
     root: str
     accounts: DataFrame | None = None
     head_bytes: int = HEAD_BYTES
+    pages: PagedStore | None = None
     reads_per_file: ClassVar[bool] = True
 
     def containers(self) -> Listing:
@@ -87,15 +91,16 @@ class StorageLake:
         if accounts is None:
             accounts = listing.list_accounts(self.spark, self.root)
         entries = materialize(listing.account_entries(accounts, self.root))
-        failed = F.col("kind") == listing.FAILED
+        failed = F.col("kind") == FAILED
         return Listing(listing.only_containers(entries.where(~failed)), (entries.where(failed),))
 
     def list(self, targets: DataFrame) -> Listing:
-        kind = F.min("storage_type").alias("storage_type")
-        entries = listing.list_entries(listing.outermost_folders(targets, kind), self.root)
-        failed = F.col("kind") == listing.FAILED
+        folders = listing.outermost_folders(targets, F.min("storage_type").alias("storage_type"))
+        entries = listing.list_entries(folders, self.pages or self.root)
+        failed = F.col("kind") == FAILED
         files = conform(listing.only_files(entries.where(~failed)), LAKE_OBJECTS)
-        return Listing(files.withColumn("lacks_properties", F.lit(True)), (entries.where(failed),))
+        found = files.withColumn("lacks_properties", F.lit(self.pages is None))
+        return Listing(found, (entries.where(failed),))
 
     def sample(self, files: DataFrame) -> DataFrame:
         return read_samples(files, self.root, self.head_bytes)

@@ -15,25 +15,28 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import named
 from lakescout.functions.paths import base_name, is_safe_path, is_within
-from lakescout.scale.workspace import materialize_as_table
+from lakescout.scale.workspace import materialize_and_measure
 from lakescout.schemas import LOCATION
+from lakescout.sources.paged import PagedStore, list_pages
 from lakescout.sources.storage import (
     ACCOUNT,
     CALLS_IN_FLIGHT,
+    DIRECTORY,
+    FAILED,
+    FILE,
     STORAGE_ERRORS,
     Connection,
     map_batches,
     spread_requests,
     with_fields,
+    with_folder_defaults,
 )
 
 # How many entries a task looks at below one starting point before it hands the rest back to be
 # dealt out again. This is what divides one huge container among the executors.
 ENTRIES_PER_PASS = 2000
 
-FILE, DIRECTORY, FAILED = "file", "directory", "failed"
-
-# What ``look_up_paths`` can find besides those.
+# What ``look_up_paths`` can find besides files, directories and failures.
 MISSING, NO_ACCOUNT, UNSAFE_PATH = "missing", "no_account", "unsafe_path"
 
 # What is handed back: a directory that is yet to be listed, and a name that is yet to be looked up.
@@ -184,7 +187,9 @@ def list_containers(accounts: DataFrame, root: str) -> DataFrame:
     return only_containers(account_entries(accounts, root))
 
 
-def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS) -> DataFrame:
+def list_entries(
+    folders: DataFrame, root: str | PagedStore, budget: int = ENTRIES_PER_PASS
+) -> DataFrame:
     """List a table of ``account_name``, ``container``, ``folder`` and ``is_recursive``.
 
     ``folder`` defaults to the container's root and ``is_recursive`` to true. Each input row is
@@ -192,9 +197,12 @@ def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS)
     ``size_bytes`` and ``last_modified``. Directories appear only where they are not descended
     into. A missing folder has no entries, and one that cannot be listed has an ``error`` entry.
     No content is read and there is no cap.
+
+    In place of the root's path, give a ``PagedStore`` where remote directories may be huge.
     """
-    defaults = {"folder": F.lit(""), "is_recursive": F.lit(True)}
-    folders = folders.withColumns({k: v for k, v in defaults.items() if k not in folders.columns})
+    if isinstance(root, PagedStore):
+        return list_pages(folders, root)
+    folders = with_folder_defaults(folders)
     container = F.concat_ws("/", "account_name", "container")
     start = F.rtrim("folder", F.lit("/"))
     inside_root = is_safe_path(container) & ((start == "") | is_safe_path(start))
@@ -202,10 +210,10 @@ def list_entries(folders: DataFrame, root: str, budget: int = ENTRIES_PER_PASS)
         {"_base": container, "full_path": start, "kind": F.lit(_UNVISITED)}
     )
 
-    passes, is_handed_back = [], F.col("kind").isin(_UNVISITED, _UNEXAMINED)
-    while not passes or not waiting.isEmpty():
-        dealt = spread_requests(waiting, "_base", "full_path")
-        entries = materialize_as_table(_list_once(dealt, root, budget))
+    passes, is_handed_back, left = [], F.col("kind").isin(_UNVISITED, _UNEXAMINED), None
+    while left != 0:
+        found = _list_once(spread_requests(waiting, "_base", "full_path"), root, budget)
+        entries, (left,) = materialize_and_measure(found, F.count_if(is_handed_back))
         passes.append(entries.where(~is_handed_back))
         waiting = entries.where(is_handed_back).select(*waiting.columns)
     return functools.reduce(DataFrame.union, passes).drop("_base")
@@ -235,7 +243,7 @@ def only_files(entries: DataFrame) -> DataFrame:
     return _of_kind(entries, FILE).drop("kind", "error").withColumn("name", base_name("full_path"))
 
 
-def list_objects(folders: DataFrame, root: str) -> DataFrame:
+def list_objects(folders: DataFrame, root: str | PagedStore) -> DataFrame:
     """Every file in a table of folders, empty and hidden ones included; see ``list_entries``.
 
     The inventory is complete or the job fails: a folder that exists but cannot be listed raises.
@@ -243,7 +251,7 @@ def list_objects(folders: DataFrame, root: str) -> DataFrame:
     return only_files(list_entries(folders, root))
 
 
-def list_top_directories(containers: DataFrame, root: str) -> DataFrame:
+def list_top_directories(containers: DataFrame, root: str | PagedStore) -> DataFrame:
     """The files of each container's root and top-level directories, directly and at any depth.
 
     Each container is walked once, and a file's path says in which of the listings it belongs.

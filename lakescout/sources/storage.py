@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakescout.scale.sizing import task_slots
@@ -26,6 +27,9 @@ from lakescout.sources.hadoop import qualify
 
 ACCOUNT = "{account}"
 
+# The kinds of entries that a listing gives.
+FILE, DIRECTORY, FAILED = "file", "directory", "failed"
+
 # What a file system raises when it cannot serve one path.
 STORAGE_ERRORS = (OSError, pa.ArrowException)
 
@@ -93,3 +97,9 @@ def spread_requests(rows: DataFrame, *by: str) -> DataFrame:
 def with_fields(schema: StructType, added: str) -> StructType:
     """A schema followed by further fields given as DDL."""
     return StructType(schema.fields + StructType.fromDDL(added).fields)
+
+
+def with_folder_defaults(folders: DataFrame) -> DataFrame:
+    """A table of what to list. Unless given, ``folder`` is the root and ``is_recursive`` true."""
+    defaults = {"folder": F.lit(""), "is_recursive": F.lit(True)}
+    return folders.withColumns({k: v for k, v in defaults.items() if k not in folders.columns})
