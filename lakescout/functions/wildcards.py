@@ -1,8 +1,8 @@
 """Wildcard searches whose patterns are data.
 
 ``LIKE`` with a pattern from a column compiles a regular expression for every pair it tests, and
-backtracks badly over many ``%``. A search is therefore prepared once: into a literal that every
-match must contain and, only if that is not enough, an expression that never backtracks.
+backtracks badly over many ``%``. A search is therefore prepared once: into the literals that every
+match must contain and, only if one is not enough, an expression that never backtracks.
 """
 
 from __future__ import annotations
@@ -15,10 +15,14 @@ from lakescout.functions.arrays import let, named
 _LITERAL_RUN = r"(?:\\.|[^%_\\])++"
 
 
-def _longest_literal(pattern: Column) -> Column:
+def _literal_parts(pattern: Column) -> Column:
     runs = F.regexp_extract_all(pattern, F.lit(f"(?s){_LITERAL_RUN}"), 0)
-    longest = F.array_max(F.transform(runs, lambda run: named(length=F.length(run), text=run)))
-    return F.regexp_replace(F.coalesce(longest["text"], F.lit("")), r"(?s)\\(.)", "$1")
+    return F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+
+
+def _longest(parts: Column) -> Column:
+    longest = F.array_max(F.transform(parts, lambda part: named(length=F.length(part), text=part)))
+    return F.coalesce(longest["text"], F.lit(""))
 
 
 def _as_regex(pattern: Column) -> Column:
@@ -38,7 +42,8 @@ def prepare_search(text: Column) -> Column:
     return let(
         F.regexp_replace(wrapped, r"(?s)(\\.)|(%)%+", "$1$2"),
         lambda pattern: named(
-            literal=_longest_literal(pattern),
+            parts=_literal_parts(pattern),
+            literal=_longest(_literal_parts(pattern)),
             regex=F.when(~pattern.rlike(rf"(?s)\A%(?:{_LITERAL_RUN}%)?\z"), _as_regex(pattern)),
         ),
     )

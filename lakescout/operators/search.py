@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.text import fold, is_blank, trim
 from lakescout.functions.wildcards import fits_search, prepare_search
+from lakescout.operators.anchors import ANCHOR, offer_by_anchors, with_anchors
 from lakescout.scale.joins import key_filter, lookup_join
 from lakescout.scale.sizing import shuffle_partitions
 from lakescout.scale.slices import table_slices
@@ -23,6 +24,9 @@ MAX_PAGE_SIZE = 100
 FILTER_CHARS = {"status": 50, "environment": 50, "data_source_type": 100}
 SEARCH_CHARS = 500
 
+# Up to this many search texts are each tried on every record, which is cheaper than an automaton.
+FEW_TEXTS = 64
+
 _PAGE_ORDER = ["discovered_at", "id"]
 
 _SLICES_PER_PARTITION = 16
@@ -142,18 +146,25 @@ def _prepare(searches: DataFrame) -> DataFrame:
 
     prepared = {f"_{name}": key(name) for name in FILTER_CHARS}
     prepared["_search"] = prepare_search(_parameter(F.col("search_text"), SEARCH_CHARS))
-    return materialize(searches.withColumns(prepared).drop(*FILTER_CHARS, "search_text"))
+    requests = materialize(searches.withColumns(prepared).drop(*FILTER_CHARS, "search_text"))
+    if requests.where(F.col("_search.literal") != "").count() <= FEW_TEXTS:
+        return requests
+    return materialize(with_anchors(requests, "_search"))
 
 
 def _match(requests: DataFrame, records: DataFrame, *also_on: str) -> DataFrame:
     """Pair records with the prepared requests that they match.
 
     Each record is offered under its own value and under "any" for each filter, so the filters
-    are an equi-join and the text search is tried only on the pairs that pass it.
+    are an equi-join. So are the anchors of the texts, if there are enough texts to have any. The
+    exact search is tried only on the pairs that pass.
     """
     keys = {f"_{name}": F.concat(F.lit("="), fold(F.col(name))) for name in FILTER_CHARS}
     texts = {"_name": fold(F.col("file_name")), "_path": fold(F.col("full_path"))}
     offers = records.withColumns(keys | texts)
+    if ANCHOR in requests.columns:
+        offers = offer_by_anchors(offers, F.concat_ws("\n", *texts), requests)
+        also_on += (ANCHOR,)
     for key in keys:
         offers = offers.withColumn(key, F.explode(F.array(F.lit(_ANY), key)))
     pairs = lookup_join(offers, requests, [*keys, *also_on], spread_by=["id"])
