@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import argparse
 import json
+import pkgutil
 import time
 from pathlib import Path
 
@@ -26,12 +28,16 @@ from lakescout.cli.options import (
 from lakescout.functions.samples import HEAD_BYTES
 from lakescout.functions.times import moment
 from lakescout.functions.uris import Domains
+from lakescout.operators.evidence import Evidence
 from lakescout.operators.lineage import Run
+from lakescout.operators.moves import detect_moved_files
 from lakescout.operators.review import APPROVED, REJECTED, review_state
 from lakescout.plans import exchange
 from lakescout.plans.discovery import discover
+from lakescout.plans.inventory import take_inventory
 from lakescout.plans.merge import merge_scan_results
 from lakescout.plans.notify import notify_reviewers
+from lakescout.plans.reclassify import reclassify_catalog
 from lakescout.plans.review import apply_decision_batch, apply_review_decisions
 from lakescout.plans.verify import check_cataloged_paths
 from lakescout.sources.database import DatabaseTable
@@ -67,7 +73,7 @@ def _lake(spark: SparkSession, options: Options, sources: DataFrame | None) -> L
         raise Refusal("Give --root, --objects or both.")
     if ACCOUNT in options.root and sources is None:
         raise Refusal(f"A root with {ACCOUNT} in it needs --sources to name the accounts.")
-    return StorageLake(spark, options.root, sources, options.head_bytes)
+    return StorageLake(spark, options.root, sources, options.head_bytes, options.lister)
 
 
 def scan(spark: SparkSession, options: Options) -> None:
@@ -82,6 +88,40 @@ def scan(spark: SparkSession, options: Options) -> None:
         notify(spark, options)
 
 
+def inventory(spark: SparkSession, options: Options) -> None:
+    """List containers through a paged store, and write their files with all store properties."""
+    folders = read_input(spark, options.folders, schemas.FOLDERS)
+    files, failures = take_inventory(folders, options.lister, options.output)
+    print_count(files, "files")
+    print_count(failures, "failed")
+
+
+def moves(spark: SparkSession, options: Options) -> None:
+    """Write which files a table of changes has moved, and count them by the review left behind."""
+    objects = read_input(spark, options.objects, schemas.LAKE_OBJECTS)
+    changes = read_input(spark, options.changes, schemas.LAKE_CHANGES)
+    moved = detect_moved_files(objects, changes, stored_catalog(spark, options))
+    moved.write.parquet(options.output)
+    by_status = spark.read.schema(moved.schema).parquet(options.output).groupBy("status")
+    print_rows(by_status.agg(F.count("*").alias("moved")).orderBy("status"))
+
+
+def reclassify(spark: SparkSession, options: Options) -> None:
+    """Classify every record anew from values, texts and labels, and count outdated approvals."""
+
+    def given(path: str | None, schema: schemas.Schema) -> DataFrame:
+        return read_input(spark, path, schema) if path else schemas.no_rows(spark, schema)
+
+    evidence = Evidence(
+        given(options.cells, schemas.CELL_SAMPLES),
+        given(options.labels, schemas.COLUMN_LABELS),
+        given(options.texts, schemas.TEXT_EXTRACTS),
+    )
+    report = reclassify_catalog(evidence, existing_store(spark, options), options.at)
+    counts = F.count("*").alias("records"), F.count_if("needs_review").alias("needs_review")
+    print_rows(report.groupBy("classification").agg(*counts).orderBy("classification"))
+
+
 def verify(spark: SparkSession, options: Options) -> None:
     """Ask storage about every cataloged path, and count the current, stale and missing records."""
     states = check_cataloged_paths(stored_catalog(spark, options), options.root)
@@ -178,6 +218,34 @@ def push(spark: SparkSession, options: Options) -> None:
     print_rows(actions.groupBy("action").agg(F.count("*").alias("records")).orderBy("action"))
 
 
+def _add_lister(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument(
+        "--lister",
+        type=lambda name: pkgutil.resolve_name(name)(),
+        required=required,
+        metavar="MODULE:CLASS",
+        help="a PagedStore through which containers are listed",
+    )
+
+
+def _add_audit_commands(commands: Commands) -> None:
+    parser = add_command(commands, inventory, needs_store=False)
+    parser.add_argument("folders", help="a table of account_name, container and folder")
+    parser.add_argument("--output", required=True, help="a new folder for files and failures")
+    _add_lister(parser, required=True)
+
+    parser = add_command(commands, moves)
+    parser.add_argument("objects", help="a table of the objects as they were, with content")
+    parser.add_argument("changes", help="a table of the objects written or deleted since")
+    parser.add_argument("--output", required=True, help="a new folder for the moves")
+
+    parser = add_command(commands, reclassify)
+    parser.add_argument("--cells", help="a table of sampled cells")
+    parser.add_argument("--labels", help="a table of stewards' column labels")
+    parser.add_argument("--texts", help="a table of texts extracted from files")
+    add_time(parser)
+
+
 def _add_scan_commands(commands: Commands) -> None:
     parser = add_command(commands, scan)
     parser.add_argument("--root", help="the folder of the accounts, or a URI with {account} in it")
@@ -195,6 +263,7 @@ def _add_scan_commands(commands: Commands) -> None:
     parser.add_argument("--changes-only", action="store_true", help="never rewrite the catalog")
     parser.add_argument("--manual", action="store_true", help="record the run as asked for by hand")
     parser.add_argument("--run-id", help="the scheduler's own id of the run")
+    _add_lister(parser, required=False)
     add_time(parser)
     add_mailing(parser)
 
@@ -239,5 +308,6 @@ def _add_exchange_commands(commands: Commands) -> None:
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     _add_scan_commands(commands)
+    _add_audit_commands(commands)
     _add_review_commands(commands)
     _add_exchange_commands(commands)

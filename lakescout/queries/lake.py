@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakescout.functions.paths import is_file
-from lakescout.operators import audits, inventory, locations, targets
+from lakescout.operators import audits, inventory, locations, moves, targets
 from lakescout.queries import settings
 from lakescout.queries.inputs import read_records, read_spread
 from lakescout.scale.workspace import new_folder
@@ -140,6 +140,15 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.duplicate_files(_objects(spark, data_dir))
 
 
+def detect_moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a day's changes moved or renamed, and the record that each leaves behind.
+
+    A scan catalogs a moved file anew as pending, although it may long have been reviewed.
+    """
+    changes, records = read_table(spark, data_dir, "lake_changes"), read_records(spark, data_dir)
+    return moves.detect_moved_files(_objects(spark, data_dir), changes, records)
+
+
 def write_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every file of the lake into a new shared folder, and return the manifest.
 

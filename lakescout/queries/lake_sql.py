@@ -1,6 +1,6 @@
 """What the queries in ``lake`` return, as DuckDB SQL."""
 
-from lakescout.queries.common_sql import FILE_KEY, FILES, LOCATION, file_format, trim
+from lakescout.queries.common_sql import FILE_KEY, FILES, FIRST_RECORDS, LOCATION, file_format, trim
 
 _REQUESTS = f"(SELECT request_id, {trim('uri')} AS uri FROM location_requests)"
 
@@ -158,3 +158,26 @@ SELECT {LOCATION},
        if(outcome = 'written', octet_length(content), 0) AS bytes_written
 FROM {FILES}
 """
+
+DETECT_MOVED_FILES = f"""
+WITH later AS (
+    SELECT {FILE_KEY}, content FROM {FILES} ANTI JOIN lake_changes USING ({LOCATION})
+    UNION ALL
+    SELECT {FILE_KEY}, content FROM lake_changes
+    WHERE NOT is_deleted AND NOT is_directory AND NOT ends_with(full_path, '/')),
+differences AS (
+    SELECT {FILE_KEY}, content, false AS is_added FROM {FILES} ANTI JOIN later USING ({LOCATION})
+    UNION ALL
+    SELECT *, true FROM later ANTI JOIN {FILES} USING ({LOCATION})),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY content, is_added ORDER BY {LOCATION}) AS turn,
+           count(*) OVER (PARTITION BY content) > 2 AS ambiguous
+    FROM differences LEFT JOIN (SELECT {FILE_KEY}, id, status FROM {FIRST_RECORDS})
+        USING ({FILE_KEY})
+    WHERE octet_length(content) > 0)
+SELECT o.account_name AS old_account_name, o.container AS old_container,
+       o.full_path AS old_full_path, n.account_name AS new_account_name,
+       n.container AS new_container, n.full_path AS new_full_path,
+       octet_length(content) AS content_bytes, o.ambiguous, o.id AS record_id, o.status
+FROM numbered o JOIN numbered n USING (content, turn) WHERE n.is_added AND NOT o.is_added
+"""

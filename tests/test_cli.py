@@ -13,7 +13,15 @@ import pytest
 from lakescout import schemas
 from lakescout.cli import main
 from lakescout.sources.store_tables import OUTBOX
-from tests.building import arrow_table, decision, result, write_files
+from tests.building import (
+    arrow_table,
+    decision,
+    fill_catalog,
+    lake_object,
+    record,
+    result,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -77,6 +85,37 @@ def test_from_an_import_to_an_export(run, spark, small_tables, tmp_path):
     assert {path.name for path in (tmp_path / "m").iterdir()} == {"model", "quality", "scores"}
 
 
+def test_an_inventory_a_reclassification_and_moves(run, store, tmp_path, capsys):
+    tables = {
+        "folders": (schemas.FOLDERS, [{"account_name": "a", "container": c} for c in ("raw", "x")]),
+        "texts": (schemas.TEXT_EXTRACTS, [{"record_id": 1, "body": "A made-up 123-45-6789."}]),
+        "objects": (schemas.LAKE_OBJECTS, [lake_object("file1.csv", b"x")]),
+        "changes": (
+            schemas.LAKE_CHANGES,
+            [lake_object("file1.csv", is_deleted=True), lake_object("b", b"x", is_deleted=False)],
+        ),
+    }
+    for name, (schema, rows) in tables.items():
+        pq.write_table(arrow_table(schema, rows), tmp_path / name)
+    listing = ["--lister", "tests.paged_store:FakeStore", "--output", f"{tmp_path}/inventory"]
+    assert main(["inventory", f"{tmp_path}/folders", *listing]) == 0
+    assert capsys.readouterr().out.split() == ['{"files":1}', '{"failed":1}']
+
+    fill_catalog(store, [record(1, status="approved")])
+    counts = run("reclassify", "--texts", tmp_path / "texts")
+    assert counts == [{"classification": "Confidential", "records": 1, "needs_review": 1}]
+    moved = run("moves", tmp_path / "objects", tmp_path / "changes", "--output", tmp_path / "moves")
+    assert moved == [{"status": "approved", "moved": 1}]
+
+
+def test_a_text_model_is_saved_with_its_finds_and_quality(spark, small_tables, tmp_path):
+    tables = (f"{small_tables}/{name}.parquet" for name in ("case_notes", "text_extracts"))
+    options = ["--held-out-from", "2025-06-06", "--output", str(tmp_path)]
+    assert main(["learn-texts", *tables, *options]) == 0
+    saved = {path.name for path in tmp_path.glob("[!.]*")}
+    assert saved == {"model", "vocabulary.json", "quality", "scores"}
+
+
 def test_a_query_writes_its_whole_result(spark, small_tables, tmp_path):
     assert main(["query", "summary_stats", small_tables, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
