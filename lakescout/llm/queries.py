@@ -81,7 +81,7 @@ def marked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, all spans of personal data, with counts and a digest of the patterns' ones."""
-    tagger = train_tagger(marked_notes(spark, data_dir), background=read_documents(spark, data_dir))
+    tagger = train_tagger(marked_notes(spark, data_dir))
     found = find_pii(spread_documents(spark, data_dir), tagger)
 
     def of_kinds(*kinds: str) -> Column:

@@ -4,6 +4,10 @@ A token is a run of letters and digits, or a run of other visible characters. It
 kind of its first character, the kinds of the others, the white space after it and its length.
 Each sentence is one chain, and a token's features are the shapes and the common words around it.
 Rare words, which most names are, all look alike, so a model cannot just memorise them.
+
+A rare word hints at a name only among common ones. Where many words that are not in title case are
+unknown, the text is *foreign* to the model. There a token has features of its own, which know
+little more than the words that are usually capitalised, such as titles and kinds of streets.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakescout.llm.batches import BLANK, MARK, NEWLINE, UPPER, WORD, code_points, hash_runs
+from lakescout.llm.batches import BLANK, LOWER, MARK, NEWLINE, UPPER, WORD, code_points, hash_runs
 from lakescout.llm.crf import Chains
 
 _NEIGHBOURS = (-2, -1, 0, 1, 2)
@@ -24,6 +28,19 @@ _SHAPES = 1 << 13
 _SHAPE_PAIRS = 16381
 _SENTENCE_ENDS = [ord(character) for character in ".!?。"]
 
+# Viterbi takes one step per token of the longest chain, so endless sentences are cut.
+_MAX_CHAIN = 512
+
+# A token is foreign if, this near it, there are under so many known words per unknown one.
+_LANGUAGE_REACH = 32
+_KNOWN_PER_UNKNOWN = 2
+
+_MIN_WORD_COUNT = 5
+_MAX_NAME_WORDS = 3
+
+# How many of the commonest tokens, such as "the", are known even in foreign text.
+_ALWAYS_KNOWN = 4
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -34,8 +51,36 @@ class Tokens:
     ends: np.ndarray
     shapes: np.ndarray
     words: np.ndarray
+    follows_stop: np.ndarray
     begins_chain: np.ndarray
 
+    def start_with(self, kinds: int) -> np.ndarray:
+        """Whether each token's first character is of one of the kinds."""
+        return (self.shapes >> 9 & kinds) > 0
+
+    @property
+    def in_title_case(self) -> np.ndarray:
+        """Whether each token begins with a capital and has small letters."""
+        return self.start_with(UPPER) & (self.shapes >> 3 & LOWER > 0)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the common words, commonest first, and which are mostly capitalised."""
+
+    words: np.ndarray
+    is_proper: np.ndarray
+
+    @classmethod
+    def of(cls, batches: Sequence[Tokens]) -> Vocabulary:
+        """The vocabulary of some training texts."""
+        words = np.concatenate([np.empty(0, np.uint64), *(own.words for own in batches)])
+        capitals = (own.start_with(UPPER) & ~own.begins_chain for own in batches)
+        distinct, places, counts = np.unique(words, return_inverse=True, return_counts=True)
+        is_proper = 2 * np.bincount(places, np.concatenate([[], *capitals])) > counts
+        common = np.argsort(-counts, kind="stable")[: np.sum(counts >= _MIN_WORD_COUNT)]
+        return cls(distinct[common], is_proper[common])
+
 
 def tokenize(texts: Sequence[str], character_kinds: np.ndarray) -> Tokens:
     """The tokens of all the texts, in order."""
@@ -56,16 +101,18 @@ def tokenize(texts: Sequence[str], character_kinds: np.ndarray) -> Tokens:
     rows, origins = np.repeat(np.arange(len(texts)), counts), np.repeat(bounds[:-1], counts)
     may_abbreviate = (lengths <= 2) | ((first == UPPER) & (lengths <= 4))
     after_abbreviation = np.roll(may_abbreviate, 1) & (np.diff(rows, prepend=-1) == 0)
-    ends_sentence = np.isin(points[starts], _SENTENCE_ENDS) & (
-        (rest & NEWLINE > 0) | ((rest & BLANK > 0) & ~after_abbreviation)
-    )
+    is_stop, ends_line = np.isin(points[starts], _SENTENCE_ENDS), rest & NEWLINE > 0
+    ends_sentence = is_stop & (ends_line | ((rest & BLANK > 0) & ~after_abbreviation))
+    begins = np.roll(ends_sentence, 1) | (np.diff(rows, prepend=-1) > 0)
+    places = np.arange(len(begins), dtype=np.int32)
     return Tokens(
         rows=rows,
         starts=starts - origins,
         ends=ends - origins,
         shapes=first << 9 | rest << 3 | lengths.astype(np.int32),
         words=hash_runs(folded, starts),
-        begins_chain=np.roll(ends_sentence, 1) | (np.diff(rows, prepend=-1) > 0),
+        follows_stop=np.roll(is_stop | ends_line, 1) | begins,
+        begins_chain=(places - np.maximum.accumulate(places * begins)) % _MAX_CHAIN == 0,
     )
 
 
@@ -75,21 +122,49 @@ def _shifted(values: np.ndarray, step: int) -> np.ndarray:
     return np.pad(values, margin)[margin + step :][: len(values)]
 
 
-def feature_count(vocabulary: np.ndarray) -> int:
-    """How many different features ``chains_of`` can give."""
-    return len(_NEIGHBOURS) * (_SHAPES + len(vocabulary) + 2) + 2 * _SHAPE_PAIRS
+def _is_foreign(tokens: Tokens, is_known: np.ndarray) -> np.ndarray:
+    weights = np.where(is_known, -1, _KNOWN_PER_UNKNOWN * ~tokens.in_title_case)
+    totals = np.append(0, np.cumsum(weights * tokens.start_with(UPPER | LOWER)))
+    places, counts = np.arange(len(is_known)), np.bincount(tokens.rows)
+    ends = np.cumsum(counts)
+    first = np.maximum(places - _LANGUAGE_REACH, np.repeat(ends - counts, counts))
+    return totals[np.minimum(places + _LANGUAGE_REACH + 1, np.repeat(ends, counts))] > totals[first]
+
+
+def feature_count(vocabulary: Vocabulary) -> int:
+    """How many different features ``read_words`` can give. The upper half are the foreign ones."""
+    return 2 * (len(_NEIGHBOURS) * (_SHAPES + len(vocabulary.words) + 2) + 2 * _SHAPE_PAIRS)
+
+
+def read_words(
+    tokens: Tokens, vocabulary: Vocabulary, as_foreign: bool | None = None
+) -> tuple[Chains, np.ndarray]:
+    """The tokens' features, and which tokens can vouch for a span. ``as_foreign`` forces a view.
+
+    In foreign text, capitals prove nothing at the start of a sentence, in shouting, or in a run as
+    long as a heading.
+    """
+    words = pc.index_in(tokens.words, pa.array(vocabulary.words)).fill_null(-1).to_numpy() + 2
+    is_foreign = _is_foreign(tokens, words > 1) if as_foreign is None else np.bool_(as_foreign)
+    is_proper = np.append([False, False], vocabulary.is_proper)[words]
+    words[is_foreign & ~is_proper & (words >= _ALWAYS_KNOWN + 2)] = 1
+    follows_title = _shifted(is_proper & tokens.in_title_case, -2) & ~tokens.begins_chain
+    runs = np.cumsum(~tokens.start_with(UPPER) | tokens.begins_chain)
+    is_short = np.bincount(runs, tokens.start_with(UPPER))[runs] <= _MAX_NAME_WORDS
+    stands_out = tokens.in_title_case & is_short & (~tokens.follows_stop | follows_title)
+    vouches = ~is_foreign | stands_out
+    return _chains(tokens, words, len(vocabulary.words) + 2, is_foreign), vouches
 
 
-def chains_of(tokens: Tokens, vocabulary: np.ndarray) -> Chains:
-    """The tokens' features, given the hashes of the common words. 0 is a missing neighbour."""
-    words = pc.index_in(tokens.words, pa.array(vocabulary)).fill_null(-1).to_numpy() + 2
+def _chains(tokens: Tokens, words: np.ndarray, word_count: int, is_foreign: np.ndarray) -> Chains:
+    """The tokens' features, given their words' numbers. 0 is a missing neighbour."""
     chain = np.cumsum(tokens.begins_chain, dtype=np.int32)
     templates, shapes_at = [], {}
     for step in _NEIGHBOURS:
         is_there = _shifted(chain, step) == chain
         shapes_at[step] = _shifted(tokens.shapes, step) * is_there
         templates.append((shapes_at[step], _SHAPES))
-        templates.append((_shifted(words, step) * is_there, len(vocabulary) + 2))
+        templates.append((_shifted(words, step) * is_there, word_count))
     for step in (-1, 1):
         templates.append(((shapes_at[step] * _SHAPES + tokens.shapes) % _SHAPE_PAIRS, _SHAPE_PAIRS))
 
@@ -97,4 +172,5 @@ def chains_of(tokens: Tokens, vocabulary: np.ndarray) -> Chains:
     for row, (values, count) in zip(features, templates):
         np.add(values, used, out=row)
         used += count
+    features += is_foreign * np.int32(used)
     return Chains(features, np.bincount(chain)[1:])

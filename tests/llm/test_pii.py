@@ -5,6 +5,8 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 from lakescout.llm import queries
 from lakescout.llm.crf import Chains, Crf
 from lakescout.llm.pii import find_pii, pattern_spans, redact_pii, train_tagger
+from lakescout.llm.word_shapes import tokenize
+from tests.building import arrow_table
 from tests.comparison import assert_same_rows, table_rows
-from tests.llm.corpus import clashing_dicts, documents, numbered, odd_documents
+from tests.llm.corpus import DOCUMENTS, clashing_dicts, documents, numbered, odd_documents, prose
 
 
 def luhn(digits: str) -> bool:
@@ -71,8 +75,43 @@ def notes(spark, large_tables):
 
 
 @pytest.fixture(scope="module")
-def tagger(spark, notes, large_tables):
-    return train_tagger(notes.where("NOT held_out"), queries.read_documents(spark, large_tables))
+def tagger(notes):
+    return train_tagger(notes.where("NOT held_out"))
+
+
+@pytest.mark.parametrize(("labelled", "recall"), [("medium_tables", 0.85), ("large_tables", 0.95)])
+def test_the_query_finds_names_where_every_text_has_them(
+    spark, request, large_tables, tmp_path, labelled, recall
+):
+    given = table_rows(large_tables, "case_notes")
+    unseen = [note for note in given if note["spans"] is not None][-600:]
+    bodies = [note["body"] for note in unseen]
+    known = pq.read_table(f"{request.getfixturevalue(labelled)}/case_notes.parquet")
+    pq.write_table(known.filter(~pc.field("body").isin(bodies)), tmp_path / "case_notes.parquet")
+    pq.write_table(arrow_table(DOCUMENTS, numbered(bodies)), tmp_path / "documents.parquet")
+
+    rows = queries.personal_data(spark, str(tmp_path)).collect()
+    found = {(row.doc_id, span) for row in rows for span in row.spans.split(",")}
+    marked = {
+        (number, f"{kind.lower()}:{start}:{start + length}")
+        for number, note in enumerate(unseen)
+        for start, length, kind in map(dict.values, note["spans"])
+    }
+    assert len(found & marked) >= recall * len(marked) > 0
+
+
+def test_held_out_names_are_found_among_words_that_the_tagger_has_never_seen(notes, tagger):
+    rows = notes.where("held_out AND text IS NOT NULL").collect()
+    persons = (row.text[a:b] for row in rows for kind, a, b in row.spans if kind == "person")
+    names = [name for name in persons if name.istitle() and " " in name]
+    texts = [f"{prose(n, 24)} Bako {name} meza. {prose(-n, 24)}" for n, name in enumerate(names)]
+    found = ([text[a:b] for _, a, b in spans] for text, spans in zip(texts, tagger.tag(texts)))
+    assert sum(own == [name] for own, name in zip(found, names)) >= 0.9 * len(names) > 0
+
+
+def test_a_text_without_sentence_ends_is_cut_into_short_chains(tagger):
+    tokens = tokenize(["word " * 500_000], tagger.character_kinds)
+    assert np.diff(np.flatnonzero(tokens.begins_chain)).max() <= 512
 
 
 def test_held_out_spans_are_found(notes, tagger):
@@ -114,7 +153,7 @@ def test_odd_rows_are_searched_to_their_end(spark, tagger):
 
 
 def test_empty_tables_leave_the_patterns(spark, notes):
-    untrained = train_tagger(notes.limit(0), documents(spark, []))
+    untrained = train_tagger(notes.limit(0))
     (row,) = find_pii(documents(spark, numbered(["Ada Quill, a@b.example"])), untrained).collect()
     assert list(map(tuple, row.spans)) == [("email", 11, 22)]
     assert find_pii(documents(spark, []), untrained).isEmpty()
