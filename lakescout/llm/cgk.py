@@ -10,6 +10,7 @@ walks and samples are repeated until enough close strings share at least one.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,18 +25,28 @@ _MAX_REPETITIONS = 4096
 
 @dataclass(frozen=True)
 class WalkHashes:
-    """For each step and repetition: the multiplier that tosses its coin, and if it is sampled."""
+    """Per step and repetition: the multiplier that tosses its coin, and its turn in sampling."""
 
     coins: np.ndarray
-    sampled: np.ndarray
+    turns: np.ndarray
 
-    def keys(self, strings: np.ndarray) -> np.ndarray:
-        """A key per repetition (row) and string (column). A walk that ends stays on symbol 0."""
+    @property
+    def deepest(self) -> int:
+        """The depth at which only equal strings share a key."""
+        return ((len(self.coins) - 1) // _SAMPLED_PLACES).bit_length() + 1
+
+    def keys(self, strings: np.ndarray, depth: int = 0) -> np.ndarray:
+        """A key per repetition (row) and string (column). A walk that ends stays on symbol 0.
+
+        Each further ``depth`` samples twice as many places of the same walks.
+        """
         padded = np.pad(strings.astype(np.uint32), ((0, 0), (0, 1)))
         repetitions = self.coins.shape[1]
         places = np.tile(np.arange(0, padded.size, padded.shape[1]), (repetitions, 1))
         keys = np.tile(mix(np.arange(repetitions, dtype=np.uint64))[:, None], (1, len(strings)))
-        for coins, sampled in zip(self.coins, self.sampled):
+        if depth == self.deepest:
+            return functools.reduce(lambda mixed, symbols: mix(mixed + symbols), padded.T, keys)
+        for coins, sampled in zip(self.coins, self.turns < _SAMPLED_PLACES << depth):
             symbols = padded.take(places)
             keys[sampled] = mix(keys[sampled] + symbols[sampled])
             symbols *= coins[:, None]
@@ -67,12 +78,12 @@ def calibrated_hashes(length: int, edits: int, recall: float, seed: int) -> Walk
     while repetitions <= _MAX_REPETITIONS:
         shape = (2 * length, repetitions)
         coins = random.integers(1 << 32, size=shape, dtype=np.uint32) | np.uint32(1)
-        hashes = WalkHashes(coins, random.random(shape).argsort(axis=0) < _SAMPLED_PLACES)
+        hashes = WalkHashes(coins, random.random(shape).argsort(axis=0))
         shared = hashes.keys(originals[:, :length]) == hashes.keys(changed[:, :length])
         reached = np.logical_or.accumulate(shared).mean(axis=1) >= recall
         if reached.any():
             needed = reached.argmax() + 1
-            return WalkHashes(hashes.coins[:, :needed].copy(), hashes.sampled[:, :needed].copy())
+            return WalkHashes(hashes.coins[:, :needed].copy(), hashes.turns[:, :needed].copy())
         repetitions *= 2
     raise ValueError(f"A recall of {recall} is out of reach for {edits} edits in {length} words.")
 

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakescout.llm import queries
+from lakescout.llm import passage_index, queries
 from lakescout.llm.cgk import infix_distances
 from lakescout.llm.decontamination import drop_leaking, find_leaks
-from lakescout.llm.passage_index import LeakRules, PassageIndex
+from lakescout.llm.passage_index import PassageIndex
+from lakescout.llm.passages import LeakRules
 from tests.building import table
 from tests.comparison import assert_same_rows, plan_of, table_rows
 from tests.llm.corpus import BENCHMARK, clashing_dicts, documents, numbered, odd_documents, prose
@@ -73,7 +74,62 @@ def test_lines_long_items_and_unspaced_scripts():
         " ".join(reversed(answer.split())),
         "say yes or no",
     ]
-    assert index.search(texts)[:2].T.tolist() == [[0, 0], [1, 1], [2, 2]]
+    assert index.search(texts)[:2].T.tolist() == [[0, 0], [1, 1], [2, 2], [6, 3]]
+
+
+def test_short_items_are_found_verbatim_and_only_so():
+    items = ["Who wrote Hamlet, exactly?", "ดาวเคราะห์ดวงใดใหญ่ที่สุด", "Serendipity", "two words"]
+    texts = [f"{prose(1)} {item.upper()} {prose(2)}" for item in items]
+    texts += [f"คำถาม{items[1]}ในระบบสุริยะ", "serendipity", "Who wrote Macbeth, exactly? Two", "words"]
+    found = PassageIndex(items, LeakRules()).search(texts)[:2].T.tolist()
+    assert found == [[0, 0], [1, 1], [2, 2], [3, 3], [4, 1], [5, 2]]
+
+
+INSTRUCTION = prose(5, 48)
+
+
+@pytest.mark.parametrize("between", ["\n", " "])
+def test_a_shared_instruction_is_no_leak_but_any_own_part_is(between):
+    questions = [*(prose(100 + number, 12) for number in range(499)), "Peru?"]
+    index = PassageIndex([INSTRUCTION + between + own for own in questions], LeakRules())
+    texts = [INSTRUCTION, f"{INSTRUCTION} {prose(7)}", "Peru", questions[3], f"{INSTRUCTION} Peru"]
+    assert index.search(texts)[:2].T.tolist() == [[3, 3], [4, 499]]
+
+
+def test_crowded_buckets_are_divided_without_losing_a_leak(monkeypatch):
+    # The items differ only at both ends, where no trimming can take the shared wording away.
+    items = [f"{prose(2 * n, 10)} {prose(9, 24)} {prose(2 * n + 1, 10)}" for n in range(5, 4005)]
+    index, verified, rng = PassageIndex(items, LeakRules()), [], random.Random(1)
+
+    def count_and_verify(patterns, lengths, regions):
+        verified.append(len(patterns))
+        return infix_distances(patterns, lengths, regions)
+
+    monkeypatch.setattr(passage_index, "infix_distances", count_and_verify)
+    assert index.search(items[:100])[:2].T.tolist() == [[n, n] for n in range(100)]
+    assert sum(verified) < 100 * 100
+    texts = [" ".join(edited(item.split(), 3, rng)) for item in items[:100]]
+    assert index.search(texts).shape[1] >= 90
+
+
+def test_edited_leaks_are_found_as_by_brute_force_in_one_pass_over_the_corpus(spark):
+    rng, questions = random.Random(1), [words_of(prose(200 + n, 24)) for n in range(60)]
+    planted = (edited(questions[n % 60], n % 8, rng) for n in range(80))
+    texts = [*(f"{prose(n, 6)} {' '.join(words)}" for n, words in enumerate(planted)), INSTRUCTION]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(map(words_of, texts))
+        for item_id, question in enumerate(questions)
+        if set(question) & set(words) and plain_distance(question, words) <= 4
+    }
+    items = [f"{INSTRUCTION}\n{' '.join(question)}" for question in questions]
+    read, docs = spark.sparkContext.accumulator(0), documents(spark, numbered(texts))
+    counted = docs.mapInArrow(lambda batches: (read.add(len(b)) or b for b in batches), docs.schema)
+    tenth = sum(map(len, items)) // 10
+    leaks = find_leaks(counted, items_table(spark, items), block_bytes=tenth)
+    assert read.value == len(texts)
+    found = set(leaks.select("doc_id", F.explode("leaks.item_id")).collect())
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 40
 
 
 def test_the_sample_tables_lose_no_verbatim_leak(spark, medium_tables):
