@@ -1,6 +1,6 @@
-"""The licences known by default: short licences in full, standard headers and one-line notices.
+"""The licences known by default: entire texts, standard headers and one-line notices.
 
-Longer licences, or an organisation's own, can be given to ``licenses.scan_licenses`` as a table.
+Others, such as an organisation's own, can be given to ``licenses.scan_licenses`` as a table.
 """
 
 from __future__ import annotations
@@ -90,11 +90,37 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The ``licenses.canonical_digest`` of each long licence as its steward publishes it. A second one
+# is that of the text up to "END OF TERMS AND CONDITIONS", without the appendix on how to apply it.
+ENTIRE_TEXTS = (
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("BSD-3-Clause", "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567"),
+    ("CC0-1.0", "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a"),
+    ("GFDL-1.2", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3", "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
+    ("GPL-1.0", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "09fb4a195c833a43053ea9dffa72534a6b514ad2697c7e30e5968ed889e3682b"),
+    ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+)
+
 # Each licence's terms, and the names under which titles and notices mention it.
 _NAMES = {
     "0BSD": ("permissive", ["BSD Zero Clause License"]),
     "AGPL-3.0": ("copyleft", ["GNU Affero General Public License, version 3", "AGPLv3"]),
     "Apache-2.0": ("permissive", ["Apache License, Version 2.0", "Apache License 2.0"]),
+    "Artistic-1.0-Perl": ("copyleft", ["Artistic License"]),
     "BSD-2-Clause": ("permissive", ["Simplified BSD License"]),
     "BSD-3-Clause": ("permissive", ["New BSD License"]),
     "CC-BY-4.0": ("permissive", ["Creative Commons Attribution 4.0 International License"]),
@@ -110,11 +136,17 @@ _NAMES = {
         ["Creative Commons Attribution-ShareAlike 4.0 International License"],
     ),
     "CC0-1.0": ("permissive", ["CC0", "CC0 1.0 Universal"]),
+    "GFDL-1.2": ("copyleft", ["GNU Free Documentation License, version 1.2"]),
+    "GFDL-1.3": ("copyleft", ["GNU Free Documentation License, version 1.3"]),
+    "GPL-1.0": ("copyleft", ["GNU General Public License, version 1"]),
     "GPL-2.0": ("copyleft", ["GNU General Public License, version 2", "GPLv2"]),
     "GPL-3.0": ("copyleft", ["GNU General Public License, version 3", "GPLv3"]),
     "ISC": ("permissive", []),
+    "LGPL-2.0": ("copyleft", ["GNU Library General Public License, version 2"]),
+    "LGPL-2.1": ("copyleft", ["GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": ("copyleft", ["GNU Lesser General Public License, version 3", "LGPLv3"]),
     "MIT": ("permissive", ["MIT License (MIT)"]),
+    "MPL-1.1": ("copyleft", ["Mozilla Public License, Version 1.1"]),
     "MPL-2.0": ("copyleft", ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"]),
     "Unlicense": ("permissive", []),
 }
@@ -137,3 +169,8 @@ def known_wordings() -> list[tuple[str, str, str]]:
             texts += (f"{title}\n\n{TEXTS[license_id]}" for title in titles)
         rows += ((license_id, terms, text) for text in texts)
     return rows
+
+
+def known_digests() -> list[tuple[str, str, str]]:
+    """Each of ``ENTIRE_TEXTS`` as its licence, the licence's terms, and the digest."""
+    return [(license_id, _NAMES[license_id][0], digest) for license_id, digest in ENTIRE_TEXTS]

@@ -1,10 +1,10 @@
 """Licence detection by canonical digests.
 
-Copies of a licence differ in case, layout, comment marks, list numbers, copyright lines and a few
-spellings. A text's canonical form has none of these, so its SHA-256 digest can be looked up in a
-hash join with the digests of the known wordings. A match is exact: a licence with one word changed
-is not that licence. The entire text is looked up, which identifies a licence file, and so is each
-entire paragraph and line, which finds the notice in a longer document.
+Copies of a licence differ in case, layout, comment marks, list numbers, copyright statements and a
+few spellings. A text's canonical form has none of these, so its SHA-256 digest can be looked up in
+a hash join with the digests of the known wordings. A match is exact: a licence with one word
+changed is not that licence. The entire text is looked up, which identifies a licence file, and so
+is each entire paragraph and line, which finds the notice in a longer document.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import let
 from lakescout.llm.documents import fields_once, or_blank
-from lakescout.llm.license_texts import known_wordings
-from lakescout.scale.joins import lookup_join
+from lakescout.llm.license_texts import known_digests, known_wordings
+from lakescout.scale.joins import salted_join
+from lakescout.scale.sizing import fits_broadcast
 from lakescout.scale.workspace import materialize_as_table
 
 # What a licence allows, from the most to the least.
@@ -42,17 +43,35 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-# A line that names a copyright holder, or else the number or letter that begins a list item.
+# The words after which "Copyright" is part of a licence's prose, and those that begin its terms.
+_NOT_HOLDERS = "holders?|laws?|licen[cs]es?|notices?|owners?"
+_TERMS_WORDS = (
+    "all rights|available|commercial|distributed|forbidden|licen[cs]ed|may|must|no|not|only"
+    "|permission|prohibited|released|this|use"
+)
+
 _COMMENT_MARKS = r"[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|[©<\[0-9])|©|\(c\)[ \t]*+[0-9])[^\n]{0,200}+(?![^\n])"
-_RIGHTS_RESERVED = rf"\n{_COMMENT_MARKS}all rights reserved"
-_LIST_ITEM = r"\(?(?:[0-9]{1,2}[.)]|[a-z]\))[ \t]"
-_LINE_NOISE = rf"\n{_COMMENT_MARKS}(?:{_COPYRIGHT}(?:{_RIGHTS_RESERVED})?|{_LIST_ITEM})"
+_COPYRIGHT_START = (
+    r"(?i:copyright[ \t:]*+(?:\(c\)|[©<\[0-9])|©|\(c\)[ \t]*+[0-9])"
+    rf"|Copyright (?:by |the )?(?!(?i:{_NOT_HOLDERS})\b)(?=\p{{Lu}})"
+)
+
+# A copyright statement ends with its line or sentence, or where terms begin. The full stop after an
+# initial or a title ends nothing.
+_INNER_STOP = r"\.(?![ \t]++\p{Lu})|(?<= (?:\p{Lu}|Co|Dr|Mr|Mrs|Ms|Pty|St))\."
+_COPYRIGHT = rf"(?:{_COPYRIGHT_START})(?:(?! (?i:{_TERMS_WORDS})[ .])(?:[^\n.;|]|{_INNER_STOP}))*+"
+
+# What is no part of a licence at the start of a line: who holds it, or the number of a list item.
+_LIST_ITEM = r"\(?(?:[0-9]{1,2}[.)]|[A-Za-z]\))[ \t]"
+_LINE_NOISE = rf"\n{_COMMENT_MARKS}(?:{_COPYRIGHT}|{_LIST_ITEM})"
+
+# This formula restricts a text only where it stands alone. Beside a licence it changes nothing.
+_RIGHTS_RESERVED = "allrightsreserved"
 
 
 def _canonical_lines(text: Column | str) -> Column:
     """The canonical form with its line feeds still in it."""
-    form = F.regexp_replace(F.concat(F.lit("\n"), F.lower(or_blank(text))), _LINE_NOISE, "\n")
+    form = F.lower(F.regexp_replace(F.concat(F.lit("\n"), or_blank(text)), _LINE_NOISE, "\n"))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(usual))
     # Spaces are most of what goes, and are cheaper to remove without a regular expression.
@@ -60,7 +79,11 @@ def _canonical_lines(text: Column | str) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    def of_form(form: Column) -> Column:
+        rest = F.replace(form, F.lit(_RIGHTS_RESERVED))
+        return F.sha2(F.when(form == _RIGHTS_RESERVED, form).otherwise(rest), 256)
+
+    return let(F.replace(lines, F.lit("\n")), of_form)
 
 
 def canonical_digest(text: Column | str) -> Column:
@@ -68,10 +91,19 @@ def canonical_digest(text: Column | str) -> Column:
     return _digest(_canonical_lines(text))
 
 
+def license_digests(texts: DataFrame) -> DataFrame:
+    """A table of ``license_id``, ``terms`` and ``text``, with a ``digest`` in place of the text."""
+    return texts.select("license_id", "terms", canonical_digest("text").alias("digest"))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The wordings of ``license_texts`` as a table of ``license_id``, ``terms`` and ``text``."""
-    columns = map(list, zip(*known_wordings()))
-    return spark.createDataFrame(pa.table(dict(zip(["license_id", "terms", "text"], columns))))
+    """The ``license_id``, ``terms`` and ``digest`` of everything in ``license_texts``."""
+
+    def table(rows: list[tuple[str, str, str]], last: str) -> DataFrame:
+        columns = list(map(list, zip(*rows)))
+        return spark.createDataFrame(pa.table(columns, names=["license_id", "terms", last]))
+
+    return license_digests(table(known_wordings(), "text")).union(table(known_digests(), "digest"))
 
 
 def _parts(lines: Column) -> Column:
@@ -83,37 +115,57 @@ def _parts(lines: Column) -> Column:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, its canonical ``digest`` and the licences that it states.
 
-    ``licenses`` are the sorted ids of all matches, ``terms`` is the strictest of their ``TERMS``,
-    and ``is_license_text`` says that the entire text is a known wording. Without a match, as for
-    a null or empty text, the list is empty and the terms are null. Rows with the same id, or none,
-    and the same canonical form give one row. ``known`` replaces ``known_licenses``.
+    ``licenses`` are the sorted ids of all matches, and ``terms`` is the strictest of their
+    ``TERMS``. ``is_license_text`` says that the entire text is a known wording; the notices that
+    such a text quotes are then not reported. Without a match, as for a null or empty text, the list
+    is empty and the terms are null. Every row gets its answer, whether or not it repeats another or
+    has an id. Long texts are taken whole, and an empty table gives no rows.
 
+    ``known`` replaces ``known_licenses``, and may have each licence's ``text`` for its ``digest``.
     Texts are not shuffled: only one digest per document and its matches are.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    wordings = known.select("license_id", "terms", canonical_digest("text").alias("part_digest"))
+    wordings = known if "digest" in known.columns else license_digests(known)
     digests = materialize_as_table(
-        wordings.where(F.col("part_digest") != F.sha2(F.lit(""), 256)).distinct()
+        wordings.where(F.col("digest") != F.sha2(F.lit(""), 256))
+        .select("license_id", "terms", F.col("digest").alias("part_digest"))
+        .distinct()
     )
 
     canonical = let(
         _canonical_lines("text"),
         lambda lines: F.struct(F.transform(_parts(lines), _digest).alias("digests")),
     )
-    parts = (
-        docs.select("doc_id", fields_once(canonical))
-        .select("doc_id", F.col("digests")[0].alias("digest"), "digests")
-        .select("doc_id", "digest", F.posexplode("digests").alias("place", "part_digest"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    hashed = docs.select("doc_id", fields_once(canonical)).select("doc_id", serial, "digests")
+    # A retried task might number its rows otherwise, so serials are stored before any shuffle.
+    is_small = fits_broadcast(digests)
+    parts = (hashed if is_small else materialize_as_table(hashed)).select(
+        "doc_id", "serial", F.posexplode("digests").alias("place", "part_digest")
     )
-    joined = lookup_join(parts, digests, ["part_digest"], ["doc_id", "digest"], "left")
+    if is_small:
+        joined = parts.join(F.broadcast(digests), "part_digest", "left")
+    else:
+        joined = salted_join(parts, digests, ["part_digest"], ["serial"], "left")
+
     is_match, is_whole = F.col("license_id").isNotNull(), F.col("place") == 0
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).cast("int")
-    return (
-        joined.where(is_match | is_whole)
-        .groupBy("doc_id", "digest")
+    match = F.when(is_match, F.struct("license_id", strictness.alias("strictness")))
+    found = (
+        materialize_as_table(joined.where(is_match | is_whole))
+        .groupBy("serial", "doc_id")
         .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.get(F.lit(list(TERMS)), F.max(strictness) - 1).alias("terms"),
-            F.bool_or(is_match & is_whole).alias("is_license_text"),
+            F.max(F.when(is_whole, F.col("part_digest"))).alias("digest"),
+            F.collect_set(F.when(is_whole, match)).alias("of_whole"),
+            F.collect_set(match).alias("of_parts"),
         )
     )
+    is_license_text = F.array_size("of_whole") > 0
+    matches = F.when(is_license_text, F.col("of_whole")).otherwise(F.col("of_parts"))
+    return found.select(
+        "doc_id",
+        "digest",
+        F.sort_array(F.array_distinct(matches["license_id"])).alias("licenses"),
+        F.get(F.lit(list(TERMS)), F.array_max(matches["strictness"]) - 1).alias("terms"),
+        is_license_text.alias("is_license_text"),
+    )

@@ -1,13 +1,27 @@
 """The copyright holders here are made up."""
 
+import hashlib
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from lakescout.llm import queries
 from lakescout.llm.license_texts import TEXTS
-from lakescout.llm.licenses import scan_licenses
+from lakescout.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
 from tests.comparison import assert_same_rows, table_rows
 from tests.llm.corpus import documents, numbered, odd_documents, prose
 
+# Where Debian and its relatives keep the common licences, and what each file there is.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    **{n: n for n in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{n: f"{n}.0" for n in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+
 NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -22,6 +36,56 @@ def scanned(spark, texts, **options) -> list[tuple]:
     return found.sort("doc_id").select("licenses", "terms", "is_license_text").collect()
 
 
+def plain_digest(text: str) -> str:
+    """The canonical digest line by line, for texts whose copyright statements are simple."""
+    kept = []
+    for line in text.split("\n"):
+        line = line.lstrip(" \t\f*/#")
+        if re.match(r"(?i)copyright:? *(\(c\)|[©<\[0-9])|©", line):
+            line = line.partition(". ")[2]
+        kept.append(re.sub(r"^\(?(\d\d?[.)]|[A-Za-z]\))[ \t]", "", line))
+    form = "\n".join(kept).lower()
+    for spelling, usual in EQUIVALENT_SPELLINGS.items():
+        form = form.replace(spelling, usual)
+    form = "".join(filter(str.isalnum, form))
+    return hashlib.sha256((form.replace("allrightsreserved", "") or form).encode()).hexdigest()
+
+
+def test_digests_match_a_plain_canonicaliser(spark, medium_tables):
+    texts = [row["text"] for row in table_rows(medium_tables, "documents")]
+    texts += [f"# © 2020 Acme & Co\n{text.upper()}" for text in TEXTS.values()]
+    texts += [f"Copyright (C) Acme. All rights reserved.\n\n{text}" for text in TEXTS.values()]
+    found = scan_licenses(documents(spark, numbered(texts))).sort("doc_id").collect()
+    assert [row.digest for row in found] == list(map(plain_digest, texts))
+
+
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="This system has no licence files.")
+def test_real_licence_files_match_as_entire_texts(spark):
+    texts = [(SYSTEM_FOLDER / name).read_text() for name in SYSTEM_FILES]
+    found = [(row.licenses, row.is_license_text) for row in scanned(spark, texts)]
+    assert found == [([license_id], True) for license_id in SYSTEM_FILES.values()]
+
+    filled_in = texts[0].replace("[yyyy] [name of copyright owner]", "2024 Acme, Inc.")
+    variants = [filled_in.replace("\n", "\r\n"), texts[0].partition("APPENDIX")[0]]
+    assert scanned(spark, variants) == [(["Apache-2.0"], "permissive", True)] * 2
+
+
+def test_only_the_copyright_statement_is_removed_from_its_line(spark):
+    holders = ", ".join(f"Dr. J. Quill <jq{number}@acme.example>" for number in range(40))
+    harmless = ["Copyright Acme Inc.", f"Copyright (c) 2020 {holders} and Acme Co. Ltd."]
+    found = scanned(spark, (f"{line}\n\n{TEXTS['MIT']}" for line in harmless))
+    assert found == [(["MIT"], "permissive", True)] * 2
+
+    terms = [". Commercial use is forbidden.", " Inc. Staff may read it.", ", not for resale"]
+    found = scanned(spark, (f"Copyright (c) 2020 Acme{more}\n\n{TEXTS['MIT']}" for more in terms))
+    assert found == [([], None, False)] * 3
+
+    notices = ["Licensed under CC BY-NC 4.0.", "All rights reserved."]
+    lines = [f"© 2020 Acme{between} {notice}" for notice in notices for between in (".", " -")]
+    found = scanned(spark, (f"{prose(1)}\n{line}" for line in lines))
+    assert found == [([NOTICES[notice]], "restricted", False) for notice in notices for _ in ".-"]
+
+
 def test_variants_of_an_entire_licence_share_its_digest(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
     variants = [
@@ -71,6 +135,5 @@ def test_the_notices_of_the_sample_tables(spark, medium_tables):
 def test_odd_rows_and_an_empty_table(spark):
     rows = odd_documents()
     found = scan_licenses(documents(spark, rows)).select("doc_id", "licenses")
-    distinct = {(row["doc_id"], row["text"]) for row in rows}
-    assert_same_rows(found, [{"doc_id": doc_id, "licenses": []} for doc_id, _ in distinct])
+    assert_same_rows(found, [{"doc_id": row["doc_id"], "licenses": []} for row in rows])
     assert scan_licenses(documents(spark, [])).isEmpty()
