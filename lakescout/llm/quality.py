@@ -1,8 +1,9 @@
 """Line-first cleaning: judge each line, remove the failures, reject what loses too much.
 
-Everything is one projection of built-in functions, with no shuffle and no Python in the tasks.
-Each row is judged by its own text, so null or repeated ids make no difference. A null text counts
-as empty, and an empty text is rejected for having too few words.
+Everything is one projection of built-in functions, with no shuffle and no Python in the tasks. Each
+row is judged by its own text, so null or repeated ids make no difference. A null text counts as
+empty, and an empty text is rejected for having too few words. Long texts are judged whole, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +22,52 @@ LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 # Wordings of banners, footers and placeholders, in lower case.
 BOILERPLATE_PHRASES = (
+    "accept all cookies",
+    "add to cart",
     "all rights reserved",
     "alle rechte vorbehalten",
+    "back to top",
+    "by continuing to use",
     "click here",
     "cookie policy",
+    "datenschutzerklärung",
     "enable javascript",
+    "follow us on",
+    "forgot your password",
+    "improve your experience",
     "javascript is disabled",
+    "leave a comment",
     "lorem ipsum",
+    "mentions légales",
+    "política de privacidad",
+    "politique de confidentialité",
     "privacy policy",
+    "share this article",
     "skip to content",
     "subscribe to our newsletter",
+    "terms and conditions",
     "terms of service",
     "terms of use",
     "todos los derechos reservados",
     "tous droits réservés",
     "use cookies",
     "uses cookies",
+    "utilise des cookies",
+    "utiliza cookies",
+    "verwendet cookies",
+    "you agree to our",
 )
 
+# The characters beyond ASCII that Unicode counts as the end of a sentence.
+_OTHER_TERMINALS = "".join(regex.findall(r"\p{STerm}", "".join(map(chr, range(0x80, 0x20000)))))
+
 _SYMBOL = "[#*$%&|<>]"
 _MENU_SEPARATOR = "[|•·›]| [>»/] "
 _MENU_HINT = "[|•·›>»/]"
-_SENTENCE_END = f"[.!?…؟।][\"'”’»)\\]]*+(?![^{SPACE}])|[。！？]"
+_SENTENCE_END = f"[.!?…][\"'”’»)\\]]*+(?![^{SPACE}])"
+
+# Thai, Lao and Tibetan have no such characters, so writing in them needs none.
+_OTHER_SENTENCE_END = rf"(?=[^\x00-\u0500])[\u0E00-\u0FFF{_OTHER_TERMINALS}]"
 _PUNCTUATION_RUN = "[!?#*$%&<>~^=_]{2,}+"
 
 
@@ -50,9 +76,10 @@ class QualityRules:
     """The thresholds of the rules.
 
     A line is *navigation* if it has two menu separators or more, and one for every
-    ``words_per_menu_item`` words. It is *boilerplate* if it holds one of ``phrases`` and at most
-    ``max_boilerplate_words`` words. It fails on *punctuation* if no sentence ends in it, or if it
-    has a run such as ``!!`` or ``###`` for every ``words_per_punctuation_run`` words.
+    ``words_per_menu_item`` words. It is *boilerplate* if it has at most ``max_boilerplate_words``
+    words and ``phrases`` make up ``min_stock_percent`` of its characters, which spares prose that
+    merely mentions one. It fails on *punctuation* if no sentence ends in it, in any script, or if
+    it has a run such as ``!!`` or ``###`` for every ``words_per_punctuation_run`` words.
 
     A document is rejected if those lines are over ``max_loss_percent`` of its characters, if it
     has under ``min_words`` words, or if over ``max_repeat_percent`` of them lie in windows of
@@ -62,6 +89,7 @@ class QualityRules:
     words_per_menu_item: int = 4
     phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     max_boilerplate_words: int = 25
+    min_stock_percent: int = 25
     words_per_punctuation_run: int = 3
     max_loss_percent: int = 40
     min_words: int = 10
@@ -79,14 +107,18 @@ def _failed_rule(line: Column, words: Column, rules: QualityRules) -> Column:
     phrases = "|".join(map(re.escape, rules.phrases)) or "(?!)"
     separators = F.when(line.rlike(_MENU_HINT), F.regexp_count(line, F.lit(_MENU_SEPARATOR)))
     is_menu = separators >= F.greatest(F.lit(2), words / rules.words_per_menu_item)
-    is_stock = (words <= rules.max_boilerplate_words) & F.lower(line).rlike(phrases)
+    stock = F.length(F.concat_ws("", F.regexp_extract_all(F.lower(line), F.lit(phrases), 0)))
+    is_stock = (words <= rules.max_boilerplate_words) & (
+        100 * stock >= rules.min_stock_percent * F.length(F.trim(line)).cast("long")
+    )
+    ends_sentence = line.rlike(_SENTENCE_END) | line.rlike(_OTHER_SENTENCE_END)
     runs = F.regexp_count(line, F.lit(_PUNCTUATION_RUN))
     is_noisy = runs * rules.words_per_punctuation_run >= words
     return (
         F.when(words == 0, F.lit(None).cast("string"))
         .when(is_menu, "navigation")
         .when(is_stock, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+        .when(~ends_sentence | is_noisy, "punctuation")
     )
 
 

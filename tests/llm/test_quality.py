@@ -1,8 +1,10 @@
 import re
 from collections import Counter
 
+import regex
+
 from lakescout.llm import queries
-from lakescout.llm.quality import assess_quality, clean_documents
+from lakescout.llm.quality import BOILERPLATE_PHRASES, assess_quality, clean_documents
 from tests.comparison import as_dicts, assert_same_rows, plan_of, table_rows
 from tests.llm.corpus import clashing_dicts, document, documents, numbered, odd_documents, prose
 
@@ -27,6 +29,43 @@ def plain_counts(row: dict) -> dict:
     }
 
 
+def plain_line_passes(line: str) -> bool:
+    words = len(WORD.findall(line))
+    separators = sum(map(line.count, ["|", "•", "·", "›", " > ", " » ", " / "]))
+    stock = sum(line.lower().count(phrase) * len(phrase) for phrase in BOILERPLATE_PHRASES)
+    stops = (word.rstrip("\"'”’»)]").endswith((*".!?…",)) for word in WORD.findall(line))
+    other_stop = regex.search(r"(?![.!?])[\p{STerm}\p{Thai}\p{Lao}\p{Tibetan}]", line)
+    return not words or not (
+        separators >= max(2, words / 4)
+        or (words <= 25 and 4 * stock >= len(line.strip(" ")))
+        or not (any(stops) or other_stop)
+        or 3 * len(re.findall(r"[!?#*$%&<>~^=_]{2,}", line)) >= words
+    )
+
+
+def plain_verdict(row: dict) -> dict:
+    text = row["text"] or ""
+    clean = "\n".join(filter(plain_line_passes, text.split("\n")))
+    kept = not plain_counts(row)["base_failed"] and 100 * len(clean) >= 60 * len(text)
+    return {"doc_id": row["doc_id"], "kept": kept, "clean_text": clean}
+
+
+def test_lines_and_verdicts_match_plain_python(spark, medium_tables):
+    rows = table_rows(medium_tables, "documents") + odd_documents()
+    found = assess_quality(documents(spark, rows).repartition(8))
+    assert_same_rows(found.select("doc_id", "kept", "clean_text"), list(map(plain_verdict, rows)))
+
+
+def test_prose_in_other_scripts_and_about_policies_is_kept(spark):
+    texts = [
+        "آج صبح موسم بہت اچھا تھا اور ہم سب باغ میں سیر کے لیے گئے۔",
+        "Այսօր առավոտյան եղանակը շատ լավ էր և մենք բոլորս գնացինք այգի զբոսնելու։",
+        "วันนี้ อากาศ ดีมาก เรา จึง ไป เดินเล่น ที่ สวน ใกล้ บ้าน",
+        "The court held that the company had broken its own privacy policy when it sold the data.",
+    ]
+    assert_same_rows(clean_documents(documents(spark, numbered(texts))), numbered(texts))
+
+
 def test_counts_match_plain_python_on_the_sample_tables(spark, medium_tables):
     expected = list(map(plain_counts, table_rows(medium_tables, "documents")))
     found = queries.quality_verdicts(spark, medium_tables)
