@@ -8,6 +8,9 @@ Dimensions of any sortable type are first replaced by their ranks, nulls first.
 widths comparable, and lets a cut pass through a value that holds a third of all rows. A median is
 found by histograms that narrow in on it, so no node is ever gathered in one task. Only built-in
 functions run in the tasks, and texts are not shuffled until the shards are written.
+
+The copies of one text are a single weighted point, at the least of their metadata, so they share a
+shard. Only a group that would break the balance can be divided: see ``_as_points``.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from lakescout.functions.arrays import constant
 from lakescout.llm.documents import DOCUMENT, document_key, join_verdicts, or_blank, packed
 from lakescout.scale.numbering import rank_rows
+from lakescout.scale.windows import SlicedWindow, over_group, row_number
 from lakescout.scale.workspace import materialize_as_table
 
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -31,6 +35,7 @@ DIMENSIONS = ("lang", "source", "n_chars")
 ROW_OVERHEAD_BYTES = 16
 
 _BINS = 1024
+_WHOLE_GROUPS_PER_SHARD = 100
 
 # The columns by which a document finds its place in the manifest.
 _IDENTITY = ("key", "values")
@@ -64,23 +69,44 @@ def _told_apart(rows: DataFrame) -> DataFrame:
     return materialize_as_table(rows.withColumn("serial", F.monotonically_increasing_id()))
 
 
+def _as_points(rows: DataFrame, share: int, largest: int) -> DataFrame:
+    """Add each row's ``point`` in the metadata, its ``copy_no`` and whether its group ``is_whole``.
+
+    A group stays whole if it is no heavier than the largest document or a small part of a shard's
+    ``share``. The rows of a heavier one lie side by side, and part only if a cut falls among them.
+    A group that no shard could hold is no group, and each of its rows keeps its own metadata.
+    """
+    hashed = rows.withColumns({name: F.col("key")[name] for name in ("text_hash", "doc_id")})
+    copies = SlicedWindow.fit(hashed, ["text_hash"], ["doc_id", "values", "serial"]).apply(
+        hashed,
+        copy_no=row_number(),
+        weight=over_group(F.sum, F.col("size")),
+        least=over_group(F.min, F.col("values")),
+    )
+    return copies.select(
+        *rows.drop("serial").columns,
+        "copy_no",
+        F.when(F.col("weight") <= share, F.col("least")).otherwise(F.col("values")).alias("point"),
+        (F.col("weight") <= max(largest, share // _WHOLE_GROUPS_PER_SHARD)).alias("is_whole"),
+    )
+
+
 def _with_ranks(rows: DataFrame, dimension_count: int) -> DataFrame:
-    """Add ``ranks``, the row's distinct place along each dimension. Copies are neighbours."""
+    """Add ``ranks``, the row's place along each dimension. A whole group has that of its first."""
+    rank = F.col("position") - F.when(F.col("is_whole"), F.col("copy_no") - 1).otherwise(0)
     rows = rows.withColumn("ranks", F.array().cast("array<bigint>"))
     for index in range(dimension_count):
-        order = [f"values.d{index}", "key.text_hash", "key.doc_id", "values", "serial"]
-        ranked = rank_rows(rows, *map(F.col, order))
-        rows = ranked.withColumn("ranks", F.array_append("ranks", F.col("position")))
-        rows = rows.drop("position", "total")
+        ranked = rank_rows(rows, *map(F.col, [f"point.d{index}", "key.text_hash", "copy_no"]))
+        rows = ranked.withColumn("ranks", F.array_append("ranks", rank)).drop("position", "total")
     # Each level scans these rows a few times, and from Parquet it reads only what it needs.
-    return materialize_as_table(rows.drop("serial"))
+    return materialize_as_table(rows)
 
 
 def _start_searches(rows: DataFrame, leaves: Mapping[int, int], count: int) -> dict[int, _Search]:
     """Choose the widest dimension of each node that has rows and several leaves to fill."""
 
     def extent(index: int) -> Column:
-        rank, value = F.col("ranks")[index], F.xxhash64(f"values.d{index}")
+        rank, value = F.col("ranks")[index], F.xxhash64(f"point.d{index}")
         return F.struct(
             (F.min(value) != F.max(value)).alias("varies"),
             (F.max(rank) - F.min(rank) + 1).alias("span"),
@@ -100,7 +126,7 @@ def _start_searches(rows: DataFrame, leaves: Mapping[int, int], count: int) -> d
 def _narrow(rows: DataFrame, searches: Mapping[int, _Search]) -> dict[int, _Search]:
     """Narrow each search to the bin of its histogram in which the missing bytes are reached.
 
-    A bin of one rank is one row. It goes to the side that it fits better, which ends the search.
+    A bin of one rank is one point. It goes to the side that it fits better, which ends the search.
     """
     widths = {node: math.ceil(search.span / _BINS) for node, search in searches.items()}
     span = _per_node({node: search.span for node, search in searches.items()})
@@ -143,7 +169,7 @@ def _grow_tree(rows: DataFrame, shards: int, dimension_count: int) -> DataFrame:
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
-    ranked = rank_rows(rows, F.col("shard"), F.col("ranks")[0])
+    ranked = rank_rows(rows, F.col("shard"), F.col("ranks")[0], F.col("copy_no"))
     counts = dict(sorted(ranked.groupBy("shard").count().collect()))
     firsts = dict(zip(counts, itertools.accumulate(counts.values(), initial=1)))
     return ranked.withColumn("slot", F.col("position") - _per_node(firsts))
@@ -170,9 +196,10 @@ def _placed(
             F.crc32(content).alias("text_crc32"),
         )
     )
-    if shards is None:
-        shards = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / target_bytes)
-    return _with_slots(_grow_tree(_with_ranks(rows, len(dimensions)), shards, len(dimensions)))
+    total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
+    shards = shards or math.ceil(total / target_bytes)
+    ranked = _with_ranks(_as_points(rows, total // shards, largest), len(dimensions))
+    return _with_slots(_grow_tree(ranked, shards, len(dimensions)))
 
 
 def assign_shards(
@@ -184,9 +211,10 @@ def assign_shards(
     """The manifest of a sharding: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Give the ``target_bytes`` of a shard, or the number of ``shards`` that share the bytes. Each
-    shard is within about one document's size of an equal share, so some stay empty beside a
+    shard is within about one document's size, or 1%, of an equal share, so some stay empty beside a
     document that is larger than that. ``slot`` counts a shard's rows from 0. A null text has no
     bytes, and every row gets a place of its own, whether or not it repeats another or has an id.
+    An empty table gives no rows.
     """
     return _placed(docs, dimensions, target_bytes, shards).select(
         "key.doc_id", "size", "text_crc32", "shard", "slot"

@@ -1,13 +1,16 @@
+import itertools
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from lakescout.llm import queries
-from lakescout.llm.sharding import assign_shards, write_shards
+from lakescout.llm.sharding import DIMENSIONS, assign_shards, write_shards
 from tests.comparison import as_dicts, assert_same_rows, plan_of, table_rows
-from tests.llm.corpus import DOCUMENTS, document, documents, odd_documents
+from tests.llm.corpus import DOCUMENTS, document, documents, odd_documents, prose
 
 
 def check_manifest(found: list[dict], rows: list[dict], shards: int) -> None:
@@ -25,10 +28,60 @@ def check_manifest(found: list[dict], rows: list[dict], shards: int) -> None:
 
 def test_the_sample_tables_fill_forty_even_shards(spark, medium_tables):
     manifest = queries.shard_manifest(spark, medium_tables)
-    check_manifest(as_dicts(manifest), table_rows(medium_tables, "documents"), 40)
+    found, rows = as_dicts(manifest), table_rows(medium_tables, "documents")
+    check_manifest(found, rows, 40)
+    copies, largest = defaultdict(list), max(row["size"] for row in found)
+    for row in found:
+        copies[row["size"], row["text_crc32"]].append(row["shard"])
+    assert all(len(set(own)) == 1 or size * len(own) > largest for (size, _), own in copies.items())
     assert not re.search("Python|Arrow", plan_of(manifest))
 
 
+def plain_tree(rows: list[dict], shards: int) -> dict[str, int]:
+    """Each text's shard by recursion, where every group of copies is light enough to stay whole."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row["text"]].append(tuple(row[name] for name in DIMENSIONS))
+    weights = {text: len(own) * (len(text.encode()) + 16) for text, own in groups.items()}
+
+    def ranks_along(axis: int) -> dict[str, int]:
+        def place(text: str) -> tuple:
+            return min(groups[text])[axis], xxhash.xxh64_intdigest(text.encode(), 42) ^ 2**63
+
+        ordered = sorted(groups, key=place)
+        counts = (len(groups[text]) for text in ordered)
+        return dict(zip(ordered, itertools.accumulate(counts, initial=0)))
+
+    ranks = list(map(ranks_along, range(len(DIMENSIONS))))
+
+    def divide(texts: list[str], first: int, leaves: int) -> dict[str, int]:
+        def width(axis: int) -> tuple:
+            places = [ranks[axis][text] for text in texts]
+            return len({min(groups[text])[axis] for text in texts}) > 1, max(places) - min(places)
+
+        if leaves == 1 or not texts:
+            return dict.fromkeys(texts, first)
+        ordered, half = sorted(texts, key=ranks[max(range(len(ranks)), key=width)].get), leaves // 2
+        totals = list(itertools.accumulate(map(weights.get, ordered), initial=0))
+        wanted = totals[-1] * half // leaves
+        cut = min(range(len(totals)), key=lambda at: (abs(totals[at] - wanted), -at))
+        left, right = ordered[:cut], ordered[cut:]
+        return divide(left, first, half) | divide(right, first + half, leaves - half)
+
+    return divide(list(groups), 0, shards)
+
+
+def test_the_cuts_are_those_of_a_plain_tree_and_copies_share_a_shard(spark):
+    rng = random.Random(1)
+    texts = [prose(seed, rng.randint(1, 30)) for seed in range(1500)]
+    places = [(f"site {number % 7}", "abc"[number % 3]) for number in range(21)]
+    rows = [document(number, rng.choice(texts), *rng.choice(places)) for number in range(3000)]
+    rows.append(document(3000, prose(0, 600)))
+    expected = plain_tree(rows, 11)
+    found = assign_shards(documents(spark, rows), shards=11).select("doc_id", "shard")
+    assert sorted(found.collect()) == [(row["doc_id"], expected[row["text"]]) for row in rows]
+
+
 def test_shards_are_boxes_of_the_metadata(spark):
     rows = [document(n, "same", f"site {n % 2}", ["de", "en"][n // 2 % 2]) for n in range(4000)]
     found = assign_shards(documents(spark, rows), target_bytes=20_000).collect()
