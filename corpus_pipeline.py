@@ -2,8 +2,10 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of input
 tables. All but the last return documents with their columns unchanged. Every result is written to
-the cluster's shared folder and read again, so a lost executor costs only tasks of one stage. Null
-and empty texts are rejected by the first stage; each operator states what it does with odd rows.
+the cluster's shared folder and read again, so a lost executor costs only tasks of one stage.
+
+Every stage takes long texts whole, accepts nulls and extra columns of any name, and gives no rows
+for none.
 
 As a job, ``spark-submit corpus_pipeline.py TABLES OUTPUT`` keeps each stage's result in a folder
 of ``OUTPUT``. Run again after a stop, it continues with the first stage that did not finish.
@@ -15,40 +17,58 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakescout.llm.decontamination import drop_leaking
 from lakescout.llm.line_dedup import dedup_lines
-from lakescout.llm.packing import bucket_pieces, decompose
+from lakescout.llm.packing import bucket_pieces, decompose, default_tokenizer
 from lakescout.llm.quality import clean_documents
 from lakescout.llm.queries import read_corpus_table, spread_documents
 from lakescout.llm.simhash import drop_near_duplicates
-from lakescout.scale.workspace import new_folder
+from lakescout.scale.workspace import new_folder, temporary_tables
 from lakescout.session import build_session
-from lakescout.sources.hadoop import file_system, hadoop_path
+from lakescout.sources.hadoop import exists, file_system, hadoop_path, publish_json, read_json
+from lakescout.sources.tables import table_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, banners and noise, and the documents that are mostly that or repetitive."""
+    """Remove menus, banners and noise, and the documents that are mostly that or repetitive.
+
+    Null and empty texts go. Repeated rows share their fate.
+    """
     return clean_documents(docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, but for their first document."""
+    """Remove the lines that many sources share, but for their first document.
+
+    A document that loses all its words goes, but one that had none stays. Repeated rows are all
+    edited alike.
+    """
     return dedup_lines(docs, spare_first=True)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Texts without words form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``."""
+    """Drop the documents that hold an item of the folder's ``benchmark``.
+
+    Null and empty texts stay. Repeated rows share their fate.
+    """
     return drop_leaking(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token ids into sequences whose lengths are powers of two, and batch them."""
+    """Cut the token ids into sequences whose lengths are powers of two, and batch them.
+
+    A null or empty text is one end-of-document token. Repeated rows are each packed.
+    """
     return bucket_pieces(decompose(docs))
 
 
@@ -61,18 +81,38 @@ STAGES = [
 ]
 
 
+def _describe_run(spark: SparkSession, sf_dir: str) -> dict:
+    """The stages and the tokenizer, and a digest of the names, sizes and times of the inputs."""
+
+    def version(table: str) -> int:
+        files = spark.read.format("binaryFile").load(table_path(sf_dir, table))
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+    settings = {"stages": [name for name, _ in STAGES], "tokenizer": default_tokenizer()}
+    return settings | {table: version(table) for table in ("documents", "benchmark")}
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the sequences.
 
     The results go to ``output``, by default a new folder in the shared one. A result gets its
-    stage's name only when it is whole, and a stage whose result is already there is skipped.
+    stage's name only when it is whole, and a stage whose result is already there is skipped. A
+    folder that was begun with other inputs or settings is refused. Nothing else that a stage stores
+    outlasts it.
     """
     output = output or new_folder(spark, "pipeline")
+    record, this_run = f"{output}/run.json", _describe_run(spark, sf_dir)
+    if not exists(spark, record) and not exists(spark, f"{output}/{STAGES[0][0]}"):
+        publish_json(spark, record, this_run)
+    if not exists(spark, record) or read_json(spark, record) != this_run:
+        raise ValueError(f"{output} holds results of other inputs or settings. Name a new folder.")
+
     files, docs = file_system(spark, output), spread_documents(spark, sf_dir)
     for name, stage in STAGES:
         finished, draft = f"{output}/{name}", f"{output}/{name}-draft-{uuid.uuid4().hex}"
-        if not files.exists(hadoop_path(spark, finished)):
-            stage(spark, docs, sf_dir).write.parquet(draft)
+        if not exists(spark, finished):
+            with temporary_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft)
             if not files.rename(hadoop_path(spark, draft), hadoop_path(spark, finished)):
                 raise OSError(f"The result of {name} is in {draft}, but could not be renamed.")
         docs = spark.read.parquet(finished)
