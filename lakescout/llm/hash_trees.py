@@ -1,9 +1,9 @@
 """A forest of Merkle trees, reduced and walked several levels per shuffle.
 
-A *node* is a row with its ``tree``, the ``size`` of its level there, its ``position`` from 0 and its
-``digest``. Consecutive nodes meet in a *block*, where each drops into the slot that its position
-names. A block computes the ``levels`` above its slots by itself, and its top is a node of the next
-*tier*. Blocks have a fixed number of slots, so the largest tree is spread like any other.
+A *node* is a row with its ``tree``, the ``size`` of its level there, its ``position`` from 0 and
+its ``digest``. Consecutive nodes meet in a *block*, where each drops into the slot that its
+position names. A block computes the ``levels`` above its slots by itself, and its top is a node of
+the next *tier*. Blocks have a fixed number of slots, so the largest tree is spread like any other.
 """
 
 from __future__ import annotations

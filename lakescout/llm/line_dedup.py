@@ -7,7 +7,8 @@ trusted have their sites counted exactly.
 
 Lines are compared by a 64-bit hash, without the white space at their ends. Blank lines are never
 removed. All documents without a site count as one more site. Null and empty texts stay as they
-are, and repeated rows are all edited alike.
+are, and repeated rows are all edited alike. Long texts are taken whole, and an empty table gives no
+rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ bucket, and a batch takes the same number of tokens from a single bucket. So no
 from one document to another, none is padded, and no token is dropped.
 
 A null or empty text is the end-of-document token alone. Every row is packed, whether or not it
-repeats another or has an id.
+repeats another or has an id. A long text only has more pieces, and an empty table has none.
 """
 
 from __future__ import annotations

@@ -58,7 +58,8 @@ WITH texts AS (
     SELECT q.id AS item_id, doc_id,
            sum(q.tf * floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
                * (1000000000 * p.tf
-                  // (1000 * p.tf + 8 * (25 + 75 * own_terms * docs // all_terms))))::BIGINT AS score
+                  // (1000 * p.tf + 8 * (25 + 75 * own_terms * docs // all_terms)))
+           )::BIGINT AS score
     FROM counts q JOIN postings p USING (term) WHERE q.is_item GROUP BY ALL
 )
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,

@@ -6,7 +6,8 @@ on all of one block. Each block in turn leads the trie, and each subtrie below i
 joined with itself in one task. A subtrie that is too large is divided again in the same way, on
 the bits that vary inside it. No link is lost, and no task holds more than a bounded trie.
 
-A text without words, null included, has the fingerprint zero and is linked like any other.
+A text without words, null included, has the fingerprint zero and is linked like any other. Long
+texts are hashed whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ few keys that could be rules. Those of all pages are the universe over which a c
 so its answers are exact. A second cascade, over the rules' keys, says which of them block.
 
 Pages are judged where they are read. No page is shuffled, so a host with a third of all pages
-costs nothing extra, and a list of many millions of rules takes a few bytes for each.
+costs nothing extra, and a list of many millions of rules takes a few bytes for each. URLs of any
+length are judged whole, and an empty table of pages gives no rows.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1): a writer that stores equal payloads once, and a splittable reader.
 
 Spark gives a gzip file to one task, however large it is. Here every file is cut into byte ranges,
-and each task finds the records that start in its range by itself, with no index.
+and each task finds the records that start in its range by itself, with no index. A page is stored
+whole, however long. An empty table gives no archives, and no archives give no records.
 """
 
 from __future__ import annotations

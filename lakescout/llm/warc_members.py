@@ -24,6 +24,7 @@ _VERSION_PREFIX = b"WARC/"
 _STORED_BLOCK_BYTES = 65535
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
+_MAX_HEADER_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,9 @@ class Archive:
                 yield offset + found
 
     def _record_at(self, offset: int) -> Member | None:
+        """The record in the member at an offset. No more is inflated than its header states."""
         inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), offset
+        headers, start, end = None, 0, _MAX_HEADER_BYTES
         while not inflater.eof:
             data = self._read(position, _INFLATE_BYTES)
             try:
@@ -92,15 +95,18 @@ class Archive:
             if not data or not _VERSION_PREFIX.startswith(content[: len(_VERSION_PREFIX)]):
                 return None
             position += len(data)
+            if headers is None and (head_end := content.find(END_OF_HEADERS)) >= 0:
+                headers, start = parse_headers(content[:head_end]), head_end + len(END_OF_HEADERS)
+                if "warc-type" not in headers or not headers.get("content-length", "").isdecimal():
+                    return None
+                end = start + int(headers["content-length"])
+            if len(content) > end + _MAX_HEADER_BYTES:
+                return None
 
-        head, _, rest = bytes(content).partition(END_OF_HEADERS)
-        headers = parse_headers(head)
-        length = headers.get("content-length", "")
-        if "warc-type" not in headers or not length.isdecimal():
-            return None
-        if len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
+        if headers is None or len(content) < end or content[end:].strip(b"\r\n"):
             return None
-        return Member(offset, position - len(inflater.unused_data), headers, rest[: int(length)])
+        block = bytes(memoryview(content)[start:end])
+        return Member(offset, position - len(inflater.unused_data), headers, block)
 
     def _is_trusted(self, start: int) -> bool:
         offset = start

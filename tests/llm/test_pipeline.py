@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakescout.scale.workspace import materialize_as_table
+from lakescout.sources.hadoop import exists
 from tests.building import arrow_table
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, document, documents, odd_documents, prose
 
@@ -61,5 +62,20 @@ def test_a_stopped_run_continues_where_it_was(spark, tmp_path, monkeypatch):
     assert calls == ["first", "second", "second"]
 
 
+def test_a_run_leaves_no_tables_behind_and_refuses_other_inputs(spark, tmp_path, monkeypatch):
+    folder, stored = write_tables(tmp_path, [document(1, prose(1))]), []
+
+    def stage(spark, docs, sf_dir):
+        stored.extend((kept := materialize_as_table(docs)).inputFiles())
+        return kept
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+    assert corpus_pipeline.run(spark, folder, str(tmp_path / "output")).count() == 1
+    assert stored and not any(exists(spark, path) for path in stored)
+    write_tables(tmp_path, [document(1, prose(1)), document(2, prose(2))])
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, folder, str(tmp_path / "output"))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).isEmpty()

@@ -1,5 +1,6 @@
 """Every query answers for each row of odd tables, and for none of empty ones."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from lakescout.llm import queries
 from tests.building import arrow_table
-from tests.llm.corpus import BENCHMARK, CLASHING, DOCUMENTS, odd_documents, prose
+from tests.llm.corpus import BENCHMARK, CLASHING, DOCUMENTS, document, odd_documents, prose
 
 QUERIES = [
     queries.personal_data,
@@ -39,7 +40,8 @@ def odd_tables(tmp_path_factory) -> str:
     # The last text is made up to be invalid UTF-8.
     broken = pa.array([b"caf\xe9 \xff\xfe au lait."]).view(pa.string())
     last = arrow_table(DOCUMENTS, [{"doc_id": 99}]).set_column(1, "text", broken)
-    docs = pa.concat_tables([arrow_table(DOCUMENTS, odd_documents()), last])
+    several_megabytes = document(98, "\n".join(prose(seed, 240) for seed in range(1000, 2700)))
+    docs = pa.concat_tables([arrow_table(DOCUMENTS, [*odd_documents(), several_megabytes]), last])
     return write_tables(tmp_path_factory.mktemp("odd"), docs, [prose(1), None])
 
 
@@ -50,8 +52,11 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_odd_tables(spark, odd_tables, query):
-    ids = {row[0] for row in query(spark, odd_tables).collect()}
-    assert ids == {99, *(row["doc_id"] for row in odd_documents())}
+    answers = query(spark, odd_tables)
+    if query is queries.packed_sequences:
+        answers = answers.where("start = 0")
+    ids = Counter(row[0] for row in answers.collect())
+    assert ids == Counter([98, 99, *(row["doc_id"] for row in odd_documents())])
 
 
 @pytest.mark.parametrize("query", QUERIES)

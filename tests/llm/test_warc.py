@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 
@@ -147,3 +148,14 @@ def test_the_sample_tables_and_an_empty_one(spark, medium_tables, tmp_path):
     expected = plain_records(table_rows(medium_tables, "pages"))
     assert_same_rows(queries.archived_pages(spark, medium_tables), expected)
     assert read_warc(write_warc(table(spark, PAGES, []), str(tmp_path / "none"), NOON)).isEmpty()
+
+
+def test_a_member_is_not_inflated_far_beyond_its_stated_length():
+    # Made up: a short record, and 200 MB more in the same member.
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    packed = gzip.compress(record + bytes(200_000_000), compresslevel=1)
+    tracemalloc.start()
+    (damage,) = Archive(pa.BufferReader(packed)).members(0, len(packed))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert damage.headers is None and peak < 30_000_000
