@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.paths import is_file
 from lakescout.operators.changes import match_catalog
-from lakescout.scale.joins import key_filter, without_known
+from lakescout.scale.joins import key_filter
 from lakescout.scale.windows import SlicedWindow, group_size, row_number
 from lakescout.scale.workspace import materialize_as_table
 from lakescout.schemas import FILE_KEY, LOCATION
@@ -34,8 +34,12 @@ def comings_and_goings(objects: DataFrame, changes: DataFrame) -> DataFrame:
     """
     remains = ~F.col("is_deleted") & is_file()
     touched = objects.transform(key_filter(changes, LOCATION))
-    gone = _digests(touched).join(changes.where(~remains).select(LOCATION), LOCATION, "left_semi")
-    come = without_known(_digests(changes.where(remains)), touched.where(is_file()), LOCATION)
+    emptied = changes.where(~remains).select(LOCATION).distinct()
+    filled = touched.where(is_file()).groupBy(LOCATION).count()
+    # Spark would move a semi or an anti join ahead of the hashing, and so shuffle the content.
+    gone = _digests(touched).join(emptied, LOCATION)
+    written = _digests(changes.where(remains)).join(filled, LOCATION, "left")
+    come = written.where(F.col("count").isNull()).drop("count")
     removed = gone.withColumn("is_added", F.lit(False))
     return removed.unionByName(come.withColumn("is_added", F.lit(True)))
 

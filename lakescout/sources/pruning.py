@@ -7,7 +7,9 @@ and sets of values, which skip row groups by their Bloom filters.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+import operator
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,12 +69,7 @@ def _cells(wanted: DataFrame, key: str, width: int = PAGE_ROWS) -> list[tuple[in
     return sorted((low, high) for _, low, high in found)
 
 
-def pushed_filter(wanted: DataFrame, key: str, count: int, low: object, high: object) -> Column:
-    """A condition that all ``count`` wanted values of a key meet, given the lowest and highest.
-
-    It lets other values pass too, so the caller still joins. What is collected for it is bounded,
-    however many rows are wanted.
-    """
+def _tight_filter(wanted: DataFrame, key: str, count: int, low: object, high: object) -> Column:
     column, is_number = F.col(key), isinstance(low, int)
     if low == high:
         return column == F.lit(low)
@@ -85,3 +82,18 @@ def pushed_filter(wanted: DataFrame, key: str, count: int, low: object, high: ob
         return column.isin(values)
     # Parquet's page indexes take a set for the range from its lowest to its highest value.
     return column.isin(values) & _within(column, tight_ranges(list(zip(values, values))))
+
+
+def pushed_filter(
+    wanted: DataFrame, count: int, ends: Mapping[str, tuple], indexed: Sequence[str]
+) -> Column:
+    """A condition that all ``count`` wanted rows meet, given each key's lowest and highest value.
+
+    It is tight on the keys that were written ``skippable``, but lets other rows pass too, so the
+    caller still joins. What is collected for it is bounded, however many rows are wanted.
+    """
+    conditions = (
+        _tight_filter(wanted, key, count, *own) if key in indexed else _within(F.col(key), [own])
+        for key, own in ends.items()
+    )
+    return functools.reduce(operator.and_, conditions)

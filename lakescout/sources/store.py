@@ -129,14 +129,12 @@ class Snapshot:
             *(F.struct(F.min(key), F.max(key)) for key in keys),
         ).first()
         by_hash = key_filter(wanted, keys, count)
-        pushed = [pushed_filter(wanted, key, count, *ends) for key, ends in zip(keys, ranges)]
+        pushed = pushed_filter(wanted, count, dict(zip(keys, ranges)), table.looked_up_by)
 
         def narrow(rows: DataFrame) -> DataFrame:
-            for condition in pushed:
-                rows = rows.where(condition)
             if area is not None and _AREA in rows.columns:
                 rows = rows.where(F.col(_AREA).isin(areas))
-            return by_hash(rows)
+            return by_hash(rows.where(pushed))
 
         rows = narrow(self._load(table, paths[:1])).drop(_AREA)
         if len(paths) == 1:

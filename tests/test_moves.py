@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from lakescout import schemas
-from lakescout.operators.moves import detect_moved_files
+from lakescout.operators.moves import comings_and_goings, detect_moved_files
+from lakescout.sources.tables import read_table
 from tests.building import lake_object, record, table
+from tests.comparison import plan_of
 
 
 def moves(spark, before: dict, written: list[dict], deleted: list[str], records=()) -> list[tuple]:
@@ -42,3 +46,9 @@ def test_a_heap_of_copies_is_paired_off_in_order(spark, small_limits):
     written = [lake_object(f"new/{number:03}", b"same") for number in range(200)]
     expected = [(f"old/{n:03}", f"new/{n:03}", True, None, None) for n in range(200)]
     assert moves(spark, before, written, list(before)) == expected
+
+
+def test_content_is_hashed_before_any_shuffle(spark, small_tables, small_limits):
+    tables = (read_table(spark, small_tables, name) for name in ("lake_objects", "lake_changes"))
+    shuffled = re.findall(r"Exchange\nInput.*", plan_of(comings_and_goings(*tables), "formatted"))
+    assert shuffled and not any("content#" in columns for columns in shuffled)
