@@ -26,10 +26,10 @@ BENCHMARK = {"item_id": "bigint", "text": "string"}
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 
 # Names that the operators use for columns of their own, and one with a dot.
-CLASHING = """a.b block clean_text component_id container content digest fault fingerprint group head
-    host kept key keys leaf leaks length line lines part path payload piece place places position
-    ranks score segments serial shard site size slot spans start terms total tree values verdict
-    words _salt""".split()
+CLASHING = """a.b block clean_text component_id container content digest document fault fingerprint
+    group head host kept key keys leaf leaks length line lines part path payload piece place places
+    point position ranks score segments serial shard site size slot spans start terms total tree
+    values verdict words _salt""".split()
 
 
 def prose(seed: int, words: int = 60) -> str:

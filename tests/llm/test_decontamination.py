@@ -80,7 +80,8 @@ def test_lines_long_items_and_unspaced_scripts():
 def test_short_items_are_found_verbatim_and_only_so():
     items = ["Who wrote Hamlet, exactly?", "ดาวเคราะห์ดวงใดใหญ่ที่สุด", "Serendipity", "two words"]
     texts = [f"{prose(1)} {item.upper()} {prose(2)}" for item in items]
-    texts += [f"คำถาม{items[1]}ในระบบสุริยะ", "serendipity", "Who wrote Macbeth, exactly? Two", "words"]
+    texts += [f"คำถาม{items[1]}ในระบบสุริยะ", "serendipity"]
+    texts += ["Who wrote Macbeth, exactly? Two", "words"]
     found = PassageIndex(items, LeakRules()).search(texts)[:2].T.tolist()
     assert found == [[0, 0], [1, 1], [2, 2], [3, 3], [4, 1], [5, 2]]
 

@@ -104,7 +104,8 @@ def test_held_out_names_are_found_among_words_that_the_tagger_has_never_seen(not
     rows = notes.where("held_out AND text IS NOT NULL").collect()
     persons = (row.text[a:b] for row in rows for kind, a, b in row.spans if kind == "person")
     names = [name for name in persons if name.istitle() and " " in name]
-    texts = [f"{prose(n, 24)} Bako {name} meza. {prose(-n, 24)}" for n, name in enumerate(names)]
+    sentences = enumerate(f"Bako lidu {name} meza rupo." for name in names)
+    texts = [f"{prose(n, 24)} {sentence} {prose(n + 1, 24)}" for n, sentence in sentences]
     found = ([text[a:b] for _, a, b in spans] for text, spans in zip(texts, tagger.tag(texts)))
     assert sum(own == [name] for own, name in zip(found, names)) >= 0.9 * len(names) > 0
 
