@@ -40,6 +40,9 @@ _FEATURE_SLOTS = 1 << 16
 _PENALTY = 1.0
 _ITERATIONS = 40
 
+# A missed token leaves part of a name exposed, so it counts this many times as much as a false one.
+_COST_OF_MISS = 2.0
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -111,6 +114,7 @@ def train_text_model(
         regParam=_PENALTY / count,
         standardization=False,
         maxIter=_ITERATIONS,
+        thresholds=[_COST_OF_MISS, *(1.0 for _ in MODEL_CATEGORIES)],
     )
     fitted = regression.fit(_with_features(weighted_examples(examples, count)))
     TextModel(vocabulary, fitted).save(folder)

@@ -21,8 +21,12 @@ _TOKEN = rf"{_WORD}(?:(?:-|['’](?![sS]\b)){_WORD})*+|[^\s\p{{Z}}]|\n"
 
 _LONG_NUMBER = 6
 
-# The codes of a word outside the vocabulary, and of what lies beyond a text's ends.
-_UNKNOWN, _NOTHING = 1, 0
+# The shapes that say nothing about a word in a text that is all in one case.
+_CASELESS = ("x", "XX")
+
+# The codes of what lies beyond a text's ends, of a word outside the vocabulary, and of such a word
+# that was left in lower case by a writer who does use capitals.
+_NOTHING, _UNKNOWN, _ORDINARY = range(3)
 
 # How far a token's features reach, and how far the words that say whether it is foreign.
 _REACH, _LANGUAGE_REACH = 4, 16
@@ -107,6 +111,7 @@ def token_rows(texts: DataFrame, vocabulary: Sequence[int], *span_lists: Column)
     ``has_case`` says that the text has both capitals and small letters.
     """
     tokens, words, strangeness = F.col("tokens"), F.col("words"), F.col("strangeness")
+    body, has_case = F.col("body"), F.col("has_case")
     known = ", ".join(map(str, [_UNKNOWN, *vocabulary]))
     coded = F.expr(f"transform(tokens.word, word -> if(word IN ({known}), word, {_UNKNOWN}))")
 
@@ -114,6 +119,12 @@ def token_rows(texts: DataFrame, vocabulary: Sequence[int], *span_lists: Column)
         familiar = F.when(shape.isin("x", "Xx", "XX"), -_UNKNOWN_PER_KNOWN).otherwise(0)
         return F.when(word == _UNKNOWN, (shape == "x").cast("int")).otherwise(familiar)
 
+    def word_in_view(word: Column, shape: Column) -> Column:
+        return F.when(has_case & (word == _UNKNOWN) & (shape == "x"), _ORDINARY).otherwise(word)
+
+    def shape_in_view(shape: Column) -> Column:
+        return F.hash(F.when(~has_case & shape.isin(*_CASELESS), "any case").otherwise(shape))
+
     def padded(codes: Column) -> Column:
         return F.concat(F.lit([_NOTHING] * _REACH), codes, F.lit([_NOTHING] * _REACH))
 
@@ -131,14 +142,14 @@ def token_rows(texts: DataFrame, vocabulary: Sequence[int], *span_lists: Column)
         )
 
     lists = {
-        "words": padded(words),
-        "shapes": padded(F.transform(tokens["shape"], lambda shape: F.hash(shape))),
+        "words": padded(F.zip_with(words, tokens["shape"], word_in_view)),
+        "shapes": padded(F.transform(tokens["shape"], shape_in_view)),
         "strangeness": running_totals(F.zip_with(words, tokens["shape"], weight)),
-        "has_case": F.col("body").rlike(r"\p{Lu}") & F.col("body").rlike(r"\p{Ll}"),
         "marks": F.array(*(overlaps(tokens, spans) for spans in span_lists)),
     }
     return (
-        texts.withColumn("tokens", tokens_of(F.col("body")))
+        texts.withColumn("tokens", tokens_of(body))
+        .withColumn("has_case", body.rlike(r"\p{Lu}") & body.rlike(r"\p{Ll}"))
         .withColumn("words", coded)
         .withColumns(lists)
         .select("text_id", "has_case", F.inline(F.transform(tokens, in_context)))
