@@ -43,6 +43,9 @@ _ITERATIONS = 40
 # A missed token leaves part of a name exposed, so it counts this many times as much as a false one.
 _COST_OF_MISS = 2.0
 
+# A token with its terms is as large as this many narrow rows.
+_ROW_WIDTH = 2
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -116,7 +119,7 @@ def train_text_model(
         maxIter=_ITERATIONS,
         thresholds=[_COST_OF_MISS, *(1.0 for _ in MODEL_CATEGORIES)],
     )
-    fitted = regression.fit(_with_features(weighted_examples(examples, count)))
+    fitted = regression.fit(_with_features(weighted_examples(examples, _ROW_WIDTH * count)))
     TextModel(vocabulary, fitted).save(folder)
     return TextModel.load(folder)
 
