@@ -2,8 +2,7 @@
 
 The documents are searched whole where they are read, and only the finds are shuffled. ``passages``
 says what is searched for, and ``passage_index`` how. A benchmark too large for one index is divided
-into blocks of a measured size. The corpus is then still read once, through a screen of fixed size
-for all blocks, and each block's index meets only the documents that the screen cannot clear.
+into blocks of a measured size, which tasks index (``leak_blocks``). The corpus is still read once.
 
 Null and empty texts leak nothing, and an item without any word is never found. Every other item is
 searched for, however short. Rows that repeat another or have no id are searched like any other.
@@ -13,10 +12,8 @@ document, and an empty table of documents gives no rows.
 
 from __future__ import annotations
 
-import functools
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +28,9 @@ from lakescout.llm.documents import (
     packed,
     unpacked,
 )
-from lakescout.llm.passage_index import PassageIndex, Suspicion
-from lakescout.llm.passages import LeakRules, Passages, WordReader
+from lakescout.llm.leak_blocks import search_in_blocks
+from lakescout.llm.passage_index import SLICE_BYTES, PassageIndex
+from lakescout.llm.passages import LeakRules
 from lakescout.scale.workspace import materialize_as_table
 
 LEAKS = "array<struct<item_id: bigint, edits: bigint, passage_words: bigint>>"
@@ -40,43 +38,11 @@ LEAKS = "array<struct<item_id: bigint, edits: bigint, passage_words: bigint>>"
 # An index takes up to about forty times the bytes of its items.
 BLOCK_BYTES = 1 << 22
 
-# The screen for all blocks takes 32 MiB at most.
-_MAX_SCREEN_BITS = 28
 
-_SLICE_BYTES = 1 << 21
-
-
-def _templates(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """A stored row for each ``run`` that many items share and each ``block`` that holds it."""
-    reader = WordReader()
-
-    @F.arrow_udf("array<bigint>")
-    def runs(batch: pa.Array) -> pa.Array:
-        rows, _, hashes = reader.runs(batch.to_pylist(), rules.template_words)
-        return lists_by_row(rows, pa.array(hashes), len(batch))
-
-    texts = items.select("block", "text").distinct()
-    held = texts.select("block", F.explode(F.array_distinct(runs("text"))).alias("run"))
-    counted = held.groupBy("run").agg(F.count("*").alias("n"), F.collect_set("block").alias("all"))
-    shared = counted.where(F.col("n") > rules.max_sharing_items)
-    return materialize_as_table(shared.select("run", F.explode("all").alias("block")))
-
-
-def _suspects(keyed: DataFrame, suspicion: Suspicion) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def is_suspect(batch: pa.Array) -> pa.Array:
-        slices = text_slices(batch, _SLICE_BYTES)
-        return pa.concat_arrays([pa.array(suspicion.suspects(own.to_pylist())) for own in slices])
-
-    return materialize_as_table(keyed.where(is_suspect("text")))
-
-
-def _search_block(
-    keyed: DataFrame, rules: LeakRules, block: pa.Table, templates: np.ndarray | None = None
-) -> DataFrame:
-    """A stored row for each document's ``key`` and ``leak`` of one of the block's items."""
-    index = PassageIndex(block["text"].to_pylist(), rules, templates)
-    item_ids = block["item_id"].combine_chunks()
+def _search_at_once(keyed: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
+    """A stored row for each document's ``key`` and ``leak``, with one index sent to every task."""
+    index = PassageIndex(items["text"].to_pylist(), rules)
+    item_ids = items["item_id"].combine_chunks()
 
     def search(texts: pa.Array) -> pa.Array:
         rows, found, edits, words = index.search(texts.to_pylist())
@@ -85,7 +51,7 @@ def _search_block(
 
     @F.arrow_udf(LEAKS)
     def leaks(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(search, text_slices(batch, _SLICE_BYTES))))
+        return pa.concat_arrays(list(map(search, text_slices(batch, SLICE_BYTES))))
 
     searched = keyed.select(fields_once(named(key="key", leaks=leaks("text"))))
     return materialize_as_table(searched.select("key", F.explode("leaks").alias("leak")))
@@ -97,22 +63,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, block_bytes
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     keyed = docs.select(document_key().alias("key"), decodable_text())
     if blocks == 1:
-        return _search_block(keyed, rules, items.toArrow())
-
-    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    items = materialize_as_table(items.withColumn("block", block))
-    templates = _templates(items, rules)
-
-    def load(number: int) -> tuple[pa.Table, np.ndarray]:
-        own, runs = (rows.where(F.col("block") == number).toArrow() for rows in (items, templates))
-        return own, runs["run"].to_numpy()
-
-    suspicion = Suspicion(rules, min((32 * blocks * block_bytes).bit_length(), _MAX_SCREEN_BITS))
-    for own, runs in map(load, range(blocks)):
-        suspicion.screen.add(Passages(own["text"].to_pylist(), rules, runs))
-    suspects = _suspects(keyed, suspicion)
-    found = (_search_block(suspects, rules, *load(number)) for number in range(blocks))
-    return functools.reduce(DataFrame.union, found)
+        return _search_at_once(keyed, items.toArrow(), rules)
+    return search_in_blocks(keyed, items, rules, blocks, block_bytes)
 
 
 def find_leaks(

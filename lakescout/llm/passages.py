@@ -158,6 +158,11 @@ class Passages:
         return self.words.take(self.starts[passages, None] + np.arange(width), mode="clip")
 
 
+def window_owners(bounds: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The text to which each window belongs, which is that of its middle."""
+    return np.searchsorted(bounds[1:-1], starts + size // 2, "right")
+
+
 class Screen:
     """Rules out the windows of a text that provably fit no passage, and never one that does.
 
@@ -166,17 +171,28 @@ class Screen:
     """
 
     def __init__(self, bits: int) -> None:
-        self._bits, self._has_run = bits, np.zeros(((1 << bits) + 7) // 8, np.uint8)
+        self._bits, self._has_run = bits, np.zeros(max(1 << bits, 64) // 8, np.uint8)
         self.windows: set[tuple[int, int]] = set()
 
-    def add(self, passages: Passages) -> None:
-        """Let the windows through that may fit these passages."""
-        self.windows.update((size, edits) for size, edits, _ in passages.by_window())
+    @property
+    def cells(self) -> np.ndarray:
+        """The bits, 64 to a number. Writing to this array changes the screen."""
+        return self._has_run.view("<i8")
+
+    def bits_of(self, passages: Passages) -> np.ndarray:
+        """The numbers of the bits that the passages set."""
+        used = []
         for length, slots in self._slots(passages.words, shortest=1):
             # Single words are so common that they are noted only where they are whole passages.
             counts = passages.lengths == 1 if length == 1 else passages.lengths - length + 1
-            used = slots[expand_ranges(passages.starts, np.maximum(counts, 0))]
-            np.bitwise_or.at(self._has_run, used >> 3, (1 << (used & 7)).astype(np.uint8))
+            used.append(slots[expand_ranges(passages.starts, np.maximum(counts, 0))])
+        return np.concatenate(used)
+
+    def add(self, passages: Passages) -> None:
+        """Let the windows through that may fit these passages."""
+        self.windows.update((size, edits) for size, edits, _ in passages.by_window())
+        used = self.bits_of(passages)
+        np.bitwise_or.at(self._has_run, used >> 3, (1 << (used & 7)).astype(np.uint8))
 
     def starts(self, words: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """For each window size and budget, the places at which such a window may fit."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lakescout.llm import passage_index, queries
 from lakescout.llm.cgk import infix_distances
 from lakescout.llm.decontamination import drop_leaking, find_leaks
+from lakescout.llm.excerpts import Router
 from lakescout.llm.passage_index import PassageIndex
-from lakescout.llm.passages import LeakRules
+from lakescout.llm.passages import LeakRules, Passages, Screen
 from tests.building import table
 from tests.comparison import assert_same_rows, plan_of, table_rows
 from tests.llm.corpus import BENCHMARK, clashing_dicts, documents, numbered, odd_documents, prose
@@ -133,6 +134,34 @@ def test_edited_leaks_are_found_as_by_brute_force_in_one_pass_over_the_corpus(sp
     assert found <= expected and len(found) >= 0.95 * len(expected) > 40
 
 
+def test_a_text_goes_only_to_the_blocks_that_it_may_leak_and_only_in_excerpts():
+    rules, items = LeakRules(), [prose(number, 30) for number in range(4)]
+    common, by_block = Screen(16), {block: Screen(14) for block in range(4)}
+    for block, item in enumerate(items):
+        for screen in (common, by_block[block]):
+            screen.add(Passages([item], rules))
+    texts = [prose(9), f"{prose(10, 5000)} {items[2]} {prose(11, 5000)} {items[0]}", "", items[2]]
+    routed = dict(Router(rules, common, by_block).route(texts))
+    assert {block: own.texts.tolist() for block, own in routed.items()} == {0: [1], 2: [1, 3]}
+    for block, own in routed.items():
+        assert len(own.words) < 200
+        found = PassageIndex([items[block]], rules).search_words(own.words, own.bounds)
+        assert found.T.tolist() == [[number, 0, 0, 30] for number in range(len(own.texts))]
+
+
+def test_blocks_find_what_one_index_does_when_a_third_of_all_texts_leak_one_item(
+    spark, small_limits
+):
+    items = [*(prose(500 + n, 3 + 7 * n) for n in range(24)), "Serendipity", "two words"]
+    leaked = (items[5 if n % 3 == 0 else n % 26] * (n % 4 > 0) for n in range(300))
+    texts = [f"{item} {prose(n, 200)} {item}" for n, item in enumerate(leaked)]
+    docs = documents(spark, numbered(texts)).withColumn("doc_id", F.col("doc_id").cast("int"))
+    at_once = find_leaks(docs, items_table(spark, items))
+    in_blocks = find_leaks(docs, items_table(spark, items), block_bytes=6000)
+    assert sorted(in_blocks.collect()) == sorted(at_once.collect())
+    assert in_blocks.where(F.size("leaks") == 1).count() == 225
+
+
 def test_the_sample_tables_lose_no_verbatim_leak(spark, medium_tables):
     items = {row["item_id"]: row["text"] for row in table_rows(medium_tables, "benchmark")}
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_tables, "documents")}
@@ -173,3 +202,5 @@ def test_empty_tables(spark):
     rows = odd_documents()
     assert_same_rows(drop_leaking(documents(spark, rows), items_table(spark, [])), rows)
     assert find_leaks(documents(spark, []), items_table(spark, [prose(1)])).isEmpty()
+    two_blocks = items_table(spark, [prose(1), "?!" * 200])
+    assert find_leaks(documents(spark, []), two_blocks, block_bytes=500).isEmpty()
