@@ -3,7 +3,7 @@
 Every row is a leaf. Each group's leaves, in the order of their ids, form a tree whose top is the
 group's *subroot*, and the subroots, in the order of the groups, form the tree under the *root*.
 Whoever trusts the root can check any one row with its proof, and two releases can be compared
-group by group.
+by their manifests alone.
 
 A leaf finds its place by a rank query on bitmaps of the ids (``bitmap_rank``), and the trees are
 reduced in blocks of slots (``hash_trees``). Texts are hashed where they are read. Proofs are put
@@ -26,7 +26,7 @@ from lakescout.functions.arrays import named
 from lakescout.llm.bitmap_rank import build_bitmaps, with_ranks
 from lakescout.llm.documents import fields_once
 from lakescout.llm.hash_trees import BLOCK_SLOTS, PROOF, Forest, fold_proof, hash_of
-from lakescout.scale.joins import salted_join
+from lakescout.scale.joins import lookup_join, salted_join
 from lakescout.scale.numbering import rank_rows
 from lakescout.scale.windows import SlicedWindow, row_number
 from lakescout.scale.workspace import materialize_as_table
@@ -186,3 +186,41 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
         .withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
         .drop("digest")
     )
+
+
+def _leaves_outside(manifest: Manifest, other: Manifest) -> DataFrame:
+    """The leaves of the blocks whose top is not also at that place in the other manifest."""
+    place, top = ["tree", "block"], F.element_at("levels", -1)[0].alias("top")
+    own, others = (each.blocks.select(*place, top) for each in (manifest, other))
+    differing = materialize_as_table(own.join(others, own.columns, "left_anti").select(place))
+    block = manifest.layout.forest.block_of(F.col("position"))
+    leaves = manifest.leaves.withColumns({"tree": F.col("group"), "block": block})
+    return lookup_join(leaves, differing, place, ["position"], "left_semi")
+
+
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """What differs between two releases, from their manifests alone and without reading a text.
+
+    There is a row for each ``group`` and ``doc_id`` whose rows differ, with how many are
+    ``only_old`` and ``only_new``, and the ``change``: ``added``, ``removed`` or, if there are both,
+    ``altered``. A row that moves to another group is removed from one and added to the other. Rows
+    with a null or repeated id are compared as a multiset. Blocks with equal tops are skipped.
+    """
+    if old.layout != new.layout:
+        raise ValueError("Only manifests of the same layout can be compared.")
+    surplus, only_old, only_new = map(F.col, ("surplus", "only_old", "only_new"))
+    before = _leaves_outside(old, new).withColumn("surplus", F.lit(-1))
+    after = _leaves_outside(new, old).withColumn("surplus", F.lit(1))
+    change = F.when(only_old == 0, "added").when(only_new == 0, "removed").otherwise("altered")
+    return (
+        before.unionByName(after)
+        .groupBy("group", "doc_id", "digest")
+        .agg(F.sum(surplus).alias("surplus"))
+        .where(surplus != 0)
+        .groupBy(F.col("group.value").alias("group"), "doc_id")
+        .agg(
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_old"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("only_new"),
+        )
+        .withColumn("change", change)
+    )

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from lakescout.llm.merkle import (
     Layout,
     Manifest,
     build_manifest,
+    compare_manifests,
     inclusion_proofs,
     verify_documents,
 )
@@ -80,6 +82,29 @@ def test_a_saved_manifest_exposes_exactly_the_altered_rows(spark, tmp_path):
     assert checked[3]["proof"] is checked[99]["proof"] is None
 
 
+def test_two_releases_are_compared_by_their_manifests(spark):
+    def manifest_of(rows):
+        return build_manifest(documents(spark, rows), Layout(block_slots=9))
+
+    rows = [document(n, f"text {n}", ["a", "b", None][n % 3]) for n in range(150)]
+    changes = {3: {"text": "other"}, 100: {"source": "c"}, 149: {"lang": None}}
+    later = [row | changes.get(row["doc_id"], {}) for row in rows if row["doc_id"] != 7]
+    old = manifest_of(rows + [document(None, "copy")] * 2)
+    new = manifest_of(later + [document(None, "copy")] * 5)
+    assert {tuple(row) for row in compare_manifests(old, new).collect()} == {
+        ("a", 3, 1, 1, "altered"),
+        (None, 149, 1, 1, "altered"),
+        ("b", 7, 1, 0, "removed"),
+        ("b", 100, 1, 0, "removed"),
+        ("c", 100, 0, 1, "added"),
+        ("a", None, 0, 3, "added"),
+    }
+    assert compare_manifests(new, new).isEmpty()
+    assert compare_manifests(old, manifest_of([])).agg(F.sum("only_old")).first()[0] == 152
+    with pytest.raises(ValueError, match="same layout"):
+        compare_manifests(old, replace(new, layout=Layout()))
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     row = document(1, "long " * 1_000_000)
     lone = build_manifest(documents(spark, [row]))
