@@ -13,6 +13,7 @@ length are judged whole, and an empty table of pages gives no rows.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakescout.functions.arrays import constant, named
+from lakescout.functions.arrays import constant, named, or_empty
 from lakescout.llm.bloom_cascade import MAX_BYTES, build_cascade, digest, digests_in
 from lakescout.llm.documents import fields_once, or_blank
 
@@ -28,6 +29,9 @@ RULES = "verdict string, host string, path string"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
+# Trying this many keys for each URL costs less than building a cascade of the hosts.
+_FEW_SHAPES = 16
+
 
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -39,23 +43,53 @@ def host_and_path(url: Column | str) -> Column:
     return named(host=_lower_ascii(host), path=path)
 
 
-def _possible_keys(rules: DataFrame) -> Column:
-    """The keys of a page's ``host`` and ``path`` that have the shape of some rule.
+def _answers(keys: Column | str, answer: Callable[[np.ndarray], pa.Array]) -> Column:
+    """For each of a list of keys, the boolean that ``answer`` gives for its digest."""
+
+    @F.arrow_udf("array<boolean>")
+    def ask(lists: pa.Array) -> pa.Array:
+        offsets = np.append(0, np.cumsum(pc.list_value_length(lists))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, answer(digests_in(lists.flatten())))
+
+    return ask(F.transform(keys, digest))
+
+
+def _only_listed_hosts(pages: DataFrame, rules: DataFrame, max_bytes: int) -> DataFrame:
+    """Keep of each page's ``hosts`` those that have a rule, by a cascade over all pages' hosts."""
+    universe = pages.select(F.explode("hosts").alias("key"))
+    listed = build_cascade(rules.select(F.col("host").alias("key")), universe, max_bytes)
+    answers = _answers("hosts", lambda digests: pa.array(listed.contains(digests)))
+    kept = F.zip_with("hosts", answers, lambda host, is_listed: F.when(is_listed, host))
+    # As a generator, this lookup is not merged into that of the keys, where Spark cannot run it.
+    return pages.withColumn("hosts", F.explode(F.array(F.array_compact(kept))))
+
+
+def with_possible_keys(pages: DataFrame, rules: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Add the ``keys`` of a page's ``host`` and ``path`` that have the shape of some rule.
 
     A shape is a number of host labels and a length of path. There are no more of them than the
-    most labels times the longest path, however many rules there are.
+    most labels times the longest path, however many rules there are. If they are more than a few,
+    the hosts are looked up first, and paths are tried only on those that have a rule.
     """
-    labels = F.array_size(F.split("host", r"\."))
-    shapes = rules.select(labels, F.length("path")).distinct().collect()
-    return F.array_distinct(
-        F.transform(
-            constant(sorted(map(list, shapes)), "array<array<int>>"),
-            lambda shape: F.concat(
-                F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]),
-                F.left("path", shape[1]),
-            ),
-        )
-    )
+
+    def labels(host: Column | str) -> Column:
+        return F.array_size(F.split(host, r"\."))
+
+    def last_labels(count: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -count)
+
+    def keys_on(host: Column) -> Column:
+        lengths = or_empty(F.get(constant(by_labels, "array<array<int>>"), labels(host)))
+        return F.transform(lengths, lambda length: F.concat(host, F.left("path", length)))
+
+    shapes = dict(rules.groupBy(labels("host")).agg(F.collect_set(F.length("path"))).collect())
+    by_labels = [shapes.get(count) for count in range(max(shapes, default=0) + 1)]
+    hosts = F.array_distinct(F.transform(constant(sorted(shapes), "array<int>"), last_labels))
+    pages = pages.withColumn("hosts", hosts)
+    if sum(map(len, shapes.values())) > _FEW_SHAPES:
+        pages = _only_listed_hosts(pages, rules, max_bytes)
+    keys = F.array_distinct(F.flatten(F.transform("hosts", keys_on)))
+    return pages.withColumn("keys", keys).drop("hosts")
 
 
 def judge_urls(
@@ -76,23 +110,19 @@ def judge_urls(
     )
     rule_keys = usable.withColumn("key", F.concat("host", "path"))
     parsed = pages.select("page_id", fields_once(host_and_path("url")))
-    keyed = parsed.withColumn("keys", _possible_keys(usable))
+    keyed = with_possible_keys(parsed, usable, max_bytes)
 
     listed = build_cascade(rule_keys, keyed.select(F.explode("keys").alias("key")), max_bytes)
     blocking = build_cascade(rule_keys.where(F.col("verdict") == "block"), rule_keys, max_bytes)
 
-    @F.arrow_udf("array<boolean>")
-    def blocks(keys: pa.Array) -> pa.Array:
+    def blocks(digests: np.ndarray) -> pa.Array:
         """For each key, whether its rule blocks; null if it is no rule's key."""
-        digests = digests_in(keys.flatten())
-        answers = pa.array(blocking.contains(digests), mask=~listed.contains(digests))
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(keys))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, answers)
+        return pa.array(blocking.contains(digests), mask=~listed.contains(digests))
 
     def rank(key: Column, block: Column) -> Column:
         return F.when(block.isNotNull(), named(size=F.length(key), block=block, key=key))
 
-    answered = keyed.withColumn("blocks", blocks(F.transform("keys", digest)))
+    answered = keyed.withColumn("blocks", _answers("keys", blocks))
     ranked, winner = F.zip_with("keys", "blocks", rank), F.col("winner")
     verdict = F.when(winner.isNull(), default).when(winner["block"], "block").otherwise("allow")
     return answered.withColumn("winner", F.array_max(ranked)).select(

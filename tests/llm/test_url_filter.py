@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakescout.llm import queries, queries_sql
 from lakescout.llm.bloom_cascade import build_cascade, digest, digests_in
-from lakescout.llm.url_filter import RULES, judge_urls
+from lakescout.llm.url_filter import RULES, judge_urls, with_possible_keys
 from tests.building import table
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import PAGES, corpus_sql, with_clashing_columns
@@ -73,6 +73,18 @@ def test_many_rules_match_brute_force(spark):
     assert judged(spark, urls, rules, default="block") == expected
 
 
+def test_paths_are_tried_only_on_hosts_that_have_a_rule(spark):
+    rules = spark.range(5000).selectExpr(
+        "concat(repeat('sub.', id % 4), 'site', id, '.example') AS host",
+        "concat('/', repeat('p', id % 61)) AS path",
+    )
+    pages = spark.range(4990, 6000).selectExpr(
+        "id", "concat('a.sub.sub.sub.site', id, '.example') AS host", "rpad('/', 80, 'p') AS path"
+    )
+    tried = with_possible_keys(pages, rules).select("id", F.size("keys").alias("keys"))
+    assert dict(tried.where("keys > 0").collect()) == dict.fromkeys(range(4990, 5000), 61)
+
+
 def test_odd_rules_and_empty_tables(spark):
     rules = [("allow", "A.com", None), ("block", "a.com", "")]
     rules += [(None, "com", "/"), ("block", None, "")]
