@@ -70,10 +70,10 @@ def recognize_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match listed files of real storage to their records, which spares reading most of them.
 
     There is only one file at a location, so a file takes its record's storage type, whichever kind
-    of scan made that record. ``known_id`` is the record if it holds this very version, unless the
-    file was unreadable then. A file that ``lacks_properties`` is known by size and time alone.
-    Any other must also have its version tag and its schema stored. A record that was imported or
-    reported holds the schema if it has columns or can have none.
+    of scan made that record. It gets the record's ``id``, and ``is_known`` if that holds this very
+    version, unless the file was unreadable then. A file that ``lacks_properties`` is known by size
+    and time alone. Any other must also have its version tag and its schema stored. A record that
+    was imported or reported holds the schema if it has columns or can have none.
     """
     stored, size_and_time = F.col("stored"), F.struct("size_bytes", "last_modified")
     was_told = (length_of("schema_columns.name") > 0) | ~path_format().isin(*PROFILED_FORMATS)
@@ -87,7 +87,8 @@ def recognize_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     matched = files.join(first_records(catalog, LOCATION, stored=facts), LOCATION, "left")
     typed = matched.withColumn("storage_type", F.coalesce(stored["storage_type"], "storage_type"))
-    return typed.select(*files.columns, F.when(is_known, F.col("record_id")).alias("known_id"))
+    verdict = F.col("record_id").alias("id"), is_known.eqNullSafe(True).alias("is_known")
+    return typed.select(*files.columns, *verdict)
 
 
 def with_container_types(files: DataFrame, catalog: DataFrame) -> DataFrame:

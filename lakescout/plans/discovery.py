@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,13 @@ from lakescout.operators.sightings import file_sightings, recognize_files, with_
 from lakescout.operators.targets import expand_scan_targets, union_scans, whole_containers
 from lakescout.plans.merge import OUTCOME, merge_arrivals, merge_scan
 from lakescout.plans.notify import Mailing, notify_reviewers
-from lakescout.scale.workspace import materialize, temporary_tables
-from lakescout.schemas import no_rows
+from lakescout.scale.workspace import materialize, measured, temporary_tables
 from lakescout.sources.lakes import DEFAULT_STORAGE_TYPE, Lake, Listing
 from lakescout.sources.store import Snapshot, Store
-from lakescout.sources.store_tables import CATALOG, LISTING_ERRORS
+from lakescout.sources.store_tables import CATALOG, CONTAINER, LISTING_ERRORS
+
+# Reads files and merges them into a snapshot, given their records if those are already found.
+_Merging = Callable[[Snapshot, DataFrame, DataFrame | None], DataFrame]
 
 
 def _list_files(lake: Lake, sources: DataFrame | None, domains: Domains) -> Listing:
@@ -44,12 +47,28 @@ def _log_failures(snapshot: Snapshot, listing: Listing, run: Run) -> None:
             snapshot.add(LISTING_ERRORS, failures.withColumn("batch_id", F.lit(run.batch_id)))
 
 
-def _split_off_known(files: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files that must be read, and the outcome of those whose version has been read before."""
-    known_id = F.col("known_id")
-    marked = materialize(recognize_files(files, catalog))
-    skipped = marked.where(known_id.isNotNull()).select(known_id, known_id, F.lit(UNCHANGED))
-    return marked.where(known_id.isNull()), skipped.toDF(*OUTCOME)
+def _rescan(snapshot: Snapshot, files: DataFrame, read_and_merge: _Merging) -> DataFrame:
+    """Read only the files whose version is not known. Returns the ``OUTCOME`` of all.
+
+    The whole catalog is matched once. What follows looks up only the changed files' records, by
+    their ids, and the containers of new files that have no storage type.
+    """
+    is_known, is_untyped = F.col("is_known"), F.col("storage_type").isNull()
+    is_stale = ~is_known & F.col("id").isNotNull()
+    marked, (unknown, of_ids, of_containers) = measured(
+        materialize,
+        recognize_files(files, snapshot.read(CATALOG)),
+        F.count_if(~is_known),
+        snapshot.extent(CATALOG, ["id"], is_stale),
+        snapshot.extent(CATALOG, CONTAINER, is_untyped),
+    )
+    skipped = marked.where(is_known).select("id", "id", F.lit(UNCHANGED)).toDF(*OUTCOME)
+    if not unknown:
+        return skipped
+    neighbours = snapshot.read_matching(CATALOG, marked.where(is_untyped), CONTAINER, of_containers)
+    unread = with_container_types(marked.where(~is_known).select(*files.columns), neighbours)
+    matched = snapshot.read_matching(CATALOG, marked.where(is_stale), ["id"], of_ids)
+    return read_and_merge(snapshot, unread, matched).unionByName(skipped)
 
 
 def discover(
@@ -75,16 +94,15 @@ def discover(
     """
     merge = merge_arrivals if changes_only else merge_scan
 
+    def read_and_merge(snapshot: Snapshot, files: DataFrame, found: DataFrame | None) -> DataFrame:
+        typed = files.fillna({"storage_type": storage_type})
+        return merge(snapshot, file_sightings(lake.sample(typed)), run, found)
+
     def scan(listing: Listing, snapshot: Snapshot) -> DataFrame:
         _log_failures(snapshot, listing, run)
-        files, skipped = listing.found, no_rows(store.spark, OUTCOME)
         if lake.reads_per_file and snapshot.paths(CATALOG):
-            files, skipped = _split_off_known(files, snapshot.read(CATALOG))
-            if files.isEmpty():
-                return skipped
-            files = with_container_types(files, snapshot.read(CATALOG))
-        typed = files.fillna({"storage_type": storage_type})
-        return merge(snapshot, file_sightings(lake.sample(typed)), run).unionByName(skipped)
+            return _rescan(snapshot, listing.found, read_and_merge)
+        return read_and_merge(snapshot, listing.found, None)
 
     with temporary_tables(store.spark):
         return store.apply(functools.partial(scan, _list_files(lake, sources, domains)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lakescout.operators.merge import (
     refresh_touched,
 )
 from lakescout.operators.sightings import result_sightings
-from lakescout.scale.workspace import materialize
+from lakescout.scale.workspace import materialize, measured
 from lakescout.schemas import FILE_KEY, pick
 from lakescout.sources.store import REWRITE_SHARE, Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, FAILED_RESULTS, SCAN_LOG
@@ -32,45 +34,55 @@ def _next_id(snapshot: Snapshot) -> int:
     return snapshot.note(CATALOG, _NEXT_ID) or next_free_id(snapshot.read(CATALOG))
 
 
-def _count_and_next_id(updates: DataFrame, first_new_id: int) -> tuple[int, int]:
-    count, new = updates.agg(F.count("*"), F.count_if(F.col("change") == NEW)).first()
-    return count, first_new_id + new
-
-
-def merge_scan(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
+def merge_scan(
+    snapshot: Snapshot, sightings: DataFrame, run: Run, matched: DataFrame | None = None
+) -> DataFrame:
     """Merge a scan that may cover the whole catalog. Returns ``OUTCOME``.
 
-    The records are matched by a few narrow columns. Only the changed ones are written, unless they
-    are so many that the catalog may as well be written anew.
+    The records are matched by a few narrow columns, and only among ``matched`` if the caller has
+    already found those of the sighted files. Only the changed ones are written, unless they are so
+    many that the catalog may as well be written anew.
     """
     catalog, first_new_id = snapshot.read(CATALOG), _next_id(snapshot)
-    planned = plan_merge(sightings, catalog, run, first_new_id)
+    matched = catalog if matched is None else matched
+    planned = plan_merge(sightings, matched, run, first_new_id)
     changes = planned.where(F.col("change") != UNCHANGED)
-    count, next_id = _count_and_next_id(changes, first_new_id)
+    count, new = changes.agg(F.count("*"), F.count_if(F.col("change") == NEW)).first()
+    next_id = first_new_id + new
     if count:
         records, rewrites = new_records(changes, run), count > REWRITE_SHARE * next_id
         if snapshot.paths(CATALOG):
-            records = refresh_records(catalog, changes, run, rewrites).unionByName(records)
+            refreshed = refresh_records(catalog if rewrites else matched, changes, run, rewrites)
+            records = refreshed.unionByName(records)
         (snapshot.replace if rewrites else snapshot.add)(CATALOG, records)
         snapshot.set_note(CATALOG, _NEXT_ID, next_id)
         snapshot.add(SCAN_LOG, changes)
     return planned.select(*OUTCOME)
 
 
-def merge_arrivals(snapshot: Snapshot, sightings: DataFrame, run: Run) -> DataFrame:
-    """Merge a batch, reading and writing only the records that it touches. Returns ``OUTCOME``."""
-    sightings, first_new_id = materialize(sightings), _next_id(snapshot)
-    touched = materialize(snapshot.read_matching(CATALOG, sightings, FILE_KEY))
+def merge_arrivals(
+    snapshot: Snapshot, sightings: DataFrame, run: Run, matched: DataFrame | None = None
+) -> DataFrame:
+    """Merge a batch, reading and writing only the records that it touches. Returns ``OUTCOME``.
+
+    They are looked up, unless the caller has already ``matched`` them.
+    """
+    if matched is None:
+        sightings, (extent,) = measured(materialize, sightings, snapshot.extent(CATALOG, FILE_KEY))
+        matched = snapshot.read_matching(CATALOG, sightings, FILE_KEY, extent)
+    touched, first_new_id = materialize(matched), _next_id(snapshot)
     planned = plan_merge(sightings, touched, run, first_new_id)
     # A result or an event is noted even if unchanged, so that no older one overwrites it later.
     is_timed = F.col("result_id").isNotNull() | F.col("event_modified").isNotNull()
-    updates = planned.where((F.col("change") != UNCHANGED) | is_timed)
-    count, next_id = _count_and_next_id(updates, first_new_id)
+    is_update = (F.col("change") != UNCHANGED) | is_timed
+    counts = F.count_if(is_update), F.count_if(F.col("change") == NEW)
+    logged, (count, new) = measured(functools.partial(snapshot.add, SCAN_LOG), planned, *counts)
     if count:
+        updates = planned.where(is_update)
         refreshed = refresh_touched(touched, updates, run)
         snapshot.add(CATALOG, refreshed.unionByName(new_records(updates, run)))
-        snapshot.set_note(CATALOG, _NEXT_ID, next_id)
-    return snapshot.add(SCAN_LOG, planned).select(*OUTCOME)
+        snapshot.set_note(CATALOG, _NEXT_ID, first_new_id + new)
+    return logged.select(*OUTCOME)
 
 
 def set_failures_aside(snapshot: Snapshot, results: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakescout.operators.review import apply_decisions, unapplied, validate_decisions
-from lakescout.scale.workspace import materialize
+from lakescout.scale.workspace import materialize, measured
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, DECISION_LOG, REFUSED_DECISIONS
 
@@ -19,9 +19,10 @@ def apply_decision_batch(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
     """
     asked = decisions.select(F.col("record_id").cast("bigint").alias("id"))
     records = materialize(snapshot.read_matching(CATALOG, asked, ["id"]))
-    checked = materialize(validate_decisions(decisions, records))
-    if not (refused := checked.where(~F.col("accepted"))).isEmpty():
-        snapshot.add(REFUSED_DECISIONS, refused)
+    validated, is_refused = validate_decisions(decisions, records), ~F.col("accepted")
+    checked, (refused,) = measured(materialize, validated, F.count_if(is_refused))
+    if refused:
+        snapshot.add(REFUSED_DECISIONS, checked.where(is_refused))
     fresh = snapshot.add(DECISION_LOG, unapplied(checked.where("accepted"), records))
     return snapshot.add(CATALOG, apply_decisions(records, fresh))
 

@@ -7,7 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -66,12 +66,19 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """``materialize_as_table``, and aggregates of the rows from the job that writes them."""
+def measured(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, list]:
+    """What ``write`` returns for the rows, and aggregates of them from the job that it runs."""
     written, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
     measures = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
-    table = materialize_as_table(rows.observe(written, *measures))
-    return table, [written.get[name] for name in names]
+    stored = write(rows.observe(written, *measures))
+    return stored, [written.get[name] for name in names]
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize_as_table``, and aggregates of the rows from the job that writes them."""
+    return measured(materialize_as_table, rows, *aggregates)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

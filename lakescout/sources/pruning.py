@@ -45,6 +45,15 @@ def skippable(columns: Sequence[str]) -> dict[str, object]:
     }
 
 
+def extent_of(keys: Sequence[str], partition: Column | None, where: Column | None) -> Column:
+    """One aggregate of the rows that meet ``where``: count, partitions and the ends of each key."""
+    counts = F.lit(True) if where is None else where
+    partitions = F.collect_set(F.when(counts, 0 if partition is None else partition))
+    values = (F.when(counts, F.col(key)) for key in keys)
+    ends = (F.struct(F.min(value), F.max(value)) for value in values)
+    return F.struct(F.count_if(counts), partitions, *ends)
+
+
 def tight_ranges(cells: Sequence[tuple[int, int]], limit: int = MAX_RANGES) -> list[tuple]:
     """Cover sorted, disjoint ranges by at most ``limit``, leaving out the widest gaps."""
     by_width = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])

@@ -22,14 +22,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakescout.scale.joins import key_filter
 from lakescout.scale.sizing import shuffle_partitions
 from lakescout.schemas import Schema, conform, ddl, no_rows
 from lakescout.sources.hadoop import file_system, hadoop_path, publish_json, qualify, read_json
-from lakescout.sources.pruning import pushed_filter, skippable
+from lakescout.sources.pruning import extent_of, pushed_filter, skippable
 
 # Some file systems let a rename replace a file, so the threads of one process take turns.
 _PUBLISHING = threading.Lock()
@@ -114,20 +114,24 @@ class Snapshot:
         """The table, empty if it was never written."""
         return self._current(table, self.paths(table))
 
-    def read_matching(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def extent(self, table: Table, keys: Sequence[str], where: Column | None = None) -> Column:
+        """The aggregate of the wanted rows from which ``read_matching`` tells what to skip."""
+        return extent_of(keys, self._area_by(table, keys), where)
+
+    def read_matching(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str], extent: Row | None = None
+    ) -> DataFrame:
         """Of a keyed table, at least the rows that agree with a wanted one in unchanging ``keys``.
 
         Spark skips the partitions that hold no wanted row, and in the others ``pruning`` applies.
+        An ``extent`` that was measured while the wanted rows were stored saves a pass over them.
         """
-        paths = self.paths(table)
+        paths, area = self.paths(table), self._area_by(table, keys)
         if not paths:
             return self.read(table)
-        area = _area(table, paths[0]) if set(table.partition_by) <= set(keys) else None
-        count, areas, *ranges = wanted.agg(
-            F.count("*"),
-            F.collect_set(F.lit(0) if area is None else area),
-            *(F.struct(F.min(key), F.max(key)) for key in keys),
-        ).first()
+        count, areas, *ranges = extent or wanted.agg(self.extent(table, keys)).first()[0]
+        if not count:
+            return self._load(table, [])
         by_hash = key_filter(wanted, keys, count)
         pushed = pushed_filter(wanted, count, dict(zip(keys, ranges)), table.looked_up_by)
 
@@ -175,6 +179,10 @@ class Snapshot:
         if (paths := self.paths(table)) and _area(table, paths[0]) is None:
             self.replace(table, self.read(table))
 
+    def _area_by(self, table: Table, keys: Sequence[str]) -> Column | None:
+        paths = self.paths(table)
+        return _area(table, paths[0]) if paths and set(table.partition_by) <= set(keys) else None
+
     def _start_over(self, table: Table, folders: list[str]) -> None:
         self.set(table.name, folders)
         if self.get(f"{table.name}/notes", {}):

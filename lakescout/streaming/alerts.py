@@ -17,7 +17,7 @@ from lakescout.operators.changes import match_catalog, succeeded
 from lakescout.operators.notifications import search_link
 from lakescout.plans.notify import Mailing, post_digest
 from lakescout.scale.joins import without_known
-from lakescout.scale.workspace import materialize
+from lakescout.scale.workspace import materialize, measured
 from lakescout.schemas import FILE_IDENTITY, FILE_KEY, SCAN_RESULTS, pick
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG, log_table
@@ -37,6 +37,13 @@ PII_ALERTS = log_table(
 )
 
 
+def _with_records(batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The batch, computed once, and the records of its files as last published."""
+    published = store.snapshot()
+    files, (extent,) = measured(materialize, batch, published.extent(CATALOG, FILE_KEY))
+    return files, published.read_matching(CATALOG, files, FILE_KEY, extent)
+
+
 def stream_notifications(
     results: DataFrame,
     store: Store,
@@ -65,8 +72,7 @@ def stream_notifications(
     )
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        firsts = materialize(batch)
-        cataloged = store.snapshot().read_matching(CATALOG, firsts, FILE_KEY)
+        firsts, cataloged = _with_records(batch, store)
         fresh = materialize(without_known(firsts, cataloged, FILE_KEY))
         sent = post_digest(
             snapshot,
@@ -91,8 +97,7 @@ def stream_pii_alerts(
     kinds = first_arrivals(shown, [*FILE_KEY, "pii_type"], "result_id", "observed_at")
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        firsts = materialize(batch)
-        records = store.snapshot().read_matching(CATALOG, firsts, FILE_KEY)
+        firsts, records = _with_records(batch, store)
         matched = match_catalog(firsts, records, stored_names=names)
         is_expected = F.array_contains(types_of_names(F.col("stored_names")), F.col("pii_type"))
         snapshot.add(PII_ALERTS, matched.where(~is_expected))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from lakescout.operators.review import DECISION_ORDER, REJECTED, own_fault
 from lakescout.operators.search import is_listed
 from lakescout.operators.stats import dashboard_flags
 from lakescout.scale.joins import without_known
-from lakescout.scale.workspace import materialize
+from lakescout.scale.workspace import materialize, measured
 from lakescout.schemas import FILE_KEY, REVIEW_DECISIONS, pick, struct_of
 from lakescout.sources.store import Snapshot, Store, Table
 from lakescout.sources.store_tables import CATALOG
@@ -55,13 +55,13 @@ def _weighted(rows: DataFrame, status: Column, weight: int) -> DataFrame:
     return rows.select(status.alias("status"), F.lit(weight).alias("weight"))
 
 
-def _decision_steps(snapshot: Snapshot, decisions: DataFrame) -> DataFrame:
+def _decision_steps(snapshot: Snapshot, decisions: DataFrame, extent: Row) -> DataFrame:
     """Each touched record leaves the counts as it was, and enters them as it is now."""
     arrived = decisions.groupBy("id").agg(
         F.max(F.struct(*DECISION_ORDER, "action")).alias("newest"),
         F.max(F.col("action") == REJECTED).alias("hides"),
     )
-    counted = snapshot.read_matching(_COUNTED_RECORDS, decisions, ["id"])
+    counted = snapshot.read_matching(_COUNTED_RECORDS, decisions, ["id"], extent)
     before = materialize(arrived.join(counted, "id").where(~F.col("is_hidden").eqNullSafe(True)))
     after = before.withColumns({"last": F.greatest("last", "newest"), "is_hidden": F.col("hides")})
     snapshot.add(_COUNTED_RECORDS, after)
@@ -92,11 +92,17 @@ def stream_stats(
     """
 
     def handle(snapshot: Snapshot, batch: DataFrame, number: int) -> None:
-        events, is_decision = materialize(batch), F.col("decision_id").isNotNull()
+        is_decision = F.col("decision_id").isNotNull()
+        events, (of_files, of_ids) = measured(
+            materialize,
+            batch,
+            snapshot.extent(_OPENING_CATALOG, FILE_KEY, ~is_decision),
+            snapshot.extent(_COUNTED_RECORDS, ["id"], is_decision),
+        )
         firsts = events.where(~is_decision)
-        cataloged = snapshot.read_matching(_OPENING_CATALOG, firsts, FILE_KEY)
+        cataloged = snapshot.read_matching(_OPENING_CATALOG, firsts, FILE_KEY, of_files)
         added = without_known(firsts, cataloged, FILE_KEY)
-        decided = _decision_steps(snapshot, events.where(is_decision))
+        decided = _decision_steps(snapshot, events.where(is_decision), of_ids)
         _move_counts(snapshot, _weighted(added, F.lit("pending"), 1).union(decided))
 
     prepare_catalog(store)

@@ -13,6 +13,7 @@ import pytest
 from lakescout import schemas
 from lakescout.functions.times import epoch_seconds
 from lakescout.operators.lineage import Run
+from lakescout.operators.merge import plan_merge
 from lakescout.operators.reports import structured_metadata
 from lakescout.plans import discovery
 from lakescout.plans.discovery import discover, discover_and_notify
@@ -255,6 +256,31 @@ def test_a_live_rescan_keeps_the_properties_that_it_cannot_see(spark, store, tmp
         assert row.storage_metadata.last_modified == row.last_modified
 
 
+@pytest.mark.parametrize("changes_only", [False, True])
+def test_a_rescan_merges_against_the_changed_files_records_alone(
+    spark, store, tmp_path, monkeypatch, changes_only
+):
+    root, offered = tmp_path / "lake", []
+    write_files(root, {f"{number}.csv": b"a\n1\n" for number in range(20)})
+    lake = StorageLake(spark, str(root))
+    discover(lake, store, Run.manual(minute(0)), storage_type="azure_datalake")
+
+    def note_and_plan(sightings, records, *arguments):
+        offered.extend(row.full_path for row in records.collect())
+        return plan_merge(sightings, records, *arguments)
+
+    monkeypatch.setattr("lakescout.plans.merge.plan_merge", note_and_plan)
+    write_files(root, {"3.csv": b"a,b\n1,2\n", "new.csv": b"c\n1\n"})
+    outcome = discover(lake, store, Run.manual(minute(5)), changes_only=changes_only)
+
+    assert offered == ["3.csv"]
+    records, changed = _records(store), {"3.csv": "schema_changed", "new.csv": "new"}
+    assert _changes(store, outcome) == dict.fromkeys(records, "unchanged") | changed
+    assert sorted(row.id for row in records.values()) == list(range(1, 22))
+    assert [column.name for column in records["3.csv"].schema_columns] == ["a", "b"]
+    assert records["new.csv"].storage_type == "azure_datalake"
+
+
 def test_a_larger_head_profiles_a_larger_json_file(spark, store, tmp_path):
     content = json.dumps({"notes": "x" * 10_000, "ssn": ""}).encode()
     write_files(tmp_path / "lake", {"a.json": content})

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.scale.workspace import materialize, measured
 from lakescout.schemas import FILE_KEY
 from lakescout.sources.pruning import GROUP_ROWS, MAX_VALUES, tight_ranges
 from lakescout.sources.store import Snapshot, Store
@@ -70,6 +71,16 @@ def test_files_that_are_new_read_no_rows(snapshot):
     assert look_up(snapshot, list(range(RECORDS, RECORDS + 50)), FILE_KEY) == 0
 
 
+def test_an_extent_that_was_measured_while_storing_finds_the_same_records(snapshot):
+    batch, is_wanted = records(snapshot.store.spark.range(100, 120)), F.col("id") % 2 == 1
+    extents = (snapshot.extent(CATALOG, FILE_KEY, where) for where in (is_wanted, F.lit(False)))
+    stored, (extent, nothing) = measured(materialize, batch, *extents)
+    wanted = stored.where(is_wanted)
+    found = snapshot.read_matching(CATALOG, wanted, FILE_KEY, extent)
+    assert sorted(row.id for row in found.collect()) == list(range(101, 120, 2))
+    assert snapshot.read_matching(CATALOG, wanted.limit(0), FILE_KEY, nothing).inputFiles() == []
+
+
 @given(st.sets(st.integers(-10_000, 10_000), min_size=1), st.integers(1, 6))
 def test_ranges_cover_every_id_and_skip_the_widest_gaps(ids, limit):
     ordered = sorted(ids)
