@@ -6,7 +6,8 @@ at the matching quantile if it has an odd number of leaves to fill.
 
 Dimensions of any sortable type are first replaced by their ranks, nulls first. That makes their
 widths comparable, and lets a cut pass through a value that holds a third of all rows. A median is
-found by histograms that narrow in on it, so no node is ever gathered in one task. Only built-in
+found by histograms that narrow in on it, so no node is ever gathered in one task. Each level's cuts
+are a small table that is joined to the rows, so no plan grows with the shards. Only built-in
 functions run in the tasks, and texts are not shuffled until the shards are written.
 
 The copies of one text are a single weighted point, at the least of their metadata, so they share a
@@ -15,58 +16,39 @@ shard. Only a group that would break the balance can be divided: see ``_as_point
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakescout.functions.arrays import constant
+from lakescout.functions.arrays import named
 from lakescout.llm.documents import DOCUMENT, document_key, join_verdicts, or_blank, packed
 from lakescout.scale.numbering import rank_rows
+from lakescout.scale.sizing import broadcast_bytes
 from lakescout.scale.windows import SlicedWindow, over_group, row_number
-from lakescout.scale.workspace import materialize_as_table
+from lakescout.scale.workspace import materialize_and_measure, materialize_as_table
 
 DIMENSIONS = ("lang", "source", "n_chars")
 
 # What a row costs besides its text.
 ROW_OVERHEAD_BYTES = 16
 
-_BINS = 1024
+# A histogram has a bin for each value of this many bits of a rank.
+_BIN_BITS = 10
+
 _WHOLE_GROUPS_PER_SHARD = 100
 
+# A broadcast row about one node of the tree.
+_NODE_BYTES = 96
+
 # The columns by which a document finds its place in the manifest.
 _IDENTITY = ("key", "values")
 
 
-@dataclass(frozen=True)
-class _Search:
-    """A node's cut: ``missing`` more bytes belong to its left, from ``span`` ranks at ``low``."""
-
-    dimension: int
-    low: int
-    span: int
-    missing: int
-
-
-def _per_node(values: Mapping[int, int]) -> Column:
-    """The value for the row's node, which is named by its first shard. Null for other nodes."""
-    table = [values.get(node) for node in range(max(values, default=0) + 1)]
-    return F.get(constant(table, "array<bigint>"), F.col("shard"))
-
-
-def _offset(searches: Mapping[int, _Search]) -> Column:
-    """How far the row lies above ``low``, along the dimension on which its node is cut."""
-    dimension = _per_node({node: search.dimension for node, search in searches.items()})
-    low = _per_node({node: search.low for node, search in searches.items()})
-    return F.get("ranks", dimension.cast("int")) - low
-
-
-def _told_apart(rows: DataFrame) -> DataFrame:
-    """Store the rows with a ``serial`` each, so that a sort can divide a heap of identical ones."""
-    return materialize_as_table(rows.withColumn("serial", F.monotonically_increasing_id()))
+def _with_serial(rows: DataFrame) -> DataFrame:
+    """Add a ``serial`` by which, once it is stored, a sort can divide a heap of identical rows."""
+    return rows.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _as_points(rows: DataFrame, share: int, largest: int) -> DataFrame:
@@ -92,87 +74,112 @@ def _as_points(rows: DataFrame, share: int, largest: int) -> DataFrame:
 
 
 def _with_ranks(rows: DataFrame, dimension_count: int) -> DataFrame:
-    """Add ``ranks``, the row's place along each dimension. A whole group has that of its first."""
-    rank = F.col("position") - F.when(F.col("is_whole"), F.col("copy_no") - 1).otherwise(0)
-    rows = rows.withColumn("ranks", F.array().cast("array<bigint>"))
-    for index in range(dimension_count):
-        ranked = rank_rows(rows, *map(F.col, [f"point.d{index}", "key.text_hash", "copy_no"]))
-        rows = ranked.withColumn("ranks", F.array_append("ranks", rank)).drop("position", "total")
-    # Each level scans these rows a few times, and from Parquet it reads only what it needs.
-    return materialize_as_table(rows)
+    """Add ``ranks``, the row's place along each dimension. A whole group has that of its first.
+
+    One sort lays the dimensions end to end. Only the first carries the row's other columns.
+    """
+    axes, axis, identity = range(dimension_count), F.col("axis"), ["text_hash", "copy_no"]
+    places = {f"d{index}": F.when(axis == index, F.col("point")[f"d{index}"]) for index in axes}
+    along_axes = rows.select(
+        F.struct("*").alias("row"), "point", F.explode(F.lit(list(axes))).alias("axis")
+    ).select(
+        axis,
+        *(place.alias(name) for name, place in places.items()),
+        "row.key.text_hash",
+        "row.copy_no",
+        F.when(axis == 0, F.col("row")).alias("row"),
+    )
+    ranked = rank_rows(along_axes, axis, *map(F.col, [*places, *identity]))
+    positions = F.array(*(F.max(F.when(axis == index, F.col("position"))) for index in axes))
+    joined = ranked.groupBy(*identity).agg(
+        F.first("row", ignorenulls=True).alias("row"), positions.alias("ranks")
+    )
+    earlier_copies = F.when(F.col("row.is_whole"), F.col("copy_no") - 1).otherwise(0)
+    ranks = F.array(*(F.col("ranks")[index] - earlier_copies for index in axes))
+    return joined.select("row.*", ranks.alias("ranks"))
 
 
-def _start_searches(rows: DataFrame, leaves: Mapping[int, int], count: int) -> dict[int, _Search]:
-    """Choose the widest dimension of each node that has rows and several leaves to fill."""
+def _join_nodes(rows: DataFrame, nodes: DataFrame, most: int, how: str = "inner") -> DataFrame:
+    """Join a table of at ``most`` so many nodes. Where they are many, none holds many rows."""
+    is_small = most * _NODE_BYTES <= broadcast_bytes(rows.sparkSession)
+    return rows.join(nodes.hint("broadcast" if is_small else "shuffle_hash"), "shard", how)
+
+
+def _start_searches(rows: DataFrame, dimension_count: int) -> DataFrame:
+    """A search for the cut of each node that has rows and several leaves to fill.
+
+    Along the widest ``dimension``, or the first of equally wide ones, ``missing`` more bytes belong
+    to the left of the cut, from the ``span`` ranks that begin at ``low``.
+    """
 
     def extent(index: int) -> Column:
         rank, value = F.col("ranks")[index], F.xxhash64(f"point.d{index}")
-        return F.struct(
-            (F.min(value) != F.max(value)).alias("varies"),
-            (F.max(rank) - F.min(rank) + 1).alias("span"),
-            F.min(rank).alias("low"),
+        return named(
+            varies=F.min(value) != F.max(value),
+            span=F.max(rank) - F.min(rank) + 1,
+            precedence=F.lit(-index),
+            low=F.min(rank),
         )
 
-    extents = F.array(*map(extent, range(count)))
-    searches = {}
-    for node, size, boxes in rows.groupBy("shard").agg(F.sum("size"), extents).collect():
-        if leaves[node] > 1:
-            widest = max(range(count), key=lambda index: (boxes[index].varies, boxes[index].span))
-            left_bytes = size * (leaves[node] // 2) // leaves[node]
-            searches[node] = _Search(widest, boxes[widest].low, boxes[widest].span, left_bytes)
-    return searches
+    widest = F.array_max(F.array(*map(extent, range(dimension_count))))
+    # A node's bytes times its leaves may not fit in 64 bits.
+    size = F.sum("size").cast("decimal(20, 0)")
+    nodes = rows.where(F.col("leaves") > 1).groupBy("shard", "leaves")
+    return nodes.agg(size.alias("size"), widest.alias("widest")).select(
+        "shard",
+        (-F.col("widest.precedence")).alias("dimension"),
+        "widest.low",
+        "widest.span",
+        F.expr("size * (leaves div 2) div leaves").alias("missing"),
+    )
 
 
-def _narrow(rows: DataFrame, searches: Mapping[int, _Search]) -> dict[int, _Search]:
-    """Narrow each search to the bin of its histogram in which the missing bytes are reached.
+def _narrow(searched: DataFrame) -> DataFrame:
+    """From rows joined to their searches, each search narrowed to the bin where it is satisfied.
 
-    A bin of one rank is one point. It goes to the side that it fits better, which ends the search.
+    The bin's bytes are its ``weight``. A bin of one rank is one point, and narrows no further.
     """
-    widths = {node: math.ceil(search.span / _BINS) for node, search in searches.items()}
-    span = _per_node({node: search.span for node, search in searches.items()})
-    missing = _per_node({node: search.missing for node, search in searches.items()})
+    rank, low, missing = F.get("ranks", F.col("dimension")), F.col("low"), F.col("missing")
+    width = F.shiftright(F.col("span") - 1, _BIN_BITS) + 1
+    bin_low = rank - (rank - low) % width
     histogram = (
-        rows.withColumn("offset", _offset(searches))
-        .where((F.col("offset") >= 0) & (F.col("offset") < span))
-        .withColumn("width", _per_node(widths))
-        .groupBy("shard", F.expr("offset div width").alias("bin"))
-        .agg(F.sum("size").alias("size"))
-    )
-    before = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
-    reached = histogram.withColumn("missing", missing - before).where(
-        (F.col("missing") >= 0) & (F.col("missing") < F.col("size"))
+        searched.where((rank >= low) & (rank < low + F.col("span")))
+        .groupBy("shard", "dimension", "missing", bin_low.alias("low"), width.alias("span"))
+        .agg(F.sum("size").alias("weight"))
     )
-    narrowed = dict(searches)
-    for node, number, size, rest in reached.collect():
-        low, width = searches[node].low + number * widths[node], widths[node]
-        if width == 1:
-            low, width = low + (2 * rest >= size), 0
-        narrowed[node] = replace(searches[node], low=low, span=width, missing=rest)
-    return narrowed
-
-
-def _grow_tree(rows: DataFrame, shards: int, dimension_count: int) -> DataFrame:
-    """Add ``shard``. Until the tree is complete it names the first leaf below the row's node."""
-    rows, leaves = rows.withColumn("shard", F.lit(0)), {0: shards}
-    for _ in range((shards - 1).bit_length()):
-        searches = _start_searches(rows, leaves, dimension_count)
-        while any(search.span for search in searches.values()):
-            searches = _narrow(rows, searches)
-        halves = {node: leaves[node] // 2 for node in searches}
-        step = F.when(_offset(searches) >= 0, _per_node(halves)).otherwise(0)
-        # As a generator, the new node is computed once and not copied into each later filter.
-        moved = F.explode(F.array((F.col("shard") + step).cast("int")))
-        rows = rows.withColumn("shard", moved)
-        for node, half in halves.items():
-            leaves[node], leaves[node + half] = half, leaves[node] - half
+    before = F.sum("weight").over(Window.partitionBy("shard").orderBy("low")) - F.col("weight")
+    reached = (missing >= 0) & (missing < F.col("weight"))
+    return histogram.withColumn("missing", missing - before).where(reached)
+
+
+def _grow_tree(rows: DataFrame, count: int, shards: int, dimension_count: int) -> DataFrame:
+    """Add ``shard`` to ``count`` ranked rows.
+
+    While the tree grows, a row's node is named by the first ``shard`` of its ``leaves``.
+    """
+    # Each level scans these rows a few times, and from Parquet it reads only what it needs.
+    rows = materialize_as_table(rows.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
+    # The point at which a search ends goes to the side that it fits better.
+    cut = F.col("low") + (2 * F.col("missing") >= F.col("weight")).cast("long")
+    goes_right, half = F.get("ranks", F.col("dimension")) >= F.col("cut"), F.shiftright("leaves", 1)
+    child = {
+        "shard": F.col("shard") + F.when(goes_right, half).otherwise(0),
+        "leaves": F.when(~goes_right, half).otherwise(F.col("leaves") - half),
+    }
+    for nodes in (1 << level for level in range((shards - 1).bit_length())):
+        searches = _start_searches(rows, dimension_count)
+        for _ in range(math.ceil(count.bit_length() / _BIN_BITS)):
+            searches = _narrow(_join_nodes(rows, searches, nodes))
+        cuts = materialize_as_table(searches.select("shard", "dimension", cut.alias("cut")))
+        rows = _join_nodes(rows, cuts, nodes, "left").withColumns(child).drop("dimension", "cut")
     return rows
 
 
-def _with_slots(rows: DataFrame) -> DataFrame:
+def _with_slots(rows: DataFrame, shards: int) -> DataFrame:
     ranked = rank_rows(rows, F.col("shard"), F.col("ranks")[0], F.col("copy_no"))
-    counts = dict(sorted(ranked.groupBy("shard").count().collect()))
-    firsts = dict(zip(counts, itertools.accumulate(counts.values(), initial=1)))
-    return ranked.withColumn("slot", F.col("position") - _per_node(firsts))
+    firsts = ranked.groupBy("shard").agg(F.min("position").alias("first"))
+    slot = F.col("position") - F.col("first")
+    return _join_nodes(ranked, firsts, shards).withColumn("slot", slot)
 
 
 def _values(dimensions: Sequence[str]) -> Column:
@@ -188,18 +195,20 @@ def _placed(
     if not dimensions:
         raise ValueError("Name at least one dimension.")
     content = or_blank("text").cast("binary")
-    rows = _told_apart(
-        docs.select(
-            document_key().alias("key"),
-            _values(dimensions),
-            (F.length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-            F.crc32(content).alias("text_crc32"),
-        )
+    described = docs.select(
+        document_key().alias("key"),
+        _values(dimensions),
+        (F.length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+    )
+    rows, measures = materialize_and_measure(
+        _with_serial(described), F.count("*"), F.sum("size"), F.max("size")
     )
-    total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
+    count, total, largest = (value or 1 for value in measures)
     shards = shards or math.ceil(total / target_bytes)
     ranked = _with_ranks(_as_points(rows, total // shards, largest), len(dimensions))
-    return _with_slots(_grow_tree(ranked, shards, len(dimensions)))
+    grown = _grow_tree(ranked, count, shards, len(dimensions))
+    return _with_slots(grown.drop("point", "is_whole", "leaves"), shards)
 
 
 def assign_shards(
@@ -223,7 +232,8 @@ def assign_shards(
 
 def _dealt_out(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Pair identical documents off with their places, by numbering both sides in the same order."""
-    numbered = rank_rows(_told_apart(rows), *map(F.col, [*_IDENTITY, "serial"]))
+    stored = materialize_as_table(_with_serial(rows))
+    numbered = rank_rows(stored, *map(F.col, [*_IDENTITY, "serial"]))
     slots = rank_rows(places, *map(F.col, [*_IDENTITY, "shard", "slot"]))
     paired = numbered.join(slots.select("position", "shard", "slot"), "position")
     return paired.select(DOCUMENT, "shard", "slot")

@@ -9,6 +9,8 @@ import xxhash
 
 from lakescout.llm import queries
 from lakescout.llm.sharding import DIMENSIONS, assign_shards, write_shards
+from lakescout.scale.sizing import BROADCAST_BYTES
+from tests.building import settings
 from tests.comparison import as_dicts, assert_same_rows, plan_of, table_rows
 from tests.llm.corpus import DOCUMENTS, document, documents, odd_documents, prose
 
@@ -82,6 +84,17 @@ def test_the_cuts_are_those_of_a_plain_tree_and_copies_share_a_shard(spark):
     assert sorted(found.collect()) == [(row["doc_id"], expected[row["text"]]) for row in rows]
 
 
+def test_nodes_too_many_to_broadcast_are_cut_alike(spark):
+    rows = [document(n, prose(n, 5 + n % 30), f"site {n % 7}", "abc"[n % 3]) for n in range(300)]
+    expected = plain_tree(rows, 6)
+    with settings(spark, {BROADCAST_BYTES: "100"}):
+        manifest = assign_shards(documents(spark, rows), shards=6)
+        assert "ShuffledHashJoin" in plan_of(manifest)
+        found = as_dicts(manifest)
+    check_manifest(found, rows, 6)
+    assert all(row["shard"] == expected[rows[row["doc_id"]]["text"]] for row in found)
+
+
 def test_shards_are_boxes_of_the_metadata(spark):
     rows = [document(n, "same", f"site {n % 2}", ["de", "en"][n // 2 % 2]) for n in range(4000)]
     found = assign_shards(documents(spark, rows), target_bytes=20_000).collect()
