@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import named
+from lakescout.functions.reuse import built_once
 
 # The columns that are consulted, in order, under the name by which each is reported.
 _CLUES = {"account": "account_name", "container": "container", "folder": "folder_path"}
@@ -16,6 +17,7 @@ _MARKERS = {"prod": "production", "dev": "development", "test": "development"}
 _DEFAULT = "production"
 
 
+@built_once
 def environment_verdict() -> Column:
     """A struct of the row's ``env_type`` and of what it was ``decided_by``.
 

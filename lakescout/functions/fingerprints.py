@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import named, or_empty
+from lakescout.functions.reuse import built_once
 from lakescout.functions.text import unquote
 from lakescout.functions.times import iso_text
 from lakescout.schemas import FILE_VERSION, pick
@@ -67,6 +68,7 @@ def schema_checksum(columns: Column | str = "schema_columns") -> Column:
     )
 
 
+@built_once
 def file_state() -> Column:
     """A ``FILE_STATE`` struct: everything about the row's file whose change is worth noticing."""
     return named(

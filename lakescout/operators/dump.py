@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions import strict_json
 from lakescout.functions.arrays import labels_where, named
+from lakescout.functions.reuse import built_once
 from lakescout.functions.strict_json import integer_member, member
 from lakescout.functions.times import parse_iso
 from lakescout.scale.joins import lookup_join
@@ -67,6 +68,7 @@ def parse_documents(dump: DataFrame) -> DataFrame:
     return dump.withColumns(sealed).withColumns(opened)
 
 
+@built_once
 def decoded(name: str) -> Column:
     """A JSON column's value: null for null or empty text, and an empty one for bad text."""
     value = F.coalesce(document(name), F.parse_json(F.lit(_EMPTY_VALUES[name])))

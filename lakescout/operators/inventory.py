@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakescout.functions import paths, samples
 from lakescout.functions.arrays import named, or_empty
 from lakescout.functions.fingerprints import shake128, version_text
+from lakescout.functions.reuse import built_once
 from lakescout.functions.text import non_empty, unquote
 from lakescout.scale.joins import lookup_join
 from lakescout.scale.windows import SlicedWindow, group_size
@@ -26,6 +27,7 @@ def mime_type() -> Column:
     return F.coalesce("content_type", F.lit(DEFAULT_MIME_TYPE))
 
 
+@built_once
 def store_properties() -> Column:
     """A ``STORAGE_METADATA`` struct from a listing row."""
     return named(

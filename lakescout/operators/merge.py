@@ -26,6 +26,7 @@ from lakescout.functions.keywords import (
     type_sensitivity,
 )
 from lakescout.functions.paths import base_name
+from lakescout.functions.reuse import built_once
 from lakescout.functions.text import non_empty, unquote
 from lakescout.functions.times import moment
 from lakescout.operators.changes import RESULT_ORDER, match_catalog
@@ -56,38 +57,48 @@ def _is_outdated(stored: Column) -> Column:
     ).eqNullSafe(True)
 
 
-def plan_merge(sightings: DataFrame, catalog: DataFrame, run: Run, first_new_id: int) -> DataFrame:
-    """Decide, once and for good, the ``change`` and the ``id`` of each sighting.
-
-    ``old_id`` is the matched record, null for a new file. A reported sighting that is older than
-    the one its record holds, or repeats it, ``is_outdated`` and changes nothing. A version tag
-    that the sighting cannot know is no change.
-    """
+@built_once
+def _clocks() -> Column:
     was_seen = F.col("result_id").isNotNull() | F.col("content_hash").isNotNull()
-    clocks = named(
+    return named(
         order=F.struct(*RESULT_ORDER),
         event_modified="event_modified",
         seen_modified=F.when(was_seen, F.col("last_modified")),
     )
-    matched = match_catalog(sightings, catalog, stored_state=file_state(), stored_clocks=clocks)
+
+
+@built_once
+def _verdict() -> tuple[Column, ...]:
     is_outdated, before = _is_outdated(F.col("stored_clocks")), F.col("stored_state")
     same_tag = file_state().withField("etag", before["etag"])
     after = F.when(F.col("lacks_properties"), same_tag).otherwise(file_state())
-    label = change_label(before, after)
-    labeled = matched.select(
-        *sightings.columns,
+    return (
         F.col("record_id").alias("old_id"),
         is_outdated.alias("is_outdated"),
-        F.when(is_outdated, UNCHANGED).otherwise(label).alias("change"),
+        F.when(is_outdated, UNCHANGED).otherwise(change_label(before, after)).alias("change"),
     )
-    # Most files of a scan are unchanged. Nothing of theirs is stored, so it is not carried on.
+
+
+@built_once
+def _stored_if_changed() -> dict[str, Column]:
+    """Most files of a scan are unchanged. Nothing of theirs is stored, so it is not carried on."""
     stored = {name: F.col(name) for name in ("schema_columns", *FILE_DETAILS)} | {
         "classification": classify(F.col("schema_columns")),
         "etag": non_empty(unquote("etag")),
     }
     has_changed = F.col("change") != UNCHANGED
-    slim = labeled.withColumns({name: F.when(has_changed, value) for name, value in stored.items()})
+    return {name: F.when(has_changed, value) for name, value in stored.items()}
+
+
+def plan_merge(sightings: DataFrame, catalog: DataFrame, run: Run, first_new_id: int) -> DataFrame:
+    """Decide, once and for good, the ``change`` and the ``id`` of each sighting.
 
+    ``old_id`` is the matched record, null for a new file. A reported sighting that is older than
+    the one its record holds, or repeats it, ``is_outdated`` and changes nothing. A version tag
+    that the sighting cannot know is no change.
+    """
+    matched = match_catalog(sightings, catalog, stored_state=file_state(), stored_clocks=_clocks())
+    slim = matched.select(*sightings.columns, *_verdict()).withColumns(_stored_if_changed())
     numbered = number_rows(slim, "id", F.col("old_id").isNull(), first_new_id)
     return stamp_lineage(numbered.withColumn("id", F.coalesce("old_id", "id")), run)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakescout.functions.arrays import named, shaped
 from lakescout.functions.csv_profile import csv_profile
 from lakescout.functions.decoded_profile import decoded_profile
+from lakescout.functions.reuse import built_once
 from lakescout.functions.text import trim
 from lakescout.functions.value_types import elect_type, fits_type
 from lakescout.operators.cells import count_cells
@@ -27,6 +28,7 @@ _VOTE_COLUMNS = {
 }
 
 
+@built_once
 def file_profile(sample_rows: int = SAMPLE_ROWS) -> Column:
     """The ``PROFILE`` of a row's ``sample``, read as its ``format`` says.
 

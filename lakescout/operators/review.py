@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import length_of, named, or_empty
 from lakescout.functions.keywords import classify
+from lakescout.functions.reuse import built_once
 from lakescout.functions.text import is_blank, or_default, trim
 from lakescout.functions.times import MICROS_PER_SECOND, moment, units_between
 from lakescout.operators.records import update_touched
@@ -26,6 +27,7 @@ DECISION_ORDER = ["decided_at", "decision_id"]
 _AGE_BANDS = {"day": timedelta(days=1), "week": timedelta(days=7), "month": timedelta(days=30)}
 
 
+@built_once
 def own_fault() -> Column:
     """Why a decision is refused whatever the catalog holds; null if it is well formed."""
     is_known_action = F.col("action").isin(APPROVED, REJECTED).eqNullSafe(True)
@@ -52,6 +54,7 @@ def valid_decisions(decisions: DataFrame, records: DataFrame) -> DataFrame:
     return _join_records(decisions.where(own_fault().isNull()), records, "inner")
 
 
+@built_once
 def history_entry() -> Column:
     """A decision as an entry of a record's history. Only rejections keep their reason."""
     fields = {name: name for name in HISTORY_ENTRY} | {
@@ -61,6 +64,7 @@ def history_entry() -> Column:
     return named(**fields)
 
 
+@built_once
 def inherited_history() -> Column:
     """The entries that a record had before any decision was applied by this package."""
     return F.filter(or_empty("review_history"), lambda entry: entry["decision_id"].isNull())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakescout.functions.arrays import let, named
 from lakescout.functions.keywords import is_pii_name
+from lakescout.functions.reuse import built_once
 from lakescout.functions.strict_json import drop_member, has_member, member, replace_strings
 from lakescout.operators.columns import explode_columns
 from lakescout.operators.dump import document, parse_documents
@@ -32,6 +33,7 @@ def _column_documents() -> Column:
     return member(document("schema_json"), "columns", "array<variant>")
 
 
+@built_once
 def dumped_columns() -> Column:
     """The columns of a parsed line's schema with their samples; null without a list of them."""
 
@@ -80,6 +82,7 @@ def _scrubbed_schema() -> Column:
     )
 
 
+@built_once
 def scrubbed_text(name: str) -> Column:
     """A JSON column of a parsed line, safe to keep.
 

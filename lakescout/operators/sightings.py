@@ -10,6 +10,7 @@ from lakescout.functions.arrays import length_of, named
 from lakescout.functions.fingerprints import bare_etag, shake128
 from lakescout.functions.keywords import tag_and_redact
 from lakescout.functions.paths import path_format
+from lakescout.functions.reuse import built_once
 from lakescout.operators.changes import RESULT_ORDER, first_records, latest_results
 from lakescout.operators.columns import without_samples
 from lakescout.operators.inventory import mime_type, store_properties
@@ -21,29 +22,33 @@ from lakescout.schemas import FILE_KEY, FILE_VERSION, LOCATION, PROFILE_FACTS, S
 _SCAN_LABELS = ("run_id", "folder_path", "environment", "data_source_type")
 
 
+@built_once
+def _sample_facts() -> dict[str, Column]:
+    return {
+        "profile": file_profile(),
+        "truncated": is_truncated(),
+        "content_hash": shake128(samples.sample(F.col("sample"), F.col("format"))),
+    }
+
+
+@built_once
+def _descriptions() -> dict[str, Column]:
+    profile = F.col("profile")
+    return {
+        "schema_columns": without_samples(profile["columns"]),
+        "profile": named(
+            columns=tag_and_redact(profile["columns"]),
+            truncated="truncated",
+            **{name: profile[name] for name in PROFILE_FACTS},
+        ),
+        "mime_type": mime_type(),
+        "storage_metadata": store_properties(),
+    }
+
+
 def file_sightings(sampled: DataFrame) -> DataFrame:
     """Profile and tag sampled files. The samples end here, as do values of tagged columns."""
-    profile = F.col("profile")
-    profiled = sampled.withColumns(
-        {
-            "profile": file_profile(),
-            "truncated": is_truncated(),
-            "content_hash": shake128(samples.sample(F.col("sample"), F.col("format"))),
-        }
-    )
-    described = profiled.withColumns(
-        {
-            "schema_columns": without_samples(profile["columns"]),
-            "profile": named(
-                columns=tag_and_redact(profile["columns"]),
-                truncated="truncated",
-                **{name: profile[name] for name in PROFILE_FACTS},
-            ),
-            "mime_type": mime_type(),
-            "storage_metadata": store_properties(),
-        }
-    )
-    return conform(described, SIGHTING)
+    return conform(sampled.withColumns(_sample_facts()).withColumns(_descriptions()), SIGHTING)
 
 
 def newest_versions(sightings: DataFrame) -> DataFrame:
