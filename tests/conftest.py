@@ -16,7 +16,7 @@ from tests.building import SMALL_LIMITS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp() / "spark"
     session = build_session(
         # A failed task is tried a second time, as it would be on a cluster.
         "local[8,2]",
