@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakescout.llm import queries
 from lakescout.llm.crf import Chains, Crf
 from lakescout.llm.pii import find_pii, pattern_spans, redact_pii, train_tagger
 from lakescout.llm.word_shapes import tokenize
+from lakescout.schemas import CASE_NOTES
 from tests.building import arrow_table
 from tests.comparison import assert_same_rows, table_rows
 from tests.llm.corpus import DOCUMENTS, clashing_dicts, documents, numbered, odd_documents, prose
@@ -160,6 +162,21 @@ def test_empty_tables_leave_the_patterns(spark, notes):
     assert find_pii(documents(spark, []), untrained).isEmpty()
 
 
+def test_the_query_fails_without_the_table_of_notes(spark, tmp_path):
+    pq.write_table(arrow_table(DOCUMENTS, numbered(["Ada Quill"])), tmp_path / "documents.parquet")
+    with pytest.raises(AnalysisException, match="case_notes"):
+        queries.personal_data(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("spans", [[], [None], [[]]])
+def test_the_query_fails_if_no_note_has_a_mark(spark, tmp_path, spans):
+    unmarked = arrow_table(CASE_NOTES, ({"body": "Call Ada Quill.", "spans": own} for own in spans))
+    pq.write_table(unmarked, tmp_path / "case_notes.parquet")
+    pq.write_table(arrow_table(DOCUMENTS, numbered(["Ada Quill"])), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="no marked span"):
+        queries.personal_data(spark, str(tmp_path))
+
+
 def test_the_sample_tables_keep_their_pattern_spans_and_gain_few(spark, medium_tables):
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_tables, "documents")}
     found, extended = queries.personal_data(spark, medium_tables).collect(), 0

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakescout.llm import queries
+from lakescout.schemas import CASE_NOTES
 from tests.building import arrow_table
 from tests.llm.corpus import BENCHMARK, CLASHING, DOCUMENTS, document, odd_documents, prose
 
@@ -28,6 +29,10 @@ QUERIES = [
 def write_tables(folder: Path, docs: pa.Table, items: list[str]) -> str:
     pages = docs.select(["doc_id", "source", "text"]).rename_columns(["page_id", "url", "html"])
     benchmark = arrow_table(BENCHMARK, ({"text": item} for item in items))
+    # The note and its name are made up.
+    mark = {"start_offset": 5, "length": 9, "category": "Person"}
+    notes = arrow_table(CASE_NOTES, [{"body": "Call Ada Quill.", "spans": [mark]}][: len(docs)])
+    pq.write_table(notes, folder / "case_notes.parquet")
     for name, rows in {"documents": docs, "pages": pages, "benchmark": benchmark}.items():
         for extra in CLASHING:
             rows = rows.append_column(extra, pa.array([extra] * len(rows), pa.string()))
