@@ -114,6 +114,38 @@ def test_crowded_buckets_are_divided_without_losing_a_leak(monkeypatch):
     assert index.search(texts).shape[1] >= 90
 
 
+def test_a_crowded_bucket_gives_all_that_checking_each_of_its_passages_does(monkeypatch):
+    items = [f"{prose(2 * n, 5)} {prose(9, 30)} {prose(2 * n + 1, 5)}" for n in range(5, 35)]
+    rng, planted = random.Random(1), list(enumerate(items)) * 20
+    texts = [" ".join(edited(item.split(), 2, rng)) for _, item in planted]
+    found = PassageIndex(items, LeakRules()).search(texts)[:2].T.tolist()
+    monkeypatch.setattr(passage_index, "_CROWD", len(items))
+    one_by_one = PassageIndex(items, LeakRules()).search(texts)[:2].T.tolist()
+    assert [pair for pair in one_by_one if pair not in found] == []
+    assert all(planted[text][0] == item for text, item in found)
+    assert len(found) >= 0.99 * len(texts)
+
+
+@pytest.mark.parametrize("variants", [1, 8])
+def test_many_copies_of_an_item_are_found_wherever_one_alone_is(monkeypatch, variants):
+    monkeypatch.setattr(passage_index, "_ENTRIES_AT_ONCE", 5000)
+    distinct, rng = [f"{prose(1, 29)} end{n}" for n in range(variants)], random.Random(1)
+    texts = [" ".join(edited(words_of(distinct[0]), 6, rng)) for _ in range(60)]
+    alone = PassageIndex(distinct, LeakRules()).search(texts)[:2].T.tolist()
+    found = PassageIndex(distinct * 20, LeakRules()).search(texts)[:2].T.tolist()
+    close = [
+        (text, item)
+        for text, item in np.ndindex(len(texts), variants)
+        if plain_distance(words_of(distinct[item]), words_of(texts[text])) <= 6
+    ]
+
+    def with_copies(pairs):
+        return {(text, item + variants * copy) for text, item in pairs for copy in range(20)}
+
+    assert with_copies(alone) <= set(map(tuple, found)) <= with_copies(close)
+    assert len(found) >= 0.99 * 20 * len(close) > 0
+
+
 def test_edited_leaks_are_found_as_by_brute_force_in_one_pass_over_the_corpus(spark):
     rng, questions = random.Random(1), [words_of(prose(200 + n, 24)) for n in range(60)]
     planted = (edited(questions[n % 60], n % 8, rng) for n in range(80))
