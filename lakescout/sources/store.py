@@ -25,8 +25,8 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakescout.scale.joins import key_filter
-from lakescout.scale.sizing import shuffle_partitions
+from lakescout.scale.joins import choose_in_place, key_filter, stacked
+from lakescout.scale.sizing import shuffle_partitions, task_rows
 from lakescout.schemas import Schema, conform, ddl, no_rows
 from lakescout.sources.hadoop import file_system, hadoop_path, publish_json, qualify, read_json
 from lakescout.sources.pruning import extent_of, pushed_filter, skippable
@@ -125,6 +125,7 @@ class Snapshot:
 
         Spark skips the partitions that hold no wanted row, and in the others ``pruning`` applies.
         An ``extent`` that was measured while the wanted rows were stored saves a pass over them.
+        A large lookup chooses by the keys alone, so unwanted and superseded rows are not moved.
         """
         paths, area = self.paths(table), self._area_by(table, keys)
         if not paths:
@@ -132,19 +133,22 @@ class Snapshot:
         count, areas, *ranges = extent or wanted.agg(self.extent(table, keys)).first()[0]
         if not count:
             return self._load(table, [])
-        by_hash = key_filter(wanted, keys, count)
+        is_large = count > task_rows(self.store.spark)
+        by_hash = key_filter(wanted, keys, count, may_shuffle=is_large)
         pushed = pushed_filter(wanted, count, dict(zip(keys, ranges)), table.looked_up_by)
 
         def narrow(rows: DataFrame) -> DataFrame:
             if area is not None and _AREA in rows.columns:
                 rows = rows.where(F.col(_AREA).isin(areas))
-            return by_hash(rows.where(pushed))
+            return rows.where(pushed).drop(_AREA)
 
-        rows = narrow(self._load(table, paths[:1])).drop(_AREA)
-        if len(paths) == 1:
-            return rows
-        later = narrow(self._load_changes(table, paths[1:]))
-        return _newest(table, rows.unionByName(later, allowMissingColumns=True))
+        def choose(rows: DataFrame) -> DataFrame:
+            return _newest(table, by_hash(rows)) if len(paths) > 1 else by_hash(rows)
+
+        scans = [narrow(self._load(table, paths[:1]))]
+        if len(paths) > 1:
+            scans.append(narrow(self._load_changes(table, paths[1:])))
+        return choose_in_place(scans, choose) if is_large else choose(stacked(scans))
 
     def note(self, table: Table, fact: str) -> object:
         """What ``set_note`` recorded, or ``None`` if the table has been replaced since."""

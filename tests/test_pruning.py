@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakescout.scale.sizing import BROADCAST_BYTES
 from lakescout.scale.workspace import materialize, measured
 from lakescout.schemas import FILE_KEY
 from lakescout.sources.pruning import GROUP_ROWS, MAX_VALUES, tight_ranges
 from lakescout.sources.store import Snapshot, Store
 from lakescout.sources.store_tables import CATALOG
 from tests.building import settings, table
+from tests.comparison import plan_of
 
 RECORDS = 1_000_000
 
@@ -81,6 +85,24 @@ def test_an_extent_that_was_measured_while_storing_finds_the_same_records(snapsh
     assert snapshot.read_matching(CATALOG, wanted.limit(0), FILE_KEY, nothing).inputFiles() == []
 
 
+@pytest.mark.parametrize("broadcast_bytes", [32 << 20, 1 << 20, 0])
+def test_a_large_lookup_finds_the_current_records_and_no_others(snapshot, broadcast_bytes):
+    spark = snapshot.store.spark
+    limits = {BROADCAST_BYTES: str(broadcast_bytes), "spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, limits):
+        found = snapshot.read_matching(CATALOG, records(spark.range(777, RECORDS, 7)), FILE_KEY)
+        assert found.columns == list(CATALOG.schema)
+        expected = [(n, None if n % 10 else "approved") for n in range(777, RECORDS, 7)]
+        assert sorted(found.select("id", "status").collect()) == expected
+
+
+def test_a_large_lookup_does_not_shuffle_the_records(snapshot):
+    wanted = snapshot.store.spark.range(300_001, 700_000, 3)
+    found = snapshot.read_matching(CATALOG, wanted, ["id"])
+    assert not re.search(r"\bExchange\b", plan_of(found))
+    assert sorted(found.select("id").collect()) == wanted.collect()
+
+
 @given(st.sets(st.integers(-10_000, 10_000), min_size=1), st.integers(1, 6))
 def test_ranges_cover_every_id_and_skip_the_widest_gaps(ids, limit):
     ordered = sorted(ids)
